@@ -193,3 +193,14 @@ def stale_graph_builds(spark: SparkSession, data_dir: str) -> DataFrame:
     hashes = catalogued_files(spark, data_dir).where(F.col("hash").isNotNull()).select(F.col("hash").alias("md5"))
     builds = tables.graph_builds(spark, data_dir).select("name", "md5", "created_at").distinct()
     return builds.join(hashes, "md5", "left_anti").select("name", "md5", "created_at")
+
+
+def export_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Catalogue rows with their checksum line, fixed-width report line and readable size."""
+    from brickyard.sinks.catalog import export_rows
+
+    return export_rows(revision_catalog(spark, data_dir)).select("ref", "stage", "path", "checksum_line", "text_line", "size_text")
+
+
+def list_revision_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    return revision_catalog(spark, data_dir)

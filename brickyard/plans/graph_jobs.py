@@ -245,3 +245,21 @@ def shard_lines(spark: SparkSession, data_dir: str, n: int = 4) -> DataFrame:
     return ranked.join(sizes, "source_uri").select(
         "line_id", "source_uri", F.floor(F.col("_rank") / F.col("_size")).cast("int").alias("shard")
     )
+
+
+def write_bindings(spark: SparkSession, data_dir: str, fmt: str = "json", path: str | None = None) -> DataFrame:
+    """Write the star-pattern bindings as result records and return them read back."""
+    from brickyard.session import scratch_path
+    from brickyard.sinks.bindings import read_bindings
+    from brickyard.sinks.bindings import write_bindings as _write
+
+    target = path or scratch_path(spark, "bindings")
+    _write(match_star_pattern(spark, data_dir), target, fmt)
+    return read_bindings(spark, target, ["x", "label", "target"])
+
+
+def bulk_load_graphs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per latest load request: loaded, failed or skipped, with records, duplicates and parse errors."""
+    from brickyard.operators.bulk_load import bulk_load_report, load_requests
+
+    return bulk_load_report(load_requests(tables.load_jobs(spark, data_dir)), tables.rdf_lines(spark, data_dir))

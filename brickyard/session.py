@@ -79,3 +79,11 @@ def to_local_path(path: str) -> str:
 
 def ensure_dir(path: str) -> None:
     os.makedirs(to_local_path(path), exist_ok=True)
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, on any filesystem Hadoop can reach."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hpath))
