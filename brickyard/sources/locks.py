@@ -39,11 +39,16 @@ def _yaml_doc_to_json(text):
 
 
 @F.pandas_udf(StringType())
-def yaml_to_json(texts: pd.Series) -> pd.Series:
-    """YAML document → JSON text with all scalars as strings; NULL when empty or not a mapping."""
+def _yaml_to_json(texts: pd.Series) -> pd.Series:
     return texts.map(_yaml_doc_to_json)
 
 
+# YAML document → JSON text with all scalars as strings; NULL when empty or not a mapping. The
+# function is deterministic, but declaring it otherwise keeps the optimizer from copying the call
+# into pushed-down filters, so each document is parsed once.
+yaml_to_json = _yaml_to_json.asNondeterministic()
+
+
 def read_locks(lock_files: DataFrame) -> DataFrame:
     """One row per distinct ref: `ref, schema, doc (variant), n_stages, error`.
 
