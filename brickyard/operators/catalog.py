@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 from brickyard.functions.hashing import DEFAULT_CACHE_BASE, hash_uri, is_directory_hash
 from brickyard.functions.paths import file_type, normalize_path
 from brickyard.sources.locks import read_locks, stage_entries
-from brickyard.sources.manifests import manifest_status, parse_dir_manifests
+from brickyard.session import checkpoint_counted
+from brickyard.sources.manifests import manifest_rows
 
 MISSING_MANIFEST = "missing manifest"
 UNREADABLE_MANIFEST = "unreadable manifest"
@@ -41,17 +42,17 @@ def expand_directory_trees(roots: DataFrame, dir_manifests: DataFrame, max_depth
     `roots` has one column `root`. Result: `root, rel_path, rel_parent, hash, manifest_size, error`,
     where `rel_path` is relative to the root (NULL for an error about the root itself) and
     `rel_parent` is the relative path of the immediate parent directory (NULL at the root).
+
+    Each level parses only the manifests its frontier names, joins them once and checkpoints the
+    joined rows, so no manifest is parsed twice for one level and the final union reads checkpoints.
     """
     spark = roots.sparkSession
-    status = manifest_status(dir_manifests).select("dir_hash", "readable")
-    entries = parse_dir_manifests(dir_manifests).select("dir_hash", "relpath", "md5", "size")
+    docs = dir_manifests.select("dir_hash", "content")
     frontier = roots.select("root", F.col("root").alias("dir_hash"), F.lit(None).cast("string").alias("rel_dir")).distinct()
+    frontier, pending = checkpoint_counted(frontier)
     outputs = []
     depth = 0
-    while True:
-        frontier = frontier.checkpoint(eager=True)
-        if frontier.isEmpty():
-            break
+    while pending > 0:
         if depth >= max_depth:
             outputs.append(
                 frontier.select(
@@ -61,9 +62,14 @@ def expand_directory_trees(roots: DataFrame, dir_manifests: DataFrame, max_depth
                 )
             )
             break
-        checked = frontier.join(status, "dir_hash", "left")
+        needed = frontier.select("dir_hash").distinct()
+        parsed = manifest_rows(docs.join(needed, "dir_hash", "left_semi"))
+        level, pending = checkpoint_counted(
+            frontier.join(parsed, "dir_hash", "left"),
+            F.coalesce(F.col("readable") & F.col("is_object") & is_directory_hash(F.col("md5")), F.lit(False)),
+        )
         outputs.append(
-            checked.where(~F.coalesce("readable", F.lit(False))).select(
+            level.where(~F.coalesce("readable", F.lit(False))).select(
                 "root",
                 F.col("rel_dir").alias("rel_path"),
                 F.lit(None).cast("string").alias("rel_parent"),
@@ -72,26 +78,24 @@ def expand_directory_trees(roots: DataFrame, dir_manifests: DataFrame, max_depth
                 F.when(F.col("readable").isNull(), F.lit(MISSING_MANIFEST)).otherwise(F.lit(UNREADABLE_MANIFEST)).alias("error"),
             )
         )
-        children = frontier.join(entries, "dir_hash").select(
+        children = level.where(F.col("readable") & F.col("is_object")).select(
             "root",
             _join_path(F.col("rel_dir"), F.coalesce(F.col("relpath"), F.lit(""))).alias("rel_path"),
             F.col("rel_dir").alias("rel_parent"),
             F.col("md5").alias("hash"),
             F.col("size").alias("manifest_size"),
         )
-        outputs.append(
-            children.where(~is_directory_hash(F.col("hash"))).withColumn(
-                "error", F.when(F.col("hash").isNull(), F.lit(MISSING_HASH))
-            )
-        )
+        outputs.append(children.where(~is_directory_hash(F.col("hash"))).withColumn("error", F.when(F.col("hash").isNull(), F.lit(MISSING_HASH))))
         frontier = children.where(is_directory_hash(F.col("hash"))).select(
             "root", F.col("hash").alias("dir_hash"), F.col("rel_path").alias("rel_dir")
         )
         depth += 1
+    if not outputs:
+        return spark.createDataFrame([], "root string, rel_path string, rel_parent string, hash string, manifest_size bigint, error string")
     result = outputs[0]
     for part in outputs[1:]:
         result = result.unionByName(part)
-    return result if outputs else spark.createDataFrame([], "root string, rel_path string, rel_parent string, hash string, manifest_size bigint, error string")
+    return result
 
 
 def list_catalog(

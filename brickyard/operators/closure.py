@@ -11,38 +11,58 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from brickyard.session import checkpoint_counted
+
+
+# Sides of a level's joins up to this many rows are broadcast; larger ones are shuffled.
+BROADCAST_ROWS = 2_000_000
+
+
+def _maybe_broadcast(df: DataFrame, rows: int) -> DataFrame:
+    return F.broadcast(df) if rows <= BROADCAST_ROWS else df
+
 
 def reachable(edges: DataFrame, starts: DataFrame) -> DataFrame:
     """Nodes reachable over one or more edges from each start.
 
     `edges(src, dst)`; `starts(key, node)`. Returns `key, node, depth` with depth the length of the
-    shortest path (>= 1). A start on a cycle reaches itself.
+    shortest path (>= 1). A start on a cycle reaches itself. Each level is checkpointed on its own,
+    so the plan of the next level is a union of small checkpointed scans and the total written is
+    the size of the result. Row counts of the checkpoints decide whether the edge list and the set of
+    pairs already seen are small enough to broadcast.
     """
     e = edges.select("src", "dst").where(F.col("src").isNotNull() & F.col("dst").isNotNull()).distinct()
-    e = e.checkpoint(eager=True)
-    frontier = (
+    e, n_edges = checkpoint_counted(e)
+    e_join = _maybe_broadcast(e, n_edges)
+    frontier, last = checkpoint_counted(
         starts.select("key", "node")
-        .join(e, F.col("node") == F.col("src"))
+        .join(e_join, F.col("node") == F.col("src"))
         .select("key", F.col("dst").alias("node"))
         .distinct()
         .withColumn("depth", F.lit(1))
-        .checkpoint(eager=True)
     )
-    seen = frontier
+    levels = [frontier]
+    n_seen = last
     depth = 1
-    while not frontier.isEmpty():
+    while last > 0:
         depth += 1
-        nxt = (
-            frontier.join(e, F.col("node") == F.col("src"))
+        seen = levels[0].select("key", "node")
+        for level in levels[1:]:
+            seen = seen.unionByName(level.select("key", "node"))
+        frontier, last = checkpoint_counted(
+            frontier.join(e_join, F.col("node") == F.col("src"))
             .select("key", F.col("dst").alias("node"))
             .distinct()
-            .join(seen.select("key", "node"), ["key", "node"], "left_anti")
+            .join(_maybe_broadcast(seen, n_seen), ["key", "node"], "left_anti")
             .withColumn("depth", F.lit(depth))
-            .checkpoint(eager=True)
         )
-        seen = seen.unionByName(nxt).checkpoint(eager=True)
-        frontier = nxt
-    return seen
+        if last:
+            n_seen += last
+            levels.append(frontier)
+    result = levels[0]
+    for level in levels[1:]:
+        result = result.unionByName(level)
+    return result
 
 
 def transitive_closure(edges: DataFrame) -> DataFrame:

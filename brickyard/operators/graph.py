@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from brickyard.functions import terms as T
 from brickyard.operators.numbering import number_rows
+from brickyard.session import checkpoint_counted
 
 SHARED, SUBJECT, OBJECT, PREDICATE = "shared", "subject", "object", "predicate"
 # Predicate dictionaries up to this many rows are broadcast to the triples.
@@ -121,9 +122,7 @@ def term_roles(subject_terms: DataFrame, object_terms: DataFrame, predicate_term
 
 def build_dictionary(roles: DataFrame) -> DataFrame:
     """Dense ids per section in byte order: shared 1..k, subject-only and object-only from k+1, predicates from 1."""
-    numbered = number_rows(roles, ["term"], ["role"], name="idx")
-    numbered = numbered.checkpoint(eager=True)
-    k = numbered.where(F.col("role") == SHARED).count()
+    numbered, k = checkpoint_counted(number_rows(roles, ["term"], ["role"], name="idx"), F.col("role") == SHARED)
     base = F.when(F.col("role").isin(SUBJECT, OBJECT), F.lit(k + 1)).otherwise(F.lit(1))
     return numbered.select("role", (F.col("idx") + base).cast("bigint").alias("id"), "term")
 
@@ -134,8 +133,8 @@ def _lookup(dictionary: DataFrame, roles: list[str], term_col: str, id_col: str)
 
 def encode(graph: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Triple set → (dictionary `role, id, term`, id triples `s, p, o`). Empty input is an error."""
-    g = graph.select("s", "p", "o").distinct().checkpoint(eager=True)
-    if g.isEmpty():
+    g, n = checkpoint_counted(graph.select("s", "p", "o").distinct())
+    if n == 0:
         raise EmptyGraphError("the graph has no statement")
     roles = term_roles(g.select(F.col("s").alias("term")), g.select(F.col("o").alias("term")), g.select(F.col("p").alias("term")))
     dictionary = build_dictionary(roles)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from brickyard.operators.closure import reachable
+from brickyard.session import checkpoint_counted
 
 SNAPSHOT_COLUMNS = ["commit_id", "path", "size", "checksum", "mtime", "physical_address", "content_type"]
 # Imports whose prefix list is at most this many rows are broadcast to the store listing.
@@ -317,12 +318,12 @@ def apply_changes(head: DataFrame, changes: DataFrame, cache_objects: DataFrame)
         F.col("o_ck"),
         none,
     )
-    w = puts.unionByName(deletes).unionByName(copies).unionByName(move_away).unionByName(imported).checkpoint(eager=True)
+    w, unresolved = checkpoint_counted(
+        puts.unionByName(deletes).unionByName(copies).unionByName(move_away).unionByName(imported), F.col("kind") == "ref"
+    )
     head_vals = head.select(*key, F.col("path").alias("src"), F.col("size").alias("h_size"), F.col("checksum").alias("h_ck"))
-    while True:
+    while unresolved > 0:
         refs = w.where(F.col("kind") == "ref")
-        if refs.isEmpty():
-            break
         settled = w.where(F.col("kind") != "ref")
         cand = w.select(*key, F.col("path").alias("src"), F.col("o").alias("po"), F.col("kind").alias("pk"),
                         F.col("size").alias("ps"), F.col("checksum").alias("pc"))
@@ -348,7 +349,7 @@ def apply_changes(head: DataFrame, changes: DataFrame, cache_objects: DataFrame)
             .select(*write_cols)
             .where(F.col("kind") != "noop")
         )
-        w = settled.unionByName(resolved).checkpoint(eager=True)
+        w, unresolved = checkpoint_counted(settled.unionByName(resolved), F.col("kind") == "ref")
     final = w.groupBy(*key, "path").agg(F.max_by(F.struct("kind", "size", "checksum", "mtime"), F.col("o")).alias("f"))
     touched = final.select(*key, "path")
     kept = head.join(touched, [*key, "path"], "left_anti").select(*key, "path", "size", "checksum", "mtime")

@@ -204,3 +204,15 @@ def export_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def list_revision_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     return revision_catalog(spark, data_dir)
+
+
+def catalog_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fixed-width text report as numbered lines: files by ref, stage and path, then each ref's summary line."""
+    from brickyard.operators.numbering import number_rows
+    from brickyard.sinks.catalog import export_rows, report_lines
+
+    catalog = revision_catalog(spark, data_dir)
+    locks = read_locks(tables.lock_files(spark, data_dir)).select("ref", F.col("n_stages").alias("stages"))
+    lines = report_lines(export_rows(catalog), catalog, locks)
+    numbered = number_rows(lines, ["ref", "kind", "stage", "path"], name="pos")
+    return numbered.select("pos", "ref", F.col("value").alias("line"))

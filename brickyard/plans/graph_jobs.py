@@ -55,6 +55,14 @@ def graph(spark: SparkSession, data_dir: str, *predicates: str) -> DataFrame:
     return G.triples(st)
 
 
+def pattern(spark: SparkSession, data_dir: str, s: str, p: str, o: str) -> DataFrame:
+    """Bindings of one pattern with a constant predicate, parsing only lines that can state it
+    (and, for a constant IRI object, only lines that also name that object)."""
+    extra = [_hint(o)] if o.startswith("<") else None
+    st = rdf.statements(tables.rdf_lines(spark, data_dir), must_contain=[_hint(p)], must_contain_all=extra).where(F.col("p") == p)
+    return G.match(G.triples(st), s=s, p=p, o=o)
+
+
 def parse_rdf_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return statements(spark, data_dir).select("line_id", "source_uri", "s", "p", "o", "g")
 
@@ -64,7 +72,7 @@ def rejected_rdf_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def match_type_instances(spark: SparkSession, data_dir: str, cls: str = EX_COMPOUND) -> DataFrame:
-    return G.match(graph(spark, data_dir, T.RDF_TYPE), s="?x", p=T.RDF_TYPE, o=cls)
+    return pattern(spark, data_dir, "?x", T.RDF_TYPE, cls)
 
 
 def match_named_graph_pattern(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,41 +90,36 @@ def page_subjects(spark: SparkSession, data_dir: str, offset: int = 1000, limit:
 
 
 def match_star_pattern(spark: SparkSession, data_dir: str) -> DataFrame:
-    g = graph(spark, data_dir, T.RDF_TYPE, RDFS_LABEL, EX_HAS_TARGET)
     return G.join_all(
-        G.match(g, s="?x", p=T.RDF_TYPE, o=EX_COMPOUND),
-        G.match(g, s="?x", p=RDFS_LABEL, o="?label"),
-        G.match(g, s="?x", p=EX_HAS_TARGET, o="?target"),
+        pattern(spark, data_dir, "?x", T.RDF_TYPE, EX_COMPOUND),
+        pattern(spark, data_dir, "?x", RDFS_LABEL, "?label"),
+        pattern(spark, data_dir, "?x", EX_HAS_TARGET, "?target"),
     ).select("x", "label", "target")
 
 
 def match_chain_pattern(spark: SparkSession, data_dir: str) -> DataFrame:
-    g = graph(spark, data_dir, EX_HAS_TARGET, EX_PART_OF, T.RDF_TYPE)
     return G.join_all(
-        G.match(g, s="?b", p=EX_PART_OF, o="?c"),
-        G.match(g, s="?a", p=EX_HAS_TARGET, o="?b"),
-        G.match(g, s="?c", p=T.RDF_TYPE, o="?k"),
+        pattern(spark, data_dir, "?b", EX_PART_OF, "?c"),
+        pattern(spark, data_dir, "?a", EX_HAS_TARGET, "?b"),
+        pattern(spark, data_dir, "?c", T.RDF_TYPE, "?k"),
     ).select("a", "b", "c", "k").distinct()
 
 
 def optional_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    g = graph(spark, data_dir, T.RDF_TYPE, RDFS_LABEL)
-    left = G.match(g, s="?x", p=T.RDF_TYPE, o=EX_TARGET)
+    left = pattern(spark, data_dir, "?x", T.RDF_TYPE, EX_TARGET)
     lang = T.language(F.col("label"))
-    labels = G.match(g, s="?x", p=RDFS_LABEL, o="?label").where((lang == "en") | lang.startswith("en-"))
+    labels = pattern(spark, data_dir, "?x", RDFS_LABEL, "?label").where((lang == "en") | lang.startswith("en-"))
     return G.optional(left, labels).select("x", "label")
 
 
 def union_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
-    g = graph(spark, data_dir, EX_PART_OF, PROV_DERIVED)
     return G.union(
-        G.match(g, s="?x", p=EX_PART_OF, o="?y"), G.match(g, s="?x", p=PROV_DERIVED, o="?z")
+        pattern(spark, data_dir, "?x", EX_PART_OF, "?y"), pattern(spark, data_dir, "?x", PROV_DERIVED, "?z")
     ).select("x", "y", "z")
 
 
 def minus_pattern(spark: SparkSession, data_dir: str) -> DataFrame:
-    g = graph(spark, data_dir, T.RDF_TYPE, RDFS_LABEL)
-    return G.minus(G.match(g, s="?x", p=T.RDF_TYPE, o=EX_COMPOUND), G.match(g, s="?x", p=RDFS_LABEL, o="?l"))
+    return G.minus(pattern(spark, data_dir, "?x", T.RDF_TYPE, EX_COMPOUND), pattern(spark, data_dir, "?x", RDFS_LABEL, "?l"))
 
 
 def filter_integer_values(spark: SparkSession, data_dir: str, threshold: int = 4000) -> DataFrame:
@@ -179,16 +182,15 @@ def construct_inverse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ask_pattern(spark: SparkSession, data_dir: str) -> DataFrame:
-    g = graph(spark, data_dir, T.RDF_TYPE, EX_SMILES)
-    compounds = G.match(g, s="?x", p=T.RDF_TYPE, o=EX_COMPOUND)
-    smiles = G.match(g, s="?x", p=EX_SMILES, o="?v").where(T.is_literal(F.col("v"))).select("x")
+    compounds = pattern(spark, data_dir, "?x", T.RDF_TYPE, EX_COMPOUND)
+    smiles = pattern(spark, data_dir, "?x", EX_SMILES, "?v").where(T.is_literal(F.col("v"))).select("x")
     hit = compounds.join(smiles, "x", "left_semi").limit(1)
     return hit.agg((F.count(F.lit(1)) > 0).alias("answer"))
 
 
 def describe_subjects(spark: SparkSession, data_dir: str) -> DataFrame:
     g = G.triples(statements(spark, data_dir))
-    subjects = G.match(g, s="?s", p=T.RDF_TYPE, o=EX_PATHWAY)
+    subjects = pattern(spark, data_dir, "?s", T.RDF_TYPE, EX_PATHWAY)
     return g.join(subjects, "s", "left_semi").select("s", "p", "o")
 
 

@@ -6,7 +6,8 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 # Settings every job expects. Adaptive execution re-plans joins at run time, splits skewed join
 # partitions and coalesces small shuffle partitions; UTC keeps epoch-second arithmetic stable.
@@ -29,6 +30,7 @@ def local_session(app_name: str = "brickyard", cores: int | str = "*", shuffle_p
         SparkSession.builder.master(f"local[{cores}]")
         .appName(app_name)
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     )
     for key, value in RECOMMENDED_CONF.items():
@@ -87,3 +89,30 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(hpath))
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread CPU-heavy per-row work (parsing) over the cluster when the input has fewer partitions than cores.
+
+    Large inputs already arrive in many file splits and pass through untouched; a small input that a
+    single file split (or adaptive coalescing) left in one partition is redistributed round-robin,
+    with an explicit count that adaptive execution keeps.
+    """
+    spark = df.sparkSession
+    target = min_partitions or spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def checkpoint_counted(df: DataFrame, condition: Column | None = None) -> tuple[DataFrame, int]:
+    """Reliable checkpoint plus a row count (of rows meeting `condition`, if given), gathered by the
+    checkpoint's own job through an observation instead of a second job."""
+    obs = Observation()
+    metric = F.count_if(condition) if condition is not None else F.count(F.lit(1))
+    saved = df.observe(obs, metric.alias("rows")).checkpoint(eager=True)
+    return saved, int(obs.get["rows"])

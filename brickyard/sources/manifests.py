@@ -10,10 +10,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from brickyard.session import shuffle_partitions
+
 
 def manifest_status(dir_manifests: DataFrame) -> DataFrame:
     """One row per distinct dir_hash: `dir_hash, entries (array<variant>), readable`."""
-    docs = dir_manifests.select("dir_hash", "content").dropDuplicates(["dir_hash"])
+    spark = dir_manifests.sparkSession
+    # An explicit partition count keeps adaptive execution from folding the parse into one task.
+    docs = dir_manifests.select("dir_hash", "content").repartition(shuffle_partitions(spark), "dir_hash").dropDuplicates(["dir_hash"])
     v = F.try_parse_json(F.col("content"))
     entries = F.coalesce(
         F.try_variant_get(v, "$", "array<variant>"),
@@ -36,6 +40,26 @@ def parse_dir_manifests(dir_manifests: DataFrame) -> DataFrame:
     )
 
 
+def manifest_rows(dir_manifests: DataFrame) -> DataFrame:
+    """One parse of each distinct manifest: `dir_hash, readable, pos, is_object, relpath, md5, size`.
+
+    Unreadable and empty manifests keep one row with a NULL `pos`, so a single pass tells missing,
+    unreadable, empty and listed directories apart.
+    """
+    status = manifest_status(dir_manifests)
+    exploded = status.select("dir_hash", "readable", F.posexplode_outer("entries").alias("pos", "e"))
+    e = F.col("e")
+    return exploded.select(
+        "dir_hash",
+        "readable",
+        F.col("pos").cast("int").alias("pos"),
+        F.coalesce(F.schema_of_variant(e).startswith("OBJECT"), F.lit(False)).alias("is_object"),
+        F.try_variant_get(e, "$.relpath", "string").alias("relpath"),
+        F.try_variant_get(e, "$.md5", "string").alias("md5"),
+        F.coalesce(F.try_variant_get(e, "$.size", "bigint"), F.lit(0)).cast("bigint").alias("size"),
+    )
+
+
 def directory_totals(dir_manifests: DataFrame) -> DataFrame:
     """Files and bytes per readable manifest, empty ones included with zeros."""
     status = manifest_status(dir_manifests).where("readable").select("dir_hash")

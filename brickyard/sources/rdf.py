@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from brickyard.functions.terms import DEFAULT_BASE
+from brickyard.session import spread
 
 _SEP = "\u001f"
 _MARK = "\u0001"
@@ -34,8 +35,7 @@ REJECT_GRAPH_IN_TRIPLES = "graph label in an N-Triples file"
 
 def normalize_iri(token: Column) -> Column:
     """`<text>` stays when text has a ':'; otherwise the default base is put in front."""
-    inner = F.regexp_extract(token, "^<(.*)>$", 1)
-    return F.when(inner.contains(":"), token).otherwise(F.concat(F.lit("<" + DEFAULT_BASE), inner, F.lit(">")))
+    return F.when(token.contains(":"), token).otherwise(F.concat(F.lit("<" + DEFAULT_BASE), F.substring(token, 2, 1 << 30)))
 
 
 def normalize_node(token: Column, file_key: Column) -> Column:
@@ -74,24 +74,27 @@ def normalize_lexical(lex: Column) -> Column:
 
 
 def _trimmed(line: Column) -> Column:
-    return F.regexp_replace(line, r"^[ \t\r]+|[ \t\r]+$", "")
+    return F.trim(line, F.lit(" \t\r"))
 
 
-def parse_lines(lines: DataFrame, must_contain: list[str] | None = None) -> DataFrame:
+def parse_lines(lines: DataFrame, must_contain: list[str] | None = None, must_contain_all: list[str] | None = None) -> DataFrame:
     """Parse raw lines (`line_id, source_uri, line_no, line`).
 
     Returns `line_id, source_uri, line_no, s, p, o, g, reject` where `reject` is NULL for a statement
     and a reason for a quarantined line. Blank and comment lines give no row. `must_contain` lists
     texts of which a line must hold at least one to be worth parsing (a pushed-down pre-filter for
     jobs that only need statements with given IRIs); lines without any are skipped, not rejected.
+    `must_contain_all` lists texts a line must hold every one of.
     """
-    src = lines
+    src = spread(lines)
     if must_contain:
         cond = None
         for text in must_contain:
             c = F.col("line").contains(text)
             cond = c if cond is None else (cond | c)
         src = src.where(cond)
+    for text in must_contain_all or []:
+        src = src.where(F.col("line").contains(text))
     t = _trimmed(F.col("line"))
     body = src.select("line_id", "source_uri", "line_no", t.alias("t")).where((F.col("t") != "") & ~F.col("t").startswith("#"))
     rewritten = F.regexp_replace(F.col("t"), STATEMENT_PATTERN, _REPLACEMENT)
@@ -131,9 +134,9 @@ def parse_lines(lines: DataFrame, must_contain: list[str] | None = None) -> Data
     )
 
 
-def statements(lines: DataFrame, must_contain: list[str] | None = None) -> DataFrame:
+def statements(lines: DataFrame, must_contain: list[str] | None = None, must_contain_all: list[str] | None = None) -> DataFrame:
     """Accepted statements: `line_id, source_uri, line_no, s, p, o, g`; repeated lines repeat rows."""
-    return parse_lines(lines, must_contain).where(F.col("reject").isNull()).drop("reject")
+    return parse_lines(lines, must_contain, must_contain_all).where(F.col("reject").isNull()).drop("reject")
 
 
 def rejected_lines(lines: DataFrame) -> DataFrame:
