@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from brickyard.operators.closure import reachable
+from brickyard.operators.numbering import number_rows
 from brickyard.session import checkpoint_counted
 
 SNAPSHOT_COLUMNS = ["commit_id", "path", "size", "checksum", "mtime", "physical_address", "content_type"]
@@ -64,11 +65,23 @@ def list_objects(listing: DataFrame, prefix: str = "", delimiter: str | None = "
     if after:
         rows = rows.where(F.col("name") > F.lit(after))
     if amount is not None:
-        w = Window.partitionBy(by).orderBy("name")
-        rows = rows.withColumn("_n", F.row_number().over(w)).where(F.col("_n") <= amount).drop("_n")
+        rows = top_n_per_group(rows, [by], "name", amount)
     return rows
 
 
+def top_n_per_group(df: DataFrame, group_cols: list[str], order_col: str, n: int, salt_buckets: int = 64) -> DataFrame:
+    """The first `n` rows per group by `order_col`, in two rounds so a huge group never sits in one task.
+
+    Round one keeps the first n rows of each (group, salt) slice, the salt being a hash of the order
+    key; round two ranks the at most n * salt_buckets survivors of each group.
+    """
+    salted = df.withColumn("_salt", F.abs(F.xxhash64(F.col(order_col))) % salt_buckets)
+    w1 = Window.partitionBy(*group_cols, "_salt").orderBy(order_col)
+    firsts = salted.withColumn("_n", F.row_number().over(w1)).where(F.col("_n") <= n).drop("_n", "_salt")
+    w2 = Window.partitionBy(*group_cols).orderBy(order_col)
+    return firsts.withColumn("_n", F.row_number().over(w2)).where(F.col("_n") <= n).drop("_n")
+
+
 def storage_size(listing: DataFrame, by: str = "repo") -> DataFrame:
     """Objects and bytes overall (prefix NULL) and per top-level prefix ('' for paths without '/')."""
     top = F.when(F.instr("path", "/") > 0, F.concat(F.substring_index("path", "/", 1), F.lit("/"))).otherwise(F.lit(""))
@@ -120,8 +133,8 @@ def commit_history(refs: DataFrame, commits: DataFrame, after: int | None = None
     rows = anc.join(info, "commit_id").select(
         F.col("key.repo").alias("repo"), F.col("key.branch").alias("branch"), "commit_id", "created_at", "message"
     )
-    w = Window.partitionBy("repo", "branch").orderBy(F.col("created_at").desc(), F.col("commit_id").asc())
-    rows = rows.withColumn("pos", (F.row_number().over(w) - 1).cast("bigint"))
+    # Newest first: number by the negated time, ties by commit id, within each branch.
+    rows = number_rows(rows.withColumn("_t", -F.unix_micros("created_at")), ["_t", "commit_id"], ["repo", "branch"], name="pos").drop("_t")
     if after is not None:
         rows = rows.where(F.col("pos") > after)
     if amount is not None:

@@ -138,3 +138,18 @@ def test_merge_base_and_history(spark, odd_dir):
         rows = sorted((r.pos, r.commit_id) for r in hist if r.repo == repo and r.branch == branch)
         expect = sorted(ancestors(c), key=lambda x: (-commits[x].created_at.timestamp(), x))
         assert [cid for _, cid in rows] == expect
+
+
+def test_listing_pages_match_python(spark, odd_dir):
+    listing = snap.head_snapshots(tables.repo_refs(spark, odd_dir), tables.snapshot_entries(spark, odd_dir), "main")
+    rows = listing.collect()
+    full = snap.list_objects(listing, prefix="brick/", delimiter="/").collect()
+    names = defaultdict(set)
+    for r in rows:
+        if r.path.startswith("brick/"):
+            rest = r.path[len("brick/"):]
+            names[r.repo].add("brick/" + rest.split("/")[0] + "/" if "/" in rest else r.path)
+    assert {(r.repo, r.name) for r in full} == {(k, n) for k, v in names.items() for n in v}
+    page = snap.list_objects(listing, prefix="brick/", delimiter="/", after="brick/b", amount=3).collect()
+    want = {(k, n) for k, v in names.items() for n in sorted(x for x in v if x.encode() > b"brick/b")[:3]}
+    assert {(r.repo, r.name) for r in page} == want
