@@ -78,3 +78,27 @@ def test_commit_and_merge(spark):
     assert c.parents == ["c0"] and moved.first().commit_id == c.commit_id == entries.first().commit_id
     again, _, _ = snap_sink.commit_snapshots(nxt, refs, "apply staged changes", "bot", "2024-07-01 00:00:00")
     assert again.first().commit_id == c.commit_id
+
+
+def test_status_report_tsv_header(spark, odd_dir, out_dir):
+    from brickyard.plans import ledger_jobs
+    from brickyard.sinks.reports import STATUS_TSV_HEADER, write_status_report
+
+    write_status_report(ledger_jobs.observations(spark, odd_dir), out_dir + "/tsv", "tsv")
+    back = spark.read.option("header", True).option("sep", "\t").csv(out_dir + "/tsv")
+    assert back.columns == STATUS_TSV_HEADER and back.count() == ledger_jobs.loader_status_report(spark, odd_dir).count()
+
+
+def test_copy_staged_once(spark, out_dir):
+    from brickyard.sinks.reports import copy_staged
+
+    src = os.path.join(out_dir, "cache", "files", "ab")
+    os.makedirs(src)
+    with open(os.path.join(src, "cdef"), "wb") as fh:
+        fh.write(b"x" * 10)
+    uri = "file://" + os.path.join(src, "cdef")
+    staged = "file://" + os.path.join(out_dir, "stage", "files", "ab", "cdef.nt.gz")
+    plan = spark.createDataFrame([(uri, staged, ".nt.gz"), (uri, staged, ".nt.gz")], "source_uri string, staged_uri string, suffix string")
+    res = copy_staged(plan).collect()
+    assert [r.status for r in res] == ["done"]
+    assert open(staged[len("file://"):], "rb").read() == b"x" * 10
