@@ -82,7 +82,7 @@ def expand_directory_trees(roots: DataFrame, dir_manifests: DataFrame, max_depth
             "root",
             _join_path(F.col("rel_dir"), F.coalesce(F.col("relpath"), F.lit(""))).alias("rel_path"),
             F.col("rel_dir").alias("rel_parent"),
-            F.col("md5").alias("hash"),
+            F.nullif(F.col("md5"), F.lit("")).alias("hash"),
             F.col("size").alias("manifest_size"),
         )
         outputs.append(children.where(~is_directory_hash(F.col("hash"))).withColumn("error", F.when(F.col("hash").isNull(), F.lit(MISSING_HASH))))

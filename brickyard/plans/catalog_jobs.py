@@ -213,6 +213,9 @@ def catalog_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
     catalog = revision_catalog(spark, data_dir)
     locks = read_locks(tables.lock_files(spark, data_dir)).select("ref", F.col("n_stages").alias("stages"))
-    lines = report_lines(export_rows(catalog), catalog, locks)
+    # The rows feed both the file lines and the per-ref totals and are sampled for range partitioning:
+    # materialise them once.
+    rows = export_rows(catalog).checkpoint(eager=True)
+    lines = report_lines(rows, catalog, locks)
     numbered = number_rows(lines, ["ref", "kind", "stage", "path"], name="pos")
     return numbered.select("pos", "ref", F.col("value").alias("line"))

@@ -86,7 +86,7 @@ def parse_lines(lines: DataFrame, must_contain: list[str] | None = None, must_co
     jobs that only need statements with given IRIs); lines without any are skipped, not rejected.
     `must_contain_all` lists texts a line must hold every one of.
     """
-    src = spread(lines)
+    src = lines
     if must_contain:
         cond = None
         for text in must_contain:
@@ -95,6 +95,7 @@ def parse_lines(lines: DataFrame, must_contain: list[str] | None = None, must_co
         src = src.where(cond)
     for text in must_contain_all or []:
         src = src.where(F.col("line").contains(text))
+    src = spread(src)
     t = _trimmed(F.col("line"))
     body = src.select("line_id", "source_uri", "line_no", t.alias("t")).where((F.col("t") != "") & ~F.col("t").startswith("#"))
     rewritten = F.regexp_replace(F.col("t"), STATEMENT_PATTERN, _REPLACEMENT)
@@ -122,16 +123,16 @@ def parse_lines(lines: DataFrame, must_contain: list[str] | None = None, must_co
         F.when(~F.col("ok"), F.lit(REJECT_SYNTAX))
         .when(has_graph & ~quads_allowed, F.lit(REJECT_GRAPH_IN_TRIPLES))
     )
-    return parsed.select(
-        "line_id",
-        "source_uri",
-        "line_no",
+    # The terms come out of a one-row generator: filters on them cannot be pushed below it, which
+    # keeps the optimizer from inlining the whole parse expression into every later predicate.
+    terms = F.struct(
         F.when(F.col("ok"), normalize_node(s_tok, file_key)).alias("s"),
         F.when(F.col("ok"), normalize_iri(p_tok)).alias("p"),
         F.when(F.col("ok"), F.when(o_node != "", normalize_node(o_node, file_key)).otherwise(literal)).alias("o"),
         F.when(has_graph, normalize_iri(g_tok)).alias("g"),
         reject.alias("reject"),
     )
+    return parsed.select("line_id", "source_uri", "line_no", F.inline(F.array(terms)))
 
 
 def statements(lines: DataFrame, must_contain: list[str] | None = None, must_contain_all: list[str] | None = None) -> DataFrame:
