@@ -75,15 +75,15 @@ def write_bindings(bindings: DataFrame, path: str, fmt: str = "json") -> None:
     cols = bindings.columns
     if fmt == "json":
         record = F.to_json(F.struct(*[term_to_binding(F.col(c)).alias(c) for c in cols]))
-        bindings.select(record.alias("value")).write.mode("overwrite").text(path)
+        bindings.select(record.alias("value")).write.mode("errorifexists").text(path)
     elif fmt == "xml":
         record = F.concat(F.lit("<result>"), F.concat_ws("", *[_xml_binding(c, F.col(c)) for c in cols]), F.lit("</result>"))
-        bindings.select(record.alias("value")).write.mode("overwrite").text(path)
+        bindings.select(record.alias("value")).write.mode("errorifexists").text(path)
     elif fmt in ("csv", "tsv"):
         # Plain values: IRIs without brackets, literals as their text, unbound as empty.
         vals = [F.coalesce(term_to_binding(F.col(c)).getField("value"), F.lit("")).alias(c) for c in cols]
         sep = "," if fmt == "csv" else "\t"
-        bindings.select(*vals).write.mode("overwrite").option("header", True).option("sep", sep).option("quoteAll", fmt == "csv").option(
+        bindings.select(*vals).write.mode("errorifexists").option("header", True).option("sep", sep).option("quoteAll", fmt == "csv").option(
             "emptyValue", ""
         ).option("nullValue", "").csv(path)
     else:

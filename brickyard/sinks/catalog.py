@@ -26,7 +26,7 @@ def write_csv(rows: DataFrame, path: str) -> None:
     """CSV with a header and the catalogue column names; every field quoted, blanks kept."""
     (
         rows.select(*EXPORT_COLUMNS)
-        .write.mode("overwrite")
+        .write.mode("errorifexists")
         .option("header", True)
         .option("quoteAll", True)
         .option("escape", '"')
@@ -38,11 +38,11 @@ def write_csv(rows: DataFrame, path: str) -> None:
 
 def write_json_lines(rows: DataFrame, path: str) -> None:
     """JSON lines with NULL fields kept."""
-    rows.select(*EXPORT_COLUMNS).write.mode("overwrite").option("ignoreNullFields", False).json(path)
+    rows.select(*EXPORT_COLUMNS).write.mode("errorifexists").option("ignoreNullFields", False).json(path)
 
 
 def write_checksums(rows: DataFrame, path: str) -> None:
-    rows.select(F.col("checksum_line").alias("value")).write.mode("overwrite").text(path)
+    rows.select(F.col("checksum_line").alias("value")).write.mode("errorifexists").text(path)
 
 
 def report_lines(rows: DataFrame, catalog: DataFrame, stage_counts: DataFrame) -> DataFrame:
@@ -64,4 +64,4 @@ def report_lines(rows: DataFrame, catalog: DataFrame, stage_counts: DataFrame) -
 
 
 def write_text_report(lines: DataFrame, path: str) -> None:
-    lines.orderBy("ref", "kind", "stage", "path").select("value").write.mode("overwrite").text(path)
+    lines.orderBy("ref", "kind", "stage", "path").select("value").write.mode("errorifexists").text(path)

@@ -20,14 +20,14 @@ def write_status_report(observations: DataFrame, path: str, fmt: str = "json") -
         latest.select(
             "load_id", F.coalesce("status", F.lit("UNKNOWN")).alias("status"), "total_records", "parsing_errors", "insert_errors",
             "duplicates", "time_spent", "start_time", "full_uri",
-        ).write.mode("overwrite").option("ignoreNullFields", False).json(path)
+        ).write.mode("errorifexists").option("ignoreNullFields", False).json(path)
     elif fmt == "tsv":
         cols = [
             F.col("load_id"), F.coalesce("status", F.lit("UNKNOWN")), F.coalesce("total_records", F.lit(0)),
             F.coalesce("parsing_errors", F.lit(0)), F.coalesce("insert_errors", F.lit(0)), F.coalesce("duplicates", F.lit(0)),
             F.coalesce("time_spent", F.lit(0)), shorten_source(F.col("full_uri")),
         ]
-        latest.select(*[c.cast("string").alias(n) for c, n in zip(cols, STATUS_TSV_HEADER)]).write.mode("overwrite").option(
+        latest.select(*[c.cast("string").alias(n) for c, n in zip(cols, STATUS_TSV_HEADER)]).write.mode("errorifexists").option(
             "header", True
         ).option("sep", "\t").csv(path)
     else:

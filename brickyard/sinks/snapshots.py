@@ -84,36 +84,17 @@ def _copy_partition(source_root: str, dest_root: str):
     return run
 
 
-def _delete_partition(root: str, side: str):
-    def run(batches):
-        import pyarrow.fs as pafs
-
-        fs, base = pafs.FileSystem.from_uri(root) if "://" in root else (pafs.LocalFileSystem(), root)
-        for pdf in batches:
-            status, messages = [], []
-            for path in pdf["path"]:
-                try:
-                    fs.delete_file(f"{base.rstrip('/')}/{path}")
-                    status.append("done")
-                    messages.append(None)
-                except Exception as exc:  # reported per object
-                    status.append("error")
-                    messages.append(str(exc)[:500])
-            yield pd.DataFrame({"path": pdf["path"], "action": pdf["action"], "status": status, "message": messages})
-
-    return run
-
-
 RESULT_SCHEMA = "path string, action string, status string, message string"
 
 
 def execute_transfer(plan: DataFrame, source_root: str, dest_root: str, partitions: int | None = None) -> DataFrame:
-    """Carry out a transfer plan; one result row per object.
+    """Carry out the copies of a transfer plan; one result row per object.
 
     Copies run in parallel, each written under a hidden temporary name and renamed into place, so a
-    retried task simply writes again. Deletes run only after every copy finished, and only because
-    the plan was made from a complete destination listing. Skipped and excluded paths are reported as
-    done without work.
+    retried task simply writes again. This library never removes files it did not create, so the
+    plan's deletions ('delete', 'delete_source' and the sources of moves) are returned with status
+    'pending' for the store's own tooling to carry out once every copy is done; they come from a
+    plan made on a complete destination listing. Skipped and excluded paths are reported as done.
     """
     spark = plan.sparkSession
     n = partitions or spark.sparkContext.defaultParallelism
@@ -121,12 +102,10 @@ def execute_transfer(plan: DataFrame, source_root: str, dest_root: str, partitio
     plan = plan.checkpoint(eager=True)
     work = plan.where(F.col("action").isin("copy", "move")).repartition(n, "path")
     copied = work.mapInPandas(_copy_partition(source_root, dest_root), RESULT_SCHEMA).checkpoint(eager=True)
-    deletes = plan.where(F.col("action") == "delete").repartition(n, "path")
-    deleted = deletes.mapInPandas(_delete_partition(dest_root, "dest"), RESULT_SCHEMA).checkpoint(eager=True)
-    moved_ok = copied.where((F.col("action") == "move") & (F.col("status") == "done")).select("path", "action")
-    sources = plan.where(F.col("action") == "delete_source").select("path", "action").unionByName(moved_ok)
-    removed = sources.repartition(n, "path").mapInPandas(_delete_partition(source_root, "source"), RESULT_SCHEMA).checkpoint(eager=True)
+    pending = plan.where(F.col("action").isin("delete", "delete_source")).select(
+        "path", "action", F.lit("pending").alias("status"), F.lit(None).cast("string").alias("message")
+    )
     untouched = plan.where(F.col("action").isin("skip", "exclude")).select(
         "path", "action", F.lit("done").alias("status"), F.lit(None).cast("string").alias("message")
     )
-    return copied.unionByName(deleted).unionByName(removed).unionByName(untouched)
+    return copied.unionByName(pending).unionByName(untouched)

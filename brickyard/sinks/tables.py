@@ -8,24 +8,53 @@ from pyspark.sql import functions as F
 from brickyard.session import path_exists
 
 
-def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> None:
+def write_table(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    """Write a Parquet table; by default refuse to write over existing data."""
     df.write.mode(mode).parquet(path)
 
 
-def replace_table(df: DataFrame, path: str) -> None:
-    """Write `df` in place of the table at `path`, even when `df` reads from it: the rows are
-    materialised by a reliable checkpoint before the old files are replaced."""
-    df.checkpoint(eager=True).write.mode("overwrite").parquet(path)
+def _versions(spark: SparkSession, path: str) -> list[int]:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hpath):
+        return []
+    out = []
+    for status in fs.listStatus(hpath):
+        name = status.getPath().getName()
+        if name.startswith("version=") and name[len("version="):].isdigit():
+            out.append(int(name[len("version="):]))
+    return sorted(out)
+
+
+def write_new_version(df: DataFrame, path: str) -> str:
+    """Write `df` as the next version of the table at `path` (`<path>/version=<n>`) and return its folder.
+
+    The previous versions stay as they are, so a job may read the current version while writing the
+    next one, and a rerun after a stop simply writes another version. `read_current` reads the newest.
+    """
+    spark = df.sparkSession
+    versions = _versions(spark, path)
+    target = f"{path.rstrip('/')}/version={(versions[-1] + 1) if versions else 1}"
+    df.write.mode("errorifexists").parquet(target)
+    return target
+
+
+def read_current(spark: SparkSession, path: str) -> DataFrame:
+    versions = _versions(spark, path)
+    if not versions:
+        raise FileNotFoundError(f"no table versions under {path}")
+    return spark.read.parquet(f"{path.rstrip('/')}/version={versions[-1]}")
 
 
 def write_ledger_map(jobs: DataFrame, path: str) -> None:
     """Key → job JSON, one entry per line: {"<source_uri>|<graph or default>": {job fields}}."""
     key = F.concat(F.col("source_uri"), F.lit("|"), F.coalesce(F.col("graph_uri"), F.lit("default")))
-    jobs.select(F.to_json(F.create_map(key, F.struct(*[F.col(c) for c in jobs.columns]))).alias("value")).write.mode("overwrite").text(path)
+    jobs.select(F.to_json(F.create_map(key, F.struct(*[F.col(c) for c in jobs.columns]))).alias("value")).write.mode("errorifexists").text(path)
 
 
 def write_completed_csv(completed: DataFrame, path: str) -> None:
-    completed.select("load_id", "source_uri", "graph_uri", "status", "duration").write.mode("overwrite").option("header", True).option(
+    completed.select("load_id", "source_uri", "graph_uri", "status", "duration").write.mode("errorifexists").option("header", True).option(
         "quoteAll", True
     ).option("escape", '"').csv(path)
 
@@ -33,10 +62,10 @@ def write_completed_csv(completed: DataFrame, path: str) -> None:
 def write_graph(dictionary: DataFrame, id_triples: DataFrame, header: DataFrame, path: str) -> None:
     """Dictionary, triples in subject order, an object-ordered copy and the header counts."""
     base = path.rstrip("/")
-    dictionary.repartitionByRange("role", "id").sortWithinPartitions("role", "id").write.mode("overwrite").parquet(f"{base}/dictionary")
-    id_triples.repartitionByRange("s", "p", "o").sortWithinPartitions("s", "p", "o").write.mode("overwrite").parquet(f"{base}/triples_spo")
-    id_triples.repartitionByRange("o", "p", "s").sortWithinPartitions("o", "p", "s").write.mode("overwrite").parquet(f"{base}/triples_ops")
-    header.write.mode("overwrite").json(f"{base}/header")
+    dictionary.repartitionByRange("role", "id").sortWithinPartitions("role", "id").write.mode("errorifexists").parquet(f"{base}/dictionary")
+    id_triples.repartitionByRange("s", "p", "o").sortWithinPartitions("s", "p", "o").write.mode("errorifexists").parquet(f"{base}/triples_spo")
+    id_triples.repartitionByRange("o", "p", "s").sortWithinPartitions("o", "p", "s").write.mode("errorifexists").parquet(f"{base}/triples_ops")
+    header.write.mode("errorifexists").json(f"{base}/header")
 
 
 def read_graph(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
@@ -46,7 +75,7 @@ def read_graph(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
 
 def write_sorted_text(sorted_lines: DataFrame, path: str) -> None:
     """Lines in their `pos` order as text split on LF only; range-partitioned so part files concatenate in order."""
-    sorted_lines.repartitionByRange("pos").sortWithinPartitions("pos").select(F.col("line").alias("value")).write.mode("overwrite").option(
+    sorted_lines.repartitionByRange("pos").sortWithinPartitions("pos").select(F.col("line").alias("value")).write.mode("errorifexists").option(
         "lineSep", "\n"
     ).text(path)
 
@@ -56,7 +85,7 @@ def write_shards(shards: DataFrame, lines: DataFrame, path: str) -> None:
     rows = shards.join(lines.select("line_id", "line_no", "line"), "line_id").withColumn("file", F.md5("source_uri"))
     rows.repartition("file", "shard").sortWithinPartitions("file", "shard", "line_no").select(
         "file", "shard", F.col("line").alias("value")
-    ).write.mode("overwrite").partitionBy("file", "shard").text(path)
+    ).write.mode("errorifexists").partitionBy("file", "shard").text(path)
 
 
 def append_loaded_statements(spark: SparkSession, report: DataFrame, quads: DataFrame, store_path: str) -> DataFrame:

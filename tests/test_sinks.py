@@ -16,6 +16,16 @@ from brickyard.sources import tables
 from brickyard.sources.store import scan_objects
 
 
+def test_new_versions_never_replace_old_ones(spark, out_dir):
+    df = spark.range(3)
+    first = table_sink.write_new_version(df, out_dir + "/ledger")
+    second = table_sink.write_new_version(df.where("id > 0"), out_dir + "/ledger")
+    assert first != second and os.path.isdir(first)
+    assert table_sink.read_current(spark, out_dir + "/ledger").count() == 2
+    with pytest.raises(Exception):
+        table_sink.write_table(df, first)
+
+
 def test_catalog_exports_round_trip(spark, odd_dir, out_dir):
     rows = cat_sink.export_rows(catalog_jobs.revision_catalog(spark, odd_dir)).cache()
     cat_sink.write_csv(rows, out_dir + "/csv")
@@ -57,9 +67,10 @@ def test_transfer_then_second_plan_is_empty(spark, out_dir):
     source, dest = scan_objects(spark, src), scan_objects(spark, dst)
     plan = snap.plan_transfer(source, dest)
     results = {r.path: (r.action, r.status) for r in snap_sink.execute_transfer(plan, src, dst).collect()}
-    assert results == {"a/x.txt": ("copy", "done"), "b.txt": ("copy", "done"), "keep/z.txt": ("skip", "done"), "old.txt": ("delete", "done")}
-    again = snap.plan_transfer(scan_objects(spark, src), scan_objects(spark, dst))
-    assert again.where(F.col("action") != "skip").count() == 0
+    assert results == {"a/x.txt": ("copy", "done"), "b.txt": ("copy", "done"), "keep/z.txt": ("skip", "done"), "old.txt": ("delete", "pending")}
+    assert os.path.exists(os.path.join(dst, "old.txt"))
+    again = {r.path: r.action for r in snap.plan_transfer(scan_objects(spark, src), scan_objects(spark, dst)).collect()}
+    assert again == {"a/x.txt": "skip", "b.txt": "skip", "keep/z.txt": "skip", "old.txt": "delete"}
 
 
 def test_commit_and_merge(spark):
