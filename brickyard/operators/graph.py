@@ -194,3 +194,130 @@ def merge_encoded(*encoded: tuple[DataFrame, DataFrame]) -> tuple[DataFrame, Dat
         )
         triples_out = mapped if triples_out is None else triples_out.unionByName(mapped)
     return merged, triples_out.distinct()
+
+
+def select(bindings: DataFrame, variables: list[str] | None = None, distinct: bool = False, order_by: list[str] | None = None,
+           offset: int = 0, limit: int | None = None) -> DataFrame:
+    """Projection, distinct, ordering (terms ordered unbound, blank, IRI, literal, then by text), offset and limit.
+
+    With ordering and a limit the top rows are taken with a bounded sort (at most offset + limit rows
+    per task); `pos` numbers the returned rows in order.
+    """
+    b = bindings.select(*(variables or bindings.columns))
+    if distinct:
+        b = b.distinct()
+    if not order_by:
+        if limit is not None or offset:
+            raise ValueError("paging needs an order")
+        return b
+    keys = []
+    for v in order_by:
+        desc = v.startswith("-")
+        name = v[1:] if desc else v
+        kind, text = term_order_kind(F.col(name)), F.col(name)
+        keys += [kind.desc() if desc else kind.asc(), text.desc() if desc else text.asc()]
+    if limit is not None:
+        from pyspark.sql.window import Window
+
+        top = b.orderBy(*keys).limit(offset + limit)
+        numbered = top.withColumn("pos", (F.row_number().over(Window.orderBy(*keys)) - 1).cast("bigint"))
+        return numbered.where(F.col("pos") >= offset)
+    if offset:
+        return b.orderBy(*keys).offset(offset)
+    return b.orderBy(*keys)
+
+
+def bind(bindings: DataFrame, var: str, expr: Column) -> DataFrame:
+    """Extend each binding with a new variable; an expression error leaves it unbound (NULL)."""
+    return bindings.withColumn(var, expr)
+
+
+def values(bindings: DataFrame, rows: list[dict], max_broadcast_rows: int = 100_000) -> DataFrame:
+    """Join with inline rows of terms (an unbound value is NULL and matches anything)."""
+    spark = bindings.sparkSession
+    names = sorted({k for r in rows for k in r})
+    table = spark.createDataFrame([tuple(r.get(n) for n in names) for r in rows], ", ".join(f"{n} string" for n in names))
+    shared = [n for n in names if n in bindings.columns]
+    cond = None
+    for n in shared:
+        c = table[n].isNull() | bindings[n].isNull() | (bindings[n] == table[n])
+        cond = c if cond is None else cond & c
+    right = F.broadcast(table) if len(rows) <= max_broadcast_rows else table
+    joined = bindings.join(right, cond, "inner") if cond is not None else bindings.crossJoin(right)
+    out = [F.coalesce(bindings[n], table[n]).alias(n) if n in shared else (bindings[n] if n in bindings.columns else table[n]) for n in
+           list(dict.fromkeys(bindings.columns + names))]
+    return joined.select(*out)
+
+
+def where_term(bindings: DataFrame, var: str, kind: str | None = None, lang: str | None = None, datatype: str | None = None) -> DataFrame:
+    """Keep bindings whose term is of a kind ('iri', 'blank', 'literal'), language or datatype; type errors drop the row."""
+    t = F.col(var)
+    cond = t.isNotNull()
+    if kind == "iri":
+        cond = cond & T.is_iri(t)
+    elif kind == "blank":
+        cond = cond & T.is_blank(t)
+    elif kind == "literal":
+        cond = cond & T.is_literal(t)
+    if lang is not None:
+        cond = cond & (T.language(t) == lang.lower())
+    if datatype is not None:
+        cond = cond & (T.datatype(t) == datatype)
+    return bindings.where(cond)
+
+
+def numeric_value(t: Column) -> Column:
+    """Number of a numeric literal (integer, decimal, double, float), else NULL."""
+    dt = T.datatype(t)
+    xsd = T.NAMESPACES["xsd"]
+    numeric = dt.isin(*[xsd + n for n in ("integer", "decimal", "double", "float", "int", "long", "short", "byte",
+                                           "nonNegativeInteger", "positiveInteger", "negativeInteger", "nonPositiveInteger")])
+    return F.when(numeric, T.lexical_form(t).try_cast("double"))
+
+
+def aggregate(bindings: DataFrame, by: list[str], aggs: dict[str, tuple[str, str]]) -> DataFrame:
+    """Group and aggregate: `aggs` maps an output name to (function, variable) with function one of
+    count, count_distinct, sum, avg, min, max, group_concat. Numbers are taken from numeric literals."""
+    exprs = []
+    for out, (fn, var) in aggs.items():
+        c = F.col(var)
+        if fn == "count":
+            e = F.count(c) if var != "*" else F.count(F.lit(1))
+        elif fn == "count_distinct":
+            e = F.count_distinct(c)
+        elif fn in ("sum", "avg"):
+            e = getattr(F, fn)(numeric_value(c))
+        elif fn in ("min", "max"):
+            e = getattr(F, fn)(c)
+        elif fn == "group_concat":
+            e = F.array_join(F.array_sort(F.collect_list(T.unescape_lexical(F.coalesce(T.lexical_form(c), T.iri_text(c), c)))), " ")
+        else:
+            raise ValueError(f"unknown aggregate: {fn}")
+        exprs.append(e.alias(out))
+    return bindings.groupBy(*by).agg(*exprs)
+
+
+def construct(bindings: DataFrame, templates: list[tuple[str, str, str]]) -> DataFrame:
+    """New statements from bindings: each template position is '?var' or a term; templates with an
+    unbound position, a literal subject or a non-IRI predicate are skipped. Distinct (s, p, o)."""
+
+    def pos(spec: str) -> Column:
+        return F.col(spec[1:]) if spec.startswith("?") else F.lit(spec)
+
+    out = None
+    for s, p, o in templates:
+        rows = bindings.select(pos(s).alias("s"), pos(p).alias("p"), pos(o).alias("o")).where(
+            F.col("s").isNotNull() & F.col("p").isNotNull() & F.col("o").isNotNull() & ~T.is_literal(F.col("s")) & T.is_iri(F.col("p"))
+        )
+        out = rows if out is None else out.unionByName(rows)
+    return out.distinct()
+
+
+def ask(bindings: DataFrame) -> DataFrame:
+    """One row: whether there is any binding (stops after the first)."""
+    return bindings.limit(1).agg((F.count(F.lit(1)) > 0).alias("answer"))
+
+
+def describe(graph: DataFrame, terms: DataFrame) -> DataFrame:
+    """All statements whose subject is one of `terms(term)`."""
+    return graph.join(terms.select(F.col("term").alias("s")).distinct(), "s", "left_semi")
