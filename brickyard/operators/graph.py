@@ -29,6 +29,14 @@ def triples(stmts: DataFrame) -> DataFrame:
     return stmts.select("s", "p", "o").distinct()
 
 
+def merge_graphs(*graphs: DataFrame) -> DataFrame:
+    """Set union of triple sets, independent of how the input was split."""
+    out = graphs[0].select("s", "p", "o")
+    for g in graphs[1:]:
+        out = out.unionByName(g.select("s", "p", "o"))
+    return out.distinct()
+
+
 def quads(stmts: DataFrame) -> DataFrame:
     """Distinct (s, p, o, g) in named graphs."""
     return stmts.where(F.col("g").isNotNull()).select("s", "p", "o", "g").distinct()

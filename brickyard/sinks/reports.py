@@ -54,7 +54,7 @@ def _copy_uris(batches):
                 parent = os.path.dirname(dst_path)
                 tmp = f"{parent}/.{os.path.basename(dst_path)}.partial"
                 dst_fs.create_dir(parent, recursive=True)
-                with src_fs.open_input_stream(src_path) as inp, dst_fs.open_output_stream(tmp) as out:
+                with src_fs.open_input_stream(src_path, compression=None) as inp, dst_fs.open_output_stream(tmp, compression=None) as out:
                     while True:
                         chunk = inp.read(8 << 20)
                         if not chunk:

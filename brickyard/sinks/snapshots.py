@@ -67,7 +67,7 @@ def _copy_partition(source_root: str, dest_root: str):
                         parent = os.path.dirname(target)
                         tmp = f"{parent}/.{os.path.basename(target)}.partial"
                         dst_fs.create_dir(parent, recursive=True)
-                        with src_fs.open_input_stream(f"{src_base.rstrip('/')}/{path}") as inp, dst_fs.open_output_stream(tmp) as out:
+                        with src_fs.open_input_stream(f"{src_base.rstrip('/')}/{path}", compression=None) as inp, dst_fs.open_output_stream(tmp, compression=None) as out:
                             while True:
                                 chunk = inp.read(8 << 20)
                                 if not chunk:

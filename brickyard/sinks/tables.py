@@ -53,6 +53,12 @@ def write_ledger_map(jobs: DataFrame, path: str) -> None:
     jobs.select(F.to_json(F.create_map(key, F.struct(*[F.col(c) for c in jobs.columns]))).alias("value")).write.mode("errorifexists").text(path)
 
 
+def read_ledger_map(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Read a key → job JSON export back into job rows (`schema` is the job columns' DDL)."""
+    raw = spark.read.text(path).select(F.from_json("value", f"map<string, struct<{schema.replace(' ', ':', 0)}>>").alias("m"))
+    return raw.select(F.explode("m").alias("key", "job")).select("job.*")
+
+
 def write_completed_csv(completed: DataFrame, path: str) -> None:
     completed.select("load_id", "source_uri", "graph_uri", "status", "duration").write.mode("errorifexists").option("header", True).option(
         "quoteAll", True

@@ -33,15 +33,15 @@ REJECT_SYNTAX = "syntax error"
 REJECT_GRAPH_IN_TRIPLES = "graph label in an N-Triples file"
 
 
-def normalize_iri(token: Column) -> Column:
-    """`<text>` stays when text has a ':'; otherwise the default base is put in front."""
-    return F.when(token.contains(":"), token).otherwise(F.concat(F.lit("<" + DEFAULT_BASE), F.substring(token, 2, 1 << 30)))
+def normalize_iri(token: Column, base: str = DEFAULT_BASE) -> Column:
+    """`<text>` stays when text has a ':'; otherwise the base IRI is put in front."""
+    return F.when(token.contains(":"), token).otherwise(F.concat(F.lit("<" + base), F.substring(token, 2, 1 << 30)))
 
 
-def normalize_node(token: Column, file_key: Column) -> Column:
+def normalize_node(token: Column, file_key: Column, base: str = DEFAULT_BASE) -> Column:
     """IRI or blank node token → normal form; blank labels are scoped to their file."""
     return F.when(token.startswith("_:"), F.concat(F.lit("_:"), file_key, F.lit("#"), F.substring(token, 3, 1 << 30))).otherwise(
-        normalize_iri(token)
+        normalize_iri(token, base)
     )
 
 
@@ -77,7 +77,9 @@ def _trimmed(line: Column) -> Column:
     return F.trim(line, F.lit(" \t\r"))
 
 
-def parse_lines(lines: DataFrame, must_contain: list[str] | None = None, must_contain_all: list[str] | None = None) -> DataFrame:
+def parse_lines(
+    lines: DataFrame, must_contain: list[str] | None = None, must_contain_all: list[str] | None = None, base: str = DEFAULT_BASE
+) -> DataFrame:
     """Parse raw lines (`line_id, source_uri, line_no, line`).
 
     Returns `line_id, source_uri, line_no, s, p, o, g, reject` where `reject` is NULL for a statement
@@ -115,7 +117,7 @@ def parse_lines(lines: DataFrame, must_contain: list[str] | None = None, must_co
         normalize_lexical(F.substring(o_lex, 2, F.length(o_lex) - 2)),
         F.lit('"'),
         F.when(o_lang != "", F.lower(o_lang))
-        .when(o_dt != "", F.concat(F.lit("^^"), normalize_iri(o_dt)))
+        .when(o_dt != "", F.concat(F.lit("^^"), normalize_iri(o_dt, base)))
         .otherwise(F.lit("")),
     )
     has_graph = F.col("ok") & (g_tok != "")
@@ -126,21 +128,38 @@ def parse_lines(lines: DataFrame, must_contain: list[str] | None = None, must_co
     # The terms come out of a one-row generator: filters on them cannot be pushed below it, which
     # keeps the optimizer from inlining the whole parse expression into every later predicate.
     terms = F.struct(
-        F.when(F.col("ok"), normalize_node(s_tok, file_key)).alias("s"),
-        F.when(F.col("ok"), normalize_iri(p_tok)).alias("p"),
-        F.when(F.col("ok"), F.when(o_node != "", normalize_node(o_node, file_key)).otherwise(literal)).alias("o"),
-        F.when(has_graph, normalize_iri(g_tok)).alias("g"),
+        F.when(F.col("ok"), normalize_node(s_tok, file_key, base)).alias("s"),
+        F.when(F.col("ok"), normalize_iri(p_tok, base)).alias("p"),
+        F.when(F.col("ok"), F.when(o_node != "", normalize_node(o_node, file_key, base)).otherwise(literal)).alias("o"),
+        F.when(has_graph, normalize_iri(g_tok, base)).alias("g"),
         reject.alias("reject"),
     )
     return parsed.select("line_id", "source_uri", "line_no", F.inline(F.array(terms)))
 
 
-def statements(lines: DataFrame, must_contain: list[str] | None = None, must_contain_all: list[str] | None = None) -> DataFrame:
+def statements(
+    lines: DataFrame, must_contain: list[str] | None = None, must_contain_all: list[str] | None = None, base: str = DEFAULT_BASE
+) -> DataFrame:
     """Accepted statements: `line_id, source_uri, line_no, s, p, o, g`; repeated lines repeat rows."""
-    return parse_lines(lines, must_contain, must_contain_all).where(F.col("reject").isNull()).drop("reject")
+    return parse_lines(lines, must_contain, must_contain_all, base).where(F.col("reject").isNull()).drop("reject")
 
 
 def rejected_lines(lines: DataFrame) -> DataFrame:
     """Quarantined lines with their reason: `line_id, source_uri, line_no, line, reason`."""
     parsed = parse_lines(lines).where(F.col("reject").isNotNull()).select("line_id", F.col("reject").alias("reason"))
     return lines.select("line_id", "source_uri", "line_no", "line").join(parsed, "line_id")
+
+
+def read_rdf_files(spark, paths: str | list[str]) -> DataFrame:
+    """Raw N-Triples / N-Quads files (plain, .gz or .bz2, decoded by suffix) as lines ready to parse.
+
+    Lines are split on LF only. `source_uri` is the file's address as Spark reports it; `line_no`
+    follows the read order within each file split and `line_id` is unique but not dense.
+    """
+    df = spark.read.option("lineSep", "\n").text(paths)
+    return df.select(
+        F.monotonically_increasing_id().alias("line_id"),
+        F.col("_metadata.file_path").alias("source_uri"),
+        F.monotonically_increasing_id().alias("line_no"),
+        F.col("value").alias("line"),
+    )

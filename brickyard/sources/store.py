@@ -32,3 +32,38 @@ def _escape(text: str) -> str:
     for ch in text:
         out.append("\\" + ch if ch in ".^$*+?{}[]\\|()" else ch)
     return "".join(out)
+
+
+def _md5_files(batches):
+    import hashlib
+
+    import pandas as pd
+    import pyarrow.fs as pafs
+
+    for pdf in batches:
+        sums = []
+        for uri in pdf["object_uri"]:
+            try:
+                fs, path = pafs.FileSystem.from_uri(uri)
+                digest = hashlib.md5()
+                with fs.open_input_stream(path, compression=None) as stream:
+                    while True:
+                        chunk = stream.read(8 << 20)
+                        if not chunk:
+                            break
+                        digest.update(chunk)
+                sums.append(digest.hexdigest())
+            except Exception:  # an unreadable file gets no checksum
+                sums.append(None)
+        yield pd.DataFrame({"object_uri": pdf["object_uri"], "checksum": sums})
+
+
+def fingerprint_files(spark: SparkSession, root: str) -> DataFrame:
+    """MD5 of every file below `root`, streamed in chunks by the executors, so files of any size work.
+
+    The listing reads metadata only; the hashing runs in parallel over the listed files.
+    """
+    listing = scan_objects(spark, root, with_content=False, checksums=False).select("path", "object_uri", "size")
+    n = spark.sparkContext.defaultParallelism
+    sums = listing.select("object_uri").repartition(n).mapInPandas(_md5_files, "object_uri string, checksum string")
+    return listing.join(sums, "object_uri")

@@ -103,13 +103,51 @@ def test_status_report_tsv_header(spark, odd_dir, out_dir):
 def test_copy_staged_once(spark, out_dir):
     from brickyard.sinks.reports import copy_staged
 
+    import gzip
+
     src = os.path.join(out_dir, "cache", "files", "ab")
     os.makedirs(src)
+    payload = gzip.compress(b"<http://e/s> <http://e/p> <http://e/o> .\n")
     with open(os.path.join(src, "cdef"), "wb") as fh:
-        fh.write(b"x" * 10)
+        fh.write(payload)
     uri = "file://" + os.path.join(src, "cdef")
     staged = "file://" + os.path.join(out_dir, "stage", "files", "ab", "cdef.nt.gz")
     plan = spark.createDataFrame([(uri, staged, ".nt.gz"), (uri, staged, ".nt.gz")], "source_uri string, staged_uri string, suffix string")
     res = copy_staged(plan).collect()
     assert [r.status for r in res] == ["done"]
-    assert open(staged[len("file://"):], "rb").read() == b"x" * 10
+    # Copied byte for byte: the staged name ends in .gz but nothing is compressed again.
+    assert open(staged[len("file://"):], "rb").read() == payload
+
+
+def test_ledger_map_round_trip(spark, odd_dir, out_dir):
+    from brickyard.plans import ledger_jobs
+
+    jobs = ledger_jobs.refresh_load_ledger(spark, odd_dir)
+    table_sink.write_ledger_map(jobs, out_dir + "/map")
+    schema = ", ".join(f"{n}: {t}" for n, t in jobs.dtypes)
+    back = table_sink.read_ledger_map(spark, out_dir + "/map", schema)
+    assert sorted(map(tuple, back.collect()), key=str) == sorted(map(tuple, jobs.collect()), key=str)
+
+
+def test_raw_files_and_fingerprints(spark, out_dir):
+    import bz2
+    import gzip
+    import hashlib
+
+    from brickyard.operators import graph as G
+    from brickyard.sources import rdf
+    from brickyard.sources.store import fingerprint_files
+
+    os.makedirs(out_dir + "/nt")
+    body = b"<http://e/s> <http://e/p> <rel> .\n_:b <http://e/p> \"x\" .\n"
+    with gzip.open(out_dir + "/nt/a.nt.gz", "wb") as fh:
+        fh.write(body)
+    with bz2.open(out_dir + "/nt/b.nt.bz2", "wb") as fh:
+        fh.write(body)
+    lines = rdf.read_rdf_files(spark, out_dir + "/nt")
+    st = rdf.statements(lines, base="http://base.example/")
+    triples = {tuple(r) for r in G.merge_graphs(st).collect()}
+    assert ("<http://e/s>", "<http://e/p>", "<http://base.example/rel>") in triples
+    assert len(triples) == 3  # the blank node is scoped to each file
+    sums = {os.path.basename(r.path): r.checksum for r in fingerprint_files(spark, out_dir + "/nt").collect()}
+    assert sums["a.nt.gz"] == hashlib.md5(open(out_dir + "/nt/a.nt.gz", "rb").read()).hexdigest()
