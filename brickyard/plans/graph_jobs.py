@@ -332,7 +332,15 @@ def merge_encoded_graphs(spark: SparkSession, data_dir: str) -> DataFrame:
     biggest = top[0]["source_uri"] if top else None
     part_a = G.triples(rdf.statements(lines.where(F.col("source_uri") == biggest)))
     part_b = G.triples(rdf.statements(lines.where(~F.col("source_uri").eqNullSafe(biggest))))
-    merged, _ = G.merge_encoded(G.encode(part_a), G.encode(part_b))
+    encoded = []
+    for part in (part_a, part_b):
+        try:
+            encoded.append(G.encode(part))
+        except G.EmptyGraphError:
+            continue  # a part without statements adds nothing to the merge
+    if not encoded:
+        raise G.EmptyGraphError("the graph has no statement")
+    merged, _ = G.merge_encoded(*encoded) if len(encoded) > 1 else encoded[0]
     return merged.select("role", "id", "term")
 
 

@@ -136,3 +136,12 @@ def test_bindings_round_trip(spark, odd_dir, out_dir):
     got = sorted(map(tuple, graph_jobs.write_bindings(spark, odd_dir, path=out_dir + "/b").collect()))
     want = sorted(map(tuple, graph_jobs.match_star_pattern(spark, odd_dir).collect()))
     assert got == want
+
+
+def test_merge_with_one_empty_part(spark, odd_triples):
+    empty = odd_triples.where("false")
+    with pytest.raises(G.EmptyGraphError):
+        G.encode(empty)
+    whole, _ = G.encode(odd_triples)
+    merged, _ = G.merge_encoded(G.encode(odd_triples))
+    assert merged.count() == whole.count()
