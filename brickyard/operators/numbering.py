@@ -13,6 +13,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from brickyard.session import checkpoint_counted
+
+# Offset tables up to this many rows are broadcast to the numbered rows.
+BROADCAST_ROWS = 1_000_000
+
 
 def number_rows(df: DataFrame, order_cols: list[str], group_cols: list[str] | None = None, num_partitions: int | None = None, name: str = "row_index") -> DataFrame:
     """Add `name`: 0-based position of each row within its group in the given order (ties keep an arbitrary but fixed order)."""
@@ -26,9 +31,10 @@ def number_rows(df: DataFrame, order_cols: list[str], group_cols: list[str] | No
     counts = ordered.groupBy("_pid", *group_cols).agg(F.count(F.lit(1)).alias("_cnt"), F.min("_mid").alias("_first"))
     w = Window.partitionBy(*group_cols).orderBy("_pid") if group_cols else Window.orderBy("_pid")
     starts = counts.withColumn("_start", F.sum("_cnt").over(w.rowsBetween(Window.unboundedPreceding, 0)) - F.col("_cnt"))
-    starts = starts.select("_pid", *group_cols, "_start", "_first")
-    if not group_cols:
-        # One row per partition: bounded by the partition count, safe to broadcast.
+    # One row per (partition, group present in it): at most partitions + groups rows. Broadcast it
+    # when that count is small, so the numbered rows are not shuffled again.
+    starts, n_starts = checkpoint_counted(starts.select("_pid", *group_cols, "_start", "_first"))
+    if n_starts <= BROADCAST_ROWS:
         starts = F.broadcast(starts)
     numbered = ordered.join(starts, ["_pid", *group_cols])
     return numbered.withColumn(name, (F.col("_start") + F.col("_mid") - F.col("_first")).cast("bigint")).drop("_pid", "_mid", "_start", "_first")
