@@ -22,40 +22,57 @@ def _maybe_broadcast(df: DataFrame, rows: int) -> DataFrame:
     return F.broadcast(df) if rows <= BROADCAST_ROWS else df
 
 
+# Two-hop rounds are used while the two-hop edge list stays within this factor of the edge list.
+TWO_HOP_GROWTH = 4
+
+
 def reachable(edges: DataFrame, starts: DataFrame) -> DataFrame:
     """Nodes reachable over one or more edges from each start.
 
     `edges(src, dst)`; `starts(key, node)`. Returns `key, node, depth` with depth the length of the
-    shortest path (>= 1). A start on a cycle reaches itself. Each level is checkpointed on its own,
-    so the plan of the next level is a union of small checkpointed scans and the total written is
-    the size of the result. Row counts of the checkpoints decide whether the edge list and the set of
-    pairs already seen are small enough to broadcast.
+    shortest path (>= 1). A start on a cycle reaches itself.
+
+    Breadth-first in rounds of two levels when the two-hop edge list is not much larger than the
+    edge list: the nodes at depth D+1 are the one-hop successors, and those at depth D+2 the two-hop
+    successors, of the nodes first reached at depth D (a shortest path passes a node of every
+    depth), each minus what is already seen. Every round is checkpointed on its own, so the plan of
+    the next round is a union of small checkpointed scans and the total written is the result size.
+    Row counts of the checkpoints decide whether edge lists and the seen set are broadcast.
     """
     e = edges.select("src", "dst").where(F.col("src").isNotNull() & F.col("dst").isNotNull()).distinct()
     e, n_edges = checkpoint_counted(e)
     e_join = _maybe_broadcast(e, n_edges)
-    frontier, last = checkpoint_counted(
-        starts.select("key", "node")
-        .join(e_join, F.col("node") == F.col("src"))
-        .select("key", F.col("dst").alias("node"))
-        .distinct()
-        .withColumn("depth", F.lit(1))
-    )
+    first = e.alias("a").join(e_join.alias("b"), F.col("a.dst") == F.col("b.src")).select(
+        F.col("a.src").alias("src"), F.col("b.dst").alias("dst")
+    ).distinct()
+    e2, n_two = checkpoint_counted(first)
+    two_hop = n_two <= TWO_HOP_GROWTH * max(n_edges, 1)
+    e2_join = _maybe_broadcast(e2, n_two)
+
+    def step(nodes: DataFrame, hop: DataFrame, depth: int) -> DataFrame:
+        return nodes.join(hop, F.col("node") == F.col("src")).select("key", F.col("dst").alias("node"), F.lit(depth).alias("depth"))
+
+    start_nodes = starts.select("key", "node")
+    found = step(start_nodes, e_join, 1)
+    if two_hop:
+        found = found.unionByName(step(start_nodes, e2_join, 2))
+    frontier, last = checkpoint_counted(found.groupBy("key", "node").agg(F.min("depth").alias("depth")))
     levels = [frontier]
     n_seen = last
-    depth = 1
+    depth = 2 if two_hop else 1
     while last > 0:
-        depth += 1
+        # Expand only the nodes first reached at the deepest level of the previous round.
+        base = frontier.where(F.col("depth") == depth).select("key", "node")
         seen = levels[0].select("key", "node")
         for level in levels[1:]:
             seen = seen.unionByName(level.select("key", "node"))
+        found = step(base, e_join, depth + 1)
+        if two_hop:
+            found = found.unionByName(step(base, e2_join, depth + 2))
         frontier, last = checkpoint_counted(
-            frontier.join(e_join, F.col("node") == F.col("src"))
-            .select("key", F.col("dst").alias("node"))
-            .distinct()
-            .join(_maybe_broadcast(seen, n_seen), ["key", "node"], "left_anti")
-            .withColumn("depth", F.lit(depth))
+            found.groupBy("key", "node").agg(F.min("depth").alias("depth")).join(_maybe_broadcast(seen, n_seen), ["key", "node"], "left_anti")
         )
+        depth += 2 if two_hop else 1
         if last:
             n_seen += last
             levels.append(frontier)
