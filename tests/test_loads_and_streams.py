@@ -80,3 +80,27 @@ def test_ledger_reports_compose(spark, sf_dir):
     keys = current.select("source_uri", "graph_uri").distinct().count()
     assert keys == current.count()
     assert ledger_jobs.remove_failed_jobs(spark, sf_dir).count() + current.where("status = 'failed'").count() == current.count()
+
+
+def test_track_stream_ignores_arrival_order(spark, odd_dir, out_dir):
+    from pyspark.sql import functions as F
+    from pyspark.sql.window import Window
+
+    from brickyard.streaming import polls as ps
+
+    raw = tables.loader_polls(spark, odd_dir)
+    # Deliver the polls in four files, newest first, one file per micro-batch, with some polls twice.
+    src = os.path.join(out_dir, "polls-in")
+    bucket = F.ntile(4).over(Window.orderBy(F.col("observed_at").desc()))
+    staged = raw.withColumn("b", bucket)
+    for b in range(1, 5):
+        part = staged.where(F.col("b") == b).drop("b")
+        if b == 4:
+            part = part.unionByName(raw.limit(20))
+        part.coalesce(1).write.parquet(os.path.join(src, f"part{b}"))
+    stream = spark.readStream.schema(ps.POLL_SCHEMA).option("maxFilesPerTrigger", 1).option("recursiveFileLookup", "true").parquet(src)
+    ps.track_loads(stream, tables.load_jobs(spark, odd_dir), out_dir + "/t", out_dir + "/tc")
+    got = {r.load_id: (r.status, r.started_at, r.completed_at, r.failed_at, r.changes, r.timed_out) for r in ps.current_states(spark, out_dir + "/t").collect()}
+    once = {r.load_id: (r.status, r.started_at, r.completed_at, r.failed_at, r.changes, r.timed_out)
+            for r in stream_jobs.track_loads_stream(spark, odd_dir, out_dir + "/t2", out_dir + "/tc2").collect()}
+    assert got == once
