@@ -110,8 +110,7 @@ def parse_lines(
     )
     quads_allowed = F.lower(F.col("source_uri")).rlike(r"\.nq(\.gz)?$")
     file_key = F.md5(F.col("source_uri"))
-    part = lambda i: F.col("parts")[i]
-    s_tok, p_tok, o_node, o_lex, o_lang, o_dt, g_tok = (part(i) for i in range(7))
+    s_tok, p_tok, o_node, o_lex, o_lang, o_dt, g_tok = (F.col("parts")[i] for i in range(7))
     literal = F.concat(
         F.lit('"'),
         normalize_lexical(F.substring(o_lex, 2, F.length(o_lex) - 2)),

@@ -1,4 +1,7 @@
-"""Catalogue rules on small inline inputs: locks, manifests, paths, types, sizes, URLs."""
+"""Catalogue rules on small inline inputs: locks, manifests, paths, types, sizes, URLs.
+
+All documents here are made up for the tests, including the deliberately broken YAML and JSON.
+"""
 
 from pyspark.sql import functions as F
 

@@ -20,7 +20,10 @@ def brute_dictionary(triples):
     subjects = {t[0] for t in triples}
     objects = {t[2] for t in triples}
     preds = {t[1] for t in triples}
-    key = lambda s: s.encode("utf-8")
+
+    def key(term):
+        return term.encode("utf-8")
+
     shared = sorted(subjects & objects, key=key)
     out = {("shared", i + 1): t for i, t in enumerate(shared)}
     k = len(shared)

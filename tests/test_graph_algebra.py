@@ -1,4 +1,4 @@
-"""Generic binding operators on small inline graphs."""
+"""Generic binding operators on small inline graphs (made up for the tests)."""
 
 import pytest
 from pyspark.sql import functions as F

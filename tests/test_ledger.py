@@ -1,4 +1,7 @@
-"""Load ledger: status folding, metrics, last write wins, already-loaded checks."""
+"""Load ledger: status folding, metrics, last write wins, already-loaded checks.
+
+Jobs and loader responses are made up for the tests.
+"""
 
 import datetime as dt
 import json

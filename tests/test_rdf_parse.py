@@ -1,4 +1,7 @@
-"""N-Triples and N-Quads parsing: normal forms, escapes, blank-node scope, quarantine."""
+"""N-Triples and N-Quads parsing: normal forms, escapes, blank-node scope, quarantine.
+
+The lines are made up for the tests; several are deliberately malformed.
+"""
 
 import hashlib
 
