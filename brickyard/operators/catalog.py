@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from brickyard.functions.hashing import DEFAULT_CACHE_BASE, hash_uri, is_directory_hash
 from brickyard.functions.paths import file_type, normalize_path
 from brickyard.sources.locks import read_locks, stage_entries
-from brickyard.session import checkpoint_counted
+from brickyard.session import checkpoint_counted, materialize
 from brickyard.sources.manifests import manifest_rows
 
 MISSING_MANIFEST = "missing manifest"
@@ -120,7 +120,7 @@ def list_catalog(
     outs = stage_entries(locks).where(F.col("side") == "out").select(
         "ref", "stage", "path", F.col("effective_hash").alias("hash"), "is_directory", "size", "nfiles"
     )
-    outs = outs.checkpoint(eager=True)
+    outs = materialize(outs)
     top_files = outs.where(~F.col("is_directory")).select(
         "ref", "stage", "path", "hash", F.lit(None).cast("string").alias("from_directory"),
         F.coalesce(F.col("size"), F.lit(0)).cast("bigint").alias("fallback_size"),

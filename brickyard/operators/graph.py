@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from brickyard.functions import terms as T
 from brickyard.operators.numbering import number_rows
-from brickyard.session import checkpoint_counted
+from brickyard.session import checkpoint_counted, materialize
 
 SHARED, SUBJECT, OBJECT, PREDICATE = "shared", "subject", "object", "predicate"
 # Predicate dictionaries up to this many rows are broadcast to the triples.
@@ -183,7 +183,7 @@ def merge_encoded(*encoded: tuple[DataFrame, DataFrame]) -> tuple[DataFrame, Dat
     for i, (d, _) in enumerate(encoded):
         tagged = d.withColumn("part", F.lit(i))
         dicts = tagged if dicts is None else dicts.unionByName(tagged)
-    dicts = dicts.checkpoint(eager=True)
+    dicts = materialize(dicts)
     subj = dicts.where(F.col("role").isin(SHARED, SUBJECT)).select("term")
     obj = dicts.where(F.col("role").isin(SHARED, OBJECT)).select("term")
     pred = dicts.where(F.col("role") == PREDICATE).select("term")

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from brickyard.session import checkpoint_counted
+from brickyard.session import checkpoint_counted, materialize
 
 # Offset tables up to this many rows are broadcast to the numbered rows.
 BROADCAST_ROWS = 1_000_000
@@ -26,7 +26,7 @@ def number_rows(df: DataFrame, order_cols: list[str], group_cols: list[str] | No
     spark = df.sparkSession
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ordered = df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
-    ordered = ordered.withColumn("_pid", F.spark_partition_id()).checkpoint(eager=True)
+    ordered = materialize(ordered.withColumn("_pid", F.spark_partition_id()))
     ordered = ordered.withColumn("_mid", F.monotonically_increasing_id())
     counts = ordered.groupBy("_pid", *group_cols).agg(F.count(F.lit(1)).alias("_cnt"), F.min("_mid").alias("_first"))
     w = Window.partitionBy(*group_cols).orderBy("_pid") if group_cols else Window.orderBy("_pid")

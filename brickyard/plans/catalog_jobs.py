@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from brickyard.functions import paths, urls
 from brickyard.operators import catalog as cat
+from brickyard.session import materialize
 from brickyard.sources import tables
 from brickyard.sources.locks import read_locks, stage_entries
 from brickyard.sources.manifests import directory_totals as _directory_totals
@@ -215,7 +216,7 @@ def catalog_report(spark: SparkSession, data_dir: str) -> DataFrame:
     locks = read_locks(tables.lock_files(spark, data_dir)).select("ref", F.col("n_stages").alias("stages"))
     # The rows feed both the file lines and the per-ref totals and are sampled for range partitioning:
     # materialise them once.
-    rows = export_rows(catalog).checkpoint(eager=True)
+    rows = materialize(export_rows(catalog))
     lines = report_lines(rows, catalog, locks)
     numbered = number_rows(lines, ["ref", "kind", "stage", "path"], name="pos")
     return numbered.select("pos", "ref", F.col("value").alias("line"))

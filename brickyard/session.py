@@ -109,9 +109,17 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Reliable checkpoint in the session's checkpoint folder (see `checkpoint_dir`): cuts lineage and
+    fixes the rows, so a lost executor recomputes from the checkpoint, not from the start."""
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def checkpoint_counted(df: DataFrame, condition: Column | None = None) -> tuple[DataFrame, int]:
     """Reliable checkpoint plus a row count (of rows meeting `condition`, if given), gathered by the
     checkpoint's own job through an observation instead of a second job."""
+    checkpoint_dir(df.sparkSession)
     obs = Observation()
     metric = F.count_if(condition) if condition is not None else F.count(F.lit(1))
     saved = df.observe(obs, metric.alias("rows")).checkpoint(eager=True)

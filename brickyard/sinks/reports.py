@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from brickyard.operators.ledger import latest_observations, shorten_source
+from brickyard.session import materialize
 
 STATUS_TSV_HEADER = ["LOAD_ID", "STATUS", "TOTAL_RECORDS", "PARSING_ERRORS", "INSERT_ERRORS", "DUPLICATES", "TIME_SPENT", "SOURCE"]
 
@@ -74,4 +75,4 @@ def copy_staged(staging: DataFrame, partitions: int | None = None) -> DataFrame:
     spark = staging.sparkSession
     n = partitions or spark.sparkContext.defaultParallelism
     plan = staging.select("source_uri", "staged_uri").dropDuplicates(["source_uri", "staged_uri"]).repartition(n, "staged_uri")
-    return plan.mapInPandas(_copy_uris, "source_uri string, staged_uri string, status string, message string").checkpoint(eager=True)
+    return materialize(plan.mapInPandas(_copy_uris, "source_uri string, staged_uri string, status string, message string"))

@@ -8,6 +8,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from brickyard.session import materialize
+
 
 class MergeConflictError(RuntimeError):
     """A merge without a strategy met conflicting changes, so no merge commit is written."""
@@ -99,9 +101,9 @@ def execute_transfer(plan: DataFrame, source_root: str, dest_root: str, partitio
     spark = plan.sparkSession
     n = partitions or spark.sparkContext.defaultParallelism
     # The plan is fixed as a dry-run table first: its listings must not be re-read while files change.
-    plan = plan.checkpoint(eager=True)
+    plan = materialize(plan)
     work = plan.where(F.col("action").isin("copy", "move")).repartition(n, "path")
-    copied = work.mapInPandas(_copy_partition(source_root, dest_root), RESULT_SCHEMA).checkpoint(eager=True)
+    copied = materialize(work.mapInPandas(_copy_partition(source_root, dest_root), RESULT_SCHEMA))
     pending = plan.where(F.col("action").isin("delete", "delete_source")).select(
         "path", "action", F.lit("pending").alias("status"), F.lit(None).cast("string").alias("message")
     )
