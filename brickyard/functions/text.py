@@ -61,3 +61,12 @@ def catalog_text_line(stage: Column, path: Column, type_: Column, hash_: Column,
     return F.format_string(
         "%-20s %-50s %-12s %-32s %10s", _cell(stage), cut_path(path), _cell(type_), _cell(hash_), _cell(size_txt)
     )
+
+
+def utc_wall_clock(ts: Column, session_zone: str) -> Column:
+    """A timestamp's wall-clock time in UTC as TIMESTAMP_NTZ, whatever the session time zone is.
+
+    Formatting or taking the date of the result gives UTC values, which formatting the timestamp itself
+    would not outside a UTC session.
+    """
+    return F.convert_timezone(F.lit(session_zone), F.lit("UTC"), ts.cast("timestamp_ntz"))

@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from brickyard.functions.text import utc_wall_clock
+
 LEDGER_COLUMNS = [
     "load_id", "source_uri", "graph_uri", "format", "file_path", "repo", "stage", "status", "error_details", "errors",
     "submitted_at", "started_at", "completed_at", "failed_at", "total_records", "loaded_records", "added_seq",
@@ -190,13 +192,18 @@ def failed_load_errors(jobs: DataFrame) -> DataFrame:
     )
 
 
+def _utc_day(epoch_seconds: Column, zone: str) -> Column:
+    return F.to_date(utc_wall_clock(F.timestamp_seconds(epoch_seconds), zone))
+
+
 def load_outcomes_by_day(jobs: DataFrame) -> DataFrame:
+    zone = jobs.sparkSession.conf.get("spark.sql.session.timeZone")
     completed = jobs.where((F.col("status") == "completed") & F.col("completed_at").isNotNull() & (F.col("completed_at") != 0)).select(
-        F.to_date(F.timestamp_seconds("completed_at")).alias("day"), F.lit(1).alias("c"), F.lit(0).alias("f"),
+        _utc_day(F.col("completed_at"), zone).alias("day"), F.lit(1).alias("c"), F.lit(0).alias("f"),
         F.coalesce("loaded_records", F.lit(0)).alias("r"),
     )
     failed = jobs.where((F.col("status") == "failed") & F.col("failed_at").isNotNull() & (F.col("failed_at") != 0)).select(
-        F.to_date(F.timestamp_seconds("failed_at")).alias("day"), F.lit(0).alias("c"), F.lit(1).alias("f"), F.lit(0).cast("bigint").alias("r")
+        _utc_day(F.col("failed_at"), zone).alias("day"), F.lit(0).alias("c"), F.lit(1).alias("f"), F.lit(0).cast("bigint").alias("r")
     )
     return completed.unionByName(failed).groupBy("day").agg(
         F.sum("c").cast("bigint").alias("completed"),
@@ -247,7 +254,10 @@ def status_report(observations: DataFrame, load_ids: list[str] | None = None, li
         (F.coalesce("parsing_errors", F.lit(0)) + F.coalesce("insert_errors", F.lit(0))).alias("errors"),
         F.coalesce("duplicates", F.lit(0)).alias("duplicates"),
         F.coalesce("time_spent", F.lit(0)).alias("time_spent"),
-        F.coalesce(F.date_format("start_time", "yyyy-MM-dd HH:mm:ss"), F.lit("Not started")).alias("started"),
+        F.coalesce(
+            F.date_format(utc_wall_clock(F.col("start_time"), observations.sparkSession.conf.get("spark.sql.session.timeZone")), "yyyy-MM-dd HH:mm:ss"),
+            F.lit("Not started"),
+        ).alias("started"),
         shorten_source(F.col("full_uri")).alias("source"),
     )
 

@@ -19,10 +19,18 @@ def _is_object(v: Column) -> Column:
     return F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
 
 
-def start_time_of(value: Column) -> Column:
-    """A start time given as epoch seconds or as ISO-8601 UTC text; NULL when absent, 0 or unreadable."""
+def start_time_of(value: Column, session_zone: str = "UTC") -> Column:
+    """A start time given as epoch seconds or as ISO-8601 UTC text; NULL when absent, 0 or unreadable.
+
+    Text with a zone or offset is read as written; text without one is taken as UTC, not as the
+    session's zone.
+    """
     as_number = F.try_variant_get(value, "$", "bigint")
-    from_text = F.try_to_timestamp(F.try_variant_get(value, "$", "string"))
+    text = F.try_variant_get(value, "$", "string")
+    zoned = text.rlike(r"(Z|[+-][0-9]{2}:?[0-9]{2})$")
+    wall = F.try_to_timestamp(text).cast("timestamp_ntz")
+    from_plain = F.convert_timezone(F.lit("UTC"), F.lit(session_zone), wall).cast("timestamp")
+    from_text = F.when(zoned, F.try_to_timestamp(text)).otherwise(from_plain)
     return F.when(as_number.isNotNull(), F.when(as_number != 0, F.timestamp_seconds(as_number))).otherwise(from_text)
 
 
@@ -48,7 +56,9 @@ def observations(polls: DataFrame) -> DataFrame:
         "seq",
         field("status").alias("status"),
         field("fullUri").alias("full_uri"),
-        start_time_of(F.try_variant_get(F.col("os"), "$.startTime", "variant")).alias("start_time"),
+        start_time_of(F.try_variant_get(F.col("os"), "$.startTime", "variant"), polls.sparkSession.conf.get("spark.sql.session.timeZone")).alias(
+            "start_time"
+        ),
         field("totalRecords", "bigint").alias("total_records"),
         field("loadedRecords", "bigint").alias("loaded_records"),
         field("parsingErrors", "bigint").alias("parsing_errors"),

@@ -134,8 +134,7 @@ def _track(key, pdfs, state):
         for row in pdf.itertuples(index=False):
             if blob["saved"] is None:
                 blob["saved"] = {f: _none(getattr(row, "saved_" + f)) for f in SAVED_FIELDS}
-            observed = pd.Timestamp(row.observed_at)
-            us = int(observed.value // 1000)
+            us = int(row.observed_us)
             blob["obs"][str(int(row.poll_id))] = [
                 us, int(row.seq), _none(row.status), us // 1_000_000, _none(row.total_records), _none(row.loaded_records),
                 _none(row.error_details), _none(row.errors),
@@ -156,8 +155,9 @@ def track_changes(polls: DataFrame, load_jobs: DataFrame) -> DataFrame:
     """Streaming DataFrame of per-load state rows, one each time a load's state changes."""
     saved = load_jobs.dropDuplicates(["load_id"]).select("load_id", *[F.col(f).alias("saved_" + f) for f in SAVED_FIELDS])
     obs = observations(polls).join(saved, "load_id")
-    obs = obs.select("load_id", "poll_id", "observed_at", "seq", "status", "total_records", "loaded_records", "error_details", "errors",
-                     *["saved_" + f for f in SAVED_FIELDS])
+    # Epoch microseconds are computed here, so no time-zone conversion happens on the way to pandas.
+    obs = obs.select("load_id", "poll_id", F.unix_micros("observed_at").alias("observed_us"), "seq", "status", "total_records",
+                     "loaded_records", "error_details", "errors", *["saved_" + f for f in SAVED_FIELDS])
     return obs.groupBy("load_id").applyInPandasWithState(
         _track, TRACK_OUTPUT, TRACK_STATE, outputMode="append", timeoutConf=GroupStateTimeout.NoTimeout
     )

@@ -119,10 +119,18 @@ def test_status_report_shortens_sources(spark):
 
 
 def test_iso_start_time(spark):
-    ps = [poll(1, "a", 1, "LOAD_IN_PROGRESS", startTime="2024-03-01T10:00:00Z"), poll(2, "b", 1, "LOAD_IN_PROGRESS", startTime=0)]
-    _, o = frames(spark, [], ps)
-    got = {r.load_id: r.start_time for r in o.collect()}
-    assert got["a"] == dt.datetime(2024, 3, 1, 10, 0) and got["b"] is None
+    ps = [poll(1, "a", 1, "LOAD_IN_PROGRESS", startTime="2024-03-01T10:00:00Z"), poll(2, "b", 1, "LOAD_IN_PROGRESS", startTime=0),
+          poll(3, "c", 1, "LOAD_IN_PROGRESS", startTime="2024-03-01 10:00:00"), poll(4, "d", 1, "LOAD_IN_PROGRESS", startTime="2024-03-01T12:00:00+02:00")]
+    expected = {"a": dt.datetime(2024, 3, 1, 10, 0), "b": None, "c": dt.datetime(2024, 3, 1, 10, 0), "d": dt.datetime(2024, 3, 1, 10, 0)}
+    for zone in ("UTC", "Asia/Tokyo"):
+        spark.conf.set("spark.sql.session.timeZone", zone)
+        try:
+            _, o = frames(spark, [], ps)
+            got = {r.load_id: r.start_ts for r in o.select("load_id", F.unix_seconds("start_time").alias("start_ts")).collect()}
+        finally:
+            spark.conf.set("spark.sql.session.timeZone", "UTC")
+        want = {k: (int(v.replace(tzinfo=dt.timezone.utc).timestamp()) if v else None) for k, v in expected.items()}
+        assert got == want, zone
 
 
 def test_staging_plan(spark):
@@ -135,3 +143,21 @@ def test_staging_plan(spark):
     assert rows["s3://brick-cache/files/md5/ab/cd"].staged_uri == "s3://brick-stage/load-staging/files/md5/ab/cd.nt.gz"
     assert rows["s3://brick-cache/files/md5/ef/01"].suffix == ".c.gz"
     assert len(rows) == 2
+
+
+def test_reports_do_not_depend_on_session_zone(spark, odd_dir):
+    from brickyard.plans import ledger_jobs
+
+    def run():
+        return (
+            sorted(map(tuple, ledger_jobs.loader_status_report(spark, odd_dir).collect())),
+            sorted(map(tuple, ledger_jobs.load_outcomes_by_day(spark, odd_dir).collect())),
+        )
+
+    in_utc = run()
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        elsewhere = run()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert elsewhere == in_utc
