@@ -135,7 +135,8 @@ def progress(total: Column, loaded: Column) -> Column:
     return F.when(ok, F.floor((loaded.cast("double") / total.cast("double")) * 100)).otherwise(F.lit(0)).cast("bigint")
 
 
-def duration(jobs_cols: dict[str, Column] | None = None, now: int = 0) -> Column:
+def duration(now: int) -> Column:
+    """Seconds from the start (or submission) to completion, failure or `now`; unknown times count as 0."""
     end = F.coalesce(F.col("completed_at"), F.col("failed_at"), F.lit(now).cast("bigint"))
     start = F.coalesce(F.col("started_at"), F.col("submitted_at"), F.lit(0).cast("bigint"))
     return (end - start).cast("bigint")
@@ -167,7 +168,7 @@ def job_metrics(jobs: DataFrame, now: int) -> DataFrame:
         "source_uri",
         "graph_uri",
         prog.alias("progress"),
-        duration(now=now).alias("duration"),
+        duration(now).alias("duration"),
         F.coalesce(F.col("status").isin("queued", "running"), F.lit(False)).alias("is_active"),
         F.coalesce(F.col("status").isin("completed", "failed"), F.lit(False)).alias("is_finished"),
         summary.alias("summary"),
@@ -180,7 +181,7 @@ def status_counts(jobs: DataFrame) -> DataFrame:
 
 def completed_jobs(jobs: DataFrame, now: int) -> DataFrame:
     return jobs.where(F.col("status") == "completed").select(
-        "load_id", "source_uri", "graph_uri", "status", duration(now=now).alias("duration")
+        "load_id", "source_uri", "graph_uri", "status", duration(now).alias("duration")
     )
 
 
