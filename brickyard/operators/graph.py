@@ -130,7 +130,8 @@ def term_roles(subject_terms: DataFrame, object_terms: DataFrame, predicate_term
 
 def build_dictionary(roles: DataFrame) -> DataFrame:
     """Dense ids per section in byte order: shared 1..k, subject-only and object-only from k+1, predicates from 1."""
-    numbered, k = checkpoint_counted(number_rows(roles, ["term"], ["role"], name="idx"), F.col("role") == SHARED)
+    numbered, totals = number_rows(roles, ["term"], ["role"], name="idx", with_totals=True)
+    k = totals.get((SHARED,), 0)
     base = F.when(F.col("role").isin(SUBJECT, OBJECT), F.lit(k + 1)).otherwise(F.lit(1))
     return numbered.select("role", (F.col("idx") + base).cast("bigint").alias("id"), "term")
 

@@ -19,8 +19,13 @@ from brickyard.session import checkpoint_counted, materialize
 BROADCAST_ROWS = 1_000_000
 
 
-def number_rows(df: DataFrame, order_cols: list[str], group_cols: list[str] | None = None, num_partitions: int | None = None, name: str = "row_index") -> DataFrame:
-    """Add `name`: 0-based position of each row within its group in the given order (ties keep an arbitrary but fixed order)."""
+def number_rows(df: DataFrame, order_cols: list[str], group_cols: list[str] | None = None, num_partitions: int | None = None,
+                name: str = "row_index", with_totals: bool = False):
+    """Add `name`: 0-based position of each row within its group in the given order (ties keep an arbitrary but fixed order).
+
+    With `with_totals` also return {group values: row count}, read from the small offsets table;
+    meant for a handful of groups.
+    """
     group_cols = list(group_cols or [])
     keys = group_cols + list(order_cols)
     spark = df.sparkSession
@@ -33,8 +38,14 @@ def number_rows(df: DataFrame, order_cols: list[str], group_cols: list[str] | No
     starts = counts.withColumn("_start", F.sum("_cnt").over(w.rowsBetween(Window.unboundedPreceding, 0)) - F.col("_cnt"))
     # One row per (partition, group present in it): at most partitions + groups rows. Broadcast it
     # when that count is small, so the numbered rows are not shuffled again.
-    starts, n_starts = checkpoint_counted(starts.select("_pid", *group_cols, "_start", "_first"))
+    starts, n_starts = checkpoint_counted(starts.select("_pid", *group_cols, "_start", "_first", "_cnt"))
+    totals = None
+    if with_totals:
+        rows = starts.groupBy(*group_cols).agg(F.sum("_cnt").alias("n")).collect()
+        totals = {tuple(r[c] for c in group_cols): int(r["n"]) for r in rows}
+    starts = starts.drop("_cnt")
     if n_starts <= BROADCAST_ROWS:
         starts = F.broadcast(starts)
     numbered = ordered.join(starts, ["_pid", *group_cols])
-    return numbered.withColumn(name, (F.col("_start") + F.col("_mid") - F.col("_first")).cast("bigint")).drop("_pid", "_mid", "_start", "_first")
+    result = numbered.withColumn(name, (F.col("_start") + F.col("_mid") - F.col("_first")).cast("bigint")).drop("_pid", "_mid", "_start", "_first")
+    return (result, totals) if with_totals else result
