@@ -49,9 +49,9 @@ def expand_directory_trees(roots: DataFrame, dir_manifests: DataFrame, max_depth
     spark = roots.sparkSession
     docs = dir_manifests.select("dir_hash", "content")
     frontier = roots.select("root", F.col("root").alias("dir_hash"), F.lit(None).cast("string").alias("rel_dir")).distinct()
-    frontier, pending = checkpoint_counted(frontier)
     outputs = []
     depth = 0
+    pending = 1  # the roots themselves; an empty set of roots gives an empty first level
     while pending > 0:
         if depth >= max_depth:
             outputs.append(
@@ -111,7 +111,8 @@ def list_catalog(
     cache object's size; else the lock's size (0 when absent) for a top-level file, or the top-level
     output's size when it lists exactly one file, for a file inside a directory.
     """
-    locks = read_locks(lock_files)
+    # Parsed once: the lock documents feed both the error rows and the outputs.
+    locks = materialize(read_locks(lock_files))
     lock_errors = locks.where(F.col("error").isNotNull()).select(
         "ref", F.lit(None).cast("string").alias("stage"), F.lit(None).cast("string").alias("path"),
         F.lit(None).cast("string").alias("hash"), F.lit(None).cast("string").alias("from_directory"),
@@ -120,7 +121,6 @@ def list_catalog(
     outs = stage_entries(locks).where(F.col("side") == "out").select(
         "ref", "stage", "path", F.col("effective_hash").alias("hash"), "is_directory", "size", "nfiles"
     )
-    outs = materialize(outs)
     top_files = outs.where(~F.col("is_directory")).select(
         "ref", "stage", "path", "hash", F.lit(None).cast("string").alias("from_directory"),
         F.coalesce(F.col("size"), F.lit(0)).cast("bigint").alias("fallback_size"),
