@@ -18,14 +18,16 @@ MODULES = [catalog_jobs, graph_jobs, ledger_jobs, snapshot_jobs, stream_jobs]
 
 
 def jobs() -> dict:
-    """Every public plan function whose first two parameters are (spark, data_dir)."""
+    """Every public plan function taking (spark, data_dir) whose other parameters have defaults."""
     found = {}
     for module in MODULES:
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             if name.startswith("_") or fn.__module__ != module.__name__:
                 continue
-            params = list(inspect.signature(fn).parameters)
-            if params[:2] == ["spark", "data_dir"]:
+            params = list(inspect.signature(fn).parameters.values())
+            names = [p.name for p in params]
+            rest_have_defaults = all(p.default is not inspect.Parameter.empty for p in params[2:])
+            if names[:2] == ["spark", "data_dir"] and rest_have_defaults:
                 found[name] = fn
     return found
 
