@@ -1,8 +1,10 @@
 """The catalogue listing against a plain-Python listing of the odd-row tables."""
 
 import json
+import os
 import re
 
+import pytest
 import yaml
 
 from brickyard.functions.paths import COMPRESSIBLE_TYPES, EXACT_TYPES, OTHER_TYPE
@@ -112,11 +114,6 @@ def expand(out, ref, stage, top, rel_dir, dir_hash, manifests, cache, fallback,
             out.add((ref, stage, path, h, uri, here, cache.get(uri, fallback), False))
 
 
-import os
-
-import pytest
-
-
 @pytest.mark.parametrize("which", ["odd", "sf0.01"])
 def test_listing_matches_python(spark, data_root, which):
     odd_dir = os.path.join(data_root, which)
