@@ -109,6 +109,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def parse_partitions(df: DataFrame) -> int:
+    """Partitions for a CPU-heavy parse of `df`: as many as its input splits, and at least one per core."""
+    return max(df.rdd.getNumPartitions(), df.sparkSession.sparkContext.defaultParallelism)
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Reliable checkpoint in the session's checkpoint folder (see `checkpoint_dir`): cuts lineage and
     fixes the rows, so a lost executor recomputes from the checkpoint, not from the start."""

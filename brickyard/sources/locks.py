@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from brickyard.functions.hashing import effective_hash, is_directory_hash
-from brickyard.session import shuffle_partitions
+from brickyard.session import parse_partitions
 
 UNREADABLE_LOCK = "unreadable lock"
 
@@ -56,9 +56,8 @@ def read_locks(lock_files: DataFrame) -> DataFrame:
     Rows with the same ref are copies of one fetched document, so one is kept. `error` is set when the
     document is NULL, empty or not parsable YAML.
     """
-    spark = lock_files.sparkSession
     # An explicit partition count keeps adaptive execution from folding the parse into one task.
-    locks = lock_files.select("ref", "content").repartition(shuffle_partitions(spark), "ref").dropDuplicates(["ref"])
+    locks = lock_files.select("ref", "content").repartition(parse_partitions(lock_files), "ref").dropDuplicates(["ref"])
     parsed = locks.withColumn("_json", yaml_to_json(F.col("content")))
     doc = F.try_parse_json(F.col("_json"))
     stages = F.try_variant_get(F.col("doc"), "$.stages", "map<string,variant>")

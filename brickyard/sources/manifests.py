@@ -10,14 +10,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from brickyard.session import shuffle_partitions
+from brickyard.session import parse_partitions
 
 
 def manifest_status(dir_manifests: DataFrame) -> DataFrame:
     """One row per distinct dir_hash: `dir_hash, entries (array<variant>), readable`."""
-    spark = dir_manifests.sparkSession
     # An explicit partition count keeps adaptive execution from folding the parse into one task.
-    docs = dir_manifests.select("dir_hash", "content").repartition(shuffle_partitions(spark), "dir_hash").dropDuplicates(["dir_hash"])
+    docs = dir_manifests.select("dir_hash", "content").repartition(parse_partitions(dir_manifests), "dir_hash").dropDuplicates(["dir_hash"])
     v = F.try_parse_json(F.col("content"))
     entries = F.coalesce(
         F.try_variant_get(v, "$", "array<variant>"),
