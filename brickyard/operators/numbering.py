@@ -28,9 +28,10 @@ def number_rows(df: DataFrame, order_cols: list[str], group_cols: list[str] | No
     """
     group_cols = list(group_cols or [])
     keys = group_cols + list(order_cols)
-    spark = df.sparkSession
-    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ordered = df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
+    # Without an explicit count adaptive execution sizes the range partitions to the data; the
+    # numbering is correct for any partitioning because the partitions are fixed by the checkpoint.
+    ranged = df.repartitionByRange(num_partitions, *keys) if num_partitions else df.repartitionByRange(*keys)
+    ordered = ranged.sortWithinPartitions(*keys)
     ordered = materialize(ordered.withColumn("_pid", F.spark_partition_id()))
     ordered = ordered.withColumn("_mid", F.monotonically_increasing_id())
     counts = ordered.groupBy("_pid", *group_cols).agg(F.count(F.lit(1)).alias("_cnt"), F.min("_mid").alias("_first"))
