@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from brickyard.llm import byte_bpe, credentials, quality_rules, url_filter
+from brickyard.llm import byte_bpe, credentials, packing, quality_rules, url_filter
 from brickyard.session import read_table
 
 
@@ -33,3 +33,8 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Allow or block for the address of every page."""
     return url_filter.judge_urls(read_table(spark, data_dir, "pages"))
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's place in training sequences of 4,096 tokens."""
+    return packing.pack_documents(read_table(spark, data_dir, "documents"), tokenizer_file("word_bpe_49k.json"))
