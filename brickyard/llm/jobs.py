@@ -3,19 +3,42 @@
 from __future__ import annotations
 
 import os
+import tempfile
+import zipfile
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from brickyard.llm import byte_bpe, credentials, packing, quality_rules, url_filter
+from pyspark.sql import functions as F
+
+import brickyard
+from brickyard.llm import byte_bpe, chat_format, credentials, near_duplicates, packing, quality_rules, repeated_passages
+from brickyard.llm import suffix_tree_lm, top_k_search, url_filter
 from brickyard.session import read_table
 
+_shipped: set[str] = set()
+
 
 def tokenizer_file(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def ship_package(spark: SparkSession) -> None:
+    """Send this package to the executors, once per application, for clusters where it is not installed."""
+    app = spark.sparkContext.applicationId
+    if app not in _shipped:
+        folder = os.path.dirname(os.path.abspath(brickyard.__file__))
+        archive = os.path.join(tempfile.mkdtemp(prefix="brickyard-code-"), "brickyard.zip")
+        with zipfile.ZipFile(archive, "w") as out:
+            for source in sorted(Path(folder).rglob("*.py")):
+                out.write(source, os.path.join("brickyard", source.relative_to(folder)))
+        spark.sparkContext.addPyFile(archive)
+        _shipped.add(app)
+
+
 def byte_bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token counts and digests of every document, encoded and decoded again."""
+    ship_package(spark)
     docs = read_table(spark, data_dir, "documents")
     return byte_bpe.byte_bpe_round_trip(docs, tokenizer_file("byte_bpe_multi_50k.tiktoken"))
 
@@ -37,4 +60,34 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's place in training sequences of 4,096 tokens."""
+    ship_package(spark)
     return packing.pack_documents(read_table(spark, data_dir, "documents"), tokenizer_file("word_bpe_49k.json"))
+
+
+def text_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language-model scores of every document, with a word model's beside them."""
+    ship_package(spark)
+    return suffix_tree_lm.score_texts(read_table(spark, data_dir, "documents"))
+
+
+def chat_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Training text of every logged conversation that no longer one contains."""
+    return chat_format.format_chats(read_table(spark, data_dir, "conversations"))
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents that share 85 % of their three-word shingles."""
+    ship_package(spark)
+    return near_duplicates.group_near_duplicates(read_table(spark, data_dir, "documents"), width=3, percent=85)
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten best matches among all embeddings for every hundredth one."""
+    ship_package(spark)
+    return top_k_search.top_k(read_table(spark, data_dir, "embeddings"), F.col("vec_id") % 100 == 0, k=10)
+
+
+def repeated_passage_cuts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What stays of every document without the 200-byte passages that occur elsewhere too."""
+    ship_package(spark)
+    return repeated_passages.repeated_passages(read_table(spark, data_dir, "documents"))

@@ -168,7 +168,7 @@ def similar_classes(docs: DataFrame, sketches: DataFrame, width: int, percent: i
 
 
 def group_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
-    """doc_id, n_shingles, component_id and kept for every document.
+    """doc_id, n_shingles, component_id, kept and text_key (xxhash64 of the text) for every document.
 
     Documents are linked when their sets of `width`-word shingles overlap by `percent` or more of their union.
     component_id is the smallest doc_id reachable over links, and `kept` marks that document. NULL, empty and
@@ -177,8 +177,16 @@ def group_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) ->
     """
     sketches = materialize(sketch(docs, width))
     groups = similar_classes(docs, sketches, width, percent)
-    grouped = sketches.select("doc_id", "n_shingles", "shingle_set").join(groups.withColumnRenamed("node", "shingle_set"), "shingle_set", "left")
+    grouped = sketches.select("doc_id", "text_key", "n_shingles", "shingle_set").join(groups.withColumnRenamed("node", "shingle_set"), "shingle_set", "left")
     grouped = grouped.withColumn("component", F.coalesce("component", "shingle_set"))
     first = grouped.where("component is not null").groupBy("component").agg(F.min("doc_id").alias("component_id"))
     out = grouped.join(first, "component", "left").withColumn("component_id", F.coalesce("component_id", "doc_id"))
-    return out.select("doc_id", "n_shingles", "component_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"))
+    return out.select("doc_id", "n_shingles", "component_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"), "text_key")
+
+
+def without_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
+    """One document of each group of near duplicates, and all others; a document given twice stays once."""
+    kept = group_near_duplicates(docs, width, percent).where("kept").select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_kept_key"))
+    keyed = docs.withColumn("_key", F.xxhash64("text"))
+    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_key") == F.col("_kept_key"))
+    return keyed.join(kept, same, "left_semi").dropDuplicates(["doc_id", "_key"]).select(*docs.columns)

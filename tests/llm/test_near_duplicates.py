@@ -32,11 +32,15 @@ def brute_force(rows, width, percent):
     return sorted((i, len(sets[i]), find(i), find(i) == i) for i in sets)
 
 
+def groups(docs):
+    return sorted(tuple(r)[:4] for r in near_duplicates.group_near_duplicates(docs, 3, 85).collect())
+
+
 def test_groups_match_brute_force(spark, corpus_dirs):
     for folder in corpus_dirs:
         docs = spark.read.parquet(f"{folder}/documents.parquet").dropDuplicates(["doc_id"])
         rows = [(r.doc_id, r.text) for r in docs.collect()]
-        assert sorted(map(tuple, near_duplicates.group_near_duplicates(docs, 3, 85).collect())) == brute_force(rows, 3, 85)
+        assert groups(docs) == brute_force(rows, 3, 85)
 
 
 def test_chains_and_odd_texts(spark):
@@ -53,10 +57,11 @@ def test_chains_and_odd_texts(spark):
         texts.append(" ".join(crowd))
     rows = list(enumerate(texts))
     docs = spark.createDataFrame([(i, t, "x") for i, t in rows], "doc_id long, text string, kept string")
-    assert sorted(map(tuple, near_duplicates.group_near_duplicates(docs, 3, 85).collect())) == brute_force(rows, 3, 85)
+    assert groups(docs) == brute_force(rows, 3, 85)
     assert near_duplicates.group_near_duplicates(docs.limit(0)).count() == 0
     odd = spark.createDataFrame([(None, "a b c d"), (1, "a b c d"), (1, "a b c d"), (1, "other text")], "doc_id long, text string")
     assert near_duplicates.group_near_duplicates(odd).count() == 4
+    assert near_duplicates.without_near_duplicates(odd).count() == 2
 
 
 def test_signatures_estimate_the_similarity():
