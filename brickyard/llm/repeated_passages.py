@@ -3,12 +3,13 @@
 Prefix doubling ranks all positions of a text by growing prefixes and drops those whose prefix is unique. Ranks
 only have to tell equal prefixes from different ones, so 64-bit names serve: the name of a prefix of twice the
 length combines the names of two positions at an offset, which needs no shuffle. Spark groups the names and
-drops unique positions, at three lengths:
+drops unique positions, at growing lengths:
 
 1. 40 bytes, at sampled positions only. Every window of `length` bytes picks its smallest 40-byte name, so equal
-   windows pick equal names, and neighbouring windows mostly share one pick: about one row per 80 bytes.
-2. The whole stretch of windows with the same pick. Where it repeats, as in copies, it is settled at once.
-3. The full length, for single windows of the stretches that only repeat in part.
+   windows pick equal names, and neighbouring windows mostly share one pick: about one row per 80 bytes. Where a
+   whole stretch of windows with the same pick repeats, as in copies, it is settled at once.
+2. 184 bytes, sampled alike, for windows in the stretches that only repeat in part.
+3. The full length, for the windows that are then still open.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ from pyspark.sql import functions as F
 from brickyard.llm.near_duplicates import mix
 from brickyard.session import scratch_path
 
-SAMPLE_BYTES = 40
+SAMPLE_BYTES, LONG_SAMPLE_BYTES = 40, 184
 CHUNK_BYTES = 1 << 20
 PLACE = np.uint64(511)
 BYTE_NAMES = mix(np.arange(1, 257, dtype=np.uint64))
@@ -58,7 +59,7 @@ def sliding_min(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(low[:-rest], low[rest:]) if rest else low
 
 
-def stretches(data: np.ndarray, sizes: np.ndarray, length: int) -> tuple[pd.DataFrame, np.ndarray]:
+def stretches(data: np.ndarray, sizes: np.ndarray, length: int, sample: int = SAMPLE_BYTES) -> tuple[pd.DataFrame, np.ndarray]:
     """Stretches of windows with the same pick, over texts laid end to end; and the names of all windows.
 
     A stretch has its text's number, first window, number of windows, pick, a name for all its bytes, and how
@@ -68,8 +69,8 @@ def stretches(data: np.ndarray, sizes: np.ndarray, length: int) -> tuple[pd.Data
     total = int(n_windows.sum())
     if not total:
         return pd.DataFrame({c: np.empty(0, dtype=np.int64) for c in ("text", "first", "windows", "pick", "stretch", "weight")}), np.empty(0, dtype=np.uint64)
-    span = length - SAMPLE_BYTES + 1
-    short, full = prefix_names(data, (SAMPLE_BYTES, length))
+    span = length - sample + 1
+    short, full = prefix_names(data, (sample, length))
     # Two minima, whose last bits tell the position from the left and from the right, differ where a pick recurs.
     place = np.arange(len(short), dtype=np.uint64) & PLACE
     low, low_right = sliding_min(short & ~PLACE | place, span), sliding_min(short & ~PLACE | (PLACE - place), span)
@@ -124,7 +125,7 @@ def stretches_to_settle(found: DataFrame) -> DataFrame:
     """Per text: `whole`, its stretches that repeat as a whole, and `parts`, those to compare window by window."""
     repeated = found.groupBy("pick").agg(F.sum("weight").alias("n")).where("n > 1").select("pick")
     live = found.join(repeated, "pick").groupBy("text_key", "pick", "stretch").agg(F.count(F.lit(1)).alias("n"), F.max("weight").alias("weight"))
-    live = stored(live, "repeated-picks")
+    live = stored(live, "live-stretches")
     kinds = live.groupBy("pick", "stretch").agg(F.sum("n").alias("copies"), F.min("text_key").alias("shown_by"))
     mixed = kinds.groupBy("pick").agg(F.count(F.lit(1)).alias("kinds"))
     marked = live.join(kinds, ["pick", "stretch"]).join(mixed, "pick")
@@ -135,18 +136,43 @@ def stretches_to_settle(found: DataFrame) -> DataFrame:
     return marked.where(whole | parts).groupBy("text_key").agg(chosen(whole).alias("whole"), chosen(parts).alias("parts"))
 
 
+def open_windows(text: bytes, parts: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Positions of the windows in the given stretches of a text; and the names of all its windows."""
+    found, full = stretches(np.frombuffer(text, dtype=np.uint8), np.array([len(text)]), length)
+    return windows_of(found[found["stretch"].isin(parts)]), full
+
+
+def windows_of(found: pd.DataFrame) -> np.ndarray:
+    """Positions of all windows of some stretches."""
+    return np.repeat(found["first"].to_numpy(), found["windows"]) + inner_index(found["windows"].to_numpy())
+
+
+def long_stretches(texts: DataFrame, length: int) -> DataFrame:
+    """text_key, pick, stretch and weight by the longer sample, for stretches with windows in `parts`."""
+
+    def survey(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for key, text, parts in zip(batch["text_key"], batch["text"], batch["parts"]):
+                at, _ = open_windows(text, parts, length)
+                found, _ = stretches(np.frombuffer(text, dtype=np.uint8), np.array([len(text)]), length, LONG_SAMPLE_BYTES)
+                has_open = np.unique(np.searchsorted(found["first"].to_numpy(), at, side="right") - 1)
+                yield found.iloc[has_open][["pick", "stretch", "weight"]].assign(text_key=key)
+
+    open_texts = texts.where(F.size("parts") > 0).select("text_key", "text", "parts")
+    return open_texts.mapInPandas(survey, "pick long, stretch long, weight byte, text_key long").select("text_key", "pick", "stretch", "weight")
+
+
 def window_names(texts: DataFrame, length: int) -> DataFrame:
-    """text_key and name of every window in the `parts` of each text."""
+    """text_key and name of every window in the `long_parts` of each text."""
 
     def name(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for key, text, parts in zip(batch["text_key"], batch["text"], batch["parts"]):
-                found, full = stretches(np.frombuffer(text, dtype=np.uint8), np.array([len(text)]), length)
-                found = found[found["stretch"].isin(parts)]
-                at = np.repeat(found["first"].to_numpy(), found["windows"]) + inner_index(found["windows"].to_numpy())
+            for key, text, parts in zip(batch["text_key"], batch["text"], batch["long_parts"]):
+                found, full = stretches(np.frombuffer(text, dtype=np.uint8), np.array([len(text)]), length, LONG_SAMPLE_BYTES)
+                at = windows_of(found[found["stretch"].isin(parts)])
                 yield pd.DataFrame({"text_key": key, "window": full[at].view(np.int64)})
 
-    return texts.where(F.size("parts") > 0).select("text_key", "text", "parts").mapInPandas(name, "text_key long, window long")
+    return texts.where(F.size("long_parts") > 0).select("text_key", "text", "long_parts").mapInPandas(name, "text_key long, window long")
 
 
 def inner_index(counts: np.ndarray) -> np.ndarray:
@@ -154,12 +180,15 @@ def inner_index(counts: np.ndarray) -> np.ndarray:
     return np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
 
 
-def covered_spans(text: bytes, whole: np.ndarray, windows: np.ndarray, length: int) -> np.ndarray:
-    """Start and end of the maximal runs of bytes that repeated windows cover."""
-    found, full = stretches(np.frombuffer(text, dtype=np.uint8), np.array([len(text)]), length)
-    settled = found[found["stretch"].isin(whole)]
+def covered_spans(text: bytes, whole: np.ndarray, long_whole: np.ndarray, windows: np.ndarray, length: int) -> np.ndarray:
+    """Start and end of the maximal runs of bytes that repeated stretches and windows cover."""
+    data, size = np.frombuffer(text, dtype=np.uint8), np.array([len(text)])
+    at, full = open_windows(text, whole, length)
     repeated = np.isin(full.view(np.int64), windows) if len(windows) else np.zeros(len(full), dtype=bool)
-    repeated[np.repeat(settled["first"].to_numpy(), settled["windows"]) + inner_index(settled["windows"].to_numpy())] = True
+    repeated[at] = True
+    if len(long_whole):
+        found, _ = stretches(data, size, length, LONG_SAMPLE_BYTES)
+        repeated[windows_of(found[found["stretch"].isin(long_whole)])] = True
     at = np.flatnonzero(repeated)
     if not len(at):
         return np.empty((0, 2), dtype=np.int64)
@@ -173,26 +202,29 @@ def repeated_spans(docs: DataFrame, length: int = 200) -> DataFrame:
     A byte is covered when it lies in a string of `length` bytes that also starts anywhere else in the corpus,
     the same text included. NULL and short texts have no such string. `text_key` is xxhash64(text).
     """
-    if not 2 * SAMPLE_BYTES <= length <= int(PLACE):
-        raise ValueError(f"length must be between {2 * SAMPLE_BYTES} and {PLACE} bytes")
+    if not LONG_SAMPLE_BYTES < length <= int(PLACE):
+        raise ValueError(f"length must be between {LONG_SAMPLE_BYTES + 1} and {PLACE} bytes")
     texts = docs.select(F.xxhash64("text").alias("text_key"), F.col("text").cast("binary").alias("text")).where(F.octet_length("text") >= length)
     found = stored(sampled_stretches(texts, length), "stretches")
     affected = stored(texts.dropDuplicates(["text_key"]).join(stretches_to_settle(found), "text_key"), "affected-texts")
-    windows = stored(window_names(affected, length), "windows")
+    longer = stored(long_stretches(affected, length), "long-stretches")
+    lists = stored(stretches_to_settle(longer).toDF("text_key", "long_whole", "long_parts"), "long-stretches-to-settle")
+    windows = stored(window_names(affected.select("text_key", "text").join(lists, "text_key"), length), "windows")
     again = windows.groupBy("window").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("window")
     by_text = windows.join(again, "window").groupBy("text_key").agg(F.collect_set("window").alias("windows"))
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             out = []
-            for key, text, whole, names in zip(batch["text_key"], batch["text"], batch["whole"], batch["windows"]):
-                spans = covered_spans(text, whole, names if names is not None else np.empty(0, dtype=np.int64), length)
+            for key, text, *names in batch[["text_key", "text", "whole", "long_whole", "windows"]].itertuples(index=False):
+                spans = covered_spans(text, *(np.empty(0, dtype=np.int64) if x is None else x for x in names), length)
                 edges = [0, *spans.ravel().tolist(), len(text)]
                 kept = b"".join(text[a:b] for a, b in zip(edges[::2], edges[1::2]))
                 out.append((key, [{"start": a, "end": b} for a, b in spans.tolist()], kept))
             yield pd.DataFrame(out, columns=["text_key", "spans", "kept"])
 
-    whole = affected.select("text_key", "text", "whole").join(by_text, "text_key", "left")
+    names = lists.select("text_key", "long_whole").join(by_text, "text_key", "left")
+    whole = affected.select("text_key", "text", "whole").join(names, "text_key", "left")
     return whole.mapInPandas(cut, "text_key long, spans array<struct<start: bigint, end: bigint>>, kept binary").where(F.size("spans") > 0)
 
 
