@@ -136,15 +136,24 @@ def stretches_to_settle(found: DataFrame) -> DataFrame:
     return marked.where(whole | parts).groupBy("text_key").agg(chosen(whole).alias("whole"), chosen(parts).alias("parts"))
 
 
-def open_windows(text: bytes, parts: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """Positions of the windows in the given stretches of a text; and the names of all its windows."""
-    found, full = stretches(np.frombuffer(text, dtype=np.uint8), np.array([len(text)]), length)
-    return windows_of(found[found["stretch"].isin(parts)]), full
+def laid_out(rows: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The texts of some rows end to end, and their sizes."""
+    return np.frombuffer(b"".join(rows["text"]), dtype=np.uint8), rows["text"].map(len).to_numpy()
 
 
-def windows_of(found: pd.DataFrame) -> np.ndarray:
-    """Positions of all windows of some stretches."""
-    return np.repeat(found["first"].to_numpy(), found["windows"]) + inner_index(found["windows"].to_numpy())
+def named(found: pd.DataFrame, lists: pd.Series) -> np.ndarray:
+    """Which stretches any of the lists names.
+
+    Names stand for content, so what a list says of a stretch in one text holds for its neighbours' texts too.
+    """
+    lists = [x for x in lists if x is not None and len(x)]
+    return np.isin(found["stretch"].to_numpy(), np.concatenate(lists)) if lists else np.zeros(len(found), dtype=bool)
+
+
+def windows_of(found: pd.DataFrame, chosen: np.ndarray) -> np.ndarray:
+    """Positions of all windows of the chosen stretches."""
+    counts = found["windows"].to_numpy()[chosen]
+    return np.repeat(found["first"].to_numpy()[chosen], counts) + inner_index(counts)
 
 
 def long_stretches(texts: DataFrame, length: int) -> DataFrame:
@@ -152,14 +161,17 @@ def long_stretches(texts: DataFrame, length: int) -> DataFrame:
 
     def survey(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for key, text, parts in zip(batch["text_key"], batch["text"], batch["parts"]):
-                at, _ = open_windows(text, parts, length)
-                found, _ = stretches(np.frombuffer(text, dtype=np.uint8), np.array([len(text)]), length, LONG_SAMPLE_BYTES)
-                has_open = np.unique(np.searchsorted(found["first"].to_numpy(), at, side="right") - 1)
-                yield found.iloc[has_open][["pick", "stretch", "weight"]].assign(text_key=key)
+            for rows in chunks(batch):
+                data, sizes = laid_out(rows)
+                short, _ = stretches(data, sizes, length)
+                found, _ = stretches(data, sizes, length, LONG_SAMPLE_BYTES)
+                at = windows_of(short, named(short, rows["parts"]))
+                found = found.iloc[np.unique(np.searchsorted(found["first"].to_numpy(), at, side="right") - 1)]
+                keys = rows["text_key"].to_numpy()[found["text"].to_numpy()]
+                yield pd.DataFrame({"text_key": keys, "pick": found["pick"], "stretch": found["stretch"], "weight": found["weight"]})
 
     open_texts = texts.where(F.size("parts") > 0).select("text_key", "text", "parts")
-    return open_texts.mapInPandas(survey, "pick long, stretch long, weight byte, text_key long").select("text_key", "pick", "stretch", "weight")
+    return open_texts.mapInPandas(survey, "text_key long, pick long, stretch long, weight byte")
 
 
 def window_names(texts: DataFrame, length: int) -> DataFrame:
@@ -167,10 +179,11 @@ def window_names(texts: DataFrame, length: int) -> DataFrame:
 
     def name(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for key, text, parts in zip(batch["text_key"], batch["text"], batch["long_parts"]):
-                found, full = stretches(np.frombuffer(text, dtype=np.uint8), np.array([len(text)]), length, LONG_SAMPLE_BYTES)
-                at = windows_of(found[found["stretch"].isin(parts)])
-                yield pd.DataFrame({"text_key": key, "window": full[at].view(np.int64)})
+            for rows in chunks(batch):
+                found, full = stretches(*laid_out(rows), length, LONG_SAMPLE_BYTES)
+                chosen = named(found, rows["long_parts"])
+                keys = np.repeat(rows["text_key"].to_numpy()[found["text"].to_numpy()[chosen]], found["windows"].to_numpy()[chosen])
+                yield pd.DataFrame({"text_key": keys, "window": full[windows_of(found, chosen)].view(np.int64)})
 
     return texts.where(F.size("long_parts") > 0).select("text_key", "text", "long_parts").mapInPandas(name, "text_key long, window long")
 
@@ -180,20 +193,26 @@ def inner_index(counts: np.ndarray) -> np.ndarray:
     return np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
 
 
-def covered_spans(text: bytes, whole: np.ndarray, long_whole: np.ndarray, windows: np.ndarray, length: int) -> np.ndarray:
-    """Start and end of the maximal runs of bytes that repeated stretches and windows cover."""
-    data, size = np.frombuffer(text, dtype=np.uint8), np.array([len(text)])
-    at, full = open_windows(text, whole, length)
-    repeated = np.isin(full.view(np.int64), windows) if len(windows) else np.zeros(len(full), dtype=bool)
-    repeated[at] = True
-    if len(long_whole):
-        found, _ = stretches(data, size, length, LONG_SAMPLE_BYTES)
-        repeated[windows_of(found[found["stretch"].isin(long_whole)])] = True
+def covered_spans(rows: pd.DataFrame, length: int) -> list[np.ndarray]:
+    """For each row, start and end of the maximal runs of bytes that repeated stretches and windows cover."""
+    data, sizes = laid_out(rows)
+    short, full = stretches(data, sizes, length)
+    longer, _ = stretches(data, sizes, length, LONG_SAMPLE_BYTES)
+    repeated = np.zeros(len(data), dtype=bool)
+    repeated[windows_of(short, named(short, rows["whole"]))] = True
+    repeated[windows_of(longer, named(longer, rows["long_whole"]))] = True
+    names = [x for x in rows["windows"] if x is not None]
+    if names:
+        within = windows_of(short, np.ones(len(short), dtype=bool))
+        repeated[within[np.isin(full[within].view(np.int64), np.concatenate(names))]] = True
     at = np.flatnonzero(repeated)
+    text = np.searchsorted(np.cumsum(sizes), at, side="right")
+    new = np.flatnonzero((np.diff(at) > length) | (np.diff(text) > 0)) + 1
+    first, last = np.concatenate([[0], new]).astype(int), np.append(new - 1, len(at) - 1).astype(int)
     if not len(at):
-        return np.empty((0, 2), dtype=np.int64)
-    gaps = np.flatnonzero(np.diff(at) > length) + 1
-    return np.stack([at[np.concatenate([[0], gaps])], at[np.concatenate([gaps - 1, [len(at) - 1]])] + length], axis=1)
+        return [np.empty((0, 2), dtype=np.int64)] * len(rows)
+    spans = np.stack([at[first], at[last] + length], axis=1) - (np.cumsum(sizes) - sizes)[text[first]][:, None]
+    return np.split(spans, np.searchsorted(text[first], np.arange(1, len(rows))))
 
 
 def repeated_spans(docs: DataFrame, length: int = 200) -> DataFrame:
@@ -215,13 +234,13 @@ def repeated_spans(docs: DataFrame, length: int = 200) -> DataFrame:
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            out = []
-            for key, text, *names in batch[["text_key", "text", "whole", "long_whole", "windows"]].itertuples(index=False):
-                spans = covered_spans(text, *(np.empty(0, dtype=np.int64) if x is None else x for x in names), length)
-                edges = [0, *spans.ravel().tolist(), len(text)]
-                kept = b"".join(text[a:b] for a, b in zip(edges[::2], edges[1::2]))
-                out.append((key, [{"start": a, "end": b} for a, b in spans.tolist()], kept))
-            yield pd.DataFrame(out, columns=["text_key", "spans", "kept"])
+            for rows in chunks(batch):
+                out = []
+                for key, text, spans in zip(rows["text_key"], rows["text"], covered_spans(rows, length)):
+                    edges = [0, *spans.ravel().tolist(), len(text)]
+                    kept = b"".join(text[a:b] for a, b in zip(edges[::2], edges[1::2]))
+                    out.append((key, [{"start": a, "end": b} for a, b in spans.tolist()], kept))
+                yield pd.DataFrame(out, columns=["text_key", "spans", "kept"])
 
     names = lists.select("text_key", "long_whole").join(by_text, "text_key", "left")
     whole = affected.select("text_key", "text", "whole").join(names, "text_key", "left")
