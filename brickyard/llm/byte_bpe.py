@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 SPLIT_PATTERN = (
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 )
-MEMO_ENTRIES = 400_000
+MEMO_ENTRIES = 700_000
 MEMO_WORD_CHARS = 64
 ID_BITS = 32
 
@@ -121,18 +121,31 @@ class ByteBpe:
         return b"".join(map(self.by_id.__getitem__, memoryview(ids).cast("I")))
 
 
+class PieceMemo(dict):
+    """Packed ids of pre-tokens, computed on first use; emptied when it has grown to its limit."""
+
+    def __init__(self, codec: ByteBpe):
+        self.codec = codec
+
+    def __missing__(self, piece: str) -> bytes:
+        packed = array("I", self.codec.encode_piece(piece.encode())).tobytes()
+        if len(piece) <= MEMO_WORD_CHARS:
+            if len(self) >= MEMO_ENTRIES:
+                self.clear()
+            self[piece] = packed
+        return packed
+
+
 class WordMemo(dict):
-    """Packed ids of text chunks, computed on first use; emptied when it has grown to its limit."""
+    """Packed ids of text between single spaces, likewise; most of it is a known pre-token with punctuation."""
 
-    def __init__(self, codec: ByteBpe, prefix: str):
-        self.codec, self.prefix = codec, prefix
+    def __init__(self, pieces: PieceMemo, prefix: str):
+        self.prefix = prefix
         self.split = regex.compile(SPLIT_PATTERN).findall
+        self.pieces = pieces
 
     def __missing__(self, chunk: str) -> bytes:
-        ids: list[int] = []
-        for piece in self.split(self.prefix + chunk):
-            ids += self.codec.encode_piece(piece.encode())
-        packed = array("I", ids).tobytes()
+        packed = b"".join(map(self.pieces.__getitem__, self.split(self.prefix + chunk)))
         if len(chunk) <= MEMO_WORD_CHARS:
             if len(self) >= MEMO_ENTRIES:
                 self.clear()
@@ -148,13 +161,12 @@ class TextEncoder:
     """Encodes texts chunk by chunk, where single spaces separate them, else by the whole text."""
 
     def __init__(self, codec: ByteBpe):
-        self.first, self.rest = WordMemo(codec, ""), WordMemo(codec, " ")
-        self.codec = codec
+        pieces = PieceMemo(codec)
+        self.first, self.rest = WordMemo(pieces, ""), WordMemo(pieces, " ")
 
     def encode(self, text: str) -> bytes:
         if WIDE_GAP.search(text):
-            pieces = self.first.split(text)
-            return b"".join([self.rest[p[1:]] if p[0] == " " and not p.isspace() else self.first[p] for p in pieces])
+            return b"".join(map(self.first.pieces.__getitem__, self.first.split(text)))
         head, *chunks = text.split(" ")
         return self.first[head] + b"".join(map(self.rest.__getitem__, chunks))
 

@@ -16,7 +16,7 @@ from tokenizers import Tokenizer
 
 from brickyard.session import materialize
 
-MEMO_ENTRIES = 400_000
+MEMO_ENTRIES = 1_000_000
 MEMO_WORD_CHARS = 64
 GROUP_PIECES = 16_384  # pieces that one task packs; groups are hashed, so their sizes hardly differ
 ENDINGS = ",.;:!?"
@@ -34,7 +34,8 @@ class Capacity:
 class WordTokenizer(dict):
     """Ids of texts by a tokenizer that drops white space, so that a word's ids do not depend on its neighbours.
 
-    Words are kept in memory, up to a limit; a word with closing punctuation is looked up without it.
+    Plain words are kept in memory, up to a limit. Capitals and closing punctuation are looked up apart, since
+    most words occur with and without them.
     """
 
     def __init__(self, model: str):
@@ -44,11 +45,10 @@ class WordTokenizer(dict):
     def __missing__(self, word: str) -> bytes:
         core = word.rstrip(ENDINGS)
         if core != word and core.isalpha():
-            ids = self[core] + self[word[len(core):]]
-        elif word.isascii() and not word.islower() and word.isalpha():
-            ids = self[word.lower()]
-        else:
-            ids = array("I", self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
+            return self[core] + self[word[len(core):]]
+        if word.isascii() and not word.islower() and word.isalpha():
+            return self[word.lower()]
+        ids = array("I", self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
         if len(word) <= MEMO_WORD_CHARS:
             if len(self) >= MEMO_ENTRIES:
                 self.clear()

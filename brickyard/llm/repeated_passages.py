@@ -25,7 +25,7 @@ from brickyard.llm.near_duplicates import mix
 from brickyard.session import scratch_path
 
 SAMPLE_BYTES, LONG_SAMPLE_BYTES = 40, 184
-CHUNK_BYTES = 1 << 20
+CHUNK_BYTES = 1 << 17  # small enough for its arrays to stay in a core's cache
 PLACE = np.uint64(511)
 BYTE_NAMES = mix(np.arange(1, 257, dtype=np.uint64))
 

@@ -26,6 +26,7 @@ RARE = 5e-5  # contexts are at least so frequent, which leaves 1 / RARE of each
 DIVERGENCE = 0.01  # nats between a context's distribution and its suffix's
 FREQUENT_WORDS = 250_000  # words whose counts every task holds; the others are joined
 FREQUENT_BYTES = 64
+HELD_RUNS = 1 << 23  # runs that a task counts at once
 END = b""  # the token that closes a text; words are never empty
 STOP = b"\n"  # its byte; every word is followed by a space instead
 LN10, LOG_HALF = math.log(10), math.log10(0.5)
@@ -74,22 +75,27 @@ def count_words(texts: DataFrame) -> DataFrame:
     return texts.select("text").mapInPandas(count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
+def counted(runs: list[np.ndarray]) -> pd.DataFrame:
+    run, n = np.unique(np.concatenate(runs), return_counts=True)
+    return pd.DataFrame({"run": run, "n": n})
+
+
 def count_runs(texts: DataFrame) -> DataFrame:
     """run, n over all texts: each byte with the DEPTH before it."""
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        held = pd.Series(dtype=np.int64)
+        held, n_held = [], 0
         for batch in batches:
             for rows in chunks(batch):
                 runs, first, sizes = byte_runs(rows["text"])
                 between = (first + sizes)[:-1, None] + np.arange(DEPTH)
-                run, n = np.unique(np.delete(runs, between.ravel()), return_counts=True)
-                held = held.add(pd.Series(n, index=run), fill_value=0)
-                if len(held) > 2_000_000:
-                    yield pd.DataFrame({"run": held.index, "n": held.to_numpy().astype(np.int64)})
-                    held = pd.Series(dtype=np.int64)
-        if len(held):
-            yield pd.DataFrame({"run": held.index, "n": held.to_numpy().astype(np.int64)})
+                held.append(np.delete(runs, between.ravel()))
+                n_held += len(held[-1])
+                if n_held > HELD_RUNS:
+                    yield counted(held)
+                    held, n_held = [], 0
+        if held:
+            yield counted(held)
 
     return texts.select("text").mapInPandas(count, "run long, n long").groupBy("run").agg(F.sum("n").alias("n"))
 
@@ -118,19 +124,23 @@ class SuffixTree:
             levels[length - 1][2][suffix[kept]] = True
         self.contexts = [ids[kept] for ids, _, kept, _ in levels[1:]]
         root = levels[0][1] if len(levels[0][1]) else uniform
-        self.first_state = np.cumsum([1, *map(len, self.contexts)])
+        first = np.cumsum([1, *map(len, self.contexts)])
+        # The state after one more preceding byte; `none` when no kept context goes on like that.
+        self.none = int(first[-1])
+        self.longer = np.full((self.none + 1, 256), self.none, dtype=np.int32)
+        for length, ids in enumerate(self.contexts, 1):
+            suffix = ids & ((1 << 8 * (length - 1)) - 1)
+            state = np.searchsorted(self.contexts[length - 2], suffix) + first[length - 2] if length > 1 else 0
+            self.longer[state, ids >> 8 * (length - 1)] = first[length - 1] + np.arange(len(ids))
         self.log_p = np.log10(np.concatenate([root, *(p[kept] for _, p, kept, _ in levels[1:])])).astype(np.float32)
 
     def score(self, runs: np.ndarray) -> np.ndarray:
         """log10 probability of the last byte of each run after the longest kept suffix of the others."""
-        run, back = np.unique(runs, return_inverse=True)
-        state = np.zeros(len(run), dtype=np.int64)
-        for length, ids in enumerate(self.contexts, 1):
-            if len(ids):
-                context = run >> 8 & ((1 << 8 * length) - 1)
-                at = np.minimum(np.searchsorted(ids, context), len(ids) - 1)
-                state = np.where(ids[at] == context, self.first_state[length - 1] + at, state)
-        return self.log_p[state, run & 255].astype(np.float64)[back]
+        state = longest = np.zeros(len(runs), dtype=np.int32)
+        for length in range(1, DEPTH + 1):
+            state = self.longer[state, runs >> 8 * length & 255]
+            longest = np.where(state == self.none, longest, state)
+        return self.log_p[longest, runs & 255].astype(np.float64)
 
 
 def learn_tree(texts: DataFrame) -> SuffixTree:
