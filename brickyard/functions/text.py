@@ -58,9 +58,10 @@ def cut_path(path: Column, width: int = 50) -> Column:
 
 def catalog_text_line(stage: Column, path: Column, type_: Column, hash_: Column, size_txt: Column) -> Column:
     """Fixed-width report line: stage 20, path 50 (cut), type 12, hash 32 left-aligned; size 10 right-aligned."""
-    return F.format_string(
-        "%-20s %-50s %-12s %-32s %10s", _cell(stage), cut_path(path), _cell(type_), _cell(hash_), _cell(size_txt)
-    )
+    blanks = lambda value, width: F.repeat(F.lit(" "), F.greatest(F.lit(width) - F.char_length(value), F.lit(0)))
+    left = [(_cell(stage), 20), (cut_path(path), 50), (_cell(type_), 12), (_cell(hash_), 32)]
+    size = _cell(size_txt)
+    return F.concat_ws(" ", *[F.concat(value, blanks(value, width)) for value, width in left], F.concat(blanks(size, 10), size))
 
 
 def utc_wall_clock(ts: Column, session_zone: str) -> Column:

@@ -25,8 +25,7 @@ from brickyard.sources.manifests import manifest_rows
 MISSING_MANIFEST = "missing manifest"
 UNREADABLE_MANIFEST = "unreadable manifest"
 MISSING_HASH = "missing hash"
-TOO_DEEP = "directory nesting too deep"
-MAX_DEPTH = 32
+CYCLE = "directory contains itself"
 CACHE_STORE = "brick-cache"
 
 CATALOG_COLUMNS = ["ref", "stage", "path", "type", "hash", "uri", "from_directory", "size", "error"]
@@ -36,7 +35,7 @@ def _join_path(parent, child):
     return F.when(parent.isNull(), child).otherwise(F.concat(parent, F.lit("/"), child))
 
 
-def expand_directory_trees(roots: DataFrame, dir_manifests: DataFrame, max_depth: int = MAX_DEPTH) -> DataFrame:
+def expand_directory_trees(roots: DataFrame, dir_manifests: DataFrame) -> DataFrame:
     """Leaf files below each root directory hash, recursively.
 
     `roots` has one column `root`. Result: `root, rel_path, rel_parent, hash, manifest_size, error`,
@@ -45,28 +44,20 @@ def expand_directory_trees(roots: DataFrame, dir_manifests: DataFrame, max_depth
 
     Each level parses only the manifests its frontier names, joins them once and checkpoints the
     joined rows, so no manifest is parsed twice for one level and the final union reads checkpoints.
+    Nesting has no limit: `trail` holds the hashes on the way down, and a directory found below itself
+    gives one error row and is not entered again.
     """
     spark = roots.sparkSession
     docs = dir_manifests.select("dir_hash", "content")
-    frontier = roots.select("root", F.col("root").alias("dir_hash"), F.lit(None).cast("string").alias("rel_dir")).distinct()
+    frontier = roots.select("root", F.col("root").alias("dir_hash"), F.lit(None).cast("string").alias("rel_dir"), F.array("root").alias("trail")).distinct()
     outputs = []
-    depth = 0
     pending = 1  # the roots themselves; an empty set of roots gives an empty first level
     while pending > 0:
-        if depth >= max_depth:
-            outputs.append(
-                frontier.select(
-                    "root", F.col("rel_dir").alias("rel_path"), F.lit(None).cast("string").alias("rel_parent"),
-                    F.lit(None).cast("string").alias("hash"), F.lit(None).cast("bigint").alias("manifest_size"),
-                    F.lit(TOO_DEEP).alias("error"),
-                )
-            )
-            break
         needed = frontier.select("dir_hash").distinct()
         parsed = manifest_rows(docs.join(needed, "dir_hash", "left_semi"))
         level, pending = checkpoint_counted(
             frontier.join(parsed, "dir_hash", "left"),
-            F.coalesce(F.col("readable") & F.col("is_object") & is_directory_hash(F.col("md5")), F.lit(False)),
+            F.coalesce(F.col("readable") & F.col("is_object") & is_directory_hash(F.col("md5")) & ~F.array_contains("trail", F.col("md5")), F.lit(False)),
         )
         outputs.append(
             level.where(~F.coalesce("readable", F.lit(False))).select(
@@ -84,12 +75,14 @@ def expand_directory_trees(roots: DataFrame, dir_manifests: DataFrame, max_depth
             F.col("rel_dir").alias("rel_parent"),
             F.nullif(F.col("md5"), F.lit("")).alias("hash"),
             F.col("size").alias("manifest_size"),
+            "trail",
+        ).withColumn("again", F.coalesce(F.array_contains("trail", F.col("hash")), F.lit(False)))
+        is_dir = F.coalesce(is_directory_hash(F.col("hash")), F.lit(False))
+        error = F.when(F.col("hash").isNull(), F.lit(MISSING_HASH)).when(F.col("again"), F.lit(CYCLE))
+        outputs.append(children.where(~is_dir | F.col("again")).withColumn("error", error).drop("trail", "again"))
+        frontier = children.where(is_dir & ~F.col("again")).select(
+            "root", F.col("hash").alias("dir_hash"), F.col("rel_path").alias("rel_dir"), F.concat("trail", F.array("hash")).alias("trail")
         )
-        outputs.append(children.where(~is_directory_hash(F.col("hash"))).withColumn("error", F.when(F.col("hash").isNull(), F.lit(MISSING_HASH))))
-        frontier = children.where(is_directory_hash(F.col("hash"))).select(
-            "root", F.col("hash").alias("dir_hash"), F.col("rel_path").alias("rel_dir")
-        )
-        depth += 1
     if not outputs:
         return spark.createDataFrame([], "root string, rel_path string, rel_parent string, hash string, manifest_size bigint, error string")
     result = outputs[0]

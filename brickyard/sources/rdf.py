@@ -15,19 +15,24 @@ from pyspark.sql import functions as F
 from brickyard.functions.terms import DEFAULT_BASE
 from brickyard.session import spread
 
-_SEP = "\u001f"
-_MARK = "\u0001"
-_IRI = r'<[^ <>"\u0001\u001f]*+>'
+# A line holds no line feed, so line feeds mark and separate the tokens of a parsed one.
+_SEP = "\n"
+_MARK = "\n"
+_IRI = r'<[^ <>"\n]*+>'
 _BNODE = r"_:[\p{L}\p{N}_](?:[\p{L}\p{N}_.\-]*[\p{L}\p{N}_\-])?"
-_LEX = r'"(?:[^"\\\u0001\u001f]++|\\(?:[tbnrf"\'\\]|u[0-9A-Fa-f]{4}|U[0-9A-Fa-f]{8}))*+"'
+# Escapes name a character: no lone half of a surrogate pair, nothing above 10FFFF.
+_PAIR = r"\\u[Dd][89ABab][0-9A-Fa-f]{2}\\u[Dd][C-Fc-f][0-9A-Fa-f]{2}"
+_HEX4 = r"(?:[0-9A-CEFa-cef][0-9A-Fa-f]{3}|[Dd][0-7][0-9A-Fa-f]{2})"
+_HEX8 = rf"(?:0000{_HEX4}|000[1-9A-Fa-f][0-9A-Fa-f]{{4}}|0010[0-9A-Fa-f]{{4}})"
+_LEX = rf'"(?:[^"\\\n]++|\\[tbnrf"\'\\]|{_PAIR}|\\u{_HEX4}|\\U{_HEX8})*+"'
 _LANG = r"@[a-zA-Z]+(?:-[a-zA-Z0-9]+)*"
 _WS = r"[ \t]"
 STATEMENT_PATTERN = (
     rf"^({_IRI}|{_BNODE}){_WS}+({_IRI}){_WS}+(?:({_IRI}|{_BNODE})|({_LEX})(?:({_LANG})|\^\^({_IRI}))?)"
-    rf"(?:{_WS}+({_IRI}))?{_WS}*\.$"
+    rf"(?:{_WS}+({_IRI}))?{_WS}*\.\z"
 )
 _REPLACEMENT = _MARK + _SEP.join(f"${i}" for i in range(1, 8))
-_ESCAPE_TOKEN = r"\\u[0-9A-Fa-f]{4}|\\U[0-9A-Fa-f]{8}|\\.|[^\\]+"
+_ESCAPE_TOKEN = _PAIR + r"|\\u[0-9A-Fa-f]{4}|\\U[0-9A-Fa-f]{8}|\\.|[^\\]+"
 
 REJECT_SYNTAX = "syntax error"
 REJECT_GRAPH_IN_TRIPLES = "graph label in an N-Triples file"
@@ -48,7 +53,8 @@ def normalize_node(token: Column, file_key: Column, base: str = DEFAULT_BASE) ->
 def _decode_escape(tok: Column) -> Column:
     hex4 = F.substring(tok, 3, 4)
     hex8 = F.substring(tok, 3, 8)
-    uni = F.when(tok.startswith("\\u"), F.decode(F.unhex(hex4), "UTF-16BE")).otherwise(F.decode(F.unhex(hex8), "UTF-32"))
+    pair = F.concat(hex4, F.substring(tok, 9, 4))  # the second half is empty for a single escape
+    uni = F.when(tok.startswith("\\u"), F.decode(F.unhex(pair), "UTF-16BE")).otherwise(F.decode(F.unhex(hex8), "UTF-32"))
     reescaped = (
         F.when(uni == F.lit("\\"), F.lit("\\\\"))
         .when(uni == F.lit('"'), F.lit('\\"'))
@@ -100,7 +106,7 @@ def parse_lines(
     src = spread(src)
     t = _trimmed(F.col("line"))
     body = src.select("line_id", "source_uri", "line_no", t.alias("t")).where((F.col("t") != "") & ~F.col("t").startswith("#"))
-    rewritten = F.regexp_replace(F.col("t"), STATEMENT_PATTERN, _REPLACEMENT)
+    rewritten = F.when(F.col("t").contains("\n"), "").otherwise(F.regexp_replace(F.col("t"), STATEMENT_PATTERN, _REPLACEMENT))
     parsed = body.select(
         "line_id", "source_uri", "line_no", rewritten.alias("r")
     ).select(

@@ -38,10 +38,14 @@ FINAL_STATUSES = ("completed", "failed")
 
 
 def poll_stream(spark: SparkSession, source_dir: str, file_glob: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream of raw polls from the Parquet files of a folder (optionally only files matching a glob)."""
+    """Stream of raw polls from the Parquet files of a folder.
+
+    With `file_glob`, from the entries of the folder that match it: single files, or tables made of part files.
+    """
     reader = spark.readStream.schema(POLL_SCHEMA)
     if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
+        # In braces even a plain name is a pattern, and a stream takes a pattern for files and folders alike.
+        source_dir = f"{source_dir.rstrip('/')}/{{{file_glob}}}"
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(source_dir)

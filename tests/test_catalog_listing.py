@@ -78,15 +78,12 @@ def python_listing(lock_rows, manifest_rows, cache):
                     out.add((ref, stage, path, h, uri, None, cache.get(uri, size if size is not None else 0), False))
                 else:
                     fallback = size if nfiles == 1 else None
-                    expand(out, ref, stage, path, None, h, manifests, cache, fallback, 0)
+                    expand(out, ref, stage, path, None, h, manifests, cache, fallback, (h,))
     return out
 
 
-def expand(out, ref, stage, top, rel_dir, dir_hash, manifests, cache, fallback, depth):
+def expand(out, ref, stage, top, rel_dir, dir_hash, manifests, cache, fallback, trail):
     here = top if rel_dir is None else norm(top + "/" + rel_dir)
-    if depth >= 32:
-        out.add((ref, stage, here, None, None, None, None, True))
-        return
     content = manifests.get(dir_hash)
     try:
         doc = json.loads(content) if content is not None else None
@@ -105,8 +102,10 @@ def expand(out, ref, stage, top, rel_dir, dir_hash, manifests, cache, fallback,
         rel = relpath if rel_dir is None else rel_dir + "/" + relpath
         path = norm(top + "/" + rel)
         h = e.get("md5") if isinstance(e.get("md5"), str) and e.get("md5") != "" else None
-        if h is not None and h.endswith(".dir"):
-            expand(out, ref, stage, top, rel, h, manifests, cache, fallback, depth + 1)
+        if h in trail:
+            out.add((ref, stage, path, None, None, None, None, True))
+        elif h is not None and h.endswith(".dir"):
+            expand(out, ref, stage, top, rel, h, manifests, cache, fallback, (*trail, h))
         elif h is None:
             out.add((ref, stage, path, None, None, None, None, True))
         else:

@@ -40,9 +40,9 @@ stages:
       size: 1024000
     - path: other.txt
       hash: md5
-      md5: def789abc123
+      md5: 90be4417fa
     - path: only_checksum.txt
-      checksum: checksum456
+      checksum: etag-77
     - path: skip_empty.txt
       md5: ''
       etag: etag1
@@ -56,7 +56,7 @@ def _locks(spark, rows):
 def test_lock_parsing_and_errors(spark):
     df = _locks(
         spark,
-        [("r1", "dvc.lock", LOCK_ONE), ("r2", "dvc.lock", LOCK_TWO), ("bad", "dvc.lock", "invalid: yaml: content::"),
+        [("r1", "dvc.lock", LOCK_ONE), ("r2", "dvc.lock", LOCK_TWO), ("bad", "dvc.lock", "stages: [unclosed"),
          ("empty", "dvc.lock", ""), ("null", "dvc.lock", None), ("crlf", "dvc.lock", LOCK_ONE.replace("\n", "\r\n"))],
     )
     locks = {r.ref: r for r in read_locks(df).collect()}
@@ -72,8 +72,8 @@ def test_hashes_stay_text_and_precedence(spark):
     rows = {(r.ref, r.side, r.path): r for r in entries.collect()}
     assert rows[("r1", "dep", "data/input.csv")].effective_hash == "0123"
     assert rows[("r1", "out", "data/prepared.csv")].size == 2048
-    assert rows[("r2", "out", "other.txt")].effective_hash == "def789abc123"
-    assert rows[("r2", "out", "only_checksum.txt")].effective_hash == "checksum456"
+    assert rows[("r2", "out", "other.txt")].effective_hash == "90be4417fa"
+    assert rows[("r2", "out", "only_checksum.txt")].effective_hash == "etag-77"
     assert rows[("r2", "out", "skip_empty.txt")].effective_hash == "etag1"
     d = rows[("r2", "out", "data_dir")]
     assert d.is_directory and d.nfiles == 100 and d.size == 1024000
@@ -158,26 +158,33 @@ def test_text_line_cuts_long_paths(spark):
     df = spark.createDataFrame([("stage", long_path, "CSV", "h", None)], "st string, p string, t string, h string, s long")
     line = df.select(text.catalog_text_line(F.col("st"), F.col("p"), F.col("t"), F.col("h"), text.size_text(F.col("s"))).alias("l")).first().l
     assert line == f"{'stage':<20} {'p' * 47 + '...':<50} {'CSV':<12} {'h':<32} {'N/A':>10}"
+    wide = df.select(text.catalog_text_line(F.lit("🙂é"), F.lit("x"), F.lit(None), F.col("h"), F.lit("1"))).first()[0]
+    assert wide == f"{'🙂é':<20} {'x':<50} {'':<12} {'h':<32} {'1':>10}"
 
 
 def test_repo_urls(spark):
-    u = "https://github.com/owner/repo"
-    cases = [u, u + ".git", u + "/tree/main/data/processed.parquet", u + "/blob/main/README.md", u + "/commit/abc123def456",
-             u + "/releases/tag/v1.0.0", "git@github.com:o/r.git", "git://github.com/o/r.git", "https://example.com/invalid"]
-    df = spark.createDataFrame([(c,) for c in cases], "url string")
+    u = "https://github.com/lab/set-a"
+    want = {
+        u: ("lab", "set-a", None, None), u + ".git": ("lab", "set-a", None, None), u + "/": ("lab", "set-a", None, None),
+        u + "/tree/dev": ("lab", "set-a", "dev", None), u + "/tree/dev/": ("lab", "set-a", "dev", None), u + "/tree/": ("lab", "set-a", None, None),
+        u + "/blob/v2/x/y.nt": ("lab", "set-a", "v2", "x/y.nt"), u + "/commit/0f9e": ("lab", "set-a", "0f9e", None),
+        u + "/commit/0F9E": ("lab", "set-a", None, None), u + "/commit/0f9e/x": ("lab", "set-a", None, None),
+        u + "/releases/tag/r/1": ("lab", "set-a", "r/1", None), u + "/tags/t1": ("lab", "set-a", "t1", None), u + "/issues/7": ("lab", "set-a", None, None),
+        "http://github.com/a/b.git/tree/m": ("a", "b", "m", None), "git@github.com:a/b.git": ("a", "b", None, None), "git://github.com/a/b": ("a", "b", None, None),
+        "git@github.com:a/b/tree/m": None, "https://github.com/a": None, "https://github.com//b": None, "https://github.com/a//x": None,
+        "https://gitlab.org/a/b": None, "": None, None: None,
+    }
+    df = spark.createDataFrame([(c,) for c in want], "url string")
     p = urls.parse_repo_url(F.col("url"))
     c = urls.canonical_urls(p["owner"], p["repo"], p["ref"], p["path"])
-    rows = {r.url: r for r in df.select("url", p["valid"].alias("valid"), p["owner"].alias("owner"), p["repo"].alias("repo"),
-                                        p["ref"].alias("ref"), p["path"].alias("path"), c["raw_url"].alias("raw"), c["web_url"].alias("web")).collect()}
-    assert rows[u].repo == "repo" and rows[u].ref is None and rows[u + ".git"].repo == "repo"
-    assert (rows[u + "/tree/main/data/processed.parquet"].ref, rows[u + "/tree/main/data/processed.parquet"].path) == ("main", "data/processed.parquet")
-    assert rows[u + "/blob/main/README.md"].path == "README.md"
-    assert rows[u + "/commit/abc123def456"].ref == "abc123def456" and rows[u + "/releases/tag/v1.0.0"].ref == "v1.0.0"
-    assert rows["git@github.com:o/r.git"].valid and rows["git://github.com/o/r.git"].repo == "r"
-    assert not rows["https://example.com/invalid"].valid
-    assert rows[u].raw is None
-    assert rows[u + "/blob/main/README.md"].raw == "https://raw.githubusercontent.com/owner/repo/main/README.md"
-    assert rows[u + "/tree/main/data/processed.parquet"].web == u + "/tree/main/data/processed.parquet"
+    rows = df.select("url", *[v.alias(k) for k, v in (p | c).items()]).collect()
+    for r in rows:
+        assert r.valid == (want[r.url] is not None), r.url
+        assert (r.owner, r.repo, r.ref, r.path) == (want[r.url] or (None,) * 4), r.url
+    by = {r.url: r for r in rows}
+    assert by[u].raw_url is None and by[u].web_url == u and by[u].clone_url == u + ".git"
+    assert by[u + "/blob/v2/x/y.nt"].web_url == u + "/tree/v2/x/y.nt"
+    assert by[u + "/blob/v2/x/y.nt"].raw_url == "https://raw.githubusercontent.com/lab/set-a/v2/x/y.nt"
 
 
 def test_load_formats(spark):
@@ -228,3 +235,13 @@ def test_catalog_expansion_and_sizes(spark):
     assert rows["gone"].error is not None
     assert rows["nohash.txt"].error is not None
     assert len(rows) == 7
+
+
+def test_directories_nest_without_limit_and_may_contain_themselves(spark):
+    lock = "stages:\n  build:\n    outs:\n    - path: deep\n      md5: d0.dir\n    - path: loop\n      md5: c0.dir\n"
+    nested = [(f"d{i}.dir", f'[{{"relpath": "n", "md5": "d{i + 1}.dir"}}]') for i in range(40)]
+    nested += [("d40.dir", '[{"relpath": "leaf.nt", "md5": "ff0001"}]'), ("c0.dir", '[{"relpath": "in", "md5": "c1.dir"}, {"relpath": "f", "md5": "aa02"}]')]
+    nested += [("c1.dir", '[{"relpath": "back", "md5": "c0.dir"}]')]
+    store = spark.createDataFrame([], "object_uri string, store string, path string, size long")
+    rows = {r.path: r.error for r in cat.list_catalog(_locks(spark, [("r", "dvc.lock", lock)]), _manifests(spark, nested), store).collect()}
+    assert rows == {"deep/" + "n/" * 40 + "leaf.nt": None, "loop/f": None, "loop/in/back": cat.CYCLE}

@@ -104,3 +104,9 @@ def test_track_stream_ignores_arrival_order(spark, odd_dir, out_dir):
     once = {r.load_id: (r.status, r.started_at, r.completed_at, r.failed_at, r.changes, r.timed_out)
             for r in stream_jobs.track_loads_stream(spark, odd_dir, out_dir + "/t2", out_dir + "/tc2").collect()}
     assert got == once
+
+
+def test_streams_read_a_table_of_part_files_like_a_single_file(spark, odd_dir, out_dir):
+    spark.read.parquet(f"{odd_dir}/loader_polls.parquet").repartition(3).write.parquet(f"{out_dir}/loader_polls.parquet")
+    whole, parts = (stream_jobs.ingest_loader_polls_stream(spark, d).select("poll_id") for d in (odd_dir, out_dir))
+    assert sorted(r.poll_id for r in parts.collect()) == sorted(r.poll_id for r in whole.collect()) != []

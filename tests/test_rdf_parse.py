@@ -47,3 +47,16 @@ def test_skips_and_rejects(spark):
     for lid in (7, 8, 9, 11, 13):
         assert rows[lid].reject is not None, lid
     assert rows[11].reject == rdf.REJECT_GRAPH_IN_TRIPLES
+
+
+def test_escapes_and_control_characters_never_stop_the_parse(spark):
+    line = lambda text: f'<http://a/s> <http://a/p> "{text}" .'
+    cases = {
+        line("\\uD83D\\uDE00"): '"\U0001F600"', line("\\U0001F600"): '"\U0001F600"', line("\\u00e9"): '"é"',
+        line("\\uD800"): None, line("\\uDE00\\uD83D"): None, line("\\UFFFFFFFF"): None, line("\\U0000D800"): None, line("\\U00110000"): None,
+        line("a\x01b\x1fc"): '"a\x01b\x1fc"', line("x") + "\u2028": None, line("x\ny"): None,
+    }
+    rows = spark.createDataFrame([(i, "http://f/x.nq", i, t) for i, t in enumerate(cases)], "line_id long, source_uri string, line_no long, line string")
+    parsed = {r.line_id: r for r in rdf.parse_lines(rows).collect()}
+    for i, want in enumerate(cases.values()):
+        assert parsed[i].o == want and (parsed[i].reject is None) == (want is not None), list(cases)[i]
