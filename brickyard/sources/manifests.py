@@ -1,7 +1,7 @@
 """Directory manifests (JSON) as a table of entries.
 
-A manifest is a bare array or an object with a `files` array. The document becomes a VARIANT and the
-array is exploded with positions; elements that are not objects are skipped but still counted in
+A manifest is a bare array or an object with a `files` array. Each element becomes a VARIANT of its own,
+as a single VARIANT could not hold the listing of a large directory. The array is exploded with positions; elements that are not objects are skipped but still counted in
 `pos`. Unreadable documents give no entries and are reported by `manifest_status`.
 """
 
@@ -12,15 +12,16 @@ from pyspark.sql import functions as F
 
 from brickyard.session import parse_partitions
 
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
 
 def manifest_status(dir_manifests: DataFrame) -> DataFrame:
     """One row per distinct dir_hash: `dir_hash, entries (array<variant>), readable`."""
     # An explicit partition count keeps adaptive execution from folding the parse into one task.
     docs = dir_manifests.select("dir_hash", "content").repartition(parse_partitions(dir_manifests), "dir_hash").dropDuplicates(["dir_hash"])
-    v = F.try_parse_json(F.col("content"))
     entries = F.coalesce(
-        F.try_variant_get(v, "$", "array<variant>"),
-        F.try_variant_get(v, "$.files", "array<variant>"),
+        F.from_json("content", "array<variant>", STRICT_JSON),
+        F.from_json("content", "files array<variant>", STRICT_JSON)["files"],
     )
     return docs.select("dir_hash", entries.alias("entries")).withColumn("readable", F.col("entries").isNotNull())
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from brickyard.functions import hashing, paths, text, urls
 from brickyard.operators import catalog as cat
 from brickyard.sources.locks import read_locks, stage_entries
-from brickyard.sources.manifests import directory_totals, parse_dir_manifests
+from brickyard.sources.manifests import directory_totals, manifest_status, parse_dir_manifests
 
 LOCK_ONE = """schema: '2.0'
 stages:
@@ -245,3 +245,11 @@ def test_directories_nest_without_limit_and_may_contain_themselves(spark):
     store = spark.createDataFrame([], "object_uri string, store string, path string, size long")
     rows = {r.path: r.error for r in cat.list_catalog(_locks(spark, [("r", "dvc.lock", lock)]), _manifests(spark, nested), store).collect()}
     assert rows == {"deep/" + "n/" * 40 + "leaf.nt": None, "loop/f": None, "loop/in/back": cat.CYCLE}
+
+
+def test_manifests_read_strict_json(spark):
+    # Deliberately broken documents, made up for the test.
+    docs = ['[{"relpath": "a", "md5": "x1"}, 2, "{}", null]', '{"files": [{"relpath": "b"}]}', "[]", "[{'relpath': 'c'}]", '[{"size": NaN}]', '[{"relpath": "d"}', "7", None]
+    rows = spark.createDataFrame([(f"{i}.dir", d) for i, d in enumerate(docs)], "dir_hash string, content string")
+    assert {r.dir_hash for r in manifest_status(rows).where("readable").collect()} == {"0.dir", "1.dir", "2.dir"}
+    assert sorted((r.dir_hash, r.pos, r.relpath) for r in parse_dir_manifests(rows).collect()) == [("0.dir", 0, "a"), ("1.dir", 0, "b")]
