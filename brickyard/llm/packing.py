@@ -34,8 +34,8 @@ class Capacity:
 class WordTokenizer(dict):
     """Ids of texts by a tokenizer that drops white space, so that a word's ids do not depend on its neighbours.
 
-    Plain words are kept in memory, up to a limit. Capitals and closing punctuation are looked up apart, since
-    most words occur with and without them.
+    Words are kept in memory, up to a limit. One with capitals or closing punctuation is made from the plain word,
+    which the tokenizer mostly has seen before.
     """
 
     def __init__(self, model: str):
@@ -45,10 +45,11 @@ class WordTokenizer(dict):
     def __missing__(self, word: str) -> bytes:
         core = word.rstrip(ENDINGS)
         if core != word and core.isalpha():
-            return self[core] + self[word[len(core):]]
-        if word.isascii() and not word.islower() and word.isalpha():
-            return self[word.lower()]
-        ids = array("I", self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
+            ids = self[core] + self[word[len(core):]]
+        elif word.isascii() and not word.islower() and word.isalpha():
+            ids = self[word.lower()]
+        else:
+            ids = array("I", self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
         if len(word) <= MEMO_WORD_CHARS:
             if len(self) >= MEMO_ENTRIES:
                 self.clear()
