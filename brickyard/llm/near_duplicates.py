@@ -4,6 +4,10 @@ Texts with the same set of shingles form a class, so copies cost one comparison
 band of their signatures are candidates. Within a band's bucket, a few pivots at a time are compared with the
 members that they are not yet grouped with. A pivot then leaves the bucket: all its links there are known. No
 round builds all pairs, and none stops before every bucket is down to one group.
+
+Each set also leaves a parity bitmap: bit i tells whether an odd number of its shingles fall on i. Two bitmaps
+differ in at most as many bits as the sets differ in shingles, so a pair whose bitmaps differ too much cannot be
+linked, and its texts are never fetched.
 """
 
 from __future__ import annotations
@@ -14,13 +18,14 @@ from functools import lru_cache
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from brickyard.llm.components import components
 from brickyard.session import checkpoint_counted, materialize
 
 BANDS, ROWS = 20, 4  # a pair at similarity 0.8 shares no band with probability 3e-5, at 0.85 with 2e-6
+MARK_WORDS = 32  # 64-bit words of a parity bitmap
 MEMO_ENTRIES = 400_000
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
@@ -87,22 +92,40 @@ def super_minhash(elements: np.ndarray, size: int) -> np.ndarray:
     return signature
 
 
+def parity_marks(elements: np.ndarray) -> np.ndarray:
+    """Bitmap of the positions on which an odd number of elements fall, as 64-bit integers."""
+    bits = MARK_WORDS * 64
+    counts = np.bincount((elements % np.uint64(bits)).astype(np.int64), minlength=bits)
+    return np.packbits((counts & 1).astype(np.uint8)).view(np.int64)
+
+
+def may_be_similar(n_a: Column, n_b: Column, marks_a: Column, marks_b: Column, percent: int) -> Column:
+    """False only for sets that cannot reach the similarity, judged by their sizes and parity bitmaps.
+
+    With s = n_a + n_b and d shingles in one set only, 100 * |both| >= percent * |either| means
+    (100 + percent) * d <= (100 - percent) * s, and d is at least the number of differing bits.
+    """
+    differing = sum((F.bit_count(marks_a[i].bitwiseXOR(marks_b[i])) for i in range(MARK_WORDS)), F.lit(0))
+    sizes = 100 * F.least(n_a, n_b) >= percent * F.greatest(n_a, n_b)
+    return sizes & ((100 + percent) * differing <= (100 - percent) * (n_a + n_b))
+
+
 def sketch(docs: DataFrame, width: int, bands: int = BANDS, rows: int = ROWS) -> DataFrame:
-    """doc_id, text_key, n_shingles, shingle_set (digest of the whole set) and band hashes of every row."""
+    """doc_id, text_key, n_shingles, shingle_set (digest of the whole set), bands and marks of every row."""
 
-    @F.pandas_udf("n_shingles bigint, shingle_set binary, bands array<bigint>")
+    @F.pandas_udf("n_shingles bigint, shingle_set binary, bands array<bigint>, marks array<bigint>")
     def sketches(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for texts in batches:
             out = []
             for text in texts:
                 elements = shingles(text, width)
                 if not len(elements):
-                    out.append((0, None, None))
+                    out.append((0, None, None, None))
                     continue
                 values = super_minhash(elements, bands * rows).reshape(bands, rows)
                 hashes = [xxhash.xxh3_64_intdigest(v.tobytes(), k) - (1 << 63) for k, v in enumerate(values)]
-                out.append((len(elements), xxhash.xxh3_128_digest(elements.tobytes()), hashes))
-            yield pd.DataFrame(out, columns=["n_shingles", "shingle_set", "bands"])
+                out.append((len(elements), xxhash.xxh3_128_digest(elements.tobytes()), hashes, parity_marks(elements)))
+            yield pd.DataFrame(out, columns=["n_shingles", "shingle_set", "bands", "marks"])
 
     text = F.coalesce("text", F.lit("")).cast("binary")
     return docs.select("doc_id", F.xxhash64("text").alias("text_key"), sketches(text).alias("s")).select("doc_id", "text_key", "s.*")
@@ -129,16 +152,17 @@ def verified(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> Da
 
 def similar_classes(docs: DataFrame, sketches: DataFrame, width: int, percent: int) -> DataFrame:
     """node, component: the classes that are linked to another one, and the group they belong to."""
-    classes = sketches.where("n_shingles > 0").groupBy("shingle_set").agg(F.min(F.struct("doc_id", "text_key", "n_shingles", "bands")).alias("one"))
+    classes = sketches.where("n_shingles > 0").groupBy("shingle_set").agg(F.min(F.struct("doc_id", "text_key", "n_shingles", "bands", "marks")).alias("one"))
     members = classes.select(F.explode("one.bands").alias("band"), "shingle_set", F.col("one.n_shingles").alias("n"))
     shared = members.groupBy("band").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
     buckets = materialize(members.join(shared, "band").select("band", "shingle_set", "n"))
 
-    # One text for each candidate class.
-    candidates = buckets.select("shingle_set").distinct().join(classes, "shingle_set").select("shingle_set", "one.doc_id", "one.text_key")
+    # One bitmap and one text for each candidate class.
+    candidates = materialize(buckets.select("shingle_set").distinct().join(classes, "shingle_set").select("shingle_set", "one.doc_id", "one.text_key", "one.marks"))
+    marks = candidates.select("shingle_set", "marks")
     keyed = docs.select(F.col("doc_id").alias("_id"), F.xxhash64("text").alias("_key"), F.col("text").cast("binary").alias("text"))
     same = keyed["_id"].eqNullSafe(candidates["doc_id"]) & (keyed["_key"] == candidates["text_key"])
-    texts = materialize(keyed.join(candidates, same).select("shingle_set", "text").dropDuplicates(["shingle_set"]))
+    texts = materialize(keyed.join(candidates.drop("marks"), same).select("shingle_set", "text").dropDuplicates(["shingle_set"]))
 
     links = docs.sparkSession.createDataFrame([], "a binary, b binary")
     groups = links.select(F.col("a").alias("node"), F.col("b").alias("component"))
@@ -151,20 +175,21 @@ def similar_classes(docs: DataFrame, sketches: DataFrame, width: int, percent: i
             return groups
         order = Window.partitionBy("band").orderBy(F.xxhash64("shingle_set"), "shingle_set")
         pivots = open_buckets.withColumn("nth", F.row_number().over(order)).where(F.col("nth") <= n_pivots)
-        pivots = materialize(pivots.select("band", F.col("shingle_set").alias("b"), F.col("n").alias("n_b"), F.col("component").alias("component_b")))
-        smaller, larger = F.least("n", "n_b"), F.greatest("n", "n_b")
+        pivots = pivots.join(marks, "shingle_set")
+        pivots = materialize(pivots.select("band", *(F.col(c).alias(f"pivot_{c}") for c in ("shingle_set", "n", "component", "marks"))))
+        similar = may_be_similar(F.col("n"), F.col("pivot_n"), F.col("marks"), F.col("pivot_marks"), percent)
         pairs = (
-            open_buckets.join(pivots, "band")
-            .where((F.col("component") != F.col("component_b")) & (100 * smaller >= percent * larger))
-            .select(F.greatest("shingle_set", "b").alias("a"), F.least("shingle_set", "b").alias("b")).distinct()
+            open_buckets.join(marks, "shingle_set").join(pivots, "band")
+            .where((F.col("component") != F.col("pivot_component")) & similar)
+            .select(F.greatest("shingle_set", "pivot_shingle_set").alias("a"), F.least("shingle_set", "pivot_shingle_set").alias("b")).distinct()
         )
         new, found = checkpoint_counted(verified(pairs, texts, width, percent))
         if found:
             links = links.union(new)
             groups = materialize(components(links))
-        done = pivots.select("band", F.col("b").alias("shingle_set"))
+        done = pivots.select("band", F.col("pivot_shingle_set").alias("shingle_set"))
         buckets = open_buckets.join(done, ["band", "shingle_set"], "left_anti").select("band", "shingle_set", "n")
-        n_pivots *= 2
+        n_pivots *= 4
 
 
 def group_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:

@@ -76,6 +76,22 @@ def test_signatures_estimate_the_similarity():
     assert abs(np.mean(errors)) < 0.02 and np.std(errors) < 0.06
 
 
+def test_bitmaps_rule_out_only_pairs_below_the_threshold(spark):
+    pick = np.random.default_rng(4)
+    rows = []
+    for n in (3, 40, 300, 5000):
+        for only in (0, n // 40, n // 12, n // 11, n // 4, n):
+            both = pick.integers(0, 2**63, n, dtype=np.uint64)
+            a, b = (np.concatenate([both, pick.integers(0, 2**63, only, dtype=np.uint64)]) for _ in range(2))
+            marks = [near_duplicates.parity_marks(x).tolist() for x in (a, b)]
+            rows.append((n, only, n + only, *marks))
+    pairs = spark.createDataFrame(rows, "n long, only long, size long, x array<long>, y array<long>")
+    similar = near_duplicates.may_be_similar(pairs.size, pairs.size, pairs.x, pairs.y, 85)
+    found = {(r.n, r.only): r.similar for r in pairs.select("n", "only", similar.alias("similar")).collect()}
+    assert all(found[n, k] for n, k in found if 100 * n >= 85 * (n + 2 * k))
+    assert not found[40, 40] and not found[300, 75]
+
+
 def test_components_of_paths_and_stars(spark):
     links = [(i, i + 1) for i in range(100, 160)] + [(1, i) for i in range(2, 60)] + [(7, 7), (500, 501), (501, 500)]
     found = dict(map(tuple, components(spark.createDataFrame(links, "a long, b long")).collect()))
