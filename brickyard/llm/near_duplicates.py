@@ -18,14 +18,15 @@ from functools import lru_cache
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from brickyard.llm.components import components
 from brickyard.session import checkpoint_counted, materialize
 
 BANDS, ROWS = 20, 4  # a pair at similarity 0.8 shares no band with probability 3e-5, at 0.85 with 2e-6
-MARK_WORDS = 32  # 64-bit words of a parity bitmap
+MARK_WORDS = 16  # 64-bit words of a parity bitmap
+PIVOT_GROWTH = 16  # each round compares this many times more pivots per bucket than the one before
 MEMO_ENTRIES = 400_000
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
@@ -155,7 +156,9 @@ def similar_classes(docs: DataFrame, sketches: DataFrame, width: int, percent: i
     classes = sketches.where("n_shingles > 0").groupBy("shingle_set").agg(F.min(F.struct("doc_id", "text_key", "n_shingles", "bands", "marks")).alias("one"))
     members = classes.select(F.explode("one.bands").alias("band"), "shingle_set", F.col("one.n_shingles").alias("n"))
     shared = members.groupBy("band").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
-    buckets = materialize(members.join(shared, "band").select("band", "shingle_set", "n"))
+    # A member's place is uniform over its bucket's size, so about k members have places below k.
+    place = F.pmod(F.xxhash64("shingle_set"), F.lit(1 << 40)) / F.lit(1 << 40) * F.col("size")
+    buckets = materialize(members.join(shared, "band").select("band", "shingle_set", "n", place.alias("place")))
 
     # One bitmap and one text for each candidate class.
     candidates = materialize(buckets.select("shingle_set").distinct().join(classes, "shingle_set").select("shingle_set", "one.doc_id", "one.text_key", "one.marks"))
@@ -164,32 +167,28 @@ def similar_classes(docs: DataFrame, sketches: DataFrame, width: int, percent: i
     same = keyed["_id"].eqNullSafe(candidates["doc_id"]) & (keyed["_key"] == candidates["text_key"])
     texts = materialize(keyed.join(candidates.drop("marks"), same).select("shingle_set", "text").dropDuplicates(["shingle_set"]))
 
-    links = docs.sparkSession.createDataFrame([], "a binary, b binary")
-    groups = links.select(F.col("a").alias("node"), F.col("b").alias("component"))
-    n_pivots = 1
+    groups = docs.sparkSession.createDataFrame([], "node binary, component binary")
+    done, n_pivots = 0, 1
     while True:
-        named = buckets.join(groups.withColumnRenamed("node", "shingle_set"), "shingle_set", "left").withColumn("component", F.coalesce("component", "shingle_set"))
+        known = groups.withColumnRenamed("node", "shingle_set")
+        named = buckets.where(F.col("place") >= done).join(known, "shingle_set", "left").withColumn("component", F.coalesce("component", "shingle_set"))
         spans = named.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high").select("band")
-        open_buckets, left = checkpoint_counted(named.join(spans, "band"))
+        buckets, left = checkpoint_counted(named.join(marks, "shingle_set").join(spans, "band"))
         if not left:
             return groups
-        order = Window.partitionBy("band").orderBy(F.xxhash64("shingle_set"), "shingle_set")
-        pivots = open_buckets.withColumn("nth", F.row_number().over(order)).where(F.col("nth") <= n_pivots)
-        pivots = pivots.join(marks, "shingle_set")
-        pivots = materialize(pivots.select("band", *(F.col(c).alias(f"pivot_{c}") for c in ("shingle_set", "n", "component", "marks"))))
+        done += n_pivots
+        columns = ("shingle_set", "n", "component", "marks")
+        pivots = buckets.where(F.col("place") < done).select("band", *(F.col(c).alias(f"pivot_{c}") for c in columns))
         similar = may_be_similar(F.col("n"), F.col("pivot_n"), F.col("marks"), F.col("pivot_marks"), percent)
         pairs = (
-            open_buckets.join(marks, "shingle_set").join(pivots, "band")
-            .where((F.col("component") != F.col("pivot_component")) & similar)
+            buckets.join(pivots, "band").where((F.col("component") != F.col("pivot_component")) & similar)
             .select(F.greatest("shingle_set", "pivot_shingle_set").alias("a"), F.least("shingle_set", "pivot_shingle_set").alias("b")).distinct()
         )
         new, found = checkpoint_counted(verified(pairs, texts, width, percent))
         if found:
-            links = links.union(new)
-            groups = materialize(components(links))
-        done = pivots.select("band", F.col("pivot_shingle_set").alias("shingle_set"))
-        buckets = open_buckets.join(done, ["band", "shingle_set"], "left_anti").select("band", "shingle_set", "n")
-        n_pivots *= 4
+            groups = materialize(components(groups.toDF("a", "b").union(new)))
+        buckets = buckets.select("band", "shingle_set", "n", "place")
+        n_pivots *= PIVOT_GROWTH
 
 
 def group_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
