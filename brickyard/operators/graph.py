@@ -94,6 +94,11 @@ def term_order_kind(t: Column) -> Column:
     return F.when(t.isNull(), 0).when(T.is_blank(t), 1).when(T.is_iri(t), 2).otherwise(3)
 
 
+def term_order(t: Column) -> list[Column]:
+    """Sort keys of a term: its kind, the value of a numeric literal (after all other literals), its text."""
+    return [term_order_kind(t), numeric_value(t), t]
+
+
 def header_counts(graph: DataFrame) -> DataFrame:
     """triples, subjects, predicates, objects and shared terms of a triple set; fails on an empty graph."""
     counts = graph.agg(
@@ -207,7 +212,7 @@ def merge_encoded(*encoded: tuple[DataFrame, DataFrame]) -> tuple[DataFrame, Dat
 
 def select(bindings: DataFrame, variables: list[str] | None = None, distinct: bool = False, order_by: list[str] | None = None,
            offset: int = 0, limit: int | None = None) -> DataFrame:
-    """Projection, distinct, ordering (terms ordered unbound, blank, IRI, literal, then by text), offset and limit.
+    """Projection, distinct, ordering (unbound, blank, IRI, literal; numbers by value, others by text), offset and limit.
 
     With ordering and a limit the top rows are taken with a bounded sort (at most offset + limit rows
     per task); `pos` numbers the returned rows in order.
@@ -223,8 +228,7 @@ def select(bindings: DataFrame, variables: list[str] | None = None, distinct: bo
     for v in order_by:
         desc = v.startswith("-")
         name = v[1:] if desc else v
-        kind, text = term_order_kind(F.col(name)), F.col(name)
-        keys += [kind.desc() if desc else kind.asc(), text.desc() if desc else text.asc()]
+        keys += [key.desc() if desc else key.asc() for key in term_order(F.col(name))]
     if limit is not None:
         from pyspark.sql.window import Window
 
@@ -286,7 +290,7 @@ def numeric_value(t: Column) -> Column:
 
 def aggregate(bindings: DataFrame, by: list[str], aggs: dict[str, tuple[str, str]]) -> DataFrame:
     """Group and aggregate: `aggs` maps an output name to (function, variable) with function one of
-    count, count_distinct, sum, avg, min, max, group_concat. Numbers are taken from numeric literals."""
+    count, count_distinct, sum, avg, min, max, group_concat. Numbers are taken from numeric literals; min and max follow the order of `select`."""
     exprs = []
     for out, (fn, var) in aggs.items():
         c = F.col(var)
@@ -297,7 +301,9 @@ def aggregate(bindings: DataFrame, by: list[str], aggs: dict[str, tuple[str, str
         elif fn in ("sum", "avg"):
             e = getattr(F, fn)(numeric_value(c))
         elif fn in ("min", "max"):
-            e = getattr(F, fn)(c)
+            kind, number, text = term_order(c)
+            order = F.struct(kind.alias("kind"), number.alias("number"), text.alias("term"))
+            e = getattr(F, fn)(F.when(c.isNotNull(), order))["term"]
         elif fn == "group_concat":
             e = F.array_join(F.array_sort(F.collect_list(T.unescape_lexical(F.coalesce(T.lexical_form(c), T.iri_text(c), c)))), " ")
         else:

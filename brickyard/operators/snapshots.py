@@ -16,8 +16,6 @@ from brickyard.operators.numbering import number_rows
 from brickyard.session import checkpoint_counted
 
 SNAPSHOT_COLUMNS = ["commit_id", "path", "size", "checksum", "mtime", "physical_address", "content_type"]
-# Imports whose prefix list is at most this many rows are broadcast to the store listing.
-IMPORT_BROADCAST_ROWS = 100_000
 
 
 def snapshots(entries: DataFrame) -> DataFrame:
@@ -170,6 +168,7 @@ def three_way_merge(base: DataFrame, source: DataFrame, dest: DataFrame, strateg
     """Per path: take the side that changed from base; both changed differently is a conflict.
 
     Inputs have `repo, path, size, checksum`. `strategy` 'source-wins' or 'dest-wins' resolves conflicts.
+    `present` tells whether the side taken holds the path; an object without a checksum is present too.
     """
     b = base.select("repo", "path", F.col("checksum").alias("b_ck"), F.lit(True).alias("b_has"))
     s = source.select("repo", "path", F.col("checksum").alias("s_ck"), F.col("size").alias("s_size"), F.lit(True).alias("s_has"))
@@ -201,6 +200,7 @@ def three_way_merge(base: DataFrame, source: DataFrame, dest: DataFrame, strateg
         "outcome",
         F.when(take_source, F.col("s_ck")).when(take_dest, F.col("d_ck")).alias("checksum"),
         F.when(take_source, F.col("s_size")).when(take_dest, F.col("d_size")).cast("bigint").alias("size"),
+        (take_source & F.col("s_has") | take_dest & F.col("d_has")).alias("present"),
     )
 
 
@@ -319,9 +319,10 @@ def apply_changes(head: DataFrame, changes: DataFrame, cache_objects: DataFrame)
     move_away = writes(ch.where(F.col("op") == "move"), F.col("source_path"), _order(F.col("seq"), F.col("change_id"), 1), "absent", none, none, none)
     imports = ch.where(F.col("op") == "import").select(*key, "change_id", "seq", "path", F.col("source_path").alias("prefix"), "staged_at")
     objs = cache_objects.select("object_uri", F.col("size").alias("o_size"), F.col("checksum").alias("o_ck"))
-    if imports.limit(IMPORT_BROADCAST_ROWS + 1).count() <= IMPORT_BROADCAST_ROWS:
-        imports = F.broadcast(imports)
-    imported = imports.join(objs, F.col("object_uri").startswith(F.col("prefix")))
+    # Each object meets the few distinct prefix lengths, then only the imports of its own prefixes.
+    lengths = imports.select(F.length("prefix").alias("n")).where("n is not null").distinct()
+    prefixed = objs.join(lengths, F.length("object_uri") >= F.col("n")).withColumn("prefix", F.expr("substring(object_uri, 1, n)"))
+    imported = imports.join(prefixed, "prefix")
     imported = writes(
         imported,
         F.concat(F.col("path"), F.substring(F.col("object_uri"), F.length(F.col("prefix")) + 1, 1 << 30)),
@@ -334,7 +335,7 @@ def apply_changes(head: DataFrame, changes: DataFrame, cache_objects: DataFrame)
     w, unresolved = checkpoint_counted(
         puts.unionByName(deletes).unionByName(copies).unionByName(move_away).unionByName(imported), F.col("kind") == "ref"
     )
-    head_vals = head.select(*key, F.col("path").alias("src"), F.col("size").alias("h_size"), F.col("checksum").alias("h_ck"))
+    head_vals = head.select(*key, F.col("path").alias("src"), F.col("size").alias("h_size"), F.col("checksum").alias("h_ck"), F.lit(True).alias("h_has"))
     while unresolved > 0:
         refs = w.where(F.col("kind") == "ref")
         settled = w.where(F.col("kind") != "ref")
@@ -352,7 +353,7 @@ def apply_changes(head: DataFrame, changes: DataFrame, cache_objects: DataFrame)
         resolved = (
             r.withColumn(
                 "kind",
-                F.when(pk.isNull(), F.when(F.col("h_ck").isNotNull() | F.col("h_size").isNotNull(), F.lit("val")).otherwise(F.lit("noop")))
+                F.when(pk.isNull(), F.when(F.col("h_has"), F.lit("val")).otherwise(F.lit("noop")))
                 .when(pk == "val", F.lit("val"))
                 .when(pk == "absent", F.lit("noop"))
                 .otherwise(F.lit("ref")),

@@ -131,108 +131,6 @@ def filter_integer_values(spark: SparkSession, data_dir: str, threshold: int = 4
     return valued.where(F.col("_v") >= threshold).select("x", "n", F.col("_v").try_cast("bigint").alias("value"))
 
 
-_DECIMAL = T.NAMESPACES["xsd"] + "decimal"
-XSD_DOUBLE = T.NAMESPACES["xsd"] + "double"
-
-
-def _hint(term: str) -> str:
-    """Raw text any line stating `term` must contain: the IRI, or for the base namespace its relative tail."""
-    inner = term[1:-1]
-    if inner.startswith(T.DEFAULT_BASE):
-        return inner[len(T.DEFAULT_BASE):]
-    return inner
-
-
-def statements(spark: SparkSession, data_dir: str, *terms_needed: str) -> DataFrame:
-    hints = [_hint(t) for t in terms_needed] or None
-    return rdf.statements(tables.rdf_lines(spark, data_dir), must_contain=hints)
-
-
-def graph(spark: SparkSession, data_dir: str, *predicates: str) -> DataFrame:
-    """The distinct (s, p, o) set, optionally only the statements with the given predicates."""
-    st = statements(spark, data_dir, *predicates)
-    if predicates:
-        st = st.where(F.col("p").isin(*predicates))
-    return G.triples(st)
-
-
-def pattern(spark: SparkSession, data_dir: str, s: str, p: str, o: str) -> DataFrame:
-    """Bindings of one pattern with a constant predicate, parsing only lines that can state it
-    (and, for a constant IRI object, only lines that also name that object)."""
-    extra = [_hint(o)] if o.startswith("<") else None
-    st = rdf.statements(tables.rdf_lines(spark, data_dir), must_contain=[_hint(p)], must_contain_all=extra).where(F.col("p") == p)
-    return G.match(G.triples(st), s=s, p=p, o=o)
-
-
-def parse_rdf_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return statements(spark, data_dir).select("line_id", "source_uri", "s", "p", "o", "g")
-
-
-def rejected_rdf_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rdf.rejected_lines(tables.rdf_lines(spark, data_dir))
-
-
-def match_type_instances(spark: SparkSession, data_dir: str, cls: str = EX_COMPOUND) -> DataFrame:
-    return pattern(spark, data_dir, "?x", T.RDF_TYPE, cls)
-
-
-def match_named_graph_pattern(spark: SparkSession, data_dir: str) -> DataFrame:
-    st = statements(spark, data_dir, EX_PART_OF).where(F.col("p") == EX_PART_OF)
-    return G.match(G.quads(st), s="?s", p=EX_PART_OF, o="?o", g="?g")
-
-
-def page_subjects(spark: SparkSession, data_dir: str, offset: int = 1000, limit: int = 100) -> DataFrame:
-    """One page of the distinct typed subjects: blank nodes first, then IRIs, each by code point order."""
-    subjects = G.match(graph(spark, data_dir, T.RDF_TYPE), s="?s", p=T.RDF_TYPE, o="?c").select("s").distinct()
-    top = subjects.withColumn("_k", G.term_order_kind(F.col("s"))).orderBy("_k", "s").limit(offset + limit)
-    w = Window.orderBy("_k", "s")
-    paged = top.withColumn("pos", (F.row_number().over(w) - 1).cast("bigint"))
-    return paged.where(F.col("pos") >= offset).select("pos", "s")
-
-
-def match_star_pattern(spark: SparkSession, data_dir: str) -> DataFrame:
-    return G.join_all(
-        pattern(spark, data_dir, "?x", T.RDF_TYPE, EX_COMPOUND),
-        pattern(spark, data_dir, "?x", RDFS_LABEL, "?label"),
-        pattern(spark, data_dir, "?x", EX_HAS_TARGET, "?target"),
-    ).select("x", "label", "target")
-
-
-def match_chain_pattern(spark: SparkSession, data_dir: str) -> DataFrame:
-    return G.join_all(
-        pattern(spark, data_dir, "?b", EX_PART_OF, "?c"),
-        pattern(spark, data_dir, "?a", EX_HAS_TARGET, "?b"),
-        pattern(spark, data_dir, "?c", T.RDF_TYPE, "?k"),
-    ).select("a", "b", "c", "k").distinct()
-
-
-def optional_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    left = pattern(spark, data_dir, "?x", T.RDF_TYPE, EX_TARGET)
-    lang = T.language(F.col("label"))
-    labels = pattern(spark, data_dir, "?x", RDFS_LABEL, "?label").where((lang == "en") | lang.startswith("en-"))
-    return G.optional(left, labels).select("x", "label")
-
-
-def union_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
-    return G.union(
-        pattern(spark, data_dir, "?x", EX_PART_OF, "?y"), pattern(spark, data_dir, "?x", PROV_DERIVED, "?z")
-    ).select("x", "y", "z")
-
-
-def minus_pattern(spark: SparkSession, data_dir: str) -> DataFrame:
-    return G.minus(pattern(spark, data_dir, "?x", T.RDF_TYPE, EX_COMPOUND), pattern(spark, data_dir, "?x", RDFS_LABEL, "?l"))
-
-
-def filter_integer_values(spark: SparkSession, data_dir: str, threshold: int = 4000) -> DataFrame:
-    """Counts at or above a threshold, compared as integers; non-integers are type errors and drop out."""
-    b = G.match(graph(spark, data_dir, EX_COUNT), s="?x", p=EX_COUNT, o="?n")
-    lex = T.lexical_form(F.col("n"))
-    ok = (T.datatype(F.col("n")) == XSD_INTEGER) & lex.rlike(r"^[+-]?[0-9]+$")
-    return b.where(ok).withColumn("_v", lex.try_cast("decimal(38,0)")).where(F.col("_v") >= threshold).select(
-        "x", "n", F.col("_v").try_cast("bigint").alias("value")
-    )
-
-
 _DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 _DOUBLE = r"^([+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?|[+-]?INF|NaN)$"
 
@@ -368,7 +266,7 @@ def write_bindings(spark: SparkSession, data_dir: str, fmt: str = "json", path:
 
     target = path or scratch_path(spark, "bindings")
     _write(match_star_pattern(spark, data_dir), target, fmt)
-    return read_bindings(spark, target, ["x", "label", "target"])
+    return read_bindings(spark, target, ["x", "label", "target"], fmt)
 
 
 def bulk_load_graphs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -54,7 +54,7 @@ def three_way_merge(spark: SparkSession, data_dir: str, strategy: str | None = N
     def listing(commits):
         return commits.join(repos, "repo", "left_semi").join(entries, "commit_id").select("repo", "path", "size", "checksum")
 
-    return snap.three_way_merge(listing(base), listing(source), listing(dest), strategy=strategy)
+    return snap.three_way_merge(listing(base), listing(source), listing(dest), strategy=strategy).drop("present")
 
 
 def _store(spark, data_dir, name):

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import MapType, StringType, StructField, StructType
@@ -45,11 +47,20 @@ def binding_to_term(b: Column) -> Column:
     )
 
 
+# Line ends are escaped too, so that a record stays on one line.
+_XML_ESCAPES = {"&": "&amp;", "<": "&lt;", ">": "&gt;", '"': "&quot;", "\n": "&#10;", "\r": "&#13;"}
+
+
 def _xml_escape(c: Column) -> Column:
-    out = F.replace(c, F.lit("&"), F.lit("&amp;"))
-    out = F.replace(out, F.lit("<"), F.lit("&lt;"))
-    out = F.replace(out, F.lit(">"), F.lit("&gt;"))
-    return F.replace(out, F.lit('"'), F.lit("&quot;"))
+    for char, entity in _XML_ESCAPES.items():
+        c = F.replace(c, F.lit(char), F.lit(entity))
+    return c
+
+
+def _xml_unescape(c: Column) -> Column:
+    for char, entity in reversed(_XML_ESCAPES.items()):
+        c = F.replace(c, F.lit(entity), F.lit(char))
+    return c
 
 
 def _xml_binding(name: str, t: Column) -> Column:
@@ -70,6 +81,27 @@ def _xml_binding(name: str, t: Column) -> Column:
     return F.when(t.isNotNull(), F.concat(F.lit(f'<binding name="{name}">'), inner, F.lit("</binding>")))
 
 
+def _xml_term(record: Column, name: str) -> Column:
+    """The term that a result record binds to `name`; NULL if it binds none."""
+    binding = f'<binding name="{re.escape(name)}"><(uri|bnode|literal)([^>]*+)>([^<]*+)<'
+
+    def attribute(key: str) -> Column:
+        return F.nullif(_xml_unescape(F.regexp_extract(F.regexp_extract(record, binding, 2), f'{key}="([^"]*+)"', 1)), F.lit(""))
+
+    return binding_to_term(
+        F.struct(
+            F.regexp_extract(record, binding, 1).alias("type"),
+            _xml_unescape(F.regexp_extract(record, binding, 3)).alias("value"),
+            attribute("xml:lang").alias("xml:lang"),
+            attribute("datatype").alias("datatype"),
+        )
+    )
+
+
+def _table_options(fmt: str) -> dict[str, str | bool]:
+    return {"header": True, "sep": "," if fmt == "csv" else "\t", "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
+
 def write_bindings(bindings: DataFrame, path: str, fmt: str = "json") -> None:
     """Write bindings in part files: 'json' (default), 'xml', 'csv' or 'tsv'."""
     cols = bindings.columns
@@ -82,16 +114,24 @@ def write_bindings(bindings: DataFrame, path: str, fmt: str = "json") -> None:
     elif fmt in ("csv", "tsv"):
         # Plain values: IRIs without brackets, literals as their text, unbound as empty.
         vals = [F.coalesce(term_to_binding(F.col(c)).getField("value"), F.lit("")).alias(c) for c in cols]
-        sep = "," if fmt == "csv" else "\t"
-        bindings.select(*vals).write.mode("errorifexists").option("header", True).option("sep", sep).option("quoteAll", fmt == "csv").option(
-            "emptyValue", ""
-        ).option("nullValue", "").csv(path)
+        bindings.select(*vals).write.mode("errorifexists").options(**_table_options(fmt), quoteAll=fmt == "csv", emptyValue="", nullValue="").csv(path)
     else:
         raise ValueError(f"unknown result format: {fmt}")
 
 
-def read_bindings(spark: SparkSession, path: str, variables: list[str]) -> DataFrame:
-    """Read JSON result records back into term columns."""
+def read_bindings(spark: SparkSession, path: str, variables: list[str], fmt: str = "json") -> DataFrame:
+    """Read written bindings back, one column per variable.
+
+    JSON and XML give the terms that were written. CSV and TSV hold plain values only, so IRIs come back without
+    brackets, literals as their text, and empty values as NULL.
+    """
+    if fmt == "xml":
+        return spark.read.text(path).select(*[_xml_term(F.col("value"), v).alias(v) for v in variables])
+    if fmt in ("csv", "tsv"):
+        table = spark.read.options(**_table_options(fmt), multiLine=True).csv(path)
+        return table.select(*[F.nullif(F.col(v), F.lit("")).alias(v) for v in variables])
+    if fmt != "json":
+        raise ValueError(f"unknown result format: {fmt}")
     schema = MapType(StringType(), _BINDING)
     raw = spark.read.text(path).select(F.from_json("value", schema).alias("m"))
     return raw.select(*[binding_to_term(F.col("m").getItem(v)).alias(v) for v in variables])

@@ -51,7 +51,7 @@ def merge_snapshot(merged: DataFrame, strategy: str | None) -> DataFrame:
     """The snapshot a merge commit would hold: paths whose chosen side has them. Refuses on conflicts without a strategy."""
     if strategy is None and not merged.where(F.col("outcome") == "conflict").isEmpty():
         raise MergeConflictError("conflicting changes; choose 'source-wins' or 'dest-wins'")
-    return merged.where(F.col("checksum").isNotNull())
+    return merged.where("present").drop("present")
 
 
 def _copy_partition(source_root: str, dest_root: str):

@@ -87,9 +87,9 @@ def write_sorted_text(sorted_lines: DataFrame, path: str) -> None:
 
 
 def write_shards(shards: DataFrame, lines: DataFrame, path: str) -> None:
-    """One folder per (file, shard) of whole lines, in line order."""
+    """One folder per (file, shard) of whole lines; its part files, in name order, hold them in line order."""
     rows = shards.join(lines.select("line_id", "line_no", "line"), "line_id").withColumn("file", F.md5("source_uri"))
-    rows.repartition("file", "shard").sortWithinPartitions("file", "shard", "line_no").select(
+    rows.repartitionByRange("file", "shard", "line_no").sortWithinPartitions("file", "shard", "line_no").select(
         "file", "shard", F.col("line").alias("value")
     ).write.mode("errorifexists").partitionBy("file", "shard").text(path)
 

@@ -6,8 +6,9 @@ is written once.
 
 `track_loads` keeps per-load state with `applyInPandasWithState`: the saved job row and the load's
 observations keyed by poll id. The state is re-folded in (observed_at, seq) order on every update,
-so late rows count and arrival order never changes the result, which equals the batch fold. A row
-is emitted whenever the load's state changes (status changes included).
+so late rows count and arrival order never changes the result, which equals the batch fold. Every
+status change is emitted once, as a row of its own with the time of the poll that made it
+(`changed_at`); a row without that time follows if the load's state differs from the last row.
 """
 
 from __future__ import annotations
@@ -82,9 +83,11 @@ TRACK_OUTPUT = StructType(
         StructField("error_details", StringType()),
         StructField("changes", LongType()),
         StructField("timed_out", BooleanType()),
+        StructField("changed_at", LongType()),
         StructField("version", LongType()),
     ]
 )
+STATE_FIELDS = [name for name in TRACK_OUTPUT.names if name not in ("load_id", "changed_at", "version")]
 TRACK_STATE = StructType([StructField("blob", StringType())])
 SAVED_FIELDS = ["status", "started_at", "completed_at", "failed_at", "total_records", "loaded_records", "error_details", "errors"]
 
@@ -100,12 +103,16 @@ def _none(v):
     return v
 
 
-def fold_load(saved: dict, obs: list[list]) -> dict:
-    """Fold a load's observations (lists of [observed_us, seq, status, t, total, loaded, details, errors]) into its saved row."""
+def fold_load(saved: dict, obs: list[list]) -> tuple[dict, list[tuple[str, dict]]]:
+    """Fold a load's observations (lists of [observed_us, seq, status, t, total, loaded, details, errors]) into its saved row.
+
+    Returns the final state, and for each status change a key that names it and the state right after it.
+    """
     cur = dict(saved)
-    changes = 0
+    changes, steps = 0, []
     ordered = sorted(obs, key=lambda o: (o[0], o[1]))
-    for observed_us, _seq, status, t, total, loaded, details, errors in ordered:
+    for observed_us, seq, status, t, total, loaded, details, errors in ordered:
+        before = cur["status"]
         if status is not None:
             new = STATUS_MAP.get(status, status)
             if new != cur["status"]:
@@ -126,14 +133,16 @@ def fold_load(saved: dict, obs: list[list]) -> dict:
             cur["total_records"] = total
         if loaded is not None:
             cur["loaded_records"] = loaded
+        if cur["status"] != before:
+            steps.append((f"{observed_us} {seq} {cur['status']}", {**cur, "changes": changes, "timed_out": False, "changed_at": t}))
     span = (ordered[-1][0] - ordered[0][0]) if ordered else 0
     cur["changes"] = changes
     cur["timed_out"] = bool(ordered) and cur["status"] not in FINAL_STATUSES and span > TIMEOUT_SECONDS * 1_000_000
-    return cur
+    return cur, steps
 
 
 def _track(key, pdfs, state):
-    blob = json.loads(state.get[0]) if state.exists else {"saved": None, "obs": {}, "last": None, "version": 0}
+    blob = json.loads(state.get[0]) if state.exists else {"saved": None, "obs": {}, "emitted": [], "last": None, "version": 0}
     for pdf in pdfs:
         for row in pdf.itertuples(index=False):
             if blob["saved"] is None:
@@ -143,21 +152,32 @@ def _track(key, pdfs, state):
                 us, int(row.seq), _none(row.status), us // 1_000_000, _none(row.total_records), _none(row.loaded_records),
                 _none(row.error_details), _none(row.errors),
             ]
-    cur = fold_load(blob["saved"], list(blob["obs"].values()))
-    out = [cur["status"], cur["started_at"], cur["completed_at"], cur["failed_at"], cur["total_records"], cur["loaded_records"],
-           cur["error_details"], cur["changes"], cur["timed_out"]]
-    emit = out != blob["last"]
-    if emit:
+    cur, steps = fold_load(blob["saved"], list(blob["obs"].values()))
+    rows = []
+
+    def emit(step: dict) -> None:
         blob["version"] += 1
-        blob["last"] = out
+        blob["last"] = [step[f] for f in STATE_FIELDS]
+        rows.append([key[0], *blob["last"], step.get("changed_at"), blob["version"]])
+
+    for name, step in steps:
+        if name not in blob["emitted"]:
+            blob["emitted"].append(name)
+            emit(step)
+    if [cur[f] for f in STATE_FIELDS] != blob["last"]:
+        emit(cur)
     state.update((json.dumps(blob, default=int),))
-    if emit:
-        yield pd.DataFrame([[key[0], *out, blob["version"]]], columns=[f.name for f in TRACK_OUTPUT.fields])
+    if rows:
+        yield pd.DataFrame(rows, columns=TRACK_OUTPUT.names, dtype=object)
 
 
 def track_changes(polls: DataFrame, load_jobs: DataFrame) -> DataFrame:
-    """Streaming DataFrame of per-load state rows, one each time a load's state changes."""
-    saved = load_jobs.dropDuplicates(["load_id"]).select("load_id", *[F.col(f).alias("saved_" + f) for f in SAVED_FIELDS])
+    """Streaming DataFrame of per-load rows: one for each status change, and one for each other change of state.
+
+    Of several saved rows of a load, the last added one counts.
+    """
+    last = load_jobs.groupBy("load_id").agg(F.max_by(F.struct(*SAVED_FIELDS), "added_seq").alias("saved"))
+    saved = last.select("load_id", *[F.col(f"saved.{f}").alias("saved_" + f) for f in SAVED_FIELDS])
     obs = observations(polls).join(saved, "load_id")
     # Epoch microseconds are computed here, so no time-zone conversion happens on the way to pandas.
     obs = obs.select("load_id", "poll_id", F.unix_micros("observed_at").alias("observed_us"), "seq", "status", "total_records",
@@ -184,6 +204,5 @@ def track_loads(polls: DataFrame, load_jobs: DataFrame, output_path: str, checkp
 def current_states(spark: SparkSession, output_path: str) -> DataFrame:
     """Latest emitted state per load from the tracker's output."""
     rows = spark.read.parquet(output_path)
-    cols = [f.name for f in TRACK_OUTPUT.fields if f.name not in ("load_id", "version")]
-    latest = rows.groupBy("load_id").agg(F.max_by(F.struct(*cols), "version").alias("s"))
-    return latest.select("load_id", *[F.col("s." + c).alias(c) for c in cols])
+    latest = rows.groupBy("load_id").agg(F.max_by(F.struct(*STATE_FIELDS), "version").alias("s"))
+    return latest.select("load_id", *[F.col("s." + c).alias(c) for c in STATE_FIELDS])

@@ -9,6 +9,7 @@ from brickyard.operators import graph as G
 from brickyard.operators.closure import transitive_closure
 from brickyard.plans import graph_jobs
 from brickyard.sources import rdf, tables
+from brickyard.sinks.bindings import read_bindings, write_bindings
 
 
 @pytest.fixture(scope="module")
@@ -148,3 +149,24 @@ def test_merge_with_one_empty_part(spark, odd_triples):
     whole, _ = G.encode(odd_triples)
     merged, _ = G.merge_encoded(G.encode(odd_triples))
     assert merged.count() == whole.count()
+
+
+def test_written_bindings_read_back_in_every_format(spark, out_dir):
+    # Made-up terms with characters that the formats have to escape.
+    terms = ["<http://a.example/x?a=1&b=2>", "_:b0", '"plain"', '" two, \\"three\\"\\n<four>\t& five "@en', '"7"^^<http://www.w3.org/2001/XMLSchema#integer>', '"back\\\\slash\\r"', None]
+    rows = list(zip(terms, reversed(terms)))
+    plain = {t: t and t.strip("<>").removeprefix("_:") for t in terms[:2]} | {
+        terms[2]: "plain", terms[3]: ' two, "three"\n<four>\t& five ', terms[4]: "7", terms[5]: "back\\slash\r", None: None}
+    bindings = spark.createDataFrame(rows, "x string, y string")
+    for fmt in ("json", "xml", "csv", "tsv"):
+        write_bindings(bindings, f"{out_dir}/{fmt}", fmt)
+        got = {tuple(r) for r in read_bindings(spark, f"{out_dir}/{fmt}", ["x", "y"], fmt).collect()}
+        assert got == ({(plain[x], plain[y]) for x, y in rows} if fmt in ("csv", "tsv") else set(rows)), fmt
+
+
+def test_numbers_are_ordered_by_value(spark):
+    number = '"{}"^^<http://www.w3.org/2001/XMLSchema#integer>'.format
+    bindings = spark.createDataFrame([(number(n),) for n in (10, 9, -3, 100)] + [('"text"',), (None,)], "x string")
+    assert [r.x for r in G.select(bindings, order_by=["x"]).collect()] == [None, '"text"', *map(number, (-3, 9, 10, 100))]
+    ends = G.aggregate(bindings.where("x like '%integer%' or x is null"), [], {"low": ("min", "x"), "high": ("max", "x")})
+    assert tuple(ends.first()) == (number(-3), number(100))

@@ -2,6 +2,8 @@
 
 import os
 
+from pyspark.sql import functions as F
+
 from brickyard.operators.bulk_load import bulk_load_report, load_requests
 from brickyard.operators import ledger as led
 from brickyard.plans import graph_jobs, ledger_jobs, stream_jobs
@@ -83,7 +85,6 @@ def test_ledger_reports_compose(spark, sf_dir):
 
 
 def test_track_stream_ignores_arrival_order(spark, odd_dir, out_dir):
-    from pyspark.sql import functions as F
     from pyspark.sql.window import Window
 
     from brickyard.streaming import polls as ps
@@ -110,3 +111,12 @@ def test_streams_read_a_table_of_part_files_like_a_single_file(spark, odd_dir, o
     spark.read.parquet(f"{odd_dir}/loader_polls.parquet").repartition(3).write.parquet(f"{out_dir}/loader_polls.parquet")
     whole, parts = (stream_jobs.ingest_loader_polls_stream(spark, d).select("poll_id") for d in (odd_dir, out_dir))
     assert sorted(r.poll_id for r in parts.collect()) == sorted(r.poll_id for r in whole.collect()) != []
+
+
+def test_tracker_emits_every_status_change_once(spark, odd_dir, out_dir):
+    stream_jobs.track_loads_stream(spark, odd_dir, out_dir + "/t", out_dir + "/tc")
+    stream_jobs.track_loads_stream(spark, odd_dir, out_dir + "/t", out_dir + "/tc")  # a restart repeats nothing
+    rows = spark.read.parquet(out_dir + "/t")
+    emitted = {r.load_id: r.n for r in rows.groupBy("load_id").agg(F.count("changed_at").alias("n")).collect()}
+    final = stream_jobs.ps.current_states(spark, out_dir + "/t")
+    assert emitted == {r.load_id: r.changes for r in final.collect()} and sum(emitted.values()) > len(emitted)

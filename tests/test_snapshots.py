@@ -153,3 +153,13 @@ def test_listing_pages_match_python(spark, odd_dir):
     page = snap.list_objects(listing, prefix="brick/", delimiter="/", after="brick/b", amount=3).collect()
     want = {(k, n) for k, v in names.items() for n in sorted(x for x in v if x.encode() > b"brick/b")[:3]}
     assert {(r.repo, r.name) for r in page} == want
+
+
+def test_merge_keeps_objects_without_checksum(spark):
+    from brickyard.sinks.snapshots import merge_snapshot
+
+    columns = "repo string, path string, size long, checksum string"
+    base = spark.createDataFrame([("r", "gone", 1, "x"), ("r", "kept", 1, None)], columns)
+    source = spark.createDataFrame([("r", "kept", 1, None), ("r", "new", 2, None)], columns)
+    merged = merge_snapshot(snap.three_way_merge(base, source, base), None)
+    assert sorted(r.path for r in merged.collect()) == ["kept", "new"]
