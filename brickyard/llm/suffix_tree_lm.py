@@ -4,6 +4,9 @@ The tree holds contexts of varying length. A context is kept when what follows i
 follows its own suffix, and each next-byte distribution is smoothed with that of the suffix. The tree spells a
 word byte by byte, each predicted by the longest kept suffix of what precedes it. As the tree knows little of
 whole words, a token's probability is the mean of the tree's and the word model's.
+
+The tree is a table that grows with the corpus: every run of DEPTH + 1 bytes with the probability of its last one.
+Tasks hold the most frequent runs and words; tokens that need others get them by joins.
 """
 
 from __future__ import annotations
@@ -19,13 +22,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from brickyard.llm.repeated_passages import chunks, stored
-from brickyard.session import materialize
 
 DEPTH = 5  # bytes of the longest context
-RARE = 5e-5  # contexts are at least so frequent, which leaves 1 / RARE of each length at most
+SHORT = 2  # bytes of contexts that are few enough for every task, whatever the corpus
 DIVERGENCE = 0.01  # nats between a context's distribution and its suffix's
 FREQUENT_WORDS = 250_000  # words whose counts every task holds; the others are joined
 FREQUENT_BYTES = 64
+FREQUENT_RUNS = 2_000_000  # runs whose probabilities every task holds; the others are joined
+RUN_BITS = 8 * (DEPTH + 1)
 HELD_RUNS = 1 << 23  # runs that a task counts at once
 END = b""  # the token that closes a text; words are never empty
 STOP = b"\n"  # its byte; every word is followed by a space instead
@@ -81,13 +85,14 @@ def counted(runs: list[np.ndarray]) -> pd.DataFrame:
 
 
 def count_runs(texts: DataFrame) -> DataFrame:
-    """run, n over all texts: each byte with the DEPTH before it."""
+    """run, n_train and n over all texts: each byte with the DEPTH before it, in texts not held out and in all."""
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         held, n_held = [], 0
         for batch in batches:
             for rows in chunks(batch):
                 runs, first, sizes = byte_runs(rows["text"])
+                runs |= np.repeat(rows["held_out"].to_numpy(dtype=np.int64) << RUN_BITS, sizes + DEPTH)[:len(runs)]
                 between = (first + sizes)[:-1, None] + np.arange(DEPTH)
                 held.append(np.delete(runs, between.ravel()))
                 n_held += len(held[-1])
@@ -97,64 +102,111 @@ def count_runs(texts: DataFrame) -> DataFrame:
         if held:
             yield counted(held)
 
-    return texts.select("text").mapInPandas(count, "run long, n long").groupBy("run").agg(F.sum("n").alias("n"))
-
-
-class SuffixTree:
-    """Kept contexts by length, and the log10 probability of each next byte after each of them."""
-
-    def __init__(self, contexts: pd.DataFrame):
-        """`contexts`: length, context, and `next`, pairs of byte and count. All suffixes must be there too."""
-        uniform = np.full((1, 256), 1 / 256)
-        levels, last_ids, last_p = [], np.zeros(1, dtype=np.int64), uniform
-        for length in range(DEPTH + 1):
-            rows = contexts[contexts["length"] == length].sort_values("context")
-            ids, counts = rows["context"].to_numpy(dtype=np.int64), np.zeros((len(rows), 256))
-            for i, following in enumerate(rows["next"]):
-                for f in following:
-                    counts[i, f["byte"]] = f["n"]
-            suffix = np.searchsorted(last_ids, ids & ((1 << 8 * max(0, length - 1)) - 1))
-            before, total, kinds = last_p[suffix], counts.sum(axis=1, keepdims=True), (counts > 0).sum(axis=1, keepdims=True)
-            p = (counts + kinds * before) / np.maximum(total + kinds, 1)
-            kept = (p * np.log(p / before)).sum(axis=1) >= DIVERGENCE
-            levels.append((ids, p, kept, suffix))
-            last_ids, last_p = ids, p
-        for length in range(DEPTH, 1, -1):  # a kept context keeps its suffixes
-            _, _, kept, suffix = levels[length]
-            levels[length - 1][2][suffix[kept]] = True
-        self.contexts = [ids[kept] for ids, _, kept, _ in levels[1:]]
-        root = levels[0][1] if len(levels[0][1]) else uniform
-        first = np.cumsum([1, *map(len, self.contexts)])
-        # The state after one more preceding byte; `none` when no kept context goes on like that.
-        self.none = int(first[-1])
-        self.longer = np.full((self.none + 1, 256), self.none, dtype=np.int32)
-        for length, ids in enumerate(self.contexts, 1):
-            suffix = ids & ((1 << 8 * (length - 1)) - 1)
-            state = np.searchsorted(self.contexts[length - 2], suffix) + first[length - 2] if length > 1 else 0
-            self.longer[state, ids >> 8 * (length - 1)] = first[length - 1] + np.arange(len(ids))
-        self.log_p = np.log10(np.concatenate([root, *(p[kept] for _, p, kept, _ in levels[1:])])).astype(np.float32)
-
-    def score(self, runs: np.ndarray) -> np.ndarray:
-        """log10 probability of the last byte of each run after the longest kept suffix of the others."""
-        state = longest = np.zeros(len(runs), dtype=np.int32)
-        for length in range(1, DEPTH + 1):
-            state = self.longer[state, runs >> 8 * length & 255]
-            longest = np.where(state == self.none, longest, state)
-        return self.log_p[longest, runs & 255].astype(np.float64)
-
-
-def learn_tree(texts: DataFrame) -> SuffixTree:
-    """Count all contexts in all texts and grow the tree from those at least RARE frequent.
-
-    Relative frequencies add up to one, so at most 1 / RARE contexts of each length reach the driver.
+    n_train = F.when(F.col("run") < 1 << RUN_BITS, F.col("n")).otherwise(0)
+    return (
+        texts.select("text", "held_out").mapInPandas(count, "run long, n long")
+        .select(F.col("run").bitwiseAND(F.lit((1 << RUN_BITS) - 1)).alias("run"), n_train.alias("n_train"), "n")
+        .groupBy("run").agg(F.sum("n_train").alias("n_train"), F.sum("n").alias("n"))
+    )
+
+
+class ShortContexts:
+    """Probability of each next byte after the contexts of SHORT bytes, all of which are kept."""
+
+    def __init__(self, runs: np.ndarray, n: np.ndarray):
+        """`runs`: distinct runs of SHORT + 1 bytes; `n`: how often each occurs."""
+        ids, row = np.unique(runs >> 8, return_inverse=True)
+        counts = np.zeros((len(ids), 256))
+        counts[row, runs & 255] = n
+        after_one = np.zeros((256, 256))
+        np.add.at(after_one, ids & 255, counts)
+        root = self.smoothed(after_one.sum(axis=0, keepdims=True), np.full((1, 256), 1 / 256))
+        after_one = self.smoothed(after_one, root)
+        self.p = np.concatenate([after_one, self.smoothed(counts, after_one[ids & 255])]).astype(np.float32)
+        self.row = np.arange(1 << 8 * SHORT, dtype=np.int32) & 255
+        self.row[ids] = 256 + np.arange(len(ids))
+
+    @staticmethod
+    def smoothed(counts: np.ndarray, before: np.ndarray) -> np.ndarray:
+        total, kinds = counts.sum(axis=1, keepdims=True), (counts > 0).sum(axis=1, keepdims=True)
+        return np.where(total > 0, (counts + kinds * before) / np.maximum(total + kinds, 1), before)
+
+    def after(self, runs: np.ndarray) -> np.ndarray:
+        return self.p[self.row[runs >> 8 & (1 << 8 * SHORT) - 1], runs & 255].astype(np.float64)
+
+
+def grown(runs: np.ndarray, n: np.ndarray, short: ShortContexts) -> np.ndarray:
+    """log10 probability of the last byte of each run after the longest kept suffix of the others.
+
+    Runs are distinct, and those that share the SHORT + 1 bytes before the last one come together. `n` is how often
+    each was learnt, which may be never.
     """
-    runs = materialize(count_runs(texts))
-    total = runs.agg(F.sum("n")).first()[0] or 0
-    levels = F.explode(F.array(*[F.struct(F.lit(k).alias("length"), F.shiftright("run", 8).bitwiseAND(F.lit((1 << 8 * k) - 1)).alias("context")) for k in range(DEPTH + 1)]))
-    followed = runs.select(levels.alias("l"), F.col("run").bitwiseAND(F.lit(255)).cast("int").alias("byte"), "n")
-    pairs = followed.groupBy("l.length", "l.context", "byte").agg(F.sum("n").alias("n"))
-    contexts = pairs.groupBy("length", "context").agg(F.sum("n").alias("total"), F.collect_list(F.struct("byte", "n")).alias("next"))
-    return SuffixTree(contexts.where(F.col("total") >= RARE * total).select("length", "context", "next").toPandas())
+    p, levels = short.after(runs), []
+    result = p
+    for length in range(SHORT + 1, DEPTH + 1):
+        pairs, at, pair = np.unique(runs & (1 << 8 * (length + 1)) - 1, return_index=True, return_inverse=True)
+        _, context = np.unique(pairs >> 8, return_inverse=True)
+        count, before = np.bincount(pair, n), p[at]
+        seen = count > 0
+        total, kinds = np.bincount(context, count), np.bincount(context, seen)
+        rest = np.where(total > 0, kinds / np.maximum(total + kinds, 1), 1)  # share that the suffix gives
+        after = count / np.maximum(total + kinds, 1)[context] + rest[context] * before
+        unseen = np.maximum(1 - np.bincount(context, seen * before), 0)
+        divergence = np.bincount(context, seen * after * np.log(after / before)) + unseen * rest * np.log(rest)
+        levels.append((context[pair], divergence >= DIVERGENCE, after[pair]))
+        p = after[pair]
+    for (context, kept, _), (longer, longer_kept, _) in zip(levels[-2::-1], levels[:0:-1]):
+        kept[context[longer_kept[longer]]] = True  # a kept context keeps its suffixes
+    for context, kept, after in levels:
+        result = np.where(kept[context], after, result)
+    return np.log10(result)
+
+
+def learn_runs(texts: DataFrame) -> DataFrame:
+    """run, n and log_p of every run in the texts, by the tree that those not held out give."""
+    runs = stored(count_runs(texts), "run-counts")
+    last = F.col("run").bitwiseAND(F.lit((1 << 8 * (SHORT + 1)) - 1))
+    pairs = runs.where("n_train > 0").groupBy(last.alias("run")).agg(F.sum("n_train").alias("n")).toArrow()
+    short = texts.sparkSession.sparkContext.broadcast(ShortContexts(pairs["run"].to_numpy(), pairs["n"].to_numpy()))
+
+    def grow(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        def score(parts: list[pd.DataFrame]) -> pd.DataFrame:
+            rows = pd.concat(parts)
+            log_p = grown(rows["run"].to_numpy(), rows["n_train"].to_numpy(), short.value)
+            return pd.DataFrame({"run": rows["run"], "n": rows["n"], "log_p": log_p.astype(np.float32)})
+
+        held = []
+        for batch in batches:
+            cut = int(batch["suffix"].searchsorted(batch["suffix"].max()))  # the last suffix may go on in the next batch
+            if cut:
+                yield score([*held, batch[:cut]])
+                held = []
+            held.append(batch[cut:])
+        if held:
+            yield score(held)
+
+    suffix = F.shiftright("run", 8).bitwiseAND(F.lit((1 << 8 * (SHORT + 1)) - 1))
+    dealt = runs.withColumn("suffix", suffix).repartition("suffix").sortWithinPartitions("suffix")
+    return stored(dealt.mapInPandas(grow, "run long, n long, log_p float"), "runs")
+
+
+def frequent_runs(runs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The most frequent runs in order, FREQUENT_RUNS at most, and their log10 probabilities."""
+    kinds = runs.groupBy("n").agg(F.count(F.lit(1)).alias("runs")).toArrow().to_pandas().sort_values("n", ascending=False)
+    fit = kinds["n"][kinds["runs"].cumsum() <= FREQUENT_RUNS]
+    held = runs.where(F.col("n") >= int(fit.min())) if len(fit) else runs.limit(0)
+    rows = held.select("run", "log_p").toArrow()
+    order = np.argsort(rows["run"].to_numpy())
+    return rows["run"].to_numpy()[order], rows["log_p"].to_numpy()[order]
+
+
+def held_log_p(runs: np.ndarray, held: np.ndarray, log_p: np.ndarray) -> np.ndarray:
+    """log10 probability of each run's last byte; NaN for runs that are not held."""
+    kinds, kind = np.unique(runs, return_inverse=True)
+    if not len(held):
+        return np.full(len(runs), np.nan)
+    at = np.minimum(np.searchsorted(held, kinds), len(held) - 1)
+    return np.where(held[at] == kinds, log_p[at].astype(np.float64), np.nan)[kind]
 
 
 def score_texts(docs: DataFrame) -> DataFrame:
@@ -169,10 +221,11 @@ def score_texts(docs: DataFrame) -> DataFrame:
     training = texts.where(~F.col("held_out"))
     words = stored(count_words(training), "word-counts")
     n_train, n_words = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
-    frequent = words.where(F.octet_length("word") <= FREQUENT_BYTES).orderBy(F.desc("n"), "word").limit(FREQUENT_WORDS).toPandas()
+    common = words.where(F.octet_length("word") <= FREQUENT_BYTES).orderBy(F.desc("n"), "word").limit(FREQUENT_WORDS).toArrow()
     per_word = math.log10(n_train + n_words + 1)
-    known = spark.sparkContext.broadcast({bytes(w): math.log10(n + 1) - per_word for w, n in zip(frequent["word"], frequent["n"])})
-    tree = spark.sparkContext.broadcast(learn_tree(training))
+    known = spark.sparkContext.broadcast({w: math.log10(n + 1) - per_word for w, n in zip(common["word"].to_pylist(), common["n"].to_pylist())})
+    all_runs = learn_runs(texts)
+    frequent = spark.sparkContext.broadcast(frequent_runs(all_runs))
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -185,28 +238,40 @@ def score_texts(docs: DataFrame) -> DataFrame:
                 bytes_before = np.cumsum([0, *map(len, words_found)])[:-1] + np.arange(len(words_found))
                 # A text's tokens cover its runs without a gap; DEPTH runs lie between two texts.
                 at = bytes_before + np.repeat(np.arange(len(found)) * DEPTH, n_tokens)
-                total = np.concatenate([[0.0], np.cumsum(tree.value.score(runs))])
-                spelled = total[at + np.fromiter(map(len, words_found), dtype=np.int64, count=len(words_found)) + 1] - total[at]
+                log_p = held_log_p(runs, *frequent.value)
+                total = np.concatenate([[0.0], np.cumsum(np.nan_to_num(log_p))])
+                lacking = np.concatenate([[0], np.cumsum(np.isnan(log_p))])
+                end = at + np.fromiter(map(len, words_found), dtype=np.int64, count=len(words_found)) + 1
+                spelled = total[end] - total[at]
                 base = np.array(list(map(known.value.get, words_found)), dtype=np.float64)
-                rare = np.flatnonzero(np.isnan(base))
+                rare = np.isnan(base)
                 base[rare] = 0
-                split = np.searchsorted(rare, begin[1:])
                 mean = np.logaddexp(base * LN10, spelled * LN10) / LN10 + LOG_HALF
-                mean[rare] = 0
+                unsettled = np.flatnonzero(rare | (lacking[end] > lacking[at]))
+                mean[unsettled] = 0
+                left = [
+                    {"word": words_found[i] if rare[i] else None, "base": base[i], "spelled": spelled[i], "runs": runs[at[i]:end[i]][np.isnan(log_p[at[i]:end[i]])]}
+                    for i in unsettled
+                ]
+                edges = [0, *np.searchsorted(unsettled, begin[1:]), len(left)]
                 yield pd.DataFrame({
                     "doc_id": rows["doc_id"].to_numpy(), "held_out": rows["held_out"].to_numpy(), "n_tokens": n_tokens,
                     "base": np.add.reduceat(base, begin), "score": np.add.reduceat(mean, begin),
-                    "rare": [[words_found[i] for i in part] for part in np.split(rare, split)], "spelled": np.split(spelled[rare], split),
+                    "unsettled": [left[a:b] for a, b in zip(edges, edges[1:])],
                 })
 
-    schema = "doc_id long, held_out boolean, n_tokens long, base double, score double, rare array<binary>, spelled array<double>"
+    schema = "doc_id long, held_out boolean, n_tokens long, base double, score double, unsettled array<struct<word: binary, base: double, spelled: double, runs: array<long>>>"
     scored = stored(texts.mapInPandas(score, schema).withColumn("row", F.monotonically_increasing_id()), "scored-texts")
-    word_score = F.log10(F.coalesce("n", F.lit(0)) + 1) - per_word
-    mean = F.log10((F.pow(F.lit(10.0), "base") + F.pow(F.lit(10.0), "spelled")) / 2)
+    unsettled = scored.select("row", F.posexplode("unsettled").alias("at", "t")).select("row", "at", "t.*")
+    spelled = unsettled.select("row", "at", F.explode("runs").alias("run")).join(all_runs, "run").groupBy("row", "at").agg(F.sum("log_p").alias("more"))
+    is_rare = F.col("word").isNotNull()
+    word_score = F.when(is_rare, F.log10(F.coalesce("n", F.lit(0)) + 1) - per_word).otherwise(F.col("base"))
+    mean = F.log10((F.pow(F.lit(10.0), "word_score") + F.pow(F.lit(10.0), F.col("spelled") + F.coalesce("more", F.lit(0.0)))) / 2)
     rest = (
-        scored.select("row", F.explode(F.arrays_zip("rare", "spelled")).alias("r")).select("row", F.col("r.rare").alias("word"), "r.spelled")
-        .join(words, "word", "left").withColumn("base", word_score)
-        .groupBy("row").agg(F.count_if(F.col("n").isNull()).alias("unknown"), F.sum("base").alias("rare_base"), F.sum(mean).alias("rare_score"))
+        unsettled.join(spelled, ["row", "at"], "left").join(words, "word", "left").withColumn("word_score", word_score)
+        .groupBy("row").agg(
+            F.count_if(is_rare & F.col("n").isNull()).alias("unknown"), F.sum(F.when(is_rare, F.col("word_score"))).alias("rare_base"), F.sum(mean).alias("rare_score"),
+        )
     )
     zero = F.lit(0)
     return scored.join(rest, "row", "left").select(

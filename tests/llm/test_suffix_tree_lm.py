@@ -35,6 +35,7 @@ def check(docs):
 
 def test_base_scores_match_and_held_out_texts_are_predicted_better(spark, corpus_dirs, monkeypatch):
     monkeypatch.setattr(lm, "FREQUENT_WORDS", 50)
+    monkeypatch.setattr(lm, "FREQUENT_RUNS", 5000)
     for folder in corpus_dirs:
         found = check(spark.read.parquet(f"{folder}/documents.parquet"))
         held = [r for r in found if r.held_out]
@@ -52,13 +53,28 @@ def test_odd_texts(spark):
 
 
 def test_probabilities_add_up_to_one():
-    runs, _, _ = lm.byte_runs(pd.Series([b"abra cadabra " * 50]))
-    rows = []
-    for length in range(lm.DEPTH + 1):
-        after = {}
-        for run in runs.tolist():
-            after.setdefault(run >> 8 & ((1 << 8 * length) - 1), Counter())[run & 255] += 1
-        rows += [(length, c, [{"byte": b, "n": n} for b, n in k.items()]) for c, k in after.items()]
-    tree = lm.SuffixTree(pd.DataFrame(rows, columns=["length", "context", "next"]))
-    assert np.allclose((10.0 ** tree.log_p.astype(float)).sum(axis=1), 1, atol=1e-4)
-    assert len(tree.log_p) > 5
+    found, _, _ = lm.byte_runs(pd.Series([b"abra cadabra " * 50]))
+    seen, n = np.unique(found, return_counts=True)
+    learnt = dict(zip(seen.tolist(), n.tolist()))
+    contexts = np.unique(np.append(seen >> 8, int.from_bytes(b"zabra", "big")))
+    runs = (contexts[:, None] << 8 | np.arange(256)).ravel()
+    last, at = np.unique(seen & 0xFFFFFF, return_inverse=True)
+    short = lm.ShortContexts(last, np.bincount(at, n))
+    log_p = lm.grown(runs, np.array([learnt.get(r, 0) for r in runs.tolist()]), short)
+    assert len(contexts) > 5 and np.allclose((10.0 ** log_p).reshape(-1, 256).sum(axis=1), 1, atol=1e-4)
+
+
+def test_contexts_count_however_rare_they_are_in_the_corpus(spark):
+    # Made-up texts for the test: 60 short ones among 3 MB of others.
+    rows = [(i, "kv kw " * 5000) for i in range(100)] + [(1000 + i, "qzjkvx") for i in range(60)]
+    found = lm.score_texts(spark.createDataFrame(rows, "doc_id long, text string")).where("doc_id >= 1000").collect()
+    assert len(found) == 60 and all(r.score > r.base_score + 2 for r in found)
+
+
+def test_scores_do_not_depend_on_what_tasks_hold(spark, corpus_dirs, monkeypatch):
+    docs = spark.read.parquet(f"{corpus_dirs[0]}/documents.parquet")
+    scores = lambda: np.array([r.score for r in lm.score_texts(docs).orderBy("doc_id", "n_tokens", "score").collect()])
+    whole = scores()
+    monkeypatch.setattr(lm, "FREQUENT_RUNS", 300)
+    monkeypatch.setattr(lm, "FREQUENT_WORDS", 20)
+    assert np.allclose(scores(), whole, rtol=1e-5)
