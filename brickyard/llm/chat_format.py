@@ -7,6 +7,9 @@ when its whole hash is a proper prefix of another.
 
 from __future__ import annotations
 
+import hashlib
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,30 +17,43 @@ TURN_START, TURN_END = "<|im_start|>", "<|im_end|>"
 
 
 def conversations_from(turns: DataFrame) -> DataFrame:
-    """One row per conversation: its turns in order, and the rolling hash after each of them.
+    """One row per conversation: its turns in order, the rolling hash after each of them, and how many logs it stands for.
 
     Rows repeated exactly count once. Turns that share a number are ordered by role and text. NULL roles read
-    "unknown", NULL texts are empty. A conversation is one value, so it has to fit into a task's memory.
+    "unknown", NULL texts are empty. A conversation is one value, so it has to fit into a task's memory. Nothing
+    tells which turns without a conv_id belong together: each is a conversation of its own, and equal ones share a row.
     """
     turn = F.struct("turn", F.coalesce("role", F.lit("unknown")).alias("role"), F.coalesce("text", F.lit("")).alias("text"))
-    whole = turns.select("conv_id", turn.alias("t")).groupBy("conv_id").agg(F.sort_array(F.collect_set("t")).alias("turns"))
+    rows = turns.select("conv_id", turn.alias("t"))
+    whole = rows.where("conv_id is not null").groupBy("conv_id").agg(F.sort_array(F.collect_set("t")).alias("turns"), F.lit(1).cast("long").alias("n_logs"))
+    single = (
+        rows.where("conv_id is null").groupBy("conv_id", "t.role", "t.text").agg(F.min("t.turn").alias("turn"), F.count(F.lit(1)).alias("n_logs"))
+        .select("conv_id", F.array(F.struct("turn", "role", "text")).alias("turns"), "n_logs")
+    )
 
-    def roll(state: Column, t: Column) -> Column:
-        last = F.coalesce(F.try_element_at(state, F.lit(-1)), F.lit(""))
-        digest = F.sha2(F.concat(last, F.sha2(t["role"], 256), F.sha2(t["text"], 256)), 256)
-        return F.concat(state, F.array(digest))
+    @F.pandas_udf("array<string>")
+    def rolling_hashes(digests: pd.Series) -> pd.Series:
+        out = []
+        for row in digests:
+            state, hashes = hashlib.sha256(), []
+            for digest in row:
+                state.update(digest.encode())
+                hashes.append(state.hexdigest())
+            out.append(hashes)
+        return pd.Series(out, dtype=object)
 
-    return whole.withColumn("prefixes", F.aggregate("turns", F.array().cast("array<string>"), roll))
+    digests = F.transform("turns", lambda t: F.concat(F.sha2(t["role"], 256), F.sha2(t["text"], 256)))
+    return whole.unionByName(single).withColumn("prefixes", rolling_hashes(digests))
 
 
 def maximal(conversations: DataFrame) -> DataFrame:
     """Conversations that no other one continues; of equal ones, that with the smallest conv_id."""
-    whole = F.element_at("prefixes", -1)
-    distinct = conversations.withColumn("whole", whole).groupBy("whole").agg(F.min("conv_id").alias("conv_id"), F.count("*").alias("n_copies"))
+    named = conversations.withColumn("whole", F.element_at("prefixes", -1))
+    distinct = named.groupBy("whole").agg(F.min("conv_id").alias("conv_id"), F.sum("n_logs").alias("n_copies"))
     shorter = conversations.select(F.explode(F.slice("prefixes", 1, F.size("prefixes") - 1)).alias("whole")).distinct()
     kept = distinct.join(shorter, "whole", "left_anti")
-    same = conversations["conv_id"].eqNullSafe(kept["conv_id"])
-    return conversations.join(kept, same).select(conversations["conv_id"], "turns", "n_copies")
+    same = (named["whole"] == kept["whole"]) & named["conv_id"].eqNullSafe(kept["conv_id"])
+    return named.join(kept, same).select(named["conv_id"], "turns", "n_copies")
 
 
 def render(turns: Column) -> Column:

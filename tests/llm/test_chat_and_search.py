@@ -22,6 +22,13 @@ def test_only_maximal_conversations_are_rendered(spark):
     assert chat_format.format_chats(turns.limit(0)).count() == 0
 
 
+def test_turns_without_a_conversation_stay_apart(spark):
+    # Made-up chat turns for the test.
+    rows = [(None, 0, "user", "a"), (None, 1, "user", "b"), (None, 2, "user", "b"), (None, 0, "user", "c"), (5, 0, "user", "c"), (6, 0, "user", "d"), (6, 1, "user", "e"), (None, 0, "user", "d")]
+    out = chat_format.format_chats(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")).collect()
+    assert sorted((r.conv_id or 0, r.n_turns, r.n_copies, r.text[17:18]) for r in out) == [(0, 1, 1, "a"), (0, 1, 2, "b"), (5, 1, 2, "c"), (6, 2, 1, "d")]
+
+
 def test_corpus_conversations_match_plain_python(spark, corpus_dirs):
     for folder in corpus_dirs:
         turns = spark.read.parquet(f"{folder}/conversations.parquet")
