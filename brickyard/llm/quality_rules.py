@@ -13,7 +13,7 @@ from brickyard.llm.expressions import WHITE_SPACE, let, split_words
 SYMBOLS = "[#*$%&|<>]"
 WINDOW_WORDS = 5
 
-# Frequent function words of the languages the rules cover. Prose has them; word lists and code do not.
+# Frequent function words by language. Prose has them; word lists and code do not.
 STOP_WORDS = {
     "en": ["the", "of", "and", "to", "in", "is", "that", "for", "with", "are"],
     "de": ["der", "die", "das", "und", "ist", "von", "zu", "den", "mit", "ein"],
@@ -27,7 +27,8 @@ class Rule:
     """Keep a document when 100 * measure lies within [at_least, at_most] percent of `per`.
 
     With `per` None the measure itself is compared. Integer arithmetic makes the borders exact. Documents of
-    fewer than `from_words` words always pass: a ratio over so few words says little.
+    fewer than `from_words` words always pass: a ratio over so few words says little. So do those for which the
+    column `only_if` is not true.
     """
 
     name: str
@@ -36,13 +37,17 @@ class Rule:
     at_least: int | None = None
     at_most: int | None = None
     from_words: int = 0
+    only_if: str | None = None
 
     def passes(self) -> Column:
         value = F.col(self.measure) if self.per is None else 100 * F.col(self.measure)
         unit = F.lit(1) if self.per is None else F.col(self.per)
         tests = [] if self.at_least is None else [value >= self.at_least * unit]
         tests += [] if self.at_most is None else [value <= self.at_most * unit]
-        return (F.col("n_words") < self.from_words) | reduce(Column.__and__, tests)
+        exempt = F.col("n_words") < self.from_words
+        if self.only_if:
+            exempt |= ~F.col(self.only_if)
+        return exempt | reduce(Column.__and__, tests)
 
 
 BASE_RULES = [
@@ -54,7 +59,7 @@ RULES = [
     Rule("word length", "word_chars", "n_words", at_least=200, at_most=1500),
     Rule("symbols", "n_symbols", "n_words", at_most=25),
     Rule("repeated lines", "n_dup_lines", "n_lines", at_most=40),
-    Rule("stop words", "n_stop_words", "n_words", at_least=2, from_words=60),
+    Rule("stop words", "n_stop_words", "n_words", at_least=2, from_words=60, only_if="has_stop_words"),
 ]
 
 
@@ -87,10 +92,12 @@ def measure(docs: DataFrame, text: str = "text") -> DataFrame:
     """Add the measures that rules refer to; columns already named like a measure are replaced.
 
     NULL, empty and blank texts have no words and no lines. A line counts when it holds a word, and is a
-    duplicate when an earlier line of the text equals it.
+    duplicate when an earlier line of the text equals it. `has_stop_words` tells whether `lang` names a language of
+    STOP_WORDS, with or without a region; documents without `lang` are in none.
     """
     whole = F.coalesce(F.col(text), F.lit(""))
-    stop_words = sorted({form for words in STOP_WORDS.values() for w in words for form in (w, w.capitalize())})
+    stop_words = sorted({w for words in STOP_WORDS.values() for w in words})
+    language = F.lower(F.regexp_extract("lang", "^[A-Za-z]+", 0)) if "lang" in docs.columns else F.lit(None)
     words, lines = F.col("_words"), F.col("_lines")
     return (
         docs.withColumns({
@@ -104,7 +111,8 @@ def measure(docs: DataFrame, text: str = "text") -> DataFrame:
             "n_lines": F.size(lines).cast("long"),
             "n_dup_lines": (F.size(lines) - F.size(F.array_distinct(lines))).cast("long"),
             "n_repeat_words": repeated_words(words).cast("long"),
-            "n_stop_words": F.size(F.filter(words, lambda w: w.isin(stop_words))).cast("long"),
+            "n_stop_words": F.size(F.filter(words, lambda w: F.lower(w).isin(stop_words))).cast("long"),
+            "has_stop_words": F.coalesce(language.isin(list(STOP_WORDS)), F.lit(False)),
         })
         .drop("_words", "_lines")
     )
@@ -123,7 +131,7 @@ def judge(docs: DataFrame, rules: list[Rule] = RULES, text: str = "text") -> Dat
 
 def quality_verdicts(docs: DataFrame) -> DataFrame:
     """Measures and verdict of every document."""
-    return judge(docs.select("doc_id", "text")).select(
+    return judge(docs.select("doc_id", "text", *[c for c in docs.columns if c == "lang"])).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept",
         "n_lines", "n_stop_words", "failed_rules",
     )
