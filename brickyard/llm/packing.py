@@ -142,7 +142,8 @@ def pack(pieces: DataFrame, capacity: Capacity = Capacity(), group_pieces: int =
 
     Pieces are dealt by hash into groups of about `group_pieces`, each packed by one task. A group leaves at
     most a few sequences less than full, so the share of unused room falls with the group size. Full-length
-    pieces are sequences of their own. Repeated rows are packed as often as they occur.
+    pieces are sequences of their own. Repeated rows are packed as often as they occur; their row numbers spread
+    them over the groups, so `pieces` has to be a stored table, whose rows keep their places.
     """
     n_groups = max(1, math.ceil(pieces.count() / group_pieces))
     columns = [c for c in pieces.columns if c not in ("sequence_id", "offset")]
@@ -152,8 +153,8 @@ def pack(pieces: DataFrame, capacity: Capacity = Capacity(), group_pieces: int =
         bins, offsets = best_fit(rows["length"].to_numpy(), capacity)
         return rows[columns].assign(sequence_id=(int(key[0]) << 32) + bins, offset=offsets)
 
-    group = F.pmod(F.xxhash64("doc_id", "piece", "ids_crc32"), F.lit(n_groups))
-    return pieces.select(*columns).groupBy(group.alias("_group")).applyInPandas(pack_group, schema)
+    group = F.pmod(F.xxhash64("doc_id", "piece", "ids_crc32", F.monotonically_increasing_id()), F.lit(n_groups))
+    return pieces.select(*columns, group.alias("_group")).groupBy("_group").applyInPandas(pack_group, schema)
 
 
 def pack_documents(docs: DataFrame, model_path: str, end_id: int = 1, capacity: Capacity = Capacity()) -> DataFrame:

@@ -51,3 +51,9 @@ def test_corpus_sequences_are_nearly_full(spark, corpus_dirs):
 def test_every_capacity_holds(spark, corpus_dirs):
     docs = spark.read.parquet(f"{corpus_dirs[0]}/documents.parquet")
     packed(spark, docs, packing.Capacity(tokens=2048, documents=3, attention=2048 * 2048))
+
+
+def test_repeated_rows_spread_over_all_groups(spark):
+    rows = spark.range(4000).selectExpr("1L doc_id", "0 piece", "0L start", "100L length", "7L ids_crc32")
+    found = packing.pack(packing.materialize(rows), group_pieces=500).collect()
+    assert len(found) == 4000 and len({r.sequence_id >> 32 for r in found}) == 8
