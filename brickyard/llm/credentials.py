@@ -108,23 +108,28 @@ def link_parts(parts: DataFrame, reach: int = LINK_CHARS) -> DataFrame:
     return linked.where((F.col("rank") < len(STRONG)) | complete).select(*parts.columns)
 
 
-def find_credentials(docs: DataFrame, text: str = "text", into: str = "credentials") -> DataFrame:
-    """Add an array of (start, rank, kind, end) per row: every reported part, by start and then kind.
-
-    Positions count code points; ends are exclusive. NULL and empty texts have none. Rows that repeat get equal
-    arrays; rows that share a doc_id but not a text are told apart. A column named `into` is replaced.
-    """
+def rows_with_spans(docs: DataFrame, text: str) -> DataFrame:
+    """Every row as `whole_row`, a struct of all its columns, beside its `spans`."""
     key = F.xxhash64(F.col(text))
     texts = docs.select("doc_id", key.alias("text_key"), F.coalesce(F.col(text), F.lit("")).alias("text"))
     spans = (
         link_parts(find_parts(texts))
-        .groupBy(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"))
-        .agg(F.sort_array(F.collect_list(F.struct("start", "rank", "kind", "end"))).alias("_spans"))
+        .groupBy(F.col("doc_id").alias("found_id"), F.col("text_key").alias("found_key"))
+        .agg(F.sort_array(F.collect_list(F.struct("start", "rank", "kind", "end"))).alias("found"))
     )
-    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_text_key") == F.col("_key"))
+    rows = docs.select(F.struct("*").alias("whole_row"), F.col("doc_id").alias("row_id"), key.alias("row_key"))
+    same = F.col("row_id").eqNullSafe(F.col("found_id")) & (F.col("row_key") == F.col("found_key"))
     none = F.array().cast("array<struct<start:bigint,rank:int,kind:string,end:bigint>>")
-    joined = docs.withColumn("_text_key", key).join(spans, same, "left")
-    return joined.withColumn(into, F.coalesce("_spans", none)).drop("_id", "_key", "_text_key", "_spans")
+    return rows.join(spans, same, "left").select("whole_row", F.coalesce("found", none).alias("spans"))
+
+
+def find_credentials(docs: DataFrame, text: str = "text", into: str = "credentials") -> DataFrame:
+    """Add an array of (start, rank, kind, end) per row: every reported part, by start and then kind.
+
+    Positions count code points; ends are exclusive. NULL and empty texts have none. Rows that repeat get equal
+    arrays; rows that share a doc_id but not a text are told apart. A column named `into` is replaced.
+    """
+    return rows_with_spans(docs, text).select(F.col("whole_row").withField(into, F.col("spans")).alias("whole_row")).select("whole_row.*")
 
 
 def credential_spans(docs: DataFrame) -> DataFrame:
@@ -142,9 +147,10 @@ def credential_spans(docs: DataFrame) -> DataFrame:
 def redact(docs: DataFrame, mask: str = "[REDACTED]", text: str = "text") -> DataFrame:
     """Replace every reported part of a credential by `mask`; overlapping parts share one mask.
 
-    NULL texts stay NULL; texts without credentials stay as they are.
+    NULL texts stay NULL; texts without credentials stay as they are, and so do all other columns, whatever their
+    names. Repeated rows are treated alike; none is dropped.
     """
-    whole = F.col(text)
+    whole = F.col("whole_row")[text]
 
     def cut(spans: Column) -> Column:
         """What stands before each part, and the mask where a part begins after the furthest end so far."""
@@ -159,5 +165,5 @@ def redact(docs: DataFrame, mask: str = "[REDACTED]", text: str = "text") -> Dat
         rest = lambda a: F.concat(a["out"], F.substring(whole, (a["end"] + 1).cast("int"), F.char_length(whole)))
         return F.aggregate(spans, state, step, rest)
 
-    found = find_credentials(docs, text, "_credentials")
-    return found.withColumn(text, F.when(F.size("_credentials") > 0, cut(F.col("_credentials"))).otherwise(whole)).drop("_credentials")
+    masked = F.when(F.size("spans") > 0, cut(F.col("spans"))).otherwise(whole)
+    return rows_with_spans(docs, text).select(F.col("whole_row").withField(text, masked).alias("whole_row")).select("whole_row.*")

@@ -209,8 +209,11 @@ def group_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) ->
 
 
 def without_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
-    """One document of each group of near duplicates, and all others; a document given twice stays once."""
-    kept = group_near_duplicates(docs, width, percent).where("kept").select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_kept_key"))
-    keyed = docs.withColumn("_key", F.xxhash64("text"))
-    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_key") == F.col("_kept_key"))
-    return keyed.join(kept, same, "left_semi").dropDuplicates(["doc_id", "_key"]).select(*docs.columns)
+    """One document of each group of near duplicates, and all others, with all their columns as they were.
+
+    A document given twice with equal doc_id and text stays once. NULL, empty and blank texts are in no group and stay.
+    """
+    kept = group_near_duplicates(docs, width, percent).where("kept").select(F.col("doc_id").alias("kept_id"), F.col("text_key").alias("kept_key"))
+    rows = docs.select(F.struct("*").alias("whole_row"), F.col("doc_id").alias("row_id"), F.xxhash64("text").alias("row_key"))
+    same = F.col("row_id").eqNullSafe(F.col("kept_id")) & (F.col("row_key") == F.col("kept_key"))
+    return rows.join(kept, same, "left_semi").dropDuplicates(["row_id", "row_key"]).select("whole_row.*")

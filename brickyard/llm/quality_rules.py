@@ -84,8 +84,8 @@ def repeated_words(words: Column, width: int = WINDOW_WORDS) -> Column:
         return F.aggregate(starts, state, step)["words"]
 
     has_repeats = lambda h: F.size(F.array_distinct(h)) < F.size(h)
-    count = let(window_hashes(words), lambda h: F.when(has_repeats(h), covered(repeated_starts(h))).otherwise(0))
-    return F.when(F.size(words) > width, count).otherwise(0)
+    count = lambda w: let(window_hashes(w), lambda h: F.when(has_repeats(h), covered(repeated_starts(h))).otherwise(0))
+    return let(words, lambda w: F.when(F.size(w) > width, count(w)).otherwise(0))
 
 
 def measure(docs: DataFrame, text: str = "text") -> DataFrame:
@@ -129,6 +129,17 @@ def judge(docs: DataFrame, rules: list[Rule] = RULES, text: str = "text") -> Dat
     return judged.withColumn("kept", ~F.col("base_failed") & (F.size("failed_rules") == 0))
 
 
+def good_documents(docs: DataFrame, rules: list[Rule] = RULES, text: str = "text") -> DataFrame:
+    """The rows that break no rule, with all their columns as they were, whatever their names.
+
+    Rows are judged one by one: repeated rows stay or go together. NULL, empty and blank texts have no words and go.
+    """
+    used = [F.col(c).alias(n) for c, n in ((text, "text"), ("lang", "lang")) if c in docs.columns]
+    judged = judge(docs.select(F.struct("*").alias("whole_row"), *used), rules)
+    # The verdict leaves through a generator, so that the filter cannot repeat its computation.
+    return judged.select("whole_row", F.explode(F.array("kept")).alias("good")).where("good").select("whole_row.*")
+
+
 def quality_verdicts(docs: DataFrame) -> DataFrame:
     """Measures and verdict of every document."""
     return judge(docs.select("doc_id", "text", *[c for c in docs.columns if c == "lang"])).select(

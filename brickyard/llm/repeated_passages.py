@@ -264,7 +264,9 @@ def repeated_passages(docs: DataFrame, length: int = 200) -> DataFrame:
 def without_repeated_passages(docs: DataFrame, length: int = 200) -> DataFrame:
     """The documents with every repeated passage taken out of `text`.
 
-    A character that a span covers in part goes as a whole, so texts stay valid UTF-8.
+    A character that a span covers in part goes as a whole, so texts stay valid UTF-8. All other columns stay as
+    they are, whatever their names. A row that repeats counts as a second text, so both lose what they share; NULL
+    texts stay NULL.
     """
 
     @F.pandas_udf("string")
@@ -276,7 +278,7 @@ def without_repeated_passages(docs: DataFrame, length: int = 200) -> DataFrame:
         return pd.Series(out, dtype=object)
 
     spans = repeated_spans(docs, length).select("text_key", "spans")
-    joined = docs.withColumn("_key", F.xxhash64("text")).join(spans.toDF("_key", "_spans"), "_key", "left")
-    plain = joined.where("_spans is null")
-    edited = joined.where("_spans is not null").withColumn("text", cut(F.col("text").cast("binary"), "_spans"))
-    return plain.unionByName(edited).select(*docs.columns)
+    rows = docs.select(F.struct("*").alias("whole_row"), F.xxhash64("text").alias("text_key")).join(spans, "text_key", "left")
+    plain = rows.where("spans is null").select("whole_row.*")
+    edited = rows.where("spans is not null").select("whole_row", cut(F.col("whole_row.text").cast("binary"), "spans").alias("rest"))
+    return plain.union(edited.select(F.col("whole_row").withField("text", F.col("rest")).alias("whole_row")).select("whole_row.*"))
