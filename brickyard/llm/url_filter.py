@@ -5,12 +5,14 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from brickyard.session import scratch_path
+
 
 @dataclass(frozen=True)
 class SiteRule:
@@ -87,7 +89,11 @@ def fit(labelled: DataFrame, max_urls: int = TRAINING_URLS):
             HashingTF(inputCol="grams", outputCol="features", numFeatures=FEATURES, binary=True),
             LogisticRegression(regParam=0.01, maxIter=25),
         ]
-        return Pipeline(stages=stages).fit(with_grams(sample))
+        # A fitted model holds on to its session, which can't be sent to executors once it has observed metrics; a
+        # stored one does not.
+        path = scratch_path(sample.sparkSession, "url-model")
+        Pipeline(stages=stages).fit(with_grams(sample)).save(path)
+        return PipelineModel.load(path)
     finally:
         sample.unpersist()
 
