@@ -10,16 +10,20 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from brickyard.session import materialize
 
-MEMO_ENTRIES = 1_000_000
-MEMO_WORD_CHARS = 64
+MEMO_BYTES = 64 << 20  # words and ids that a worker process remembers
+SLICE_BYTES = 16 << 20  # text that is tokenized at once
+CALL_WORDS = 50_000
+# A word with symbols at its end; after a letter or digit the tokenizer takes them by themselves.
+CLOSED_WORD = r"(?s)^(?P<core>.*[\p{L}\p{N}])(?P<closing>[,.;:!?*#$%&|<>]+)$"
 GROUP_PIECES = 16_384  # pieces that one task packs; groups are hashed, so their sizes hardly differ
-ENDINGS = ",.;:!?"
 
 
 @dataclass(frozen=True)
@@ -31,33 +35,65 @@ class Capacity:
     attention: int = 4096 * 4096
 
 
-class WordTokenizer(dict):
+def gather(values: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The runs values[start:start + length], one after another."""
+    shift = np.repeat(starts - (np.cumsum(lengths) - lengths), lengths)
+    return values[shift + np.arange(len(shift))]
+
+
+class WordTokenizer:
     """Ids of texts by a tokenizer that drops white space, so that a word's ids do not depend on its neighbours.
 
-    Words are kept in memory, up to a limit. One with capitals or closing punctuation is made from the plain word,
-    which the tokenizer mostly has seen before.
+    Arrow splits and numbers the words of many texts at once, and the tokenizer reads each distinct word once. It
+    ignores case and takes closing symbols by themselves, so words are told apart by what is left without them. Known
+    words stay in flat arrays, which start anew beyond MEMO_BYTES.
     """
 
     def __init__(self, model: str):
         self.tokenizer = Tokenizer.from_str(model)
         self.tokenizer.encode_special_tokens = True
-
-    def __missing__(self, word: str) -> bytes:
-        core = word.rstrip(ENDINGS)
-        if core != word and core.isalpha():
-            ids = self[core] + self[word[len(core):]]
-        elif word.isascii() and not word.islower() and word.isalpha():
-            ids = self[word.lower()]
-        else:
-            ids = array("I", self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
-        if len(word) <= MEMO_WORD_CHARS:
-            if len(self) >= MEMO_ENTRIES:
-                self.clear()
-            self[word] = ids
-        return ids
-
-    def encode(self, text: str) -> bytes:
-        return b"".join(map(self.__getitem__, text.replace("\n", " ").split(" ")))
+        self.forget()
+
+    def forget(self) -> None:
+        self.words = pa.array([], pa.string())
+        self.ids, self.ends = np.empty(0, dtype=np.uint32), np.zeros(1, dtype=np.int64)
+
+    def learn(self, words: pa.Array) -> None:
+        """Tokenize words that are not known yet."""
+        ids, counts = [self.ids], []
+        for at in range(0, len(words), CALL_WORDS):
+            part = words[at:at + CALL_WORDS].to_pylist()
+            found = self.tokenizer.encode(part, is_pretokenized=True, add_special_tokens=False)
+            ids.append(np.array(found.ids, dtype=np.uint32))
+            counts.append(np.bincount(np.array(found.word_ids, dtype=np.int64), minlength=len(part)))
+        self.words = pa.concat_arrays([self.words, words])
+        self.ids = np.concatenate(ids)
+        self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(np.concatenate(counts))])
+
+    def places(self, words: pa.Array) -> np.ndarray:
+        """Where each word stands among the known ones."""
+        at = pc.index_in(words, value_set=self.words)
+        if at.null_count:
+            self.learn(pc.unique(words.filter(pc.is_null(at))))
+            at = pc.index_in(words, value_set=self.words)
+        return at.to_numpy()
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts end to end, and how many each text has."""
+        if self.words.nbytes + self.ids.nbytes + self.ends.nbytes > MEMO_BYTES:
+            self.forget()
+        split = pc.split_pattern(pc.replace_substring(pc.ascii_lower(texts), "\n", " "), " ")
+        words = split.flatten().dictionary_encode()
+        parts = pc.extract_regex(words.dictionary, CLOSED_WORD)
+        core = self.places(pc.coalesce(pc.struct_field(parts, "core"), words.dictionary))
+        closing = self.places(pc.fill_null(pc.struct_field(parts, "closing"), ""))
+        at = np.stack([core, closing], axis=1).ravel()
+        lengths = self.ends[at + 1] - self.ends[at]
+        ids, sizes = gather(self.ids, self.ends[at], lengths), lengths.reshape(-1, 2).sum(axis=1)
+        word = words.indices.to_numpy()
+        counts = np.concatenate([[0], np.cumsum(sizes[word])])
+        borders = np.concatenate([[0], np.cumsum(pc.list_value_length(split).to_numpy())])
+        return gather(ids, (np.cumsum(sizes) - sizes)[word], sizes[word]), np.diff(counts[borders])
 
 
 _tokenizers: dict[int, WordTokenizer] = {}
@@ -72,6 +108,14 @@ def shared_tokenizer(model: str) -> WordTokenizer:
     return _tokenizers[key]
 
 
+def slices(batch: pa.RecordBatch, column: int, size: int) -> Iterator[pa.RecordBatch]:
+    """Rows in slices of about `size` bytes of text, so that memory does not depend on the batch."""
+    piece = np.cumsum(pc.binary_length(batch[column]).to_numpy(), dtype=np.int64) // size
+    edges = [0, *(np.flatnonzero(np.diff(piece)) + 1).tolist(), len(batch)]
+    for start, end in zip(edges, edges[1:]):
+        yield batch.slice(start, end - start)
+
+
 def cut_pieces(docs: DataFrame, model_path: str, end_id: int, capacity: Capacity, keep_ids: bool = False) -> DataFrame:
     """One row per piece: every document's ids and `end_id`, cut only where they exceed a sequence.
 
@@ -81,25 +125,27 @@ def cut_pieces(docs: DataFrame, model_path: str, end_id: int, capacity: Capacity
     with open(model_path, encoding="utf-8") as file:
         model = docs.sparkSession.sparkContext.broadcast(file.read())
     end, width = array("I", [end_id]).tobytes(), 4 * capacity.tokens
-    kept = ", ids: binary" if keep_ids else ""
+    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    columns = ["piece int", "start bigint", "length bigint", "ids_crc32 bigint", *(["ids binary"] if keep_ids else [])]
+    schema = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, {', '.join(columns)}"
 
-    @F.pandas_udf(f"array<struct<piece: int, start: bigint, length: bigint, ids_crc32: bigint{kept}>>")
-    def pieces_of(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = shared_tokenizer(model.value)
-        for texts in batches:
-            rows = []
-            for text in texts:
-                ids = tokenizer.encode(text) + end
-                pieces = []
-                for k, at in enumerate(range(0, len(ids), width)):
-                    part = ids[at:at + width]
-                    piece = {"piece": k, "start": at // 4, "length": len(part) // 4, "ids_crc32": zlib.crc32(part)}
-                    pieces.append(piece | ({"ids": part} if keep_ids else {}))
-                rows.append(pieces)
-            yield pd.Series(rows, dtype=object)
-
-    cut = docs.select("doc_id", pieces_of(F.coalesce("text", F.lit(""))).alias("pieces"))
-    return cut.select("doc_id", F.inline("pieces"))
+        for batch in batches:
+            for rows in slices(batch, 1, SLICE_BYTES):
+                ids, counts = tokenizer.encode(rows[1])
+                packed, to, found = ids.tobytes(), np.cumsum(4 * counts).tolist(), []
+                for i, (a, b) in enumerate(zip([0, *to], to)):
+                    whole = packed[a:b] + end
+                    for k, at in enumerate(range(0, len(whole), width)):
+                        part = whole[at:at + width]
+                        found.append((i, k, at // 4, len(part) // 4, zlib.crc32(part), *([part] if keep_ids else [])))
+                row, *values = zip(*found)
+                types = [pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.binary()]
+                arrays = [rows[0].take(pa.array(row)), *(pa.array(v, t) for v, t in zip(values, types))]
+                yield pa.RecordBatch.from_arrays(arrays, ["doc_id", *(c.split()[0] for c in columns)])
+
+    return texts.mapInArrow(cut, schema)
 
 
 def best_fit(lengths: np.ndarray, capacity: Capacity) -> tuple[np.ndarray, np.ndarray]:
