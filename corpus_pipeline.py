@@ -11,29 +11,29 @@ from brickyard.session import read_table, scratch_path
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents that break a quality rule."""
-    return quality_rules.judge(docs).where("kept").select(*docs.columns)
+    """Drop documents that break a quality rule; those without words, NULL texts included, are among them."""
+    return quality_rules.good_documents(docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one document of each group that shares 80 % of its five-word shingles."""
+    """Keep one document of each group that shares 80 % of its five-word shingles; rows that repeat stay once."""
     ship_package(spark)
     return near_duplicates.without_near_duplicates(docs, width=5, percent=80)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Take passages of 200 bytes and more that occur elsewhere too out of the texts."""
+    """Take passages of 200 bytes and more that occur elsewhere too out of the texts; every row stays."""
     ship_package(spark)
     return with_lengths(repeated_passages.without_repeated_passages(docs))
 
 
 def redact_credentials(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Mask credentials in the texts."""
+    """Mask credentials in the texts; every row stays, and NULL texts stay NULL."""
     return with_lengths(credentials.redact(docs))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Place every document's tokens in training sequences."""
+    """Place every document's tokens in training sequences; a NULL or empty text is its end token alone."""
     ship_package(spark)
     return packing.pack_documents(docs, tokenizer_file("word_bpe_49k.json"))
 
