@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 import brickyard
-from brickyard.llm import byte_bpe, chat_format, credentials, near_duplicates, packing, quality_rules, repeated_passages
-from brickyard.llm import suffix_tree_lm, top_k_search, url_filter
+from brickyard.llm import byte_bpe, centroid_clusters, chat_format, credentials, merkle_manifest, near_duplicates, one_bit_search, packing
+from brickyard.llm import quality_rules, repeated_passages, suffix_tree_lm, top_k_search, url_filter
 from brickyard.session import read_table
 
 _shipped: set[str] = set()
@@ -91,3 +91,21 @@ def repeated_passage_cuts(spark: SparkSession, data_dir: str) -> DataFrame:
     """What stays of every document without the 200-byte passages that occur elsewhere too."""
     ship_package(spark)
     return repeated_passages.repeated_passages(read_table(spark, data_dir, "documents"))
+
+
+def approximate_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty nearest embeddings found for every twentieth one."""
+    ship_package(spark)
+    return one_bit_search.nearest(read_table(spark, data_dir, "embeddings"), F.col("vec_id") % 20 == 0, k=20)
+
+
+def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cluster, distance and inertia of every embedding."""
+    ship_package(spark)
+    return centroid_clusters.cluster_vectors(read_table(spark, data_dir, "embeddings"))
+
+
+def document_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merkle hashes and proofs of all documents, checked against a copy in which every third text lost its capitals."""
+    third = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 0
+    return merkle_manifest.manifest(read_table(spark, data_dir, "documents"), third)
