@@ -9,18 +9,21 @@ above it.
 
 from __future__ import annotations
 
+import math
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from brickyard.operators.numbering import number_rows
-from brickyard.session import checkpoint_counted, materialize, scratch_path
+from brickyard.session import checkpoint_counted, materialize, scratch_path, shuffle_partitions
 
 FANOUT = 8
 HASH_CHARS = 64
 FIELDS = ("doc_id", "source", "lang", "n_chars", "text")
 ASCII_UPPER, ASCII_LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
+TASK_ROWS = 1 << 17
+BROADCAST_TREES = 200_000  # one row of some 200 bytes for each language
 TOP = "top"  # the tree above the languages; languages are named '' for NULL, else '=' and their text
 
 # Each step replaces the hash at `slot` in the run's members by the folded one.
@@ -71,27 +74,30 @@ def no_runs(docs: DataFrame) -> DataFrame:
     return docs.sparkSession.createDataFrame([], "tree string, level int, run long, members string, up_tree string, up_level int, up_run long, up_slot int")
 
 
-def build_runs(nodes: DataFrame) -> tuple[list[DataFrame], DataFrame]:
-    """All runs of some trees, level by level, and each tree's last hash, from nodes (tree, pos, hash).
+def few_tasks(df: DataFrame, rows: int) -> DataFrame:
+    """No more partitions than `rows` rows need: the upper levels of a tree are small."""
+    return df.coalesce(max(1, math.ceil(rows / TASK_ROWS)))
 
-    A run has its tree, level and number, its members' hashes as one text, and the place of its own hash one level up,
-    which is NULL for the last one. Every level is an eighth of the one below.
+
+def build_runs(nodes: DataFrame, level: int) -> tuple[list[DataFrame], DataFrame]:
+    """All runs of some trees, level by level, and each tree's last hash, from nodes (tree, pos, hash, size).
+
+    `size` is the number of nodes on the tree's level. A run has its tree, level and number, its members' hashes as one
+    text, and the place of its own hash one level up, which is NULL for the last one.
     """
-    levels, lasts, level = [], [], 0
+    levels, lasts = [], []
+    nodes, more = checkpoint_counted(nodes, F.col("size") > 1)
     while True:
-        sizes = nodes.groupBy("tree").agg(F.count(F.lit(1)).alias("size"))
-        # A tree is done when a single node is left.
-        nodes, more = checkpoint_counted(nodes.join(sizes, "tree"), F.col("size") > 1)
         lasts.append(nodes.where("size = 1").select("tree", F.col("hash").alias("last")))
         if not more:
-            break
+            return levels, reduce(DataFrame.union, lasts)
         members = F.array_join(F.transform(F.sort_array(F.collect_list(F.struct("pos", "hash"))), lambda x: x["hash"]), "")
-        runs = nodes.where("size > 1").groupBy("tree", F.expr(f"pos div {FANOUT}").alias("run")).agg(members.alias("members"), F.first("size").alias("size"))
-        runs = materialize(runs.withColumn("hash", F.sha2("members", 256)))
-        up = F.when(F.col("size") > FANOUT, place(F.col("tree"), F.lit(level + 1), F.col("run")))
+        runs = few_tasks(nodes, more).where("size > 1").groupBy("tree", F.expr(f"pos div {FANOUT}").alias("run")).agg(members.alias("members"), F.first("size").alias("size"))
+        runs = runs.withColumns({"hash": F.sha2("members", 256), "above": F.ceil(F.col("size") / FANOUT)})
+        runs, more = checkpoint_counted(few_tasks(runs, more), F.col("above") > 1)
+        up = F.when(F.col("above") > 1, place(F.col("tree"), F.lit(level + 1), F.col("run")))
         levels.append(runs.select("tree", F.lit(level).alias("level"), "run", "members", up.alias("up")))
-        nodes, level = runs.select("tree", F.col("run").alias("pos"), "hash"), level + 1
-    return levels, reduce(DataFrame.union, lasts)
+        nodes, level = runs.select("tree", F.col("run").alias("pos"), "hash", F.col("above").alias("size")), level + 1
 
 
 def stored_climb(starts: DataFrame, runs: DataFrame) -> DataFrame:
@@ -103,7 +109,7 @@ def stored_climb(starts: DataFrame, runs: DataFrame) -> DataFrame:
     before, path = spark.conf.get(limit), scratch_path(starts.sparkSession, "merkle-climb")
     spark.conf.set(limit, "-1")
     try:
-        spark.sql(CLIMB, starts=starts, runs=runs).write.parquet(path)
+        spark.sql(CLIMB, starts=starts, runs=materialize(runs.coalesce(shuffle_partitions(spark)))).write.parquet(path)
     finally:
         spark.conf.set(limit, before)
     return spark.read.parquet(path)
@@ -117,31 +123,36 @@ def manifest(docs: DataFrame, changed: Column) -> DataFrame:
     order of doc_id, NULL first, repeated ones by hash; all count. An empty table has no tree and gives no rows.
     """
     hashed = materialize(leaves(docs, changed))
-    placed = materialize(number_rows(hashed, ["doc_id", "leaf", "present"], ["tree"], name="pos"))
-    levels, subroots = build_runs(placed.select("tree", "pos", F.col("leaf").alias("hash")))
-    ranked = materialize(number_rows(materialize(subroots), ["tree"], name="pos"))
-    top_levels, top = build_runs(ranked.select(F.lit(TOP).alias("tree"), "pos", F.col("last").alias("hash")))
+    placed = number_rows(hashed, ["doc_id", "leaf", "present"], ["tree"], name="pos")
+    sizes, n_trees = checkpoint_counted(hashed.groupBy("tree").agg(F.count(F.lit(1)).alias("size")))
+    small = F.broadcast if n_trees <= BROADCAST_TREES else lambda df: df
+
+    # The documents' own runs. A language with a single document has its leaf for a hash.
+    docs_of_run = F.sort_array(F.collect_list(F.struct("pos", "doc_id", "leaf", "present")))
+    groups = placed.groupBy("tree", F.expr(f"pos div {FANOUT}").alias("run")).agg(docs_of_run.alias("docs"))
+    groups = materialize(groups.join(small(sizes), "tree").withColumn("members", F.array_join("docs.leaf", "")))
+    own = F.when(F.col("size") > 1, F.sha2("members", 256)).otherwise(F.col("members"))
+    levels, lasts = build_runs(groups.select("tree", F.col("run").alias("pos"), own.alias("hash"), F.ceil(F.col("size") / FANOUT).alias("size")), 1)
+    ranked = materialize(number_rows(lasts, ["tree"], name="pos"))
+    top_levels, top = build_runs(ranked.select(F.lit(TOP).alias("tree"), "pos", F.col("last").alias("hash"), F.lit(n_trees).cast("long").alias("size")), 0)
     root = top.first()
     root = root and root["last"]
 
     # Where a language's last run links to: its place in the top tree, or nowhere if it is the only language.
-    entry = F.when(F.lit(bool(top_levels)), place(F.lit(TOP), F.lit(0), F.col("pos")))
-    languages = ranked.select("tree", F.col("last").alias("subroot"), entry.alias("entry"))
+    entry = F.when(F.lit(n_trees > 1), place(F.lit(TOP), F.lit(0), F.col("pos")))
+    languages = small(ranked.select("tree", F.col("last").alias("subroot"), entry.alias("entry")))
     runs = reduce(DataFrame.union, [*(link(level, languages) for level in levels), *(link(level) for level in top_levels), no_runs(docs)])
 
-    # The documents' own runs: each document is folded with its siblings there before the climb.
-    groups = placed.groupBy("tree", F.expr(f"pos div {FANOUT}").alias("run")).agg(F.sort_array(F.collect_list(F.struct("pos", "doc_id", "leaf", "present"))).alias("docs"))
-    sizes = placed.groupBy("tree").agg(F.count(F.lit(1)).alias("size"))
-    groups = groups.join(sizes, "tree").join(languages, "tree").withColumn("members", F.array_join("docs.leaf", ""))
+    # Each document is folded with the siblings in its own run before the climb.
     slot = lambda d: (d["pos"] % FANOUT).cast("int")
     before = lambda d: F.left(F.col("members"), HASH_CHARS * slot(d))
     after = lambda d: F.substring(F.col("members"), HASH_CHARS * (slot(d) + 1) + 1, F.lit(HASH_CHARS * FANOUT))
     folded = lambda d: F.when(F.col("size") > 1, F.sha2(F.concat(before(d), d["present"], after(d)), 256)).otherwise(d["present"])
     above = F.when(F.col("size") > FANOUT, place(F.col("tree"), F.lit(1), F.col("run"))).otherwise(F.col("entry"))
-    groups = materialize(groups.select(
-        "subroot", F.transform("docs", folded).alias("folded"), above.alias("at"),
+    groups = groups.withColumn("start", F.monotonically_increasing_id()).join(languages, "tree").select(
+        "start", "subroot", F.transform("docs", folded).alias("folded"), above.alias("at"),
         F.transform("docs", lambda d: F.struct(d["doc_id"].alias("doc_id"), d["leaf"].alias("leaf"), F.concat(before(d), after(d)).alias("beside"))).alias("docs"),
-    )).withColumn("start", F.monotonically_increasing_id())
+    )
 
     climbed = stored_climb(groups.select("start", "folded", "at.*"), runs)
     rows = groups.select("start", "subroot", "docs").join(climbed, "start")
