@@ -220,7 +220,7 @@ def compare_stores(source: DataFrame, dest: DataFrame) -> DataFrame:
 
 def glob_to_regex(pattern: str) -> str:
     """A path glob as a Java regex: '**' any characters, '*' any characters but '/', '?' one character."""
-    out = ["^"]
+    out = ["(?s)^"]
     i = 0
     while i < len(pattern):
         c = pattern[i]
@@ -237,7 +237,7 @@ def glob_to_regex(pattern: str) -> str:
         else:
             out.append(c)
         i += 1
-    out.append("$")
+    out.append("\\z")
     return "".join(out)
 
 
@@ -247,17 +247,25 @@ def plan_transfer(
     mode: str = "sync",
     filters: list[tuple[str, str]] | None = None,
     checksum: bool = True,
+    times: bool = False,
+    ignore_times: bool = False,
+    delete_excluded: bool = False,
 ) -> DataFrame:
     """copy, skip, delete or exclude per path; the plan is the dry run.
 
+    Files on both sides are equal when their sizes are, and with `checksum` their checksums, with `times` their
+    modified_time; NULL equals NULL only. `ignore_times` copies them all. `delete_excluded` deletes what the
+    destination has of excluded paths.
+
     `filters` are ('include' | 'exclude', glob) rules; the first matching rule decides and paths that
     match none are included. `mode` 'sync' deletes destination extras, 'copy' never deletes, 'move'
     copies and then deletes each copied or skipped source ('move' and 'delete_source' actions).
     """
     if mode not in ("sync", "copy", "move"):
         raise ValueError(f"unknown transfer mode: {mode}")
-    s = source.select("path", F.col("size").alias("s_size"), F.col("checksum").alias("s_ck"), F.lit(True).alias("s_has"))
-    d = dest.select("path", F.col("size").alias("d_size"), F.col("checksum").alias("d_ck"), F.lit(True).alias("d_has"))
+    time = lambda side: [F.col("modified_time").alias(f"{side}_time")] if times else []
+    s = source.select("path", F.col("size").alias("s_size"), F.col("checksum").alias("s_ck"), F.lit(True).alias("s_has"), *time("s"))
+    d = dest.select("path", F.col("size").alias("d_size"), F.col("checksum").alias("d_ck"), F.lit(True).alias("d_has"), *time("d"))
     j = s.join(d, "path", "full_outer")
     included = F.lit(True)
     if filters:
@@ -267,7 +275,9 @@ def plan_transfer(
             cond = F.col("path").rlike(glob_to_regex(glob))
             rule = F.when(cond, keep) if rule is None else rule.when(cond, keep)
         included = rule.otherwise(F.lit(True))
-    equal = F.col("s_size").eqNullSafe(F.col("d_size"))
+    equal = F.col("s_size").eqNullSafe(F.col("d_size")) & F.lit(not ignore_times)
+    if times:
+        equal = equal & F.col("s_time").eqNullSafe(F.col("d_time"))
     if checksum:
         equal = equal & F.col("s_ck").eqNullSafe(F.col("d_ck"))
     only_dest = F.col("s_has").isNull()
@@ -276,7 +286,8 @@ def plan_transfer(
     skip_action = "delete_source" if mode == "move" else "skip"
     dest_extra = "delete" if mode == "sync" else "skip"
     action = (
-        F.when(~included, F.lit("exclude"))
+        F.when(~included & F.lit(delete_excluded) & F.col("d_has").isNotNull(), F.lit("delete"))
+        .when(~included, F.lit("exclude"))
         .when(only_dest, F.lit(dest_extra))
         .when(only_source, F.lit(copy_action))
         .when(equal, F.lit(skip_action))

@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brickyard.operators import snapshots as snap
+from brickyard.sinks.trees import new_tree, sync_tree
 from brickyard.sources import tables
 
 CACHE_STORE = "brick-cache"
 MIRROR_STORE = "brick-mirror"
+DEPOT, DEPOT_COPY = "depot", "depot-copy"
+LEFTOVERS = [("exclude", "**.tmp")]
 
 
 def _heads(spark, data_dir, branch=None):
@@ -94,3 +99,34 @@ def commit_staged_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     cache = _store(spark, data_dir, CACHE_STORE).select("object_uri", "size", "checksum")
     return snap.apply_changes(head, changes, cache).select("repo", "branch", "path", "size", "checksum", "mtime")
+
+
+def _files(spark, data_dir, store):
+    """Files with their content; a file that can't be read has neither content, size nor checksum."""
+    body = F.col("body")
+    return tables.sync_files(spark, data_dir).where(F.col("store") == store).select(
+        "path", F.octet_length(body).cast("long").alias("size"), F.md5(body).alias("checksum"), "modified_time", "body"
+    )
+
+
+def sync_preview(spark: SparkSession, data_dir: str, filters=LEFTOVERS) -> DataFrame:
+    """What a sync of the depot would do to each path when files are compared by time, by checksum, or not at all."""
+    source, dest = _files(spark, data_dir, DEPOT), _files(spark, data_dir, DEPOT_COPY)
+    rules = {"by_time": {"checksum": False, "times": True}, "by_checksum": {}, "ignore_times": {"ignore_times": True}}
+    plans = [
+        snap.plan_transfer(source, dest, filters=filters, delete_excluded=True, **options).select("path", F.col("action").alias(name))
+        for name, options in rules.items()
+    ]
+    return plans[0].join(plans[1], "path").join(plans[2], "path")
+
+
+def sync_results(spark: SparkSession, data_dir: str, runs: int = 2) -> DataFrame:
+    """Sync the depot to a tree that starts as its copy, as often as `runs` says: one result per run and path.
+
+    Each run works on what the one before left, so after the first only files that can't be read are tried again.
+    """
+    tree = new_tree(spark)
+    tree.write(_files(spark, data_dir, DEPOT_COPY).where("body is not null"))
+    source = _files(spark, data_dir, DEPOT)
+    results = [sync_tree(source, tree).select(F.lit(n + 1).alias("run"), "path", "action", "result", "bytes", "checksum") for n in range(runs)]
+    return reduce(DataFrame.union, results)

@@ -53,3 +53,7 @@ def load_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def loader_polls(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "loader_polls")
+
+
+def sync_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "sync_files")
