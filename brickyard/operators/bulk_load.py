@@ -2,7 +2,7 @@
 
 Requests apply in `added_seq` order to an empty store. A statement occurrence is a duplicate unless
 it is the first occurrence of its (s, p, o, graph) over all loaded requests, ordered by
-(added_seq, line_no, line_id). That is computed with two aggregations instead of a sequential
+(added_seq, load_id, line_no, line_id). That is computed with two aggregations instead of a sequential
 replay: per (request, quad) the count and first position, then per quad the request holding the
 first occurrence. Both aggregate before shuffling, so a very common statement stays cheap.
 """
@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from brickyard.operators.ledger import latest_jobs
+from brickyard.session import materialize
 from brickyard.sources import rdf
 
 LOADABLE_FORMATS = ["ntriples", "nquads"]
@@ -26,7 +27,7 @@ def load_requests(load_jobs: DataFrame) -> DataFrame:
 
 def loaded_occurrences(requests: DataFrame, lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(per-request line counts, statement occurrences of requests without parse errors)."""
-    parsed = rdf.parse_lines(lines)
+    parsed = materialize(rdf.parse_lines(lines))
     per_source = parsed.groupBy("source_uri").agg(
         F.count_if(F.col("reject").isNull()).alias("accepted"), F.count_if(F.col("reject").isNotNull()).alias("parse_errors")
     )
@@ -40,11 +41,12 @@ def loaded_occurrences(requests: DataFrame, lines: DataFrame) -> tuple[DataFrame
         .join(parsed.where(F.col("reject").isNull()), "source_uri")
         .select(
             "load_id",
+            "source_uri",
             "s",
             "p",
             "o",
-            F.coalesce(F.col("g"), F.col("graph_uri")).alias("graph"),
-            F.struct("added_seq", "line_no", "line_id").alias("ord"),
+            F.coalesce(F.col("g"), F.concat(F.lit("<"), F.col("graph_uri"), F.lit(">"))).alias("graph"),
+            F.struct("added_seq", "load_id", "line_no", "line_id").alias("ord"),
         )
     )
     return counted, occ
@@ -76,6 +78,7 @@ def bulk_load_report(requests: DataFrame, lines: DataFrame) -> DataFrame:
 
 
 def loaded_quads(requests: DataFrame, lines: DataFrame) -> DataFrame:
-    """Distinct (s, p, o, graph, load_id of the first occurrence) added by the loaded requests."""
+    """Distinct (s, p, o, graph) added by the loaded requests, each with load_id and source_uri of the request that has it first."""
     _, occ = loaded_occurrences(requests, lines)
-    return occ.groupBy(*QUAD_COLS).agg(F.min_by("load_id", "ord").alias("load_id"))
+    first = F.min_by(F.struct("load_id", "source_uri"), F.col("ord"))
+    return occ.groupBy(*QUAD_COLS).agg(first.alias("first")).select(*QUAD_COLS, "first.*")

@@ -8,10 +8,14 @@
 
 from __future__ import annotations
 
+import itertools
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from brickyard.functions import terms as T
+from brickyard.operators.components import components
 from brickyard.operators.numbering import number_rows
 from brickyard.session import checkpoint_counted, materialize
 
@@ -77,6 +81,49 @@ def optional(left: DataFrame, right: DataFrame) -> DataFrame:
     return left.join(right, shared, "left")
 
 
+def _matches(left: DataFrame, right: DataFrame, may_be_unbound: list[str], condition: Column | None) -> DataFrame:
+    """Rows of `left` (with `_row`) joined with every row of `right` that agrees on all variables bound in both.
+
+    Rows are split by which of the named variables they bind. Two parts meet in an equi-join on what both bind; a
+    variable that only one side binds keeps its value.
+    """
+    shared = [c for c in left.columns if c in right.columns]
+    loose = [c for c in shared if c in may_be_unbound]
+    parts = []
+    for has_left in itertools.product((True, False), repeat=len(loose)):
+        for has_right in itertools.product((True, False), repeat=len(loose)):
+            a = left.where(reduce(Column.__and__, (F.col(c).isNotNull() == h for c, h in zip(loose, has_left)), F.lit(True)))
+            b = right.where(reduce(Column.__and__, (F.col(c).isNotNull() == h for c, h in zip(loose, has_right)), F.lit(True)))
+            from_right = [c for c, x, y in zip(loose, has_left, has_right) if y and not x]
+            neither = [c for c, x, y in zip(loose, has_left, has_right) if not (x or y)]
+            only_left = [c for c, x, y in zip(loose, has_left, has_right) if x and not y]
+            keys = [c for c in shared if c not in from_right + neither + only_left]
+            if not keys:
+                raise ValueError("patterns that share no bound variable would build all pairs")
+            parts.append(a.drop(*from_right).join(b.drop(*only_left, *neither), keys))
+    found = reduce(lambda x, y: x.unionByName(y), parts)
+    return found if condition is None else found.where(condition)
+
+
+def optional_unbound(left: DataFrame, right: DataFrame, may_be_unbound: list[str], condition: Column | None = None) -> DataFrame:
+    """Extend rows by all agreeing rows of `right`; keep those without any as they are.
+
+    Unlike `optional`, variables in `may_be_unbound` can be NULL on either side: an unbound one takes the other side's
+    value, a bound one is never changed. `condition` decides on a joined row whether it counts.
+    """
+    rows = materialize(left).withColumn("_row", F.monotonically_increasing_id())
+    found = materialize(_matches(rows, right, may_be_unbound, condition))
+    alone = rows.join(found.select("_row").distinct(), "_row", "left_anti")
+    return found.unionByName(alone, allowMissingColumns=True).drop("_row")
+
+
+def exists(left: DataFrame, right: DataFrame, may_be_unbound: list[str] = (), condition: Column | None = None, negate: bool = False) -> DataFrame:
+    """The rows that some row of `right` agrees with, or with `negate` those that none does."""
+    rows = materialize(left).withColumn("_row", F.monotonically_increasing_id())
+    found = _matches(rows, right, list(may_be_unbound), condition).select("_row").distinct()
+    return rows.join(found, "_row", "left_anti" if negate else "left_semi").drop("_row")
+
+
 def union(*bindings: DataFrame) -> DataFrame:
     result = bindings[0]
     for b in bindings[1:]:
@@ -155,6 +202,38 @@ def encode(graph: DataFrame) -> tuple[DataFrame, DataFrame]:
     return dictionary, encode_triples(g, dictionary)
 
 
+def encode_graphs(graphs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Encode many graphs at once: (graph, s, p, o) → (dictionary `graph, role, id, term`, id triples `graph, s, p, o`).
+
+    Every graph gets what `encode` would give it alone: ids dense per section, in byte order of the terms.
+    """
+    g = materialize(graphs.select("graph", "s", "p", "o").distinct())
+    node = lambda c: g.select("graph", F.col(c).alias("term"), F.lit(c == "s").alias("as_s"), F.lit(c == "o").alias("as_o"))
+    flags = node("s").union(node("o")).groupBy("graph", "term").agg(F.max("as_s").alias("as_s"), F.max("as_o").alias("as_o"))
+    role = F.when(F.col("as_s") & F.col("as_o"), SHARED).when(F.col("as_s"), SUBJECT).otherwise(OBJECT)
+    roles = flags.select("graph", role.alias("role"), "term").union(g.select("graph", F.lit(PREDICATE), "p").distinct())
+    numbered = materialize(number_rows(roles, ["term"], ["graph", "role"], name="idx"))
+    shared = numbered.where(F.col("role") == SHARED).groupBy("graph").agg(F.count(F.lit(1)).alias("k"))
+    base = F.when(F.col("role").isin(SUBJECT, OBJECT), F.coalesce("k", F.lit(0)) + 1).otherwise(1)
+    dictionary = materialize(numbered.join(shared, "graph", "left").select("graph", "role", (F.col("idx") + base).alias("id"), "term"))
+    look_up = lambda c, *kinds: dictionary.where(F.col("role").isin(*kinds)).select("graph", F.col("term").alias(c), F.col("id").alias(f"{c}_id"))
+    ids = g.join(look_up("s", SHARED, SUBJECT), ["graph", "s"]).join(look_up("p", PREDICATE), ["graph", "p"]).join(look_up("o", SHARED, OBJECT), ["graph", "o"])
+    return dictionary, ids.select("graph", F.col("s_id").alias("s"), F.col("p_id").alias("p"), F.col("o_id").alias("o"))
+
+
+def merge_terms(graph: DataFrame, same: str) -> tuple[DataFrame, DataFrame]:
+    """Give all terms that `same` statements link one name, the smallest: (graph with those names, `node, component`).
+
+    Links count in either direction and over any distance; literals link nothing and keep their text.
+    """
+    g = materialize(triples(graph))
+    used = (F.col("p") == same) & ~T.is_literal(F.col("o"))
+    names = materialize(components(g.where(used).select(F.col("s").alias("a"), F.col("o").alias("b"))))
+    name = lambda c: names.select(F.col("node").alias(c), F.col("component").alias(f"{c}_name"))
+    renamed = g.where(~used).join(name("s"), "s", "left").join(name("o"), "o", "left")
+    return renamed.select(F.coalesce("s_name", "s").alias("s"), "p", F.coalesce("o_name", "o").alias("o")).distinct(), names
+
+
 def encode_triples(graph: DataFrame, dictionary: DataFrame) -> DataFrame:
     preds = _lookup(dictionary, [PREDICATE], "p", "p_id")
     if preds.limit(PREDICATE_BROADCAST_ROWS + 1).count() <= PREDICATE_BROADCAST_ROWS:

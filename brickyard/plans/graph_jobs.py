@@ -6,14 +6,18 @@ lines, so the parse runs only on lines that can match; every query still reads t
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from brickyard.functions import terms as T
 from brickyard.operators import graph as G
+from brickyard.operators.bulk_load import bulk_load_report, load_requests, loaded_quads
 from brickyard.operators.closure import transitive_closure
 from brickyard.operators.numbering import number_rows
+from brickyard.plans.catalog_jobs import revision_catalog
+from brickyard.session import materialize, scratch_path
+from brickyard.sinks.tables import append_loaded_statements
 from brickyard.sources import rdf, tables
 
 EX_COMPOUND = T.iri("ex:Compound")
@@ -29,6 +33,10 @@ RDFS_LABEL = T.iri("rdfs:label")
 RDFS_SUBCLASS_OF = T.iri("rdfs:subClassOf")
 SKOS_BROADER = T.iri("skos:broader")
 PROV_DERIVED = T.iri("prov:wasDerivedFrom")
+SAME_AS = T.iri("owl:sameAs")
+ALT_LABEL = T.iri("skos:altLabel")
+IDENTIFIER = T.iri("dcterms:identifier")
+RDF_FILE_TYPES = ["N-Triples", "N-Quads"]
 XSD_INTEGER = T.NAMESPACES["xsd"] + "integer"
 XSD_DECIMAL = T.NAMESPACES["xsd"] + "decimal"
 XSD_DOUBLE = T.NAMESPACES["xsd"] + "double"
@@ -105,10 +113,14 @@ def match_chain_pattern(spark: SparkSession, data_dir: str) -> DataFrame:
     ).select("a", "b", "c", "k").distinct()
 
 
+def is_english(term: Column) -> Column:
+    lang = T.language(term)
+    return (lang == "en") | lang.startswith("en-")
+
+
 def optional_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     left = pattern(spark, data_dir, "?x", T.RDF_TYPE, EX_TARGET)
-    lang = T.language(F.col("label"))
-    labels = pattern(spark, data_dir, "?x", RDFS_LABEL, "?label").where((lang == "en") | lang.startswith("en-"))
+    labels = pattern(spark, data_dir, "?x", RDFS_LABEL, "?label").where(is_english(F.col("label")))
     return G.optional(left, labels).select("x", "label")
 
 
@@ -260,7 +272,6 @@ def shard_lines(spark: SparkSession, data_dir: str, n: int = 4) -> DataFrame:
 
 def write_bindings(spark: SparkSession, data_dir: str, fmt: str = "json", path: str | None = None) -> DataFrame:
     """Write the star-pattern bindings as result records and return them read back."""
-    from brickyard.session import scratch_path
     from brickyard.sinks.bindings import read_bindings
     from brickyard.sinks.bindings import write_bindings as _write
 
@@ -271,6 +282,68 @@ def write_bindings(spark: SparkSession, data_dir: str, fmt: str = "json", path:
 
 def bulk_load_graphs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per latest load request: loaded, failed or skipped, with records, duplicates and parse errors."""
-    from brickyard.operators.bulk_load import bulk_load_report, load_requests
-
     return bulk_load_report(load_requests(tables.load_jobs(spark, data_dir)), tables.rdf_lines(spark, data_dir))
+
+
+def graph_store_contents(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """Load the requested files into the graph store (a new one by default) and read back what it holds.
+
+    Each statement comes with the request that first added it. Requests that the store has loaded before add nothing.
+    """
+    store = store or scratch_path(spark, "graph-store")
+    requests = materialize(load_requests(tables.load_jobs(spark, data_dir)))
+    lines = tables.rdf_lines(spark, data_dir)
+    append_loaded_statements(spark, bulk_load_report(requests, lines), loaded_quads(requests, lines), store)
+    return spark.read.parquet(f"{store}/statements").select("s", "p", "o", F.col("graph").alias("g"), "load_id", "source_uri")
+
+
+def display_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A name for every target in use: its English label, else an alternative label, else an identifier, else none."""
+    used = pattern(spark, data_dir, "?y", EX_HAS_TARGET, "?x").select("x").distinct()
+    replaced = pattern(spark, data_dir, "?x", SAME_AS, "?z").select("x").distinct()
+    targets = pattern(spark, data_dir, "?x", T.RDF_TYPE, EX_TARGET).join(used, "x", "left_semi")
+    named = G.exists(targets, replaced, negate=True).withColumn("name", F.lit(None).cast("string"))
+    for predicate in (RDFS_LABEL, ALT_LABEL, IDENTIFIER):
+        names = pattern(spark, data_dir, "?x", predicate, "?name")
+        names = names.where(is_english(F.col("name"))) if predicate == RDFS_LABEL else names
+        named = G.optional_unbound(named, names, ["name"])
+    return named.select("x", "name")
+
+
+def merge_same_entities(spark: SparkSession, data_dir: str, names_path: str | None = None) -> DataFrame:
+    """The whole graph with one name for all entities that are declared the same; writes the table of names too."""
+    merged, names = G.merge_terms(statements(spark, data_dir), SAME_AS)
+    names.toDF("term", "name").write.parquet(names_path or scratch_path(spark, "entity-names"))
+    return merged
+
+
+def revision_graphs(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Build one encoded graph per dataset revision from its N-Triples and N-Quads files, and count what each holds.
+
+    Writes `<path>/dictionary` and `<path>/triples`, both with the revision as `graph`. A file's lines are found by the
+    content hash in their address, staged copies with a suffix included.
+    """
+    path = path or scratch_path(spark, "revision-graphs")
+    catalog = revision_catalog(spark, data_dir).where(F.col("error").isNull() & F.col("type").isin(*RDF_FILE_TYPES))
+    files = materialize(catalog.select("ref", "hash").distinct())
+    address = r"/files/md5/([^/]{2})/([^/.]+)(?:\.[^/]*)?$"
+    part = lambda n: F.regexp_extract("source_uri", address, n)
+    lines = tables.rdf_lines(spark, data_dir).withColumn("hash", F.concat(part(1), part(2))).join(files.select("hash").distinct(), "hash", "left_semi")
+    # A line is parsed once, however many revisions list its file.
+    hashes = lines.select("source_uri", "hash").distinct()
+    parsed = materialize(rdf.parse_lines(lines).join(hashes, "source_uri"))
+    read = lines.select("hash").distinct().withColumn("read", F.lit(1))
+    rejected = parsed.where("reject is not null").groupBy("hash").agg(F.count(F.lit(1)).alias("rejected"))
+    counts = files.join(read, "hash", "left").join(rejected, "hash", "left").groupBy("ref").agg(
+        F.count(F.lit(1)).alias("files"), F.count("read").alias("files_read"), F.coalesce(F.sum("rejected"), F.lit(0)).alias("rejected_lines")
+    )
+    content = parsed.where("reject is null").select("hash", "s", "p", "o").distinct()
+    dictionary, ids = G.encode_graphs(files.join(content, "hash").select(F.col("ref").alias("graph"), "s", "p", "o"))
+    dictionary.write.parquet(f"{path}/dictionary")
+    ids.write.parquet(f"{path}/triples")
+    held = spark.read.parquet(f"{path}/triples").groupBy(F.col("graph").alias("ref"), "s").agg(F.count(F.lit(1)).alias("n"))
+    held = held.groupBy("ref").agg(F.sum("n").alias("triples"), F.count(F.lit(1)).alias("subjects"))
+    none = F.lit(0).cast("long")
+    return counts.join(held, "ref", "left").select(
+        "ref", "files", "files_read", F.coalesce("triples", none).alias("triples"), F.coalesce("subjects", none).alias("subjects"), "rejected_lines"
+    )

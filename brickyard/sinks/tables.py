@@ -97,16 +97,16 @@ def write_shards(shards: DataFrame, lines: DataFrame, path: str) -> None:
 def append_loaded_statements(spark: SparkSession, report: DataFrame, quads: DataFrame, store_path: str) -> DataFrame:
     """Append the statements of newly loaded requests to the graph store; requests already logged are skipped.
 
-    The store is `<store>/statements` (s, p, o, graph) and `<store>/loaded` (load_id). A rerun after
-    a stop neither loses nor repeats statements: new statements are anti-joined with the store first,
-    and the log is written after them. Returns the requests loaded by this call.
+    The store is `<store>/statements` (s, p, o, graph, and load_id and source_uri of the request that added it) and
+    `<store>/loaded` (load_id). A rerun after a stop neither loses nor repeats statements: new statements are
+    anti-joined with the store first, and the log is written after them. Returns the requests loaded by this call.
     """
     base = store_path.rstrip("/")
-    loaded = report.where(F.col("status") == "loaded").select("load_id")
+    loaded = report.where(F.col("status").isin("loaded", "completed")).select("load_id")
     if path_exists(spark, f"{base}/loaded"):
         loaded = loaded.join(spark.read.parquet(f"{base}/loaded"), "load_id", "left_anti")
     loaded = materialize(loaded)
-    new = quads.join(loaded, "load_id", "left_semi").select("s", "p", "o", "graph")
+    new = quads.join(loaded, "load_id", "left_semi").select("s", "p", "o", "graph", "load_id", "source_uri")
     if path_exists(spark, f"{base}/statements"):
         existing = spark.read.parquet(f"{base}/statements")
         new = new.join(existing, [new[c].eqNullSafe(existing[c]) for c in ["s", "p", "o", "graph"]], "left_anti")
