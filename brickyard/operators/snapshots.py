@@ -13,7 +13,7 @@ from pyspark.sql.window import Window
 
 from brickyard.operators.closure import reachable
 from brickyard.operators.numbering import number_rows
-from brickyard.session import checkpoint_counted
+from brickyard.session import checkpoint_counted, materialize
 
 SNAPSHOT_COLUMNS = ["commit_id", "path", "size", "checksum", "mtime", "physical_address", "content_type"]
 
@@ -204,6 +204,52 @@ def three_way_merge(base: DataFrame, source: DataFrame, dest: DataFrame, strateg
     )
 
 
+def merge_branches(refs: DataFrame, commits: DataFrame, entries: DataFrame, source: str = "dev", dest: str = "main") -> tuple[DataFrame, DataFrame]:
+    """Merge one branch into another in every repository where both have a common ancestor.
+
+    Returns (merges, snapshot). `merges` has repo, status, old_head, source_head and commit_id. 'unchanged': the source
+    holds nothing new; 'refused': both sides changed a path differently; else 'merged', and commit_id is a new one, made
+    of the repository and both heads. `snapshot` has the full entries of the new commits, each from the side taken.
+    """
+    listed = snapshots(entries)
+    side = lambda branch, name: heads(refs, branch).select("repo", F.col("commit_id").alias(name))
+    sides = merge_base(refs, commits, dest, source).withColumnRenamed("commit_id", "base")
+    sides = materialize(sides.join(side(dest, "old_head"), "repo").join(side(source, "source_head"), "repo"))
+    ahead = sides.where("base != source_head")
+    listing = lambda head: ahead.select("repo", F.col(head).alias("commit_id")).join(listed, "commit_id")
+    merged = materialize(three_way_merge(listing("base"), listing("source_head"), listing("old_head")))
+    conflicts = merged.where("outcome = 'conflict'").groupBy("repo").agg(F.count(F.lit(1)).alias("conflicts"))
+    status = F.when(F.col("base") == F.col("source_head"), "unchanged").when(F.col("conflicts").isNotNull(), "refused").otherwise("merged")
+    new_id = F.sha2(F.concat_ws("|", F.lit("merge"), "repo", "old_head", "source_head"), 256)
+    merges = materialize(sides.join(conflicts, "repo", "left").withColumn("status", status).select(
+        "repo", "status", "old_head", "source_head", F.when(F.col("status") == "merged", new_id).otherwise(F.col("old_head")).alias("commit_id")
+    ))
+    taken = merged.where("present").join(merges.where("status = 'merged'"), "repo").select(
+        "path", F.col("commit_id").alias("new_id"), F.when(F.col("outcome") == "source", F.col("source_head")).otherwise(F.col("old_head")).alias("commit_id")
+    )
+    snapshot = taken.join(listed, ["commit_id", "path"]).withColumn("commit_id", F.col("new_id")).select(*SNAPSHOT_COLUMNS)
+    return merges, snapshot
+
+
+def browse(changes: DataFrame, by: str = "repo") -> DataFrame:
+    """Differing paths folder by folder: objects right in each folder, and subfolders with the number of paths below.
+
+    Every folder from the root ('') down gets its own listing, numbered from 0 in byte order of the names. A path counts
+    once per level, in parts that are added up before they meet, so the root of a huge tree is no hot spot.
+    """
+    steps = F.split("path", "/", -1)
+    folder = lambda i: F.when(i == 0, "").otherwise(F.concat(F.array_join(F.slice(steps, F.lit(1), i), "/"), F.lit("/")))
+    last = F.size(steps) - 1
+    levels = F.transform(F.sequence(F.lit(0), last), lambda i: F.struct(
+        folder(i).alias("folder"),
+        F.when((i < last), F.concat(F.array_join(F.slice(steps, F.lit(1), i + 1), "/"), F.lit("/"))).otherwise(F.col("path")).alias("name"),
+        F.when(i < last, F.lit("common_prefix")).otherwise(F.lit("object")).alias("kind"),
+        F.when(i == last, F.col("change")).alias("change"),
+    ))
+    rows = changes.select(by, F.inline(levels)).groupBy(by, "folder", "name", "kind", "change").agg(F.count(F.lit(1)).alias("paths"))
+    return number_rows(rows, ["name", "kind"], [by, "folder"], name="pos").select(by, "folder", "pos", "name", "kind", "change", "paths")
+
+
 def compare_stores(source: DataFrame, dest: DataFrame) -> DataFrame:
     """Per path: match, differ, source_only or dest_only by size and checksum (NULL equals NULL)."""
     s = source.select("path", F.col("size").alias("source_size"), F.col("checksum").alias("s_ck"), F.lit(True).alias("s_has"))

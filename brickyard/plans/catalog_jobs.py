@@ -4,10 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from brickyard.functions import paths, urls
 from brickyard.operators import catalog as cat
-from brickyard.session import materialize
+from brickyard.operators.closure import transitive_closure
+from brickyard.session import materialize, scratch_path
+from brickyard.sinks.reports import write_dependency_manifests
 from brickyard.sources import tables
 from brickyard.sources.locks import read_locks, stage_entries
 from brickyard.sources.manifests import directory_totals as _directory_totals
@@ -122,45 +125,63 @@ def normalize_repo_urls(spark: SparkSession, data_dir: str) -> DataFrame:
     return df.select(*cols)
 
 
-def resolve_dependencies(spark: SparkSession, data_dir: str, workspace_store: str = "workspace") -> DataFrame:
-    """Pinned dependencies of every readable revision with checkout path and data root, as an ordered manifest."""
-    locks = read_locks(tables.lock_files(spark, data_dir))
-    deps = (
-        stage_entries(locks)
-        .where((F.col("side") == "dep") & F.col("repo").isNotNull())
-        .select(
-            "ref",
-            urls.dataset_name_from_repo(F.col("repo")).alias("name"),
-            F.col("repo").alias("url"),
-            F.col("rev_lock").alias("rev"),
-        )
-        .distinct()
-    )
-    registry = tables.brick_registry(spark, data_dir).select("name", "path")
-    ws = tables.store_objects(spark, data_dir).where(F.col("store") == workspace_store).select(
+def _dependencies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """ref, name, url and pinned rev of every dataset that a readable revision depends on."""
+    entries = stage_entries(read_locks(tables.lock_files(spark, data_dir))).where((F.col("side") == "dep") & F.col("repo").isNotNull())
+    name = urls.dataset_name_from_repo(F.col("repo"))
+    return entries.select("ref", name.alias("name"), F.col("repo").alias("url"), F.col("rev_lock").alias("rev")).distinct()
+
+
+def _with_data_roots(deps: DataFrame, objects: DataFrame, workspace_store: str) -> DataFrame:
+    """Add the data root of each dataset's checkout, and what is missing."""
+    ws = objects.where(F.col("store") == workspace_store).select(
         F.regexp_extract("path", "^([^/]*)/", 1).alias("name"),
         F.regexp_extract("path", "^[^/]*/([^/]*)/", 1).alias("root"),
     ).where(F.col("root").isin("brick", "data"))
-    roots = ws.groupBy("name").agg(
-        F.max(F.col("root") == "brick").alias("has_brick"), F.max(F.col("root") == "data").alias("has_data")
-    )
-    joined = deps.join(registry, "name", "left").join(roots, "name", "left")
-    data_root = F.when(F.col("has_brick"), F.lit("brick")).when(F.col("has_data"), F.lit("data"))
-    from pyspark.sql.window import Window
+    # 'brick' comes before 'data', and is the one to use where both exist.
+    roots = ws.groupBy("name").agg(F.min("root").alias("data_root"))
+    error = F.when(F.col("path").isNull(), F.lit("not in registry")).when(F.col("data_root").isNull(), F.lit("no data directory"))
+    return deps.join(roots, "name", "left").withColumn("error", error)
 
+
+def resolve_dependencies(spark: SparkSession, data_dir: str, workspace_store: str = "workspace") -> DataFrame:
+    """Pinned dependencies of every readable revision with checkout path and data root, as an ordered manifest."""
+    deps = _dependencies(spark, data_dir).join(tables.brick_registry(spark, data_dir).select("name", "path"), "name", "left")
     w = Window.partitionBy("ref").orderBy("url", "name", F.col("rev").asc_nulls_first())
-    return joined.select(
-        "ref",
-        F.row_number().over(w).cast("int").alias("pos"),
-        "name",
-        "url",
-        "rev",
-        "path",
-        data_root.alias("data_root"),
-        F.when(F.col("path").isNull(), F.lit("not in registry")).when(data_root.isNull(), F.lit("no data directory")).alias("error"),
+    return _with_data_roots(deps, tables.store_objects(spark, data_dir), workspace_store).select(
+        "ref", F.row_number().over(w).cast("int").alias("pos"), "name", "url", "rev", "path", "data_root", "error"
     )
 
 
+def requested_datasets(spark: SparkSession, data_dir: str, workspace_store: str = "workspace", manifests: str | None = None) -> DataFrame:
+    """The sources of each revision: every dataset that any revision of its repository asks for, as an ordered manifest.
+
+    A dataset that the revision itself depends on comes at the version it pins, all others from the registry. Writes one
+    manifest of addresses per revision to `manifests`, a new folder by default.
+    """
+    deps = materialize(_dependencies(spark, data_dir))
+    refs = read_locks(tables.lock_files(spark, data_dir)).where("doc is not null").select("ref")
+    repo = F.substring_index("ref", "#", 1).alias("repo")
+    asked = refs.select("ref", repo).join(deps.select(repo, "name").distinct(), "repo").select("ref", "name")
+    registry = tables.brick_registry(spark, data_dir).select("name", "path", F.col("url").alias("known_url"))
+    rows = asked.join(deps.withColumn("origin", F.lit("pinned")), ["ref", "name"], "left").join(registry, "name", "left")
+    rows = rows.withColumn("url", F.when(F.col("origin").isNull(), F.col("known_url")).otherwise(F.col("url")))
+    w = Window.partitionBy("ref").orderBy(*[F.col(c).asc_nulls_last() for c in ("url", "name", "rev")])
+    found = materialize(_with_data_roots(rows, tables.store_objects(spark, data_dir), workspace_store).select(
+        "ref", F.row_number().over(w).cast("int").alias("pos"), "name", "url", "rev", F.coalesce("origin", F.lit("registry")).alias("origin"),
+        "path", "data_root", "error",
+    ))
+    write_dependency_manifests(found, manifests or scratch_path(spark, "dataset-manifests"))
+    return found
+
+
+def downstream_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each dataset, all that depend on it, directly or through others, with the fewest links between them."""
+    dataset = F.regexp_extract("ref", "([^/#]*)#", 1)
+    links = _dependencies(spark, data_dir).select(F.col("name").alias("src"), dataset.alias("dst")).distinct()
+    return transitive_closure(links).select(F.col("src").alias("dataset"), F.col("dst").alias("dependent"), F.col("depth").cast("int").alias("distance"))
+
+
 def duplicate_content(spark: SparkSession, data_dir: str) -> DataFrame:
     return cat.duplicate_content(revision_catalog(spark, data_dir))
 

@@ -8,11 +8,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brickyard.operators import snapshots as snap
+from brickyard.session import materialize, scratch_path
+from brickyard.sinks.repository import publish
+from brickyard.sinks.snapshots import commit_snapshots
 from brickyard.sinks.trees import new_tree, sync_tree
 from brickyard.sources import tables
 
 CACHE_STORE = "brick-cache"
 MIRROR_STORE = "brick-mirror"
+COMMITTER = "brickyard"
+COMMITTED_AT = "2024-07-01 00:00:00"  # the reference time of the jobs; commits do not depend on when they run
 DEPOT, DEPOT_COPY = "depot", "depot-copy"
 LEFTOVERS = [("exclude", "**.tmp")]
 
@@ -130,3 +135,55 @@ def sync_results(spark: SparkSession, data_dir: str, runs: int = 2) -> DataFrame
     source = _files(spark, data_dir, DEPOT)
     results = [sync_tree(source, tree).select(F.lit(n + 1).alias("run"), "path", "action", "result", "bytes", "checksum") for n in range(runs)]
     return reduce(DataFrame.union, results)
+
+
+def browse_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What differs between main and dev, folder by folder."""
+    return snap.browse(snapshot_diff(spark, data_dir))
+
+
+def merge_commit(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Merge dev into main in every repository, publish the merge commits, and show each main branch afterwards.
+
+    Nothing is written for a repository with a conflict or without anything new. The repository tables go to `path`, a
+    new folder by default; a second run there finds its commits and adds none.
+    """
+    path = path or scratch_path(spark, "repository")
+    refs, entries = tables.repo_refs(spark, data_dir), tables.snapshot_entries(spark, data_dir)
+    merges, snapshot = snap.merge_branches(refs, tables.repo_commits(spark, data_dir), entries)
+    merged = merges.where("status = 'merged'")
+    commits = merged.select(
+        "commit_id", "repo", F.array("old_head", "source_head").alias("parents"), F.lit(COMMITTER).alias("committer"),
+        F.lit("Merge dev into main").alias("message"), F.create_map().cast("map<string,string>").alias("metadata"),
+        F.to_timestamp(F.lit(COMMITTED_AT)).alias("created_at"),
+    )
+    heads = publish(path, commits, snapshot, merged.select("repo", F.lit("main").alias("branch"), "commit_id"), snap.heads(refs))
+    # Read back what is there now: new commits from the repository, old heads from their snapshots.
+    written = spark.read.parquet(f"{path}/commits").select("commit_id", F.col("parents")[0].alias("parent_1"), F.col("parents")[1].alias("parent_2"))
+    listed = snap.snapshots(entries).select("commit_id", "path", "size", "checksum")
+    listed = listed.union(spark.read.parquet(f"{path}/entries").select(*listed.columns))
+    mains = heads.where("branch = 'main'").join(merges.select("repo", "status"), "repo")
+    return mains.join(written, "commit_id", "left").join(listed, "commit_id", "left").select(
+        "repo", "status", "commit_id", "parent_1", "parent_2", "path", "size", "checksum"
+    )
+
+
+def staged_commits(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Commit the staged changes of every branch that has some, move the branches, and describe each commit.
+
+    The repository tables go to `path`, a new folder by default. Branches whose changes were committed there before are
+    left alone: a commit's id follows from its parent and content, and no branch moves twice.
+    """
+    path = path or scratch_path(spark, "repository")
+    refs = snap.heads(tables.repo_refs(spark, data_dir))
+    key = ["repo", "branch"]
+    changed = refs.join(tables.object_changes(spark, data_dir).select(*key).distinct(), key, "left_semi")
+    after = materialize(commit_staged_changes(spark, data_dir).join(changed.select(*key), key, "left_semi"))
+    commits, entries, moved = commit_snapshots(after, changed, "Apply staged changes", COMMITTER, COMMITTED_AT)
+    publish(path, commits, entries, moved, refs)
+    before = _heads(spark, data_dir).join(changed.select(*key), key, "left_semi")
+    kinds = snap.diff(before, after, key).groupBy(*key).agg(*[F.count_if(F.col("change") == c).alias(c) for c in ("added", "changed", "removed")])
+    sizes = after.groupBy(*key).agg(F.count(F.lit(1)).alias("objects"), F.sum("size").alias("bytes"))
+    rows = changed.withColumnRenamed("commit_id", "parent").join(sizes, key, "left").join(kinds, key, "left")
+    counts = ["objects", "bytes", "added", "changed", "removed"]
+    return rows.select(*key, "parent", *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in counts])

@@ -39,7 +39,7 @@ def write_dependency_manifests(deps: DataFrame, path: str) -> None:
     """One manifest per revision: its dependency URLs in `pos` order, in a folder per revision."""
     rows = deps.withColumn("revision", F.sha2("ref", 256)).repartition("revision").sortWithinPartitions("revision", "pos")
     rows.select("revision", F.concat_ws(" ", "url", F.coalesce("rev", F.lit("")), F.coalesce("path", F.lit(""))).alias("value")).write.mode(
-        "overwrite"
+        "errorifexists"
     ).partitionBy("revision").text(path)
 
 
