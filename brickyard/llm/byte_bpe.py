@@ -2,30 +2,38 @@
 
 A pre-token is looked up in two tiers. A minimal perfect hash over the vocabulary resolves pre-tokens that are
 tokens themselves; every other pre-token is merged byte by byte, with a heap of candidate merges over a linked
-list. Encodings of recent words are kept per worker process in a table of bounded size.
+list. Every distinct word of many texts is looked up once, and known words stay in arrays of bounded size.
 """
 
 from __future__ import annotations
 
 import base64
 import heapq
+import itertools
 import re
 from array import array
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from brickyard.llm.word_ids import WordIds, gather, per_text, slices
+
 # How texts are cut into pre-tokens before any merge; the published pattern of the rank files.
 SPLIT_PATTERN = (
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 )
-MEMO_ENTRIES = 700_000
-MEMO_WORD_CHARS = 64
+MEMO_PIECES = 100_000
+MEMO_PIECE_CHARS = 32
+SLICE_BYTES = 8 << 20  # text that is encoded at once
 ID_BITS = 32
+LOW_BITS = (1 << ID_BITS) - 1
 
 
 class PerfectHash:
@@ -89,31 +97,35 @@ class ByteBpe:
         return [i] if token == piece else self.merge(piece)
 
     def merge(self, piece: bytes) -> list[int]:
-        """Apply the lowest-ranked merge, leftmost first, until none is left."""
-        ids: list[int] = [self.byte_ids[b] for b in piece]
+        """Apply the lowest-ranked merge, leftmost first, until none is left.
+
+        `pair[i]` is what the part at i and the one after it merge into; a heap entry that differs from it is out of date.
+        """
+        rank, ids = self.merges.get, [self.byte_ids[b] for b in piece]
         n = len(ids)
         after, before = list(range(1, n + 1)), list(range(-1, n - 1))
-        rank = self.merges.get
-        heap = []
-        for i in range(n - 1):
-            merged = rank(ids[i] << ID_BITS | ids[i + 1])
-            if merged is not None:
-                heap.append((merged, i, ids[i], ids[i + 1]))
+        pair = [rank(a << ID_BITS | b) for a, b in zip(ids, ids[1:])]
+        pair.append(None)
+        heap = [m << ID_BITS | i for i, m in enumerate(pair) if m is not None]
         heapq.heapify(heap)
         while heap:
-            merged, i, left, right = heapq.heappop(heap)
+            entry = heapq.heappop(heap)
+            i, merged = entry & LOW_BITS, entry >> ID_BITS
+            if pair[i] != merged:
+                continue
             j = after[i]
-            if ids[i] != left or j >= n or ids[j] != right:
-                continue  # one side has been merged since
-            ids[i], ids[j] = merged, -1
-            after[i] = k = after[j]
+            k = after[i] = after[j]
+            ids[i], ids[j], pair[j], pair[i] = merged, -1, None, None
             if k < n:
                 before[k] = i
-                if (m := rank(merged << ID_BITS | ids[k])) is not None:
-                    heapq.heappush(heap, (m, i, merged, ids[k]))
+                pair[i] = m = rank(merged << ID_BITS | ids[k])
+                if m is not None:
+                    heapq.heappush(heap, m << ID_BITS | i)
             h = before[i]
-            if h >= 0 and (m := rank(ids[h] << ID_BITS | merged)) is not None:
-                heapq.heappush(heap, (m, h, ids[h], merged))
+            if h >= 0:
+                pair[h] = m = rank(ids[h] << ID_BITS | merged)
+                if m is not None:
+                    heapq.heappush(heap, m << ID_BITS | h)
         return [i for i in ids if i >= 0]
 
     def decode(self, ids: bytes) -> bytes:
@@ -121,54 +133,72 @@ class ByteBpe:
         return b"".join(map(self.by_id.__getitem__, memoryview(ids).cast("I")))
 
 
-class PieceMemo(dict):
-    """Packed ids of pre-tokens, computed on first use; emptied when it has grown to its limit."""
-
-    def __init__(self, codec: ByteBpe):
-        self.codec = codec
-
-    def __missing__(self, piece: str) -> bytes:
-        packed = array("I", self.codec.encode_piece(piece.encode())).tobytes()
-        if len(piece) <= MEMO_WORD_CHARS:
-            if len(self) >= MEMO_ENTRIES:
-                self.clear()
-            self[piece] = packed
-        return packed
-
-
-class WordMemo(dict):
-    """Packed ids of text between single spaces, likewise; most of it is a known pre-token with punctuation."""
-
-    def __init__(self, pieces: PieceMemo, prefix: str):
-        self.prefix = prefix
-        self.split = regex.compile(SPLIT_PATTERN).findall
-        self.pieces = pieces
-
-    def __missing__(self, chunk: str) -> bytes:
-        packed = b"".join(map(self.pieces.__getitem__, self.split(self.prefix + chunk)))
-        if len(chunk) <= MEMO_WORD_CHARS:
-            if len(self) >= MEMO_ENTRIES:
-                self.clear()
-            self[chunk] = packed
-        return packed
-
-
 # A space beside other white space: only there does a pre-token depend on more than one space-separated chunk.
-WIDE_GAP = re.compile(r" \s|\s ")
+WIDE_GAP = r" \s|\s "
+# Latin letters with symbols after them, which are a pre-token of their own.
+CLOSED_WORD = "^(?P<core>[A-Za-zÀ-ÖØ-öø-ɏ]+)(?P<closing>[,.;:!?*#$%&|<>]+)$"
 
 
 class TextEncoder:
-    """Encodes texts chunk by chunk, where single spaces separate them, else by the whole text."""
+    """Encodes texts by the chunks between single spaces, each distinct word once; others by their pre-tokens.
 
-    def __init__(self, codec: ByteBpe):
-        pieces = PieceMemo(codec)
-        self.first, self.rest = WordMemo(pieces, ""), WordMemo(pieces, " ")
+    Arrow splits and numbers the chunks of many texts at once. Every chunk but a text's first begins with its space, and
+    symbols that close a word are looked up by themselves.
+    """
 
-    def encode(self, text: str) -> bytes:
-        if WIDE_GAP.search(text):
-            return b"".join(map(self.first.pieces.__getitem__, self.first.split(text)))
-        head, *chunks = text.split(" ")
-        return self.first[head] + b"".join(map(self.rest.__getitem__, chunks))
+    def __init__(self, codec: ByteBpe):
+        self.codec = codec
+        self.split = regex.compile(SPLIT_PATTERN).findall
+        self.wide_gap = re.compile(WIDE_GAP).search
+        self.pieces: dict[str, list[int]] = {}
+        self.known = WordIds(self.tokenize)
+
+    def ids(self, text: str) -> list[int]:
+        """Ids of a whole text or chunk, by its pre-tokens; short ones are kept in a table of bounded size."""
+        out: list[int] = []
+        for piece in self.split(text):
+            found = self.pieces.get(piece)
+            if found is None:
+                found = self.codec.encode_piece(piece.encode())
+                if len(piece) <= MEMO_PIECE_CHARS:
+                    if len(self.pieces) >= MEMO_PIECES:
+                        self.pieces.clear()
+                    self.pieces[piece] = found
+            out += found
+        return out
+
+    def tokenize(self, chunks: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        found = [self.ids(chunk) for chunk in chunks]
+        return np.fromiter(itertools.chain.from_iterable(found), dtype=np.uint32), np.fromiter(map(len, found), dtype=np.int64)
+
+    def encode(self, texts: pa.Array) -> list[bytes]:
+        """Packed ids of each text."""
+        self.known.trim()
+        rows = texts.to_pylist()
+        wide = [self.wide_gap(text) is not None for text in rows]
+        plain = pc.if_else(pa.array(wide, pa.bool_()), "", texts)
+        split = pc.split_pattern(plain, " ")
+        n_chunks = pc.list_value_length(split).to_numpy()
+        first = np.cumsum(n_chunks) - n_chunks
+        words = split.flatten().dictionary_encode()
+        chunk = words.indices.to_numpy()
+        later = np.ones(len(chunk), dtype=bool)
+        later[first] = False
+        used = np.unique(chunk[later])  # chunks that only begin texts are not needed with a space
+        texts_used = words.dictionary.take(pa.array(used, pa.int64()))
+        parts = pc.extract_regex(texts_used, CLOSED_WORD)
+        core = self.known.places(pc.binary_join_element_wise(" ", pc.coalesce(pc.struct_field(parts, "core"), texts_used), ""))
+        closing = self.known.places(pc.fill_null(pc.struct_field(parts, "closing"), ""))
+        starts, lengths = self.known.runs(np.stack([core, closing], axis=1).ravel())
+        ids, sizes = gather(self.known.ids, starts, lengths), np.zeros(len(words.dictionary), dtype=np.int64)
+        sizes[used] = lengths.reshape(-1, 2).sum(axis=1)
+        counts = np.where(later, sizes[chunk], 0)
+        packed, ends = gather(ids, (np.cumsum(sizes) - sizes)[chunk], counts).tobytes(), np.cumsum(4 * per_text(split, counts)).tolist()
+        out = []
+        for text, is_wide, a, b in zip(rows, wide, [0, *ends], ends):
+            head = self.ids(text if is_wide else text.partition(" ")[0])
+            out.append(array("I", head).tobytes() + packed[a:b])
+        return out
 
 
 _encoders: dict[str, TextEncoder] = {}
@@ -203,8 +233,11 @@ def encode(df: DataFrame, codec, text: str | Column = "text", into: str = "token
     @F.pandas_udf("binary")
     def encode_texts(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         encoder = shared_encoder(codec, name)
-        for texts in batches:
-            yield pd.Series([encoder.encode(t) for t in texts], dtype=object)
+        for batch in batches:
+            texts, packed = pa.array(batch, pa.string()), []
+            for part in slices(pa.RecordBatch.from_arrays([texts], ["text"]), 0, SLICE_BYTES):
+                packed += encoder.encode(part[0])
+            yield pd.Series(packed, dtype=object)
 
     column = F.col(text) if isinstance(text, str) else text
     return df.withColumn(into, encode_texts(F.coalesce(column, F.lit(""))))

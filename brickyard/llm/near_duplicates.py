@@ -13,7 +13,6 @@ linked, and its texts are never fetched.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -28,6 +27,7 @@ BANDS, ROWS = 20, 4  # a pair at similarity 0.8 shares no band with probability
 MARK_WORDS = 16  # 64-bit words of a parity bitmap
 PIVOT_GROWTH = 16  # each round compares this many times more pivots per bucket than the one before
 MEMO_ENTRIES = 400_000
+MEMO_BYTES = 16 << 20
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -127,21 +127,38 @@ def sketch(docs: DataFrame, width: int, bands: int = BANDS, rows: int = ROWS) ->
                 hashes = [xxhash.xxh3_64_intdigest(v.tobytes(), k) - (1 << 63) for k, v in enumerate(values)]
                 out.append((len(elements), xxhash.xxh3_128_digest(elements.tobytes()), hashes, parity_marks(elements)))
             yield pd.DataFrame(out, columns=["n_shingles", "shingle_set", "bands", "marks"])
+        WORD_HASHES.clear()  # the process may serve other jobs next
 
     text = F.coalesce("text", F.lit("")).cast("binary")
     return docs.select("doc_id", F.xxhash64("text").alias("text_key"), sketches(text).alias("s")).select("doc_id", "text_key", "s.*")
 
 
+class ShingleSets(dict):
+    """Shingle sets of texts, kept in memory up to a limit in bytes."""
+
+    def __init__(self, width: int):
+        self.width, self.size = width, 0
+
+    def __missing__(self, text: bytes) -> np.ndarray:
+        found = shingles(text, self.width)
+        if self.size + len(text) + found.nbytes > MEMO_BYTES:
+            self.clear()
+            self.size = 0
+        self.size += len(text) + found.nbytes
+        self[text] = found
+        return found
+
+
 def verified(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
     """The pairs (a, b) of classes whose full sets reach the similarity: 100 * |both| >= percent * |either|."""
 
     @F.pandas_udf("boolean")
     def similar(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
-        elements = lru_cache(maxsize=64)(lambda text: shingles(text, width))
+        elements = ShingleSets(width)
         for left, right in batches:
             out = []
             for a, b in zip(left, right):
-                x, y = elements(a), elements(b)
+                x, y = elements[a], elements[b]
                 both = len(np.intersect1d(x, y, assume_unique=True))
                 out.append(100 * both >= percent * (len(x) + len(y) - both))
             yield pd.Series(out, dtype=bool)

@@ -16,11 +16,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from brickyard.llm.word_ids import WordIds, gather, per_text, slices
 from brickyard.session import materialize
 
-MEMO_BYTES = 64 << 20  # words and ids that a worker process remembers
-SLICE_BYTES = 16 << 20  # text that is tokenized at once
-CALL_WORDS = 50_000
+SLICE_BYTES = 8 << 20  # text that is tokenized at once
 # A word with symbols at its end; after a letter or digit the tokenizer takes them by themselves.
 CLOSED_WORD = r"(?s)^(?P<core>.*[\p{L}\p{N}])(?P<closing>[,.;:!?*#$%&|<>]+)$"
 GROUP_PIECES = 16_384  # pieces that one task packs; groups are hashed, so their sizes hardly differ
@@ -35,65 +34,34 @@ class Capacity:
     attention: int = 4096 * 4096
 
 
-def gather(values: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """The runs values[start:start + length], one after another."""
-    shift = np.repeat(starts - (np.cumsum(lengths) - lengths), lengths)
-    return values[shift + np.arange(len(shift))]
-
-
 class WordTokenizer:
     """Ids of texts by a tokenizer that drops white space, so that a word's ids do not depend on its neighbours.
 
     Arrow splits and numbers the words of many texts at once, and the tokenizer reads each distinct word once. It
-    ignores case and takes closing symbols by themselves, so words are told apart by what is left without them. Known
-    words stay in flat arrays, which start anew beyond MEMO_BYTES.
+    ignores case and takes closing symbols by themselves, so words are told apart by what is left without them.
     """
 
     def __init__(self, model: str):
         self.tokenizer = Tokenizer.from_str(model)
         self.tokenizer.encode_special_tokens = True
-        self.forget()
-
-    def forget(self) -> None:
-        self.words = pa.array([], pa.string())
-        self.ids, self.ends = np.empty(0, dtype=np.uint32), np.zeros(1, dtype=np.int64)
-
-    def learn(self, words: pa.Array) -> None:
-        """Tokenize words that are not known yet."""
-        ids, counts = [self.ids], []
-        for at in range(0, len(words), CALL_WORDS):
-            part = words[at:at + CALL_WORDS].to_pylist()
-            found = self.tokenizer.encode(part, is_pretokenized=True, add_special_tokens=False)
-            ids.append(np.array(found.ids, dtype=np.uint32))
-            counts.append(np.bincount(np.array(found.word_ids, dtype=np.int64), minlength=len(part)))
-        self.words = pa.concat_arrays([self.words, words])
-        self.ids = np.concatenate(ids)
-        self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(np.concatenate(counts))])
-
-    def places(self, words: pa.Array) -> np.ndarray:
-        """Where each word stands among the known ones."""
-        at = pc.index_in(words, value_set=self.words)
-        if at.null_count:
-            self.learn(pc.unique(words.filter(pc.is_null(at))))
-            at = pc.index_in(words, value_set=self.words)
-        return at.to_numpy()
+        self.known = WordIds(self.tokenize)
+
+    def tokenize(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        found = self.tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
+        return np.array(found.ids, dtype=np.uint32), np.bincount(np.array(found.word_ids, dtype=np.int64), minlength=len(words))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and how many each text has."""
-        if self.words.nbytes + self.ids.nbytes + self.ends.nbytes > MEMO_BYTES:
-            self.forget()
+        self.known.trim()
         split = pc.split_pattern(pc.replace_substring(pc.ascii_lower(texts), "\n", " "), " ")
         words = split.flatten().dictionary_encode()
         parts = pc.extract_regex(words.dictionary, CLOSED_WORD)
-        core = self.places(pc.coalesce(pc.struct_field(parts, "core"), words.dictionary))
-        closing = self.places(pc.fill_null(pc.struct_field(parts, "closing"), ""))
-        at = np.stack([core, closing], axis=1).ravel()
-        lengths = self.ends[at + 1] - self.ends[at]
-        ids, sizes = gather(self.ids, self.ends[at], lengths), lengths.reshape(-1, 2).sum(axis=1)
+        core = self.known.places(pc.coalesce(pc.struct_field(parts, "core"), words.dictionary))
+        closing = self.known.places(pc.fill_null(pc.struct_field(parts, "closing"), ""))
+        starts, lengths = self.known.runs(np.stack([core, closing], axis=1).ravel())
+        ids, sizes = gather(self.known.ids, starts, lengths), lengths.reshape(-1, 2).sum(axis=1)
         word = words.indices.to_numpy()
-        counts = np.concatenate([[0], np.cumsum(sizes[word])])
-        borders = np.concatenate([[0], np.cumsum(pc.list_value_length(split).to_numpy())])
-        return gather(ids, (np.cumsum(sizes) - sizes)[word], sizes[word]), np.diff(counts[borders])
+        return gather(ids, (np.cumsum(sizes) - sizes)[word], sizes[word]), per_text(split, sizes[word])
 
 
 _tokenizers: dict[int, WordTokenizer] = {}
@@ -108,14 +76,6 @@ def shared_tokenizer(model: str) -> WordTokenizer:
     return _tokenizers[key]
 
 
-def slices(batch: pa.RecordBatch, column: int, size: int) -> Iterator[pa.RecordBatch]:
-    """Rows in slices of about `size` bytes of text, so that memory does not depend on the batch."""
-    piece = np.cumsum(pc.binary_length(batch[column]).to_numpy(), dtype=np.int64) // size
-    edges = [0, *(np.flatnonzero(np.diff(piece)) + 1).tolist(), len(batch)]
-    for start, end in zip(edges, edges[1:]):
-        yield batch.slice(start, end - start)
-
-
 def cut_pieces(docs: DataFrame, model_path: str, end_id: int, capacity: Capacity, keep_ids: bool = False) -> DataFrame:
     """One row per piece: every document's ids and `end_id`, cut only where they exceed a sequence.
 
