@@ -42,21 +42,19 @@ def expand_directory_trees(roots: DataFrame, dir_manifests: DataFrame) -> DataFr
     where `rel_path` is relative to the root (NULL for an error about the root itself) and
     `rel_parent` is the relative path of the immediate parent directory (NULL at the root).
 
-    Each level parses only the manifests its frontier names, joins them once and checkpoints the
-    joined rows, so no manifest is parsed twice for one level and the final union reads checkpoints.
+    Every manifest is parsed once, into a table of entries that each level joins; the joined rows are checkpointed,
+    so the final union reads checkpoints.
     Nesting has no limit: `trail` holds the hashes on the way down, and a directory found below itself
     gives one error row and is not entered again.
     """
     spark = roots.sparkSession
-    docs = dir_manifests.select("dir_hash", "content")
+    entries = materialize(manifest_rows(dir_manifests))
     frontier = roots.select("root", F.col("root").alias("dir_hash"), F.lit(None).cast("string").alias("rel_dir"), F.array("root").alias("trail")).distinct()
     outputs = []
     pending = 1  # the roots themselves; an empty set of roots gives an empty first level
     while pending > 0:
-        needed = frontier.select("dir_hash").distinct()
-        parsed = manifest_rows(docs.join(needed, "dir_hash", "left_semi"))
         level, pending = checkpoint_counted(
-            frontier.join(parsed, "dir_hash", "left"),
+            frontier.join(entries, "dir_hash", "left"),
             F.coalesce(F.col("readable") & F.col("is_object") & is_directory_hash(F.col("md5")) & ~F.array_contains("trail", F.col("md5")), F.lit(False)),
         )
         outputs.append(

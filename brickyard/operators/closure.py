@@ -86,3 +86,22 @@ def transitive_closure(edges: DataFrame) -> DataFrame:
     """All pairs (src, dst, depth) with dst reachable from src over one or more edges."""
     starts = edges.select(F.col("src").alias("key"), F.col("src").alias("node")).where(F.col("key").isNotNull()).distinct()
     return reachable(edges, starts).select(F.col("key").alias("src"), F.col("node").alias("dst"), "depth")
+
+
+def reachable_by_doubling(edges: DataFrame, starts: DataFrame) -> DataFrame:
+    """`key, node` for every node reachable over one or more edges from each start, without distances.
+
+    For long paths in graphs without cycles, such as commit histories: a line of a thousand links takes ten rounds. Round
+    k has the links over exactly 2^k edges. What is known so far follows them, which doubles its reach, and the links
+    are joined with themselves.
+    """
+    hops, left = checkpoint_counted(edges.select("src", "dst").where("src is not null and dst is not null").distinct())
+    n_edges, span = left, 1
+    known = starts.select("key", "node", F.lit(True).alias("start")).distinct()
+    while left and span <= n_edges:  # no path without a cycle is longer than the number of edges
+        far = known.join(_maybe_broadcast(hops, left), F.col("node") == F.col("src")).select("key", F.col("dst").alias("node"), F.lit(False).alias("start"))
+        known, _ = checkpoint_counted(known.union(far).groupBy("key", "node").agg(F.min("start").alias("start")))
+        twice = hops.alias("a").join(_maybe_broadcast(hops, left).alias("b"), F.col("a.dst") == F.col("b.src"))
+        hops, left = checkpoint_counted(twice.select("a.src", "b.dst").distinct())
+        span *= 2
+    return known.where("not start").select("key", "node")

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from brickyard.operators.closure import reachable
+from brickyard.operators.closure import reachable_by_doubling
 from brickyard.operators.numbering import number_rows
 from brickyard.session import checkpoint_counted, materialize
 
@@ -111,15 +111,11 @@ def commit_edges(commits: DataFrame) -> DataFrame:
     return links.join(known, "dst", "left_semi")
 
 
-def ancestors(commits: DataFrame, starts: DataFrame, include_self: bool = True) -> DataFrame:
-    """`key, commit_id, depth` for every commit reachable from each start commit (`key, node`)."""
-    found = reachable(commit_edges(commits), starts).select("key", F.col("node").alias("commit_id"), "depth")
-    if include_self:
-        selfs = starts.join(commits.select(F.col("commit_id").alias("node")), "node", "left_semi").select(
-            "key", F.col("node").alias("commit_id"), F.lit(0).alias("depth")
-        )
-        found = selfs.unionByName(found).groupBy("key", "commit_id").agg(F.min("depth").alias("depth"))
-    return found
+def ancestors(commits: DataFrame, starts: DataFrame) -> DataFrame:
+    """`key, commit_id` for each start commit (`key, node`) that is known, and every commit reachable from it."""
+    found = reachable_by_doubling(commit_edges(commits), starts)
+    selfs = starts.select("key", "node").join(commits.select(F.col("commit_id").alias("node")), "node", "left_semi").select("key", "node")
+    return selfs.union(found).distinct().withColumnRenamed("node", "commit_id")
 
 
 def commit_history(refs: DataFrame, commits: DataFrame, after: int | None = None, amount: int | None = None) -> DataFrame:
