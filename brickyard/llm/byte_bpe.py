@@ -8,6 +8,7 @@ list. Every distinct word of many texts is looked up once, and known words stay
 from __future__ import annotations
 
 import base64
+import hashlib
 import heapq
 import itertools
 import re
@@ -171,6 +172,12 @@ class TextEncoder:
         found = [self.ids(chunk) for chunk in chunks]
         return np.fromiter(itertools.chain.from_iterable(found), dtype=np.uint32), np.fromiter(map(len, found), dtype=np.int64)
 
+    def encode_all(self, texts: pd.Series) -> Iterator[bytes]:
+        """Packed ids of each text, worked out for some megabytes of text at a time."""
+        batch = pa.RecordBatch.from_arrays([pa.array(texts, pa.string())], ["text"])
+        for part in slices(batch, 0, SLICE_BYTES):
+            yield from self.encode(part[0])
+
     def encode(self, texts: pa.Array) -> list[bytes]:
         """Packed ids of each text."""
         self.known.trim()
@@ -233,11 +240,8 @@ def encode(df: DataFrame, codec, text: str | Column = "text", into: str = "token
     @F.pandas_udf("binary")
     def encode_texts(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         encoder = shared_encoder(codec, name)
-        for batch in batches:
-            texts, packed = pa.array(batch, pa.string()), []
-            for part in slices(pa.RecordBatch.from_arrays([texts], ["text"]), 0, SLICE_BYTES):
-                packed += encoder.encode(part[0])
-            yield pd.Series(packed, dtype=object)
+        for texts in batches:
+            yield pd.Series(list(encoder.encode_all(texts)), dtype=object)
 
     column = F.col(text) if isinstance(text, str) else text
     return df.withColumn(into, encode_texts(F.coalesce(column, F.lit(""))))
@@ -255,12 +259,18 @@ def decode(df: DataFrame, codec, ids: str = "token_ids", into: str = "decoded")
 
 
 def byte_bpe_round_trip(docs: DataFrame, ranks_path: str) -> DataFrame:
-    """Encode every text and decode it again: token counts with digests of the ids and of the decoded bytes."""
+    """Encode every text and decode it again: token counts with digests of the ids and of the decoded bytes.
+
+    Both happen in one pass, so that ids and decoded texts, which are larger than the texts, never leave the task.
+    """
     codec = load_codec(docs.sparkSession, ranks_path)
-    coded = decode(encode(docs.select("doc_id", "text"), codec), codec)
-    return coded.select(
-        "doc_id",
-        (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
-        F.sha2("token_ids", 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
-    )
+    name = codec.value.name
+
+    @F.pandas_udf("n_tokens long, ids_sha256 string, decoded_sha256 string")
+    def digests(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        encoder, sha256 = shared_encoder(codec, name), hashlib.sha256
+        for texts in batches:
+            rows = [(len(ids) // 4, sha256(ids).hexdigest(), sha256(encoder.codec.decode(ids)).hexdigest()) for ids in encoder.encode_all(texts)]
+            yield pd.DataFrame(rows, columns=["n_tokens", "ids_sha256", "decoded_sha256"])
+
+    return docs.select("doc_id", digests(F.coalesce("text", F.lit(""))).alias("found")).select("doc_id", "found.*")
