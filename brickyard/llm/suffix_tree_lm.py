@@ -18,6 +18,7 @@ from itertools import chain
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,6 +30,7 @@ DIVERGENCE = 0.01  # nats between a context's distribution and its suffix's
 FREQUENT_WORDS = 250_000  # words whose counts every task holds; the others are joined
 FREQUENT_BYTES = 64
 FREQUENT_RUNS = 2_000_000  # runs whose probabilities every task holds; the others are joined
+GUESS_BITS, SPREAD = 22, np.uint64(0x9E3779B97F4A7C15)  # slots of their hash table, and its multiplier (2^64 / golden ratio)
 RUN_BITS = 8 * (DEPTH + 1)
 HELD_RUNS = 1 << 23  # runs that a task counts at once
 END = b""  # the token that closes a text; words are never empty
@@ -47,13 +49,13 @@ def tokens(text: bytes) -> list[bytes]:
     return [*text.lower().split(), END]
 
 
-def byte_runs(texts: pd.Series) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Every byte with the DEPTH before it as one integer, over texts laid end to end; first run and number of runs per text.
+def byte_runs(texts: list[list[bytes]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Every byte of texts, given by their tokens, with the DEPTH before it as one integer, over texts laid end to end; first run and number of runs per text.
 
     Every word is closed by a space, and the text by STOP. Before a text stand DEPTH such marks, so that no
     context reaches into another text; runs that predict those marks lie between the texts.
     """
-    bodies = [b" ".join([*t.lower().split(), STOP]) for t in texts]
+    bodies = [b" ".join(found) + STOP for found in texts]
     data = np.frombuffer(b"".join(STOP * DEPTH + b for b in bodies), dtype=np.uint8)
     runs = np.zeros(len(data) - DEPTH, dtype=np.int64)
     for k in range(DEPTH + 1):
@@ -62,6 +64,11 @@ def byte_runs(texts: pd.Series) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return runs, np.cumsum(sizes + DEPTH) - sizes - DEPTH, sizes
 
 
+def between_texts(first: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Places of the runs that belong to no text."""
+    return ((first + sizes)[:-1, None] + np.arange(DEPTH)).ravel()
+
+
 def count_words(texts: DataFrame) -> DataFrame:
     """word, n over all texts, the end included."""
 
@@ -91,10 +98,9 @@ def count_runs(texts: DataFrame) -> DataFrame:
         held, n_held = [], 0
         for batch in batches:
             for rows in chunks(batch):
-                runs, first, sizes = byte_runs(rows["text"])
+                runs, first, sizes = byte_runs(list(map(tokens, rows["text"])))
                 runs |= np.repeat(rows["held_out"].to_numpy(dtype=np.int64) << RUN_BITS, sizes + DEPTH)[:len(runs)]
-                between = (first + sizes)[:-1, None] + np.arange(DEPTH)
-                held.append(np.delete(runs, between.ravel()))
+                held.append(np.delete(runs, between_texts(first, sizes)))
                 n_held += len(held[-1])
                 if n_held > HELD_RUNS:
                     yield counted(held)
@@ -190,23 +196,54 @@ def learn_runs(texts: DataFrame) -> DataFrame:
     return stored(dealt.mapInPandas(grow, "run long, n long, log_p float"), "runs")
 
 
-def frequent_runs(runs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """The most frequent runs in order, FREQUENT_RUNS at most, and their log10 probabilities."""
+class FrequentRuns:
+    """The log10 probabilities of the runs that every task holds."""
+
+    def __init__(self, runs: np.ndarray, n: np.ndarray, log_p: np.ndarray):
+        order = np.argsort(runs)
+        self.runs, self.log_p = runs[order], log_p[order]
+        self.guess = np.zeros(1 << GUESS_BITS, dtype=np.int32)
+        by_frequency = np.argsort(n[order], kind="stable")
+        self.guess[self.slots(self.runs[by_frequency])] = by_frequency  # of runs that share a slot, the most frequent stays
+
+    @staticmethod
+    def slots(runs: np.ndarray) -> np.ndarray:
+        return (runs.astype(np.uint64) * SPREAD >> np.uint64(64 - GUESS_BITS)).astype(np.int64)
+
+    def of(self, runs: np.ndarray) -> np.ndarray:
+        """log10 probability of each run's last byte; NaN for runs that are not held."""
+        if not len(self.runs):
+            return np.full(len(runs), np.nan)
+        at = self.guess[self.slots(runs)]
+        wrong = np.flatnonzero(self.runs[at] != runs)
+        at[wrong] = np.minimum(np.searchsorted(self.runs, runs[wrong]), len(self.runs) - 1)
+        log_p = self.log_p[at].astype(np.float64)
+        log_p[wrong[self.runs[at[wrong]] != runs[wrong]]] = np.nan
+        return log_p
+
+
+def frequent_runs(runs: DataFrame) -> FrequentRuns:
+    """The most frequent runs, FREQUENT_RUNS at most."""
     kinds = runs.groupBy("n").agg(F.count(F.lit(1)).alias("runs")).toArrow().to_pandas().sort_values("n", ascending=False)
     fit = kinds["n"][kinds["runs"].cumsum() <= FREQUENT_RUNS]
     held = runs.where(F.col("n") >= int(fit.min())) if len(fit) else runs.limit(0)
-    rows = held.select("run", "log_p").toArrow()
-    order = np.argsort(rows["run"].to_numpy())
-    return rows["run"].to_numpy()[order], rows["log_p"].to_numpy()[order]
+    rows = held.select("run", "n", "log_p").toArrow()
+    return FrequentRuns(*[rows[c].to_numpy() for c in ("run", "n", "log_p")])
+
 
+def offsets(sizes: np.ndarray) -> np.ndarray:
+    """Where lists of these sizes begin when laid end to end, and the end of the last one."""
+    return np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)
 
-def held_log_p(runs: np.ndarray, held: np.ndarray, log_p: np.ndarray) -> np.ndarray:
-    """log10 probability of each run's last byte; NaN for runs that are not held."""
-    kinds, kind = np.unique(runs, return_inverse=True)
-    if not len(held):
-        return np.full(len(runs), np.nan)
-    at = np.minimum(np.searchsorted(held, kinds), len(held) - 1)
-    return np.where(held[at] == kinds, log_p[at].astype(np.float64), np.nan)[kind]
+
+def token_places(runs: np.ndarray, first: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where the runs of each token begin and end. A token ends with its space, and the last one of a text with STOP."""
+    closes = runs & 255 == ord(" ")
+    closes[first + sizes - 1] = True
+    end = np.flatnonzero(closes) + 1
+    at = np.concatenate([[0], end[:-1]])
+    at[np.searchsorted(end, first)] = first
+    return at, end
 
 
 def score_texts(docs: DataFrame) -> DataFrame:
@@ -227,41 +264,43 @@ def score_texts(docs: DataFrame) -> DataFrame:
     all_runs = learn_runs(texts)
     frequent = spark.sparkContext.broadcast(frequent_runs(all_runs))
 
-    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows in chunks(batch):
-                runs, first, sizes = byte_runs(rows["text"])
-                found = [tokens(text) for text in rows["text"]]
+            for rows in chunks(batch.to_pandas()):
+                ids = batch["doc_id"].take(pa.array(rows.index))
+                found = list(map(tokens, rows["text"]))
+                runs, first, sizes = byte_runs(found)
+                at, end = token_places(runs, first, sizes)
                 n_tokens = np.fromiter(map(len, found), dtype=np.int64, count=len(found))
                 words_found = list(chain.from_iterable(found))
                 begin = np.cumsum(n_tokens) - n_tokens
-                bytes_before = np.cumsum([0, *map(len, words_found)])[:-1] + np.arange(len(words_found))
-                # A text's tokens cover its runs without a gap; DEPTH runs lie between two texts.
-                at = bytes_before + np.repeat(np.arange(len(found)) * DEPTH, n_tokens)
-                log_p = held_log_p(runs, *frequent.value)
-                total = np.concatenate([[0.0], np.cumsum(np.nan_to_num(log_p))])
-                lacking = np.concatenate([[0], np.cumsum(np.isnan(log_p))])
-                end = at + np.fromiter(map(len, words_found), dtype=np.int64, count=len(words_found)) + 1
+                log_p = frequent.value.of(runs)
+                log_p[between_texts(first, sizes)] = 0
+                lacks = np.isnan(log_p)
+                lacking = np.concatenate([[0], np.cumsum(lacks)])
+                total = np.concatenate([[0.0], np.cumsum(np.where(lacks, 0, log_p))])
                 spelled = total[end] - total[at]
                 base = np.array(list(map(known.value.get, words_found)), dtype=np.float64)
                 rare = np.isnan(base)
                 base[rare] = 0
                 mean = np.logaddexp(base * LN10, spelled * LN10) / LN10 + LOG_HALF
-                unsettled = np.flatnonzero(rare | (lacking[end] > lacking[at]))
+                n_lacking = lacking[end] - lacking[at]
+                unsettled = np.flatnonzero(rare | (n_lacking > 0))
                 mean[unsettled] = 0
-                left = [
-                    {"word": words_found[i] if rare[i] else None, "base": base[i], "spelled": spelled[i], "runs": runs[at[i]:end[i]][np.isnan(log_p[at[i]:end[i]])]}
-                    for i in unsettled
-                ]
-                edges = [0, *np.searchsorted(unsettled, begin[1:]), len(left)]
-                yield pd.DataFrame({
-                    "doc_id": rows["doc_id"].to_numpy(), "held_out": rows["held_out"].to_numpy(), "n_tokens": n_tokens,
-                    "base": np.add.reduceat(base, begin), "score": np.add.reduceat(mean, begin),
-                    "unsettled": [left[a:b] for a, b in zip(edges, edges[1:])],
-                })
+                left = pa.StructArray.from_arrays([
+                    pa.array([words_found[i] if is_rare else None for i, is_rare in zip(unsettled, rare[unsettled])], pa.binary()),
+                    pa.array(base[unsettled]), pa.array(spelled[unsettled]),
+                    pa.ListArray.from_arrays(pa.array(offsets(n_lacking[unsettled])), pa.array(runs[lacks])),
+                ], ["word", "base", "spelled", "runs"])
+                per_text = np.diff(np.searchsorted(unsettled, [*begin, len(base)]))
+                yield pa.RecordBatch.from_arrays([
+                    ids, pa.array(rows["held_out"]), pa.array(n_tokens),
+                    pa.array(np.add.reduceat(base, begin)), pa.array(np.add.reduceat(mean, begin)),
+                    pa.ListArray.from_arrays(pa.array(offsets(per_text)), left),
+                ], ["doc_id", "held_out", "n_tokens", "base", "score", "unsettled"])
 
     schema = "doc_id long, held_out boolean, n_tokens long, base double, score double, unsettled array<struct<word: binary, base: double, spelled: double, runs: array<long>>>"
-    scored = stored(texts.mapInPandas(score, schema).withColumn("row", F.monotonically_increasing_id()), "scored-texts")
+    scored = stored(texts.mapInArrow(score, schema).withColumn("row", F.monotonically_increasing_id()), "scored-texts")
     unsettled = scored.select("row", F.posexplode("unsettled").alias("at", "t")).select("row", "at", "t.*")
     spelled = unsettled.select("row", "at", F.explode("runs").alias("run")).join(all_runs, "run").groupBy("row", "at").agg(F.sum("log_p").alias("more"))
     is_rare = F.col("word").isNotNull()

@@ -4,7 +4,6 @@ import zlib
 from collections import Counter
 
 import numpy as np
-import pandas as pd
 
 from brickyard.llm import suffix_tree_lm as lm
 
@@ -53,7 +52,7 @@ def test_odd_texts(spark):
 
 
 def test_probabilities_add_up_to_one():
-    found, _, _ = lm.byte_runs(pd.Series([b"abra cadabra " * 50]))
+    found, _, _ = lm.byte_runs([lm.tokens(b"abra cadabra " * 50)])
     seen, n = np.unique(found, return_counts=True)
     learnt = dict(zip(seen.tolist(), n.tolist()))
     contexts = np.unique(np.append(seen >> 8, int.from_bytes(b"zabra", "big")))
