@@ -9,10 +9,11 @@ from pyspark.sql.window import Window
 from brickyard.functions import paths, urls
 from brickyard.operators import catalog as cat
 from brickyard.operators.closure import transitive_closure
+from brickyard.operators.stages import outdated_stages as _outdated_stages
 from brickyard.session import materialize, scratch_path
 from brickyard.sinks.reports import write_dependency_manifests
 from brickyard.sources import tables
-from brickyard.sources.locks import read_locks, stage_entries
+from brickyard.sources.locks import frozen_stages, read_locks, stage_entries
 from brickyard.sources.manifests import directory_totals as _directory_totals
 from brickyard.sources.manifests import parse_dir_manifests as _parse_dir_manifests
 
@@ -40,6 +41,12 @@ def stage_files(spark: SparkSession, data_dir: str, stage: str | None = None) ->
     )
 
 
+def outdated_stages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stages whose inputs have changed since they ran, and all that must rerun after them."""
+    locks = materialize(read_locks(tables.lock_files(spark, data_dir)))
+    return _outdated_stages(stage_entries(locks), frozen_stages(locks))
+
+
 def parse_dir_manifests(spark: SparkSession, data_dir: str) -> DataFrame:
     return _parse_dir_manifests(tables.dir_manifests(spark, data_dir))
 

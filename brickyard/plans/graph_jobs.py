@@ -12,12 +12,13 @@ from pyspark.sql.window import Window
 
 from brickyard.functions import terms as T
 from brickyard.operators import graph as G
+from brickyard.operators import schema
 from brickyard.operators.bulk_load import bulk_load_report, load_requests, loaded_quads
 from brickyard.operators.closure import transitive_closure
 from brickyard.operators.numbering import number_rows
 from brickyard.plans.catalog_jobs import revision_catalog
 from brickyard.session import materialize, scratch_path
-from brickyard.sinks.tables import append_loaded_statements
+from brickyard.sinks.tables import append_loaded_statements, append_triples
 from brickyard.sources import rdf, tables
 
 EX_COMPOUND = T.iri("ex:Compound")
@@ -347,3 +348,21 @@ def revision_graphs(spark: SparkSession, data_dir: str, path: str | None = None)
     return counts.join(held, "ref", "left").select(
         "ref", "files", "files_read", F.coalesce("triples", none).alias("triples"), F.coalesce("subjects", none).alias("subjects"), "rejected_lines"
     )
+
+
+def inferred_types(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """All classes of every entity, superclasses included; adds the type statements that the graph lacks to the table at `path`."""
+    types = materialize(schema.infer_types(graph(spark, data_dir, T.RDF_TYPE, RDFS_SUBCLASS_OF)))
+    lacking = types.where("distance > 0").select(F.col("x").alias("s"), F.lit(T.RDF_TYPE).alias("p"), F.col("c").alias("o"))
+    append_triples(lacking, path or scratch_path(spark, "inferred-types"))
+    return types
+
+
+def graph_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which classes the graph links by which predicates to which classes or datatypes, and how often."""
+    return schema.used_schema(materialize(graph(spark, data_dir)))
+
+
+def rank_entities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """PageRank of every linked entity, with its links in and out."""
+    return schema.rank_entities(graph(spark, data_dir))

@@ -7,6 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from brickyard.operators import retention
 from brickyard.operators import snapshots as snap
 from brickyard.session import materialize, scratch_path
 from brickyard.sinks.repository import publish
@@ -187,3 +188,16 @@ def staged_commits(spark: SparkSession, data_dir: str, path: str | None = None)
     rows = changed.withColumnRenamed("commit_id", "parent").join(sizes, key, "left").join(kinds, key, "left")
     counts = ["objects", "bytes", "added", "changed", "removed"]
     return rows.select(*key, "parent", *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in counts])
+
+
+def expired_objects(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Write the list of stored objects that no branch head and no commit of the last 14 days needs; deletes nothing."""
+    found = retention.expired_objects(tables.repo_refs(spark, data_dir), tables.repo_commits(spark, data_dir), tables.snapshot_entries(spark, data_dir))
+    path = path or scratch_path(spark, "expired-objects")
+    found.write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def file_origins(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Who last changed each file at each branch head, and when."""
+    return retention.file_origins(tables.repo_refs(spark, data_dir), tables.repo_commits(spark, data_dir), tables.snapshot_entries(spark, data_dir))

@@ -55,7 +55,7 @@ def write_ledger_map(jobs: DataFrame, path: str) -> None:
 
 def read_ledger_map(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Read a key → job JSON export back into job rows (`schema` is the job columns' DDL)."""
-    raw = spark.read.text(path).select(F.from_json("value", f"map<string, struct<{schema.replace(' ', ':', 0)}>>").alias("m"))
+    raw = spark.read.text(path).select(F.from_json("value", f"map<string, struct<{schema}>>").alias("m"))
     return raw.select(F.explode("m").alias("key", "job")).select("job.*")
 
 
@@ -94,6 +94,14 @@ def write_shards(shards: DataFrame, lines: DataFrame, path: str) -> None:
     ).write.mode("errorifexists").partitionBy("file", "shard").text(path)
 
 
+def append_triples(triples: DataFrame, path: str) -> None:
+    """Append the (s, p, o) that the graph table at `path` doesn't hold yet; the table is made if there is none."""
+    new = triples.select("s", "p", "o").distinct()
+    if path_exists(triples.sparkSession, path):
+        new = materialize(new.join(triples.sparkSession.read.parquet(path), ["s", "p", "o"], "left_anti"))
+    new.write.mode("append").parquet(path)
+
+
 def append_loaded_statements(spark: SparkSession, report: DataFrame, quads: DataFrame, store_path: str) -> DataFrame:
     """Append the statements of newly loaded requests to the graph store; requests already logged are skipped.
 

@@ -118,3 +118,10 @@ def stage_entries(locks: DataFrame) -> DataFrame:
     )
     eff = effective_hash(F.col("hash"), F.col("md5"), F.col("checksum"), F.col("etag"))
     return out.withColumn("effective_hash", eff).withColumn("is_directory", is_directory_hash(F.col("effective_hash")))
+
+
+def frozen_stages(locks: DataFrame) -> DataFrame:
+    """`ref, stage` of the stages that their lock marks as frozen."""
+    stages = F.try_variant_get(F.col("doc"), "$.stages", "map<string,variant>")
+    frozen = F.lower(_field(F.col("sdoc"), "frozen")) == "true"
+    return locks.where(F.col("doc").isNotNull()).select("ref", F.explode(stages).alias("stage", "sdoc")).where(frozen).select("ref", "stage")
