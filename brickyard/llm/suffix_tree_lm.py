@@ -32,7 +32,7 @@ FREQUENT_BYTES = 64
 FREQUENT_RUNS = 2_000_000  # runs whose probabilities every task holds; the others are joined
 GUESS_BITS, SPREAD = 22, np.uint64(0x9E3779B97F4A7C15)  # slots of their hash table, and its multiplier (2^64 / golden ratio)
 RUN_BITS = 8 * (DEPTH + 1)
-HELD_RUNS = 1 << 22  # runs that a task counts at once
+HELD_RUNS = 1 << 21  # runs that a task counts at once
 HELD_WORDS = 200_000  # distinct words that it counts at once
 END = b""  # the token that closes a text; words are never empty
 STOP = b"\n"  # its byte; every word is followed by a space instead
