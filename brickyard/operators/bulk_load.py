@@ -1,10 +1,10 @@
 """Bulk loading of requested source files into named graphs, as set operations.
 
-Requests apply in `added_seq` order to an empty store. A statement occurrence is a duplicate unless
-it is the first occurrence of its (s, p, o, graph) over all loaded requests, ordered by
-(added_seq, load_id, line_no, line_id). That is computed with two aggregations instead of a sequential
-replay: per (request, quad) the count and first position, then per quad the request holding the
-first occurrence. Both aggregate before shuffling, so a very common statement stays cheap.
+Requests apply in `added_seq` order to an empty store. A statement belongs to the first request that has it in the same
+graph, by (added_seq, load_id); all its other occurrences are duplicates. Many requests may load one file into different
+graphs, so the store can be much larger than the lines. Which request comes first depends only on the places of a
+statement: the files that hold it, and its graph labels there. So statements are grouped by their places, and only the
+groups meet the requests, not every statement.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from brickyard.operators.ledger import latest_jobs
-from brickyard.session import materialize
+from brickyard.session import broadcast_if_small, checkpoint_counted, materialize, store_table
 from brickyard.sources import rdf
 
 LOADABLE_FORMATS = ["ntriples", "nquads"]
@@ -25,60 +25,58 @@ def load_requests(load_jobs: DataFrame) -> DataFrame:
     return latest_jobs(load_jobs).select("load_id", "source_uri", "graph_uri", "format", "added_seq")
 
 
-def loaded_occurrences(requests: DataFrame, lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(per-request line counts, statement occurrences of requests without parse errors)."""
-    parsed = materialize(rdf.parse_lines(lines))
-    per_source = parsed.groupBy("source_uri").agg(
-        F.count_if(F.col("reject").isNull()).alias("accepted"), F.count_if(F.col("reject").isNotNull()).alias("parse_errors")
-    )
-    loadable = requests.where(F.col("format").isin(*LOADABLE_FORMATS))
-    counted = loadable.join(per_source, "source_uri", "left").select(
-        "load_id", F.coalesce("accepted", F.lit(0)).alias("accepted"), F.coalesce("parse_errors", F.lit(0)).alias("parse_errors")
-    )
-    ok = counted.where(F.col("parse_errors") == 0).select("load_id")
-    occ = (
-        loadable.join(ok, "load_id", "left_semi")
-        .join(parsed.where(F.col("reject").isNull()), "source_uri")
-        .select(
-            "load_id",
-            "source_uri",
-            "s",
-            "p",
-            "o",
-            F.coalesce(F.col("g"), F.concat(F.lit("<"), F.col("graph_uri"), F.lit(">"))).alias("graph"),
-            F.struct("added_seq", "load_id", "line_no", "line_id").alias("ord"),
-        )
-    )
-    return counted, occ
+def first_owners(places: DataFrame, requests: DataFrame) -> DataFrame:
+    """Per group of statements and graph the request that adds them: `places, n, graph, load_id, source_uri`.
 
+    `places(places, n)` are the distinct places with their number of statements; a label of '' is none.
+    """
+    groups = materialize(places).withColumn("id", F.monotonically_increasing_id())
+    asked = groups.select("id", F.inline("places")).join(requests, "source_uri")
+    graph = F.when(F.col("label") != "", F.col("label")).otherwise(F.concat(F.lit("<"), F.col("graph_uri"), F.lit(">")))
+    first = F.min_by(F.struct("load_id", "source_uri"), F.struct("added_seq", "load_id"))
+    owners = asked.groupBy("id", graph.alias("graph")).agg(first.alias("first"))
+    return groups.join(owners, "id").select("places", "n", "graph", "first.*")
 
-def bulk_load_report(requests: DataFrame, lines: DataFrame) -> DataFrame:
-    """Per request: status (loaded, failed or skipped), records, duplicates and parse errors."""
-    counted, occ = loaded_occurrences(requests, lines)
-    per_req_quad = occ.groupBy("load_id", *QUAD_COLS).agg(F.count(F.lit(1)).alias("n"), F.min("ord").alias("first"))
-    firsts = per_req_quad.groupBy(*QUAD_COLS).agg(F.min_by("load_id", "first").alias("first_req"))
-    dups = (
-        per_req_quad.join(firsts, [per_req_quad[c].eqNullSafe(firsts[c]) for c in QUAD_COLS])
-        .select(per_req_quad["load_id"], (F.col("n") - F.when(per_req_quad["load_id"] == F.col("first_req"), 1).otherwise(0)).alias("d"))
-        .groupBy("load_id")
-        .agg(F.sum("d").alias("duplicates"))
-    )
-    report = requests.join(counted, "load_id", "left").join(dups, "load_id", "left")
-    loadable = F.col("format").isin(*LOADABLE_FORMATS)
-    failed = loadable & (F.col("parse_errors") > 0)
-    return report.select(
+
+def bulk_load(requests: DataFrame, lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(report, statements): per request its status, records, duplicates and parse errors; and what the loaded ones add.
+
+    Status is loaded, failed or skipped. The statements are distinct (s, p, o, graph), each with load_id and source_uri
+    of the request that has it first.
+    """
+    parsed = store_table(rdf.parse_lines(lines).select("source_uri", "s", "p", "o", "g", F.col("reject").isNotNull().alias("rejected")), "parsed-lines")
+    per_source = parsed.groupBy("source_uri").agg(F.count_if(~F.col("rejected")).alias("accepted"), F.count_if("rejected").alias("parse_errors"))
+    counted = requests.join(per_source, "source_uri", "left").fillna(0, ["accepted", "parse_errors"])
+    loadable, failed = F.col("format").isin(*LOADABLE_FORMATS), F.col("parse_errors") > 0
+    status = F.when(~loadable, "skipped").when(loadable & failed, "failed").otherwise("loaded")
+    counted = materialize(counted.withColumn("status", status))
+    loaded = counted.where(loadable & ~failed)
+    sources, n_sources = checkpoint_counted(loaded.select("source_uri").distinct())
+
+    place = F.struct("source_uri", F.coalesce("g", F.lit("")).alias("label"))
+    held = parsed.where("not rejected").join(broadcast_if_small(sources, n_sources), "source_uri", "left_semi")
+    held = store_table(held.groupBy("s", "p", "o").agg(F.sort_array(F.collect_set(place)).alias("places")), "statements")
+    owners, n_owners = checkpoint_counted(first_owners(held.groupBy("places").agg(F.count(F.lit(1)).alias("n")), loaded))
+    added = owners.groupBy("load_id").agg(F.sum("n").alias("added"))
+    count = lambda c, when=loadable: F.when(when, c).otherwise(0).cast("bigint")
+    report = counted.join(added, "load_id", "left").select(
         "source_uri",
         "graph_uri",
         "load_id",
-        F.when(~loadable, F.lit("skipped")).when(failed, F.lit("failed")).otherwise(F.lit("loaded")).alias("status"),
-        F.when(loadable, F.col("accepted")).otherwise(F.lit(0)).cast("bigint").alias("total_records"),
-        F.when(loadable & ~failed, F.coalesce("duplicates", F.lit(0))).otherwise(F.lit(0)).cast("bigint").alias("duplicates"),
-        F.when(loadable, F.col("parse_errors")).otherwise(F.lit(0)).cast("bigint").alias("parse_errors"),
+        "status",
+        count(F.col("accepted")).alias("total_records"),
+        count(F.col("accepted") - F.coalesce("added", F.lit(0)), loadable & ~failed).alias("duplicates"),
+        count(F.col("parse_errors")).alias("parse_errors"),
     )
+    quads = held.join(broadcast_if_small(owners.drop("n"), n_owners), "places").select(*QUAD_COLS, "load_id", "source_uri")
+    return report, quads
+
+
+def bulk_load_report(requests: DataFrame, lines: DataFrame) -> DataFrame:
+    """Per request: status (loaded, failed or skipped), records, duplicates and parse errors."""
+    return bulk_load(requests, lines)[0]
 
 
 def loaded_quads(requests: DataFrame, lines: DataFrame) -> DataFrame:
     """Distinct (s, p, o, graph) added by the loaded requests, each with load_id and source_uri of the request that has it first."""
-    _, occ = loaded_occurrences(requests, lines)
-    first = F.min_by(F.struct("load_id", "source_uri"), F.col("ord"))
-    return occ.groupBy(*QUAD_COLS).agg(first.alias("first")).select(*QUAD_COLS, "first.*")
+    return bulk_load(requests, lines)[1]

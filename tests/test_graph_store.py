@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from brickyard.functions import terms as T
 from brickyard.operators import graph as G
+from brickyard.operators.bulk_load import bulk_load
 from brickyard.plans import catalog_jobs, graph_jobs
 from brickyard.sources import rdf, tables
 
@@ -40,6 +41,20 @@ def test_store_holds_each_statement_once_under_its_first_load(spark, odd_dir, ou
     assert all(sum(v[0] == i for v in want.values()) == r.total_records - r.duplicates for i, r in report.items())
 
 
+def test_many_graphs_of_one_file_are_loaded_without_moving_each_statement(spark):
+    # Made-up files: the second one repeats a statement of the first and names one of its graphs.
+    text = [("a.nq", "<x:1> <x:p> <x:2> ."), ("a.nq", "<x:1> <x:p> <x:3> ."), ("b.nq", "<x:1> <x:p> <x:2> ."), ("b.nq", "<x:1> <x:p> <x:3> <g:0> .")]
+    lines = spark.createDataFrame([(i, f, i, t) for i, (f, t) in enumerate(text)], "line_id long, source_uri string, line_no long, line string")
+    asked = [(f"a{i}", "a.nq", f"g:{i}", "nquads", 10 + i) for i in range(50)] + [("b", "b.nq", "g:1", "nquads", 5)]
+    requests = spark.createDataFrame(asked, "load_id string, source_uri string, graph_uri string, format string, added_seq long")
+    report, quads = bulk_load(requests, lines)
+    found = {(r.o, r.graph): r.load_id for r in quads.collect()}
+    want = {(o, f"<g:{i}>"): f"a{i}" for i in range(50) for o in ("<x:2>", "<x:3>")} | {("<x:2>", "<g:1>"): "b", ("<x:3>", "<g:0>"): "b"}
+    assert found == want
+    assert {r.load_id: r.duplicates for r in report.collect()} == {f"a{i}": int(i < 2) for i in range(50)} | {"b": 0}
+    assert "hashpartitioning" not in quads._jdf.queryExecution().executedPlan().toString()
+
+
 def test_display_names_fill_only_what_is_unbound(spark, odd_dir, parsed):
     graph = {(r.s, r.p, r.o) for r in parsed if not r.reject}
     values = defaultdict(set)
