@@ -13,7 +13,7 @@ from pyspark.sql.window import Window
 from brickyard.functions import terms as T
 from brickyard.operators import graph as G
 from brickyard.operators import schema
-from brickyard.operators.bulk_load import bulk_load_report, load_requests, loaded_quads
+from brickyard.operators.bulk_load import bulk_load, bulk_load_report, load_requests
 from brickyard.operators.closure import transitive_closure
 from brickyard.operators.numbering import number_rows
 from brickyard.plans.catalog_jobs import revision_catalog
@@ -293,8 +293,8 @@ def graph_store_contents(spark: SparkSession, data_dir: str, store: str | None =
     """
     store = store or scratch_path(spark, "graph-store")
     requests = materialize(load_requests(tables.load_jobs(spark, data_dir)))
-    lines = tables.rdf_lines(spark, data_dir)
-    append_loaded_statements(spark, bulk_load_report(requests, lines), loaded_quads(requests, lines), store)
+    report, quads = bulk_load(requests, tables.rdf_lines(spark, data_dir))
+    append_loaded_statements(spark, report, quads, store)
     return spark.read.parquet(f"{store}/statements").select("s", "p", "o", F.col("graph").alias("g"), "load_id", "source_uri")
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from brickyard.session import materialize, path_exists
+from brickyard.session import broadcast_if_small, checkpoint_counted, materialize, path_exists
 
 
 def write_table(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
@@ -113,11 +113,11 @@ def append_loaded_statements(spark: SparkSession, report: DataFrame, quads: Data
     loaded = report.where(F.col("status").isin("loaded", "completed")).select("load_id")
     if path_exists(spark, f"{base}/loaded"):
         loaded = loaded.join(spark.read.parquet(f"{base}/loaded"), "load_id", "left_anti")
-    loaded = materialize(loaded)
-    new = quads.join(loaded, "load_id", "left_semi").select("s", "p", "o", "graph", "load_id", "source_uri")
+    loaded, n_loaded = checkpoint_counted(loaded)
+    new = quads.join(broadcast_if_small(loaded, n_loaded), "load_id", "left_semi").select("s", "p", "o", "graph", "load_id", "source_uri")
     if path_exists(spark, f"{base}/statements"):
         existing = spark.read.parquet(f"{base}/statements")
-        new = new.join(existing, [new[c].eqNullSafe(existing[c]) for c in ["s", "p", "o", "graph"]], "left_anti")
-    materialize(new).write.mode("append").parquet(f"{base}/statements")
+        new = materialize(new.join(existing, [new[c].eqNullSafe(existing[c]) for c in ["s", "p", "o", "graph"]], "left_anti"))
+    new.write.mode("append").parquet(f"{base}/statements")
     loaded.write.mode("append").parquet(f"{base}/loaded")
     return loaded
