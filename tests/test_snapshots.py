@@ -72,6 +72,26 @@ def test_copy_chains_and_missing_sources(spark):
     assert got == {"a": (9, "c9"), "c": (1, "ca"), "e": (1, "ca")}
 
 
+def test_imports_are_not_moved_and_meet_other_changes(spark):
+    head = spark.createDataFrame([("r", "main", "in/h", 1, "old", None)], "repo string, branch string, path string, size long, checksum string, mtime timestamp")
+    rows = [
+        (1, "put", "in/a", None, "early"),
+        (2, "import", "in/", "s3://c/1", None),
+        (3, "copy", "copied", "in/b", None),
+        (4, "delete", "in/a", None, None),
+        (5, "import", "in/", "s3://c/2", None),  # the same folder again, and a folder in it
+        (6, "import", "in/x/", "s3://c/3", None),
+        (7, "put", "in/x/late", None, "late"),
+        (8, "import", "other/", "s3://c/2", None),
+    ]
+    changes = spark.createDataFrame([(i, "r", "main", i, op, path, source, 5, ck) for i, op, path, source, ck in rows], "change_id long, repo string, branch string, seq long, op string, path string, source_path string, size long, checksum string")
+    store = ["1a", "1b", "1h", "1x/y", "1x/late", "2b", "2c", "3y", "3z"]
+    cache = spark.createDataFrame([(f"s3://c/{o}", 7, o) for o in store], "object_uri string, size long, checksum string")
+    named, fresh = snap.next_snapshots(head, changes.withColumn("staged_at", F.current_timestamp()), cache)
+    assert {r.path: r.checksum for r in named.collect()} == {"in/h": "1h", "in/b": "2b", "copied": "1b", "in/x/late": "late"}
+    assert {r.path: r.checksum for r in fresh.collect()} == {"in/c": "2c", "in/x/y": "3y", "in/x/z": "3z", "other/b": "2b", "other/c": "2c"}
+
+
 def test_diff_then_apply_gives_right_side(spark, odd_dir):
     left = snap.head_snapshots(tables.repo_refs(spark, odd_dir), tables.snapshot_entries(spark, odd_dir), "main")
     right = snap.head_snapshots(tables.repo_refs(spark, odd_dir), tables.snapshot_entries(spark, odd_dir), "dev")
