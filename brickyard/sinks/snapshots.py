@@ -8,7 +8,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from brickyard.session import materialize
+from brickyard.session import broadcast_if_small, checkpoint_counted, materialize
 
 
 class MergeConflictError(RuntimeError):
@@ -31,16 +31,16 @@ def commit_snapshots(next_snapshot: DataFrame, refs: DataFrame, message: str, co
     key = ["repo", "branch"]
     digest = _content_digest(next_snapshot, key)
     heads = refs.select(*key, F.col("commit_id").alias("parent"))
-    commits = heads.join(digest, key, "left").select(
+    commits, n_commits = checkpoint_counted(heads.join(digest, key, "left").select(
         *key,
         F.sha2(F.concat_ws("|", "parent", "branch", F.coalesce("_digest", F.lit("0"))), 256).alias("commit_id"),
         "parent",
-    )
+    ))
     new_commits = commits.select(
         "commit_id", "repo", F.array("parent").alias("parents"), F.lit(committer).alias("committer"), F.lit(message).alias("message"),
         F.create_map().cast("map<string,string>").alias("metadata"), F.to_timestamp(F.lit(created_at)).alias("created_at"),
     )
-    entries = next_snapshot.join(commits.select(*key, "commit_id"), key).select(
+    entries = next_snapshot.join(broadcast_if_small(commits.select(*key, "commit_id"), n_commits), key).select(
         "commit_id", "path", "size", "checksum", F.col("mtime"),
     )
     moved = commits.select("repo", "branch", "commit_id")
