@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from brickyard.functions import terms as T
 from brickyard.operators.closure import reachable
-from brickyard.session import checkpoint_counted, materialize
+from brickyard.session import broadcast_if_small, checkpoint_counted, materialize, store_table
 
 RDFS_SUBCLASS_OF = T.iri("rdfs:subClassOf")
 DAMPING = 0.85
@@ -61,26 +61,32 @@ def rank_entities(triples: DataFrame) -> DataFrame:
     """`entity, rank, links_in, links_out`: PageRank over the links between entities; types and literals are no links.
 
     Ranks are in proportion to the weights w = 1 + DAMPING * (what the links pass on of w), since entities without links
-    share their rank evenly. Each round passes on what the last one added. An entity's weight is at least 1 and all
-    weights together are at most n / (1 - DAMPING), which bounds what later rounds can still add; the walk ends when
-    that is below RANK_ERROR everywhere.
+    share their rank evenly. Each round passes on what entities have received since they last did so, if it is more than
+    a small part of their weight. An entity's weight is at least 1 and all weights together are at most
+    n / (1 - DAMPING), which bounds what all that is held back could still add to RANK_ERROR; the walk ends when nobody
+    has more to pass on. Entities go by numbers meanwhile, and rounds with few of them leave the links where they are.
     """
     linked = triples.where((F.col("p") != T.RDF_TYPE) & ~T.is_literal(F.col("o")))
-    links = materialize(linked.select(F.col("s").alias("src"), F.col("o").alias("dst")).distinct())
+    links = store_table(linked.select(F.col("s").alias("src"), F.col("o").alias("dst")).distinct(), "links")
     one, none = F.lit(1).cast("long"), F.lit(0).cast("long")
     ends = links.groupBy(F.col("src").alias("entity")).agg(F.sum(none).alias("i"), F.sum(one).alias("o")).union(
         links.groupBy(F.col("dst").alias("entity")).agg(F.sum(one).alias("i"), F.sum(none).alias("o"))
     )
-    ranks = ends.groupBy("entity").agg(F.sum("i").alias("links_in"), F.sum("o").alias("links_out"))
-    ranks, n = checkpoint_counted(ranks.withColumns({"weight": F.lit(1.0), "added": F.lit(1.0)}))
+    entities = ends.groupBy("entity").agg(F.sum("i").alias("links_in"), F.sum("o").alias("links_out"))
+    entities, n = checkpoint_counted(entities)
+    entities = store_table(entities.withColumn("id", F.monotonically_increasing_id()), "entities")
+    number = lambda end: entities.select(F.col("entity").alias(end), F.col("id").alias(f"{end}_id"))
+    links = store_table(links.join(number("src"), "src").join(number("dst"), "dst").select("src_id", "dst_id"), "numbered-links")
     rounds_that_count = math.log(max(n, 1) / (1 - DAMPING)) / -math.log(DAMPING) + 1 / (1 - DAMPING)
     least = RANK_ERROR / 2 / rounds_that_count
-    left = n
-    while left:
-        passed = ranks.where("added > 0 and links_out > 0").select(F.col("entity").alias("src"), (DAMPING * F.col("added") / F.col("links_out")).alias("part"))
-        received = passed.join(links, "src").groupBy(F.col("dst").alias("entity")).agg(F.sum("part").alias("added"))
-        ranks = ranks.drop("added").join(received, "entity", "left").withColumn("added", F.coalesce("added", F.lit(0.0)))
-        ranks = ranks.withColumn("weight", F.col("weight") + F.col("added"))
-        ranks, left = checkpoint_counted(ranks, F.col("added") > least * F.col("weight"))
+    passes = (F.col("links_out") > 0) & (F.col("held") > least * F.col("weight"))
+    ranks = entities.select("id", "links_out", F.lit(1.0).alias("weight"), F.lit(1.0).alias("held"))
+    ranks, left = checkpoint_counted(ranks, passes, times=F.col("links_out"))
+    while left:  # the number of links in use, so of those who pass and receive there are no more
+        passed = ranks.where(passes).select(F.col("id").alias("src_id"), (DAMPING * F.col("held") / F.col("links_out")).alias("part"))
+        received = links.join(broadcast_if_small(passed, left), "src_id").groupBy(F.col("dst_id").alias("id")).agg(F.sum("part").alias("added"))
+        ranks = ranks.join(broadcast_if_small(received, left), "id", "left").withColumn("added", F.coalesce("added", F.lit(0.0)))
+        ranks = ranks.select("id", "links_out", (F.col("weight") + F.col("added")).alias("weight"), (F.when(passes, 0.0).otherwise(F.col("held")) + F.col("added")).alias("held"))
+        ranks, left = checkpoint_counted(ranks, passes, times=F.col("links_out"))
     total = ranks.agg(F.sum("weight")).first()[0] or 1.0
-    return ranks.select("entity", (F.col("weight") / total).alias("rank"), "links_in", "links_out")
+    return entities.join(ranks.select("id", "weight"), "id").select("entity", (F.col("weight") / total).alias("rank"), "links_in", "links_out")

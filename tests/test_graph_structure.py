@@ -94,3 +94,16 @@ def test_empty_graph(spark):
     graph = spark.createDataFrame([], "s string, p string, o string")
     for job in (schema.infer_types, schema.used_schema, schema.rank_entities):
         assert job(graph).collect() == []
+
+
+def test_rounds_with_few_links_leave_all_others_in_place(spark, monkeypatch):
+    plans, count = [], schema.checkpoint_counted
+
+    def noted(df, *args, **options):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return count(df, *args, **options)
+
+    monkeypatch.setattr(schema, "checkpoint_counted", noted)
+    made = [(f"<x:{a}>", "<x:p>", f"<x:{b}>") for a, b in ((1, 2), (2, 1), (3, 1), (4, 4))]
+    assert schema.rank_entities(spark.createDataFrame(made, "s string, p string, o string")).count() == 4
+    assert len(plans) > 5 and not any("SortMergeJoin" in p for p in plans[2:])
