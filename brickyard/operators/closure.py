@@ -11,16 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from brickyard.session import checkpoint_counted
-
-
-# Sides of a level's joins up to this many rows are broadcast; larger ones are shuffled.
-BROADCAST_ROWS = 2_000_000
-
-
-def _maybe_broadcast(df: DataFrame, rows: int) -> DataFrame:
-    return F.broadcast(df) if rows <= BROADCAST_ROWS else df
-
+from brickyard.session import broadcast_if_small, checkpoint_counted
 
 # Two-hop rounds are used while the two-hop edge list stays within this factor of the edge list.
 TWO_HOP_GROWTH = 4
@@ -41,13 +32,13 @@ def reachable(edges: DataFrame, starts: DataFrame) -> DataFrame:
     """
     e = edges.select("src", "dst").where(F.col("src").isNotNull() & F.col("dst").isNotNull()).distinct()
     e, n_edges = checkpoint_counted(e)
-    e_join = _maybe_broadcast(e, n_edges)
+    e_join = broadcast_if_small(e, n_edges)
     first = e.alias("a").join(e_join.alias("b"), F.col("a.dst") == F.col("b.src")).select(
         F.col("a.src").alias("src"), F.col("b.dst").alias("dst")
     ).distinct()
     e2, n_two = checkpoint_counted(first)
     two_hop = n_two <= TWO_HOP_GROWTH * max(n_edges, 1)
-    e2_join = _maybe_broadcast(e2, n_two)
+    e2_join = broadcast_if_small(e2, n_two)
 
     def step(nodes: DataFrame, hop: DataFrame, depth: int) -> DataFrame:
         return nodes.join(hop, F.col("node") == F.col("src")).select("key", F.col("dst").alias("node"), F.lit(depth).alias("depth"))
@@ -70,7 +61,7 @@ def reachable(edges: DataFrame, starts: DataFrame) -> DataFrame:
         if two_hop:
             found = found.unionByName(step(base, e2_join, depth + 2))
         frontier, last = checkpoint_counted(
-            found.groupBy("key", "node").agg(F.min("depth").alias("depth")).join(_maybe_broadcast(seen, n_seen), ["key", "node"], "left_anti")
+            found.groupBy("key", "node").agg(F.min("depth").alias("depth")).join(broadcast_if_small(seen, n_seen), ["key", "node"], "left_anti")
         )
         depth += 2 if two_hop else 1
         if last:
@@ -99,9 +90,9 @@ def reachable_by_doubling(edges: DataFrame, starts: DataFrame) -> DataFrame:
     n_edges, span = left, 1
     known = starts.select("key", "node", F.lit(True).alias("start")).distinct()
     while left and span <= n_edges:  # no path without a cycle is longer than the number of edges
-        far = known.join(_maybe_broadcast(hops, left), F.col("node") == F.col("src")).select("key", F.col("dst").alias("node"), F.lit(False).alias("start"))
+        far = known.join(broadcast_if_small(hops, left), F.col("node") == F.col("src")).select("key", F.col("dst").alias("node"), F.lit(False).alias("start"))
         known, _ = checkpoint_counted(known.union(far).groupBy("key", "node").agg(F.min("start").alias("start")))
-        twice = hops.alias("a").join(_maybe_broadcast(hops, left).alias("b"), F.col("a.dst") == F.col("b.src"))
+        twice = hops.alias("a").join(broadcast_if_small(hops, left).alias("b"), F.col("a.dst") == F.col("b.src"))
         hops, left = checkpoint_counted(twice.select("a.src", "b.dst").distinct())
         span *= 2
     return known.where("not start").select("key", "node")

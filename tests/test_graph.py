@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from brickyard.operators import graph as G
+from brickyard.operators import closure
 from brickyard.operators.closure import transitive_closure
 from brickyard.plans import graph_jobs
 from brickyard.sources import rdf, tables
@@ -170,3 +171,16 @@ def test_numbers_are_ordered_by_value(spark):
     assert [r.x for r in G.select(bindings, order_by=["x"]).collect()] == [None, '"text"', *map(number, (-3, 9, 10, 100))]
     ends = G.aggregate(bindings.where("x like '%integer%' or x is null"), [], {"low": ("min", "x"), "high": ("max", "x")})
     assert tuple(ends.first()) == (number(-3), number(100))
+
+
+def test_closure_sends_no_large_edge_list_through_the_driver(spark, monkeypatch):
+    plans, count = [], closure.checkpoint_counted
+
+    def noted(df, *args):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return count(df, *args)
+
+    monkeypatch.setattr(closure, "checkpoint_counted", noted)
+    edges = spark.range(700_000).selectExpr("concat('<http://example.org/child/', id, '>') src", "concat('<http://example.org/parent/', id, '>') dst")
+    assert transitive_closure(edges).count() == 700_000
+    assert "BroadcastExchange" not in plans[1]
