@@ -1,5 +1,8 @@
 """Physical plan checks: filters and columns reach the scan, no Python in JVM-only jobs."""
 
+from pyspark.sql import functions as F
+
+from brickyard.operators import components
 from brickyard.plans import catalog_jobs, graph_jobs, ledger_jobs, snapshot_jobs
 
 
@@ -25,3 +28,18 @@ def test_scans_prune_columns_and_push_filters(spark, sf_dir):
 def test_lock_parsing_is_the_only_python_step(spark, sf_dir):
     text = plan_text(catalog_jobs.stage_files(spark, sf_dir))
     assert text.count("ArrowEvalPython") == 1
+
+
+def test_few_links_are_grouped_without_shuffles(spark, monkeypatch):
+    rounds, settle = [], components.settle
+
+    def watched(links):
+        rounds.append(plan_text(links.distinct()))
+        return settle(links)
+
+    monkeypatch.setattr(components, "settle", watched)
+    links = spark.range(300).select(F.col("id").alias("a"), (F.col("id") * 7 % 311).alias("b"))
+    few = {tuple(r) for r in components.components(links).collect()}
+    assert len(rounds) > 1 and not any("hashpartitioning" in text for text in rounds[1:])
+    monkeypatch.setattr(components, "FEW_LINKS", 0)
+    assert {tuple(r) for r in components.components(links).collect()} == few
