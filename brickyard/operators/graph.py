@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from brickyard.functions import terms as T
 from brickyard.operators.components import components
 from brickyard.operators.numbering import number_rows
-from brickyard.session import checkpoint_counted, materialize
+from brickyard.session import checkpoint_counted, materialize, shuffle_partitions
 
 SHARED, SUBJECT, OBJECT, PREDICATE = "shared", "subject", "object", "predicate"
 # Predicate dictionaries up to this many rows are broadcast to the triples.
@@ -33,6 +33,23 @@ def triples(stmts: DataFrame) -> DataFrame:
     return stmts.select("s", "p", "o").distinct()
 
 
+def distinct_rows(rows: DataFrame) -> DataFrame:
+    """The distinct rows, found in as many tasks as the session has shuffle partitions.
+
+    For large sets of statements: no task collects the terms of a whole input split or of a coalesced partition.
+    """
+    return rows.repartition(shuffle_partitions(rows.sparkSession), *rows.columns).distinct()
+
+
+def look_up(rows: DataFrame, table: DataFrame, on: str | list[str], how: str = "inner") -> DataFrame:
+    """Join rows with a table that has each key once.
+
+    A task keeps only its part of the table in memory and streams the rows, so a term that millions of statements
+    share needs no sort of them.
+    """
+    return rows.join(table.hint("shuffle_hash"), on, how)
+
+
 def merge_graphs(*graphs: DataFrame) -> DataFrame:
     """Set union of triple sets, independent of how the input was split."""
     out = graphs[0].select("s", "p", "o")
@@ -226,12 +243,12 @@ def merge_terms(graph: DataFrame, same: str) -> tuple[DataFrame, DataFrame]:
 
     Links count in either direction and over any distance; literals link nothing and keep their text.
     """
-    g = materialize(triples(graph))
+    g = materialize(distinct_rows(graph.select("s", "p", "o")))
     used = (F.col("p") == same) & ~T.is_literal(F.col("o"))
     names = materialize(components(g.where(used).select(F.col("s").alias("a"), F.col("o").alias("b"))))
     name = lambda c: names.select(F.col("node").alias(c), F.col("component").alias(f"{c}_name"))
-    renamed = g.where(~used).join(name("s"), "s", "left").join(name("o"), "o", "left")
-    return renamed.select(F.coalesce("s_name", "s").alias("s"), "p", F.coalesce("o_name", "o").alias("o")).distinct(), names
+    renamed = look_up(look_up(g.where(~used), name("s"), "s", "left"), name("o"), "o", "left")
+    return distinct_rows(renamed.select(F.coalesce("s_name", "s").alias("s"), "p", F.coalesce("o_name", "o").alias("o"))), names
 
 
 def encode_triples(graph: DataFrame, dictionary: DataFrame) -> DataFrame:

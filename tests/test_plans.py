@@ -30,6 +30,12 @@ def test_lock_parsing_is_the_only_python_step(spark, sf_dir):
     assert text.count("ArrowEvalPython") == 1
 
 
+def test_statements_are_not_sorted_to_look_up_their_terms(spark, sf_dir):
+    merged = graph_jobs.merge_same_entities(spark, sf_dir)
+    text = plan_text(merged)
+    assert text.count("ShuffledHashJoin") == 2 and "SortMergeJoin" not in text
+
+
 def test_few_links_are_grouped_without_shuffles(spark, monkeypatch):
     rounds, settle = [], components.settle
 
