@@ -185,21 +185,17 @@ def header_counts(graph: DataFrame) -> DataFrame:
 
 def term_roles(subject_terms: DataFrame, object_terms: DataFrame, predicate_terms: DataFrame) -> DataFrame:
     """`role, term` for every term: shared, subject-only, object-only; predicates separately."""
-    s = subject_terms.select(F.col("term")).distinct().withColumn("_s", F.lit(True))
-    o = object_terms.select(F.col("term")).distinct().withColumn("_o", F.lit(True))
-    so = s.join(o, "term", "full_outer").select(
-        F.when(F.col("_s").isNotNull() & F.col("_o").isNotNull(), F.lit(SHARED))
-        .when(F.col("_s").isNotNull(), F.lit(SUBJECT))
-        .otherwise(F.lit(OBJECT))
-        .alias("role"),
-        "term",
-    )
+    used = subject_terms.select("term", F.lit(True).alias("as_s"), F.lit(False).alias("as_o"))
+    used = used.union(object_terms.select("term", F.lit(False), F.lit(True))).groupBy("term").agg(F.max("as_s").alias("as_s"), F.max("as_o").alias("as_o"))
+    role = F.when(F.col("as_s") & F.col("as_o"), SHARED).when(F.col("as_s"), SUBJECT).otherwise(OBJECT)
+    so = used.select(role.alias("role"), "term")
     return so.unionByName(predicate_terms.select(F.lit(PREDICATE).alias("role"), "term").distinct())
 
 
 def build_dictionary(roles: DataFrame) -> DataFrame:
     """Dense ids per section in byte order: shared 1..k, subject-only and object-only from k+1, predicates from 1."""
-    numbered, totals = number_rows(roles, ["term"], ["role"], name="idx", with_totals=True)
+    tasks = shuffle_partitions(roles.sparkSession)
+    numbered, totals = number_rows(roles, ["term"], ["role"], tasks, name="idx", with_totals=True)
     k = totals.get((SHARED,), 0)
     base = F.when(F.col("role").isin(SUBJECT, OBJECT), F.lit(k + 1)).otherwise(F.lit(1))
     return numbered.select("role", (F.col("idx") + base).cast("bigint").alias("id"), "term")
@@ -210,8 +206,8 @@ def _lookup(dictionary: DataFrame, roles: list[str], term_col: str, id_col: str)
 
 
 def encode(graph: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Triple set → (dictionary `role, id, term`, id triples `s, p, o`). Empty input is an error."""
-    g, n = checkpoint_counted(graph.select("s", "p", "o").distinct())
+    """Statements, repeated or not → (dictionary `role, id, term`, id triples `s, p, o`). Empty input is an error."""
+    g, n = checkpoint_counted(distinct_rows(graph.select("s", "p", "o")))
     if n == 0:
         raise EmptyGraphError("the graph has no statement")
     roles = term_roles(g.select(F.col("s").alias("term")), g.select(F.col("o").alias("term")), g.select(F.col("p").alias("term")))
@@ -251,15 +247,16 @@ def merge_terms(graph: DataFrame, same: str) -> tuple[DataFrame, DataFrame]:
     return distinct_rows(renamed.select(F.coalesce("s_name", "s").alias("s"), "p", F.coalesce("o_name", "o").alias("o"))), names
 
 
+def _join_predicates(rows: DataFrame, preds: DataFrame) -> DataFrame:
+    """Join with the predicates' part of a dictionary, which is broadcast unless it is very large."""
+    few = preds.limit(PREDICATE_BROADCAST_ROWS + 1).count() <= PREDICATE_BROADCAST_ROWS
+    return rows.join(F.broadcast(preds), "p") if few else look_up(rows, preds, "p")
+
+
 def encode_triples(graph: DataFrame, dictionary: DataFrame) -> DataFrame:
-    preds = _lookup(dictionary, [PREDICATE], "p", "p_id")
-    if preds.limit(PREDICATE_BROADCAST_ROWS + 1).count() <= PREDICATE_BROADCAST_ROWS:
-        preds = F.broadcast(preds)
-    ids = (
-        graph.join(_lookup(dictionary, [SHARED, SUBJECT], "s", "s_id"), "s")
-        .join(preds, "p")
-        .join(_lookup(dictionary, [SHARED, OBJECT], "o", "o_id"), "o")
-    )
+    ids = look_up(graph, _lookup(dictionary, [SHARED, SUBJECT], "s", "s_id"), "s")
+    ids = _join_predicates(ids, _lookup(dictionary, [PREDICATE], "p", "p_id"))
+    ids = look_up(ids, _lookup(dictionary, [SHARED, OBJECT], "o", "o_id"), "o")
     return ids.select(F.col("s_id").alias("s"), F.col("p_id").alias("p"), F.col("o_id").alias("o"))
 
 
@@ -268,11 +265,9 @@ def decode(dictionary: DataFrame, id_triples: DataFrame) -> DataFrame:
     subj = dictionary.where(F.col("role").isin(SHARED, SUBJECT)).select(F.col("id").alias("s"), F.col("term").alias("s_term"))
     pred = dictionary.where(F.col("role") == PREDICATE).select(F.col("id").alias("p"), F.col("term").alias("p_term"))
     obj = dictionary.where(F.col("role").isin(SHARED, OBJECT)).select(F.col("id").alias("o"), F.col("term").alias("o_term"))
-    return (
-        id_triples.join(subj, "s").join(pred, "p").join(obj, "o")
-        .select(F.col("s_term").alias("s"), F.col("p_term").alias("p"), F.col("o_term").alias("o"))
-        .distinct()
-    )
+    # An id stands for one term of its section, so distinct ids give distinct statements.
+    found = look_up(_join_predicates(look_up(id_triples.distinct(), subj, "s"), pred), obj, "o")
+    return found.select(F.col("s_term").alias("s"), F.col("p_term").alias("p"), F.col("o_term").alias("o"))
 
 
 def merge_encoded(*encoded: tuple[DataFrame, DataFrame]) -> tuple[DataFrame, DataFrame]:

@@ -223,7 +223,7 @@ def predicate_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def encoded_graph(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    return G.encode(G.triples(statements(spark, data_dir)))
+    return G.encode(statements(spark, data_dir))
 
 
 def build_graph(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -241,8 +241,8 @@ def merge_encoded_graphs(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = tables.rdf_lines(spark, data_dir)
     top = lines.groupBy("source_uri").count().orderBy(F.col("count").desc(), F.col("source_uri")).limit(1).collect()
     biggest = top[0]["source_uri"] if top else None
-    part_a = G.triples(rdf.statements(lines.where(F.col("source_uri") == biggest)))
-    part_b = G.triples(rdf.statements(lines.where(~F.col("source_uri").eqNullSafe(biggest))))
+    part_a = rdf.statements(lines.where(F.col("source_uri") == biggest))
+    part_b = rdf.statements(lines.where(~F.col("source_uri").eqNullSafe(biggest)))
     encoded = []
     for part in (part_a, part_b):
         try:

@@ -36,6 +36,12 @@ def test_statements_are_not_sorted_to_look_up_their_terms(spark, sf_dir):
     assert text.count("ShuffledHashJoin") == 2 and "SortMergeJoin" not in text
 
 
+def test_decoding_neither_sorts_statements_nor_groups_their_terms(spark, sf_dir):
+    text = plan_text(graph_jobs.decode_graph(spark, sf_dir))
+    assert text.count("ShuffledHashJoin") == 4 and "SortMergeJoin" not in text
+    assert "HashAggregate(keys=[s_term" not in text
+
+
 def test_few_links_are_grouped_without_shuffles(spark, monkeypatch):
     rounds, settle = [], components.settle
 
