@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from brickyard.functions import terms as T
 from brickyard.operators.components import components
 from brickyard.operators.numbering import number_rows
-from brickyard.session import checkpoint_counted, materialize, shuffle_partitions
+from brickyard.session import broadcast_if_small, checkpoint_counted, materialize, shuffle_partitions
 
 SHARED, SUBJECT, OBJECT, PREDICATE = "shared", "subject", "object", "predicate"
 # Predicate dictionaries up to this many rows are broadcast to the triples.
@@ -218,20 +218,23 @@ def encode(graph: DataFrame) -> tuple[DataFrame, DataFrame]:
 def encode_graphs(graphs: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Encode many graphs at once: (graph, s, p, o) → (dictionary `graph, role, id, term`, id triples `graph, s, p, o`).
 
-    Every graph gets what `encode` would give it alone: ids dense per section, in byte order of the terms.
+    Every graph gets what `encode` would give it alone: ids dense per section, in byte order of the terms. Statements
+    may repeat, and are read several times; repeats go once they are ids, which are much shorter than terms.
     """
-    g = materialize(graphs.select("graph", "s", "p", "o").distinct())
+    g = graphs.select("graph", "s", "p", "o")
     node = lambda c: g.select("graph", F.col(c).alias("term"), F.lit(c == "s").alias("as_s"), F.lit(c == "o").alias("as_o"))
     flags = node("s").union(node("o")).groupBy("graph", "term").agg(F.max("as_s").alias("as_s"), F.max("as_o").alias("as_o"))
     role = F.when(F.col("as_s") & F.col("as_o"), SHARED).when(F.col("as_s"), SUBJECT).otherwise(OBJECT)
     roles = flags.select("graph", role.alias("role"), "term").union(g.select("graph", F.lit(PREDICATE), "p").distinct())
-    numbered = materialize(number_rows(roles, ["term"], ["graph", "role"], name="idx"))
-    shared = numbered.where(F.col("role") == SHARED).groupBy("graph").agg(F.count(F.lit(1)).alias("k"))
+    numbered = number_rows(roles, ["term"], ["graph", "role"], shuffle_partitions(g.sparkSession), name="idx")
+    shared, n_shared = checkpoint_counted(numbered.where(F.col("role") == SHARED).groupBy("graph").agg(F.count(F.lit(1)).alias("k")))
     base = F.when(F.col("role").isin(SUBJECT, OBJECT), F.coalesce("k", F.lit(0)) + 1).otherwise(1)
-    dictionary = materialize(numbered.join(shared, "graph", "left").select("graph", "role", (F.col("idx") + base).alias("id"), "term"))
-    look_up = lambda c, *kinds: dictionary.where(F.col("role").isin(*kinds)).select("graph", F.col("term").alias(c), F.col("id").alias(f"{c}_id"))
-    ids = g.join(look_up("s", SHARED, SUBJECT), ["graph", "s"]).join(look_up("p", PREDICATE), ["graph", "p"]).join(look_up("o", SHARED, OBJECT), ["graph", "o"])
-    return dictionary, ids.select("graph", F.col("s_id").alias("s"), F.col("p_id").alias("p"), F.col("o_id").alias("o"))
+    dictionary = numbered.join(broadcast_if_small(shared, n_shared), "graph", "left").select("graph", "role", (F.col("idx") + base).alias("id"), "term")
+    terms = lambda c, *kinds: dictionary.where(F.col("role").isin(*kinds)).select("graph", F.col("term").alias(c), F.col("id").alias(f"{c}_id"))
+    ids = _join_predicates(g, terms("p", PREDICATE), ["graph", "p"]).drop("p")
+    ids = look_up(ids, terms("s", SHARED, SUBJECT), ["graph", "s"]).drop("s")
+    ids = look_up(ids, terms("o", SHARED, OBJECT), ["graph", "o"])
+    return dictionary, distinct_rows(ids.select("graph", F.col("s_id").alias("s"), F.col("p_id").alias("p"), F.col("o_id").alias("o")))
 
 
 def merge_terms(graph: DataFrame, same: str) -> tuple[DataFrame, DataFrame]:
@@ -247,10 +250,10 @@ def merge_terms(graph: DataFrame, same: str) -> tuple[DataFrame, DataFrame]:
     return distinct_rows(renamed.select(F.coalesce("s_name", "s").alias("s"), "p", F.coalesce("o_name", "o").alias("o"))), names
 
 
-def _join_predicates(rows: DataFrame, preds: DataFrame) -> DataFrame:
+def _join_predicates(rows: DataFrame, preds: DataFrame, on: str | list[str] = "p") -> DataFrame:
     """Join with the predicates' part of a dictionary, which is broadcast unless it is very large."""
     few = preds.limit(PREDICATE_BROADCAST_ROWS + 1).count() <= PREDICATE_BROADCAST_ROWS
-    return rows.join(F.broadcast(preds), "p") if few else look_up(rows, preds, "p")
+    return rows.join(F.broadcast(preds), on) if few else look_up(rows, preds, on)
 
 
 def encode_triples(graph: DataFrame, dictionary: DataFrame) -> DataFrame:

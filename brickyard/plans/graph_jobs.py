@@ -17,7 +17,7 @@ from brickyard.operators.bulk_load import bulk_load, bulk_load_report, load_requ
 from brickyard.operators.closure import transitive_closure
 from brickyard.operators.numbering import number_rows
 from brickyard.plans.catalog_jobs import revision_catalog
-from brickyard.session import materialize, scratch_path
+from brickyard.session import broadcast_if_small, checkpoint_counted, materialize, scratch_path, store_table
 from brickyard.sinks.tables import append_loaded_statements, append_triples
 from brickyard.sources import rdf, tables
 
@@ -326,24 +326,29 @@ def revision_graphs(spark: SparkSession, data_dir: str, path: str | None = None)
     """
     path = path or scratch_path(spark, "revision-graphs")
     catalog = revision_catalog(spark, data_dir).where(F.col("error").isNull() & F.col("type").isin(*RDF_FILE_TYPES))
-    files = materialize(catalog.select("ref", "hash").distinct())
+    files, n_files = checkpoint_counted(catalog.select("ref", "hash").distinct())
     address = r"/files/md5/([^/]{2})/([^/.]+)(?:\.[^/]*)?$"
     part = lambda n: F.regexp_extract("source_uri", address, n)
-    lines = tables.rdf_lines(spark, data_dir).withColumn("hash", F.concat(part(1), part(2))).join(files.select("hash").distinct(), "hash", "left_semi")
+    # Only the list of sources is matched with the files; lines stay where they are read.
+    lines = tables.rdf_lines(spark, data_dir)
+    sources = lines.select("source_uri").distinct().withColumn("hash", F.concat(part(1), part(2)))
+    sources, n_sources = checkpoint_counted(sources.join(files.select("hash").distinct(), "hash", "left_semi"))
+    sources = broadcast_if_small(sources, n_sources)
     # A line is parsed once, however many revisions list its file.
-    hashes = lines.select("source_uri", "hash").distinct()
-    parsed = materialize(rdf.parse_lines(lines).join(hashes, "source_uri"))
-    read = lines.select("hash").distinct().withColumn("read", F.lit(1))
+    parsed = rdf.parse_lines(lines.join(sources, "source_uri", "left_semi")).join(sources, "source_uri")
+    parsed = store_table(parsed.select("hash", "s", "p", "o", "reject"), "parsed-lines")
+    read = sources.select("hash").distinct().withColumn("read", F.lit(1))
     rejected = parsed.where("reject is not null").groupBy("hash").agg(F.count(F.lit(1)).alias("rejected"))
     counts = files.join(read, "hash", "left").join(rejected, "hash", "left").groupBy("ref").agg(
         F.count(F.lit(1)).alias("files"), F.count("read").alias("files_read"), F.coalesce(F.sum("rejected"), F.lit(0)).alias("rejected_lines")
     )
-    content = parsed.where("reject is null").select("hash", "s", "p", "o").distinct()
-    dictionary, ids = G.encode_graphs(files.join(content, "hash").select(F.col("ref").alias("graph"), "s", "p", "o"))
+    content = parsed.where("reject is null").join(broadcast_if_small(files, n_files), "hash")
+    dictionary, ids = G.encode_graphs(content.select(F.col("ref").alias("graph"), "s", "p", "o"))
     dictionary.write.parquet(f"{path}/dictionary")
     ids.write.parquet(f"{path}/triples")
-    held = spark.read.parquet(f"{path}/triples").groupBy(F.col("graph").alias("ref"), "s").agg(F.count(F.lit(1)).alias("n"))
-    held = held.groupBy("ref").agg(F.sum("n").alias("triples"), F.count(F.lit(1)).alias("subjects"))
+    held = spark.read.parquet(f"{path}/triples").groupBy(F.col("graph").alias("ref")).agg(F.count(F.lit(1)).alias("triples"))
+    subjects = spark.read.parquet(f"{path}/dictionary").where(F.col("role").isin(G.SHARED, G.SUBJECT))
+    held = held.join(subjects.groupBy(F.col("graph").alias("ref")).agg(F.count(F.lit(1)).alias("subjects")), "ref")
     none = F.lit(0).cast("long")
     return counts.join(held, "ref", "left").select(
         "ref", "files", "files_read", F.coalesce("triples", none).alias("triples"), F.coalesce("subjects", none).alias("subjects"), "rejected_lines"

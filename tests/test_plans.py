@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from brickyard.operators import components
+from brickyard.operators import components, graph
 from brickyard.plans import catalog_jobs, graph_jobs, ledger_jobs, snapshot_jobs
 
 
@@ -55,3 +55,12 @@ def test_few_links_are_grouped_without_shuffles(spark, monkeypatch):
     assert len(rounds) > 1 and not any("hashpartitioning" in text for text in rounds[1:])
     monkeypatch.setattr(components, "FEW_LINKS", 0)
     assert {tuple(r) for r in components.components(links).collect()} == few
+
+
+def test_many_graphs_shuffle_repeated_statements_as_ids(spark):
+    rows = [("g", "<a>", "<p>", "<b>"), ("g", "<a>", "<p>", "<b>"), ("g", "<b>", "<p>", '"x"'), ("h", "<b>", "<p>", "<b>")]
+    dictionary, ids = graph.encode_graphs(spark.createDataFrame(rows, "graph string, s string, p string, o string"))
+    assert "SortMergeJoin" not in plan_text(ids)
+    assert sorted(map(tuple, ids.collect())) == [("g", 1, 1, 2), ("g", 2, 1, 1), ("h", 1, 1, 1)]
+    assert {tuple(r) for r in dictionary.where("graph = 'g' and role != 'predicate'").collect()} == {
+        ("g", "shared", 1, "<b>"), ("g", "subject", 2, "<a>"), ("g", "object", 2, '"x"')}
